@@ -1,0 +1,109 @@
+"""What one task does with one tile of queries and items: a matrix product and a cut, in NumPy."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+_CELLS_PER_STEP = 1 << 21
+_SCALE = 1e9
+# Products of short decimals often end exactly on a half; this keeps float noise from deciding their rounding.
+_HALF = 0.5 + 2e-7
+
+
+def _flat(column: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(column).to_numpy()
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return _flat(rows["vector"]).astype(np.float64).reshape(len(rows), -1)
+
+
+def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    largest = np.abs(matrix).max(axis=1, keepdims=True)
+    matrix = matrix / np.where(largest > 0, largest, 1)
+    return matrix / np.where(largest > 0, np.linalg.norm(matrix, axis=1, keepdims=True), 1)
+
+
+def dot_scorer(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+    """Score by the dot product of ``vector``."""
+    columns = _matrix(items).T
+    return lambda queries: _matrix(queries) @ columns
+
+
+def cosine_scorer(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+    """Score by the cosine of ``vector``, 0 for an all-zero one."""
+    columns = _unit_rows(_matrix(items)).T
+    return lambda queries: _unit_rows(_matrix(queries)) @ columns
+
+
+def distance_scorer(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+    """Score so that the item at the smallest Euclidean distance comes first."""
+    columns = _matrix(items).T
+    squares = (columns**2).sum(axis=0)
+    return lambda queries: 2 * _matrix(queries) @ columns - squares
+
+
+def _unit_entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    owner = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["indices"]).to_numpy())
+    values = _flat(rows["vals"])
+    return owner, _flat(rows["indices"]), values / np.sqrt(np.bincount(owner, values**2))[owner]
+
+
+def sparse_cosine_scorer(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+    """Score positive sparse vectors by cosine through the tile's postings; 0 if they share no dimension."""
+    item, dimension, weight = _unit_entries(items)
+    order = np.argsort(dimension, kind="stable")
+    item, dimension, weight = item[order], dimension[order], weight[order]
+
+    def score(queries: pa.Table) -> np.ndarray:
+        query, wanted, query_weight = _unit_entries(queries)
+        start = np.searchsorted(dimension, wanted, "left")
+        length = np.searchsorted(dimension, wanted, "right") - start
+        posting = np.arange(length.sum()) + np.repeat(start - (np.cumsum(length) - length), length)
+        cell = np.repeat(query * len(items), length) + item[posting]
+        sums = np.bincount(cell, np.repeat(query_weight, length) * weight[posting], len(queries) * len(items))
+        return sums.astype(np.float64, copy=False).reshape(len(queries), len(items))
+
+    return score
+
+
+def best_per_row(scores: np.ndarray, limits: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and score of each row's best cells: by score rounded to 9 decimals, then by column."""
+    cut = max(scores.shape[1] - int(limits.max()), 0)
+    lowest = np.maximum(np.partition(scores, cut, axis=1)[:, cut], floor)
+    row, column = np.nonzero(scores >= lowest[:, None] - 2 / _SCALE)
+    exact = scores[row, column]
+    rounded = np.copysign(np.floor(np.abs(exact) * _SCALE + _HALF), exact) / _SCALE + 0.0
+    order = np.lexsort((-rounded, row))
+    column, rounded = column[order], rounded[order]
+    kept = (np.arange(len(row)) - np.searchsorted(row, row) < limits[row]) & (rounded >= floor)
+    return row[kept], column[kept], rounded[kept]
+
+
+def _positions(ids: pa.ChunkedArray, among: pa.ChunkedArray) -> np.ndarray:
+    return pc.index_in(ids, among.combine_chunks()).fill_null(-1).to_numpy()
+
+
+def search_tile(tile: pa.Table, scorer: Callable, floor: float) -> Iterator[pa.RecordBatch]:
+    """Each query's best items in a tile whose rows are queries, items, or excluded pairs (both ids set)."""
+    has_query, has_item = pc.is_valid(tile["query"]), pc.is_valid(tile["item"])
+    queries = tile.filter(pc.invert(has_item)).combine_chunks()
+    items = tile.filter(pc.invert(has_query)).sort_by("item")
+    if not len(queries) or not len(items):
+        return
+    excluded = tile.select(["query", "item"]).filter(pc.and_(has_query, has_item))
+    barred_row, barred_column = _positions(excluded["query"], queries["query"]), _positions(excluded["item"], items["item"])
+    score, item_ids = scorer(items), items["item"].combine_chunks()
+    step = max(1, _CELLS_PER_STEP // len(items))
+    for first in range(0, len(queries), step):
+        some = queries.slice(first, step)
+        scores = score(some)
+        barred = (barred_row >= first) & (barred_row < first + step) & (barred_column >= 0)
+        scores[barred_row[barred] - first, barred_column[barred]] = -np.inf
+        row, column, best = best_per_row(scores, some["k"].to_numpy(), floor)
+        offsets = pa.array(np.searchsorted(row, np.arange(len(some) + 1)), pa.int32())
+        found = some.select(["scope", "query", "k"])
+        found = found.append_column("items", pa.ListArray.from_arrays(offsets, item_ids.take(column)))
+        yield from found.append_column("scores", pa.ListArray.from_arrays(offsets, pa.array(best))).to_batches()
