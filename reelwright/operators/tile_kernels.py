@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_CELLS_PER_STEP = 1 << 21
+_CELLS_PER_STEP = 1 << 20
 _SCALE = 1e9
 # Products of short decimals often end exactly on a half; this keeps float noise from deciding their rounding.
 _HALF = 0.5 + 2e-7
@@ -69,17 +69,30 @@ def sparse_cosine_scorer(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
     return score
 
 
+def _rounded(scores: np.ndarray) -> np.ndarray:
+    return np.copysign(np.floor(np.abs(scores) * _SCALE + _HALF), scores) / _SCALE + 0.0
+
+
+def _place_in_row(row: np.ndarray) -> np.ndarray:
+    """For ascending row numbers, how many earlier entries are of the same row."""
+    counts = np.bincount(row)
+    return np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
+
+
 def best_per_row(scores: np.ndarray, limits: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and score of each row's best cells: by score rounded to 9 decimals, then by column."""
     cut = max(scores.shape[1] - int(limits.max()), 0)
-    lowest = np.maximum(np.partition(scores, cut, axis=1)[:, cut], floor)
-    row, column = np.nonzero(scores >= lowest[:, None] - 2 / _SCALE)
-    exact = scores[row, column]
-    rounded = np.copysign(np.floor(np.abs(exact) * _SCALE + _HALF), exact) / _SCALE + 0.0
-    order = np.lexsort((-rounded, row))
-    column, rounded = column[order], rounded[order]
-    kept = (np.arange(len(row)) - np.searchsorted(row, row) < limits[row]) & (rounded >= floor)
-    return row[kept], column[kept], rounded[kept]
+    lowest = np.maximum(_rounded(np.partition(scores, cut, axis=1)[:, cut]), floor)
+    slack = 2 / _SCALE + np.abs(np.clip(lowest, -1e100, 1e100)) * 1e-15
+    row, column = np.divmod(np.flatnonzero(scores >= (lowest - slack)[:, None]), scores.shape[1])
+    rounded = _rounded(scores[row, column])
+    # Thousands of copies may tie for the last place; only the first of them are worth sorting.
+    tied = np.flatnonzero(rounded == lowest[row])
+    contending = rounded > lowest[row]
+    contending[tied] = _place_in_row(row[tied]) < limits[row[tied]]
+    row, column, rounded = row[contending], column[contending], rounded[contending]
+    best = np.lexsort((-rounded, row))[_place_in_row(row) < limits[row]]
+    return row[best], column[best], rounded[best]
 
 
 def _positions(ids: pa.ChunkedArray, among: pa.ChunkedArray) -> np.ndarray:
@@ -94,7 +107,8 @@ def search_tile(tile: pa.Table, scorer: Callable, floor: float) -> Iterator[pa.R
     if not len(queries) or not len(items):
         return
     excluded = tile.select(["query", "item"]).filter(pc.and_(has_query, has_item))
-    barred_row, barred_column = _positions(excluded["query"], queries["query"]), _positions(excluded["item"], items["item"])
+    barred_row = _positions(excluded["query"], queries["query"])
+    barred_column = _positions(excluded["item"], items["item"])
     score, item_ids = scorer(items), items["item"].combine_chunks()
     step = max(1, _CELLS_PER_STEP // len(items))
     for first in range(0, len(queries), step):

@@ -1,22 +1,28 @@
 """Helpers for building small frames and for comparing results with DuckDB."""
 
+import json
 import os
 from collections.abc import Callable
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelwright.jobs.run import Run
 from reelwright.portable_sql import inputs_of, select_text
 from reelwright.sources.tables import SCHEMAS
 
 # Results are rounded to 9 decimals, and a value exactly on a half may round either way in floating point.
 TOLERANCE = 5e-9
+RUN_DAY = date(2024, 7, 1)
+TOTALS = "uid string, title_id string, content_type string, optime timestamp_ntz, score double"
 
 
 def sample_tables(size: str) -> str:
@@ -34,6 +40,39 @@ def frame(spark: SparkSession, columns: str, rows: list) -> DataFrame:
     return spark.createDataFrame(arrow_table(columns, rows), StructType.fromDDL(columns))
 
 
+def write_tables(folder: Path, **rows: list) -> str:
+    """Write all input tables into a folder; those without rows are empty."""
+    folder.mkdir(exist_ok=True)
+    for name, columns in SCHEMAS.items():
+        pq.write_table(arrow_table(columns, rows.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def movie(key: int, sid: str, **changes) -> dict:
+    """A catalogue row of an online movie that lasts 100 minutes."""
+    usual = {"content_type": "movie", "video_type": 0, "feature_type": 1, "status": 1, "duration_min": 100}
+    return {"program_sk": key, "sid": sid, "parent_sid": sid, "title": sid, **usual, **changes}
+
+
+def play(day: date, user_id: str | None, program_sk: int, **changes) -> dict:
+    """A log row of a real viewing of 100 minutes."""
+    usual = {"play_time": datetime(day.year, day.month, day.day, 20), "play_type": "positive", "end_event": "selfEnd"}
+    return {"day_p": day, "user_id": user_id, "program_sk": program_sk, "duration": 6000, **usual, **changes}
+
+
+def served_json(run: Run, name: str) -> dict[str, dict]:
+    """A served table's parsed documents by key; no key may come twice."""
+    rows = run.served(name).read().select("doc_key", "document").collect()
+    assert len(rows) == len(dict(rows))
+    return {key: json.loads(document) for key, document in rows if document is not None}
+
+
+def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """All cosines between the rows of two matrices, 0 for all-zero rows."""
+    norms = np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
+    return left @ right.T / np.where(norms > 0, norms, 1)
+
+
 def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in an order that doesn't depend on partitioning."""
     rows = map(tuple, (result.select(*columns) if columns else result).collect())
