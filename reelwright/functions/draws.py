@@ -21,12 +21,12 @@ def uniform(seed: Seed, *keys: Column | str) -> Column:
     return (F.shiftrightunsigned(draw_order(seed, *keys), 12) + 0.5) / float(2**52)
 
 
-def weighted_order(weight: str, seed: Seed, *keys: Column | str) -> Column:
+def weighted_order(weight: Column, seed: Seed, *keys: Column | str) -> Column:
     """Ascending order equals drawing without replacement in proportion to the positive ``weight``.
 
     These are the exponential keys of Efraimidis and Spirakis (2006).
     """
-    return -F.log(uniform(seed, *keys)) / F.col(weight)
+    return -F.log(uniform(seed, *keys)) / weight
 
 
 def shuffled(items: Column | str, seed: Seed, *keys: Column | str) -> Column:

@@ -40,3 +40,8 @@ def largest_position(vector: str) -> Column:
 def mean_vector(vector: str) -> Column:
     """Aggregate: the component-wise mean. It combines on the map side, so a group may be of any size."""
     return vector_to_array(Summarizer.mean(array_to_vector(F.col(vector))))
+
+
+def vector_sum(vector: str) -> Column:
+    """Aggregate: the component-wise sum."""
+    return vector_to_array(Summarizer.sum(array_to_vector(F.col(vector))))

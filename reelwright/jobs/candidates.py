@@ -9,7 +9,7 @@ from reelwright.functions.arrays import lookup
 from reelwright.jobs import datasets
 from reelwright.jobs.run import Run
 from reelwright.operators.frames import union_all
-from reelwright.operators.lists import fold
+from reelwright.operators.lists import unfold
 from reelwright.operators.neighbour_index import DEFAULT_RECALL
 from reelwright.plans.recommend import by_factors, candidates, shaping
 from reelwright.sources import documents
@@ -19,14 +19,15 @@ def factor_recommendations(spark: SparkSession, tables: str, **settings) -> Data
     """Publish each viewer's lists 'home', 'vip' and 'movie' by the model of the setting ``factors``."""
     run = Run(spark, tables, **settings)
     lists = (datasets.factor_home_lists, datasets.factor_paid_lists, datasets.factor_movie_lists)
-    return union_all(run.publish_all(*lists))
+    return unfold(union_all(run.publish_all(*lists)), "title_id", score="scores")
 
 
 def factor_recommendations_approx(
     spark: SparkSession, tables: str, recall: float = DEFAULT_RECALL, **settings
 ) -> DataFrame:
     """Nearly the same 'home' lists, through an index, without scoring every title for every viewer."""
-    return datasets.factor_home_lists(Run(spark, tables, recall=recall, **settings)).drop("list_name")
+    lists = datasets.factor_home_lists(Run(spark, tables, recall=recall, **settings))
+    return unfold(lists.drop("list_name"), "title_id", score="scores")
 
 
 def channel_recommendations(
@@ -50,10 +51,9 @@ def channel_recommendations(
     pools = by_factors.channel_pools(*inputs, run.day, chosen, run.settings.recall)
     lists = run.publish("channel_recommendations", by_factors.draw_channel_lists(pools, run.seed, list_size))
     key = F.concat(lookup(documents.CHANNEL_PREFIXES, "channel"), "uid")
-    document = documents.list_document("ids", "factor", run.day)
-    folded = fold(lists, ["channel", "uid"], "title_id", "ids")
-    run.serve("channels", documents.keyed_documents(folded, key, document, run.day))
-    return lists
+    document = documents.list_document("items", "factor", run.day)
+    run.serve("channels", documents.keyed_documents(lists, key, document, run.day))
+    return unfold(lists, "title_id", score="scores")
 
 
 def cluster_recommendations(spark: SparkSession, tables: str, **settings) -> DataFrame:

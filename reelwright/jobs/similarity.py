@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwright.jobs import datasets
 from reelwright.jobs.run import Dataset, Run
+from reelwright.operators.lists import unfold
 from reelwright.operators.neighbour_index import DEFAULT_RECALL
 from reelwright.plans.catalogue.titles import under_real_sids
 from reelwright.plans.charts.popularity import daily_popularity
@@ -27,34 +28,34 @@ def _publish_per_type(run: Run, dataset: Dataset) -> DataFrame:
 
 def _serve_sets(run: Run, name: str, lists: DataFrame) -> None:
     """Serve each title's list as a scored set, under every real sid of the title."""
-    sets = under_real_sids(documents.scored_sets(lists, "title_id"), run.latest(datasets.current_programs))
-    run.serve(name, sets.selectExpr("sid AS doc_key", "members"))
+    run.serve(name, documents.scored_sets(under_real_sids(lists, run.latest(datasets.current_programs)), "sid"))
 
 
 def similar_by_vectors(spark: SparkSession, tables: str, **settings) -> DataFrame:
     """Publish each offered title's 60 nearest titles of its type by embedding."""
-    return _publish_per_type(Run(spark, tables, **settings), datasets.similar_by_vectors)
+    return unfold(_publish_per_type(Run(spark, tables, **settings), datasets.similar_by_vectors), similarity="scores")
 
 
 def similar_by_vectors_approx(spark: SparkSession, tables: str, recall: float = DEFAULT_RECALL, **settings) -> DataFrame:
     """Nearly the same embedding neighbours, through an index, for catalogues too large for the exact search."""
-    return datasets.similar_by_vectors(Run(spark, tables, recall=recall, **settings)).drop("content_type")
+    lists = datasets.similar_by_vectors(Run(spark, tables, recall=recall, **settings))
+    return unfold(lists.drop("content_type"), similarity="scores")
 
 
 def similar_by_tags(spark: SparkSession, tables: str, **settings) -> DataFrame:
     """Publish each offered title's 60 nearest titles of its type by weighted tags."""
-    return _publish_per_type(Run(spark, tables, **settings), datasets.similar_by_tags)
+    return unfold(_publish_per_type(Run(spark, tables, **settings), datasets.similar_by_tags), similarity="scores")
 
 
 def similar_by_tags_approx(spark: SparkSession, tables: str, **settings) -> DataFrame:
     """Nearly the same tag neighbours, in work that stays linear however common some tags are."""
     vectors = Run(spark, tables, **settings).latest(datasets.title_tag_vectors)
-    return neighbours.similar_by_tags(vectors, exact=False).drop("content_type")
+    return unfold(neighbours.similar_by_tags(vectors, exact=False).drop("content_type"), similarity="scores")
 
 
 def similar_fallback(spark: SparkSession, tables: str, **settings) -> DataFrame:
     """Publish for every offered title, even one without vector or tags, a list of popular titles and editor picks."""
-    return _publish_per_type(Run(spark, tables, **settings), datasets.similar_fallback)
+    return unfold(_publish_per_type(Run(spark, tables, **settings), datasets.similar_fallback))
 
 
 def similar_by_cluster(spark: SparkSession, tables: str, **settings) -> DataFrame:
@@ -69,7 +70,7 @@ def similar_mix(spark: SparkSession, tables: str, **settings) -> DataFrame:
     run = Run(spark, tables, **settings)
     lists = _publish_per_type(run, datasets.similar_mix)
     _serve_sets(run, "similar", lists)
-    return lists
+    return unfold(lists, source="sources")
 
 
 def similar_mix_vip(spark: SparkSession, tables: str, **settings) -> DataFrame:
@@ -77,7 +78,7 @@ def similar_mix_vip(spark: SparkSession, tables: str, **settings) -> DataFrame:
     run = Run(spark, tables, **settings)
     lists = _publish_per_type(run, datasets.similar_mix_vip)
     _serve_sets(run, "similar_vip", lists)
-    return lists
+    return unfold(lists, source="sources")
 
 
 def people_also_like(spark: SparkSession, tables: str, **settings) -> DataFrame:
@@ -89,12 +90,13 @@ def people_also_like(spark: SparkSession, tables: str, **settings) -> DataFrame:
     lists = run.publish("people_also_like", mixing.people_also_like(*inputs))
     _serve_sets(run, "people_also_like", lists)
     served = under_real_sids(lists, run.latest(datasets.current_programs))
-    return served.select("sid", "rank", "title_id", "item", "source")
+    return unfold(served, source="sources").select("sid", "rank", "title_id", "item", "source")
 
 
 def detail_popular_lists(spark: SparkSession, tables: str, **settings) -> DataFrame:
     """Publish each title's candidates for the hot and the paid row of its detail page."""
-    return _publish_per_type(Run(spark, tables, **settings), datasets.detail_popular_lists)
+    lists = _publish_per_type(Run(spark, tables, **settings), datasets.detail_popular_lists)
+    return unfold(lists, score="scores", popular="charted")
 
 
 def theme_lists(spark: SparkSession, tables: str, **settings) -> DataFrame:

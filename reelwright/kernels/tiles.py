@@ -1,4 +1,4 @@
-"""What one task does with one tile of queries and items: a matrix product and a cut, in NumPy."""
+"""What one task does with one tile of queries and items: a matrix product and a cut."""
 
 from collections.abc import Callable, Iterator
 
@@ -12,63 +12,6 @@ _SCALE = 1e9
 _HALF = 0.5 + 2e-7
 
 
-def _flat(column: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(column).to_numpy()
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return _flat(rows["vector"]).astype(np.float64).reshape(len(rows), -1)
-
-
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    largest = np.abs(matrix).max(axis=1, keepdims=True)
-    matrix = matrix / np.where(largest > 0, largest, 1)
-    return matrix / np.where(largest > 0, np.linalg.norm(matrix, axis=1, keepdims=True), 1)
-
-
-def dot_scorer(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
-    """Score by the dot product of ``vector``."""
-    columns = _matrix(items).T
-    return lambda queries: _matrix(queries) @ columns
-
-
-def cosine_scorer(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
-    """Score by the cosine of ``vector``, 0 for an all-zero one."""
-    columns = _unit_rows(_matrix(items)).T
-    return lambda queries: _unit_rows(_matrix(queries)) @ columns
-
-
-def distance_scorer(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
-    """Score so that the item at the smallest Euclidean distance comes first."""
-    columns = _matrix(items).T
-    squares = (columns**2).sum(axis=0)
-    return lambda queries: 2 * _matrix(queries) @ columns - squares
-
-
-def _unit_entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    owner = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["indices"]).to_numpy())
-    values = _flat(rows["vals"])
-    return owner, _flat(rows["indices"]), values / np.sqrt(np.bincount(owner, values**2))[owner]
-
-
-def sparse_cosine_scorer(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
-    """Score positive sparse vectors by cosine through the tile's postings; 0 if they share no dimension."""
-    item, dimension, weight = _unit_entries(items)
-    order = np.argsort(dimension, kind="stable")
-    item, dimension, weight = item[order], dimension[order], weight[order]
-
-    def score(queries: pa.Table) -> np.ndarray:
-        query, wanted, query_weight = _unit_entries(queries)
-        start = np.searchsorted(dimension, wanted, "left")
-        length = np.searchsorted(dimension, wanted, "right") - start
-        posting = np.arange(length.sum()) + np.repeat(start - (np.cumsum(length) - length), length)
-        cell = np.repeat(query * len(items), length) + item[posting]
-        sums = np.bincount(cell, np.repeat(query_weight, length) * weight[posting], len(queries) * len(items))
-        return sums.astype(np.float64, copy=False).reshape(len(queries), len(items))
-
-    return score
-
-
 def _rounded(scores: np.ndarray) -> np.ndarray:
     return np.copysign(np.floor(np.abs(scores) * _SCALE + _HALF), scores) / _SCALE + 0.0
 
@@ -95,6 +38,13 @@ def best_per_row(scores: np.ndarray, limits: np.ndarray, floor: float) -> tuple[
     return row[best], column[best], rounded[best]
 
 
+def _as_lists(queries: pa.Table, row: np.ndarray, items: pa.Array, scores: np.ndarray) -> pa.Table:
+    """The queries with their entries, which are in ascending order of ``row``, as ``items`` and ``scores``."""
+    offsets = pa.array(np.searchsorted(row, np.arange(len(queries) + 1)), pa.int32())
+    listed = queries.select(["scope", "query", "k"]).append_column("items", pa.ListArray.from_arrays(offsets, items))
+    return listed.append_column("scores", pa.ListArray.from_arrays(offsets, pa.array(scores)))
+
+
 def _positions(ids: pa.ChunkedArray, among: pa.ChunkedArray) -> np.ndarray:
     return pc.index_in(ids, among.combine_chunks()).fill_null(-1).to_numpy()
 
@@ -117,7 +67,17 @@ def search_tile(tile: pa.Table, scorer: Callable, floor: float) -> Iterator[pa.R
         barred = (barred_row >= first) & (barred_row < first + step) & (barred_column >= 0)
         scores[barred_row[barred] - first, barred_column[barred]] = -np.inf
         row, column, best = best_per_row(scores, some["k"].to_numpy(), floor)
-        offsets = pa.array(np.searchsorted(row, np.arange(len(some) + 1)), pa.int32())
-        found = some.select(["scope", "query", "k"])
-        found = found.append_column("items", pa.ListArray.from_arrays(offsets, item_ids.take(column)))
-        yield from found.append_column("scores", pa.ListArray.from_arrays(offsets, pa.array(best))).to_batches()
+        yield from _as_lists(some, row, item_ids.take(column), best).to_batches()
+
+
+def merge_lists(lists: pa.Table) -> pa.Table:
+    """One list per query from the lists that several tiles of one scope have given it."""
+    _, firsts, query = np.unique(pc.rank(lists["query"], tiebreaker="dense"), return_index=True, return_inverse=True)
+    queries = lists.select(["scope", "query", "k"]).take(firsts)
+    row = np.repeat(query, pc.list_value_length(lists["items"]).to_numpy())
+    scores = pc.list_flatten(lists["scores"]).to_numpy()
+    items = pc.list_flatten(lists["items"]).combine_chunks()
+    coded = items.dictionary_encode()
+    order = np.lexsort((pc.rank(coded.dictionary).take(coded.indices).to_numpy(), -scores, row))
+    best = order[_place_in_row(row[order]) < queries["k"].to_numpy()[row[order]]]
+    return _as_lists(queries, row[best], items.take(best), scores[best])

@@ -1,4 +1,4 @@
-"""What one task does for the wide-and-deep model: mini-batch steps and predictions, in NumPy.
+"""What one task does for the wide-and-deep model: mini-batch steps and predictions.
 
 ``weights`` has one row per dimension: its linear weight, then its embedding. Two rows follow: the intercept
 with the hidden layer's biases, and the hidden layer's output weights.
@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from reelwright.kernels.arrow import as_vectors
+
 _MINI_BATCH = 64
 
 
@@ -19,7 +21,7 @@ def _mini_batches(batch: pa.RecordBatch, n_dims: int) -> Iterator[tuple[pa.Recor
         rows = batch.slice(first, _MINI_BATCH)
         used, column = np.unique(rows["indices"].flatten().to_numpy(), return_inverse=True)
         row = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["indices"]).to_numpy())
-        values = np.zeros((len(rows), len(used) + 1))
+        values = np.zeros((len(rows), len(used) + 1), np.float32)
         values[row, column] = rows["vals"].flatten().to_numpy()
         values[:, -1] = 1
         yield rows, np.append(used, n_dims), values
@@ -39,18 +41,18 @@ def predict(batch: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
 
 def descend(batches: Iterable[pa.RecordBatch], start: np.ndarray, rate: float) -> pa.RecordBatch:
     """One AdaGrad pass on the squared error of ``label``; returns the ``change`` of each ``row`` that moved."""
+    start = start.astype(np.float32)
     weights, squares = start.copy(), np.ones_like(start)
 
     def step(rows, gradient: np.ndarray) -> None:
-        squares[rows] += gradient**2
-        weights[rows] -= rate * gradient / np.sqrt(squares[rows])
+        squares[rows] = grown = squares[rows] + gradient**2
+        weights[rows] -= rate * gradient / np.sqrt(grown)
 
     for batch in batches:
         for rows, used, values in _mini_batches(batch, len(weights) - 2):
             prediction, hidden = _forward(values, weights[used], weights[-1, 1:])
-            error = prediction - rows["label"].to_numpy()
+            error = prediction - rows["label"].to_numpy().astype(np.float32)
             step(used, values.T @ np.column_stack([error, np.outer(error, weights[-1, 1:]) * (hidden > 0)]))
             step(-1, np.append(0, error @ hidden))
     moved = np.flatnonzero((weights != start).any(axis=1))
-    changes = pa.FixedSizeListArray.from_arrays((weights[moved] - start[moved]).ravel(), start.shape[1])
-    return pa.record_batch({"row": moved, "change": changes.cast(pa.list_(pa.float64()))})
+    return pa.record_batch({"row": moved, "change": as_vectors(weights[moved] - start[moved])})

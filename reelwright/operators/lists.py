@@ -1,8 +1,14 @@
-"""Blending, drawing and reweighting of short ranked lists, held as one row per key, rank and item."""
+"""Blending, drawing and reweighting of short ranked lists.
+
+A *list* is one row: its keys, the array ``items``, best first and without repeats, and perhaps parallel
+arrays such as ``scores``. Lists are blended and drawn from inside that row, which shuffles one row per key
+where a row per item would shuffle hundreds. ``unfold`` gives the rows that joins on the item need, and
+``fold`` leads back.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.arrays import lookup, ordered_list
@@ -10,75 +16,109 @@ from reelwright.functions.draws import Seed, draw_order, uniform, weighted_order
 from reelwright.operators.frames import union_all
 from reelwright.operators.ranking import top_n
 
-_LONGEST_LIST = 1 << 24
-
 
-def fold(lists: DataFrame, keys: Sequence[str], item: str, name: str, order: str = "rank") -> DataFrame:
+def fold(rows: DataFrame, keys: Sequence[str], item: str, name: str = "items", order: str = "rank") -> DataFrame:
     """One row per key, with its items as the array ``name``."""
-    return lists.groupBy(*keys).agg(ordered_list(item, order).alias(name))
+    return rows.groupBy(*keys).agg(ordered_list(item, order).alias(name))
+
+
+def unfold(lists: DataFrame, item: str = "item", first: int | None = None, **parallel: str) -> DataFrame:
+    """One row per item, or for the ``first`` few: the list's plain columns, ``rank``, the item, and ``parallel``.
+
+    ``score="scores"``, for example, adds the column ``score`` from the array ``scores``.
+    """
+    plain = [column for column, kind in lists.dtypes if not kind.startswith("array")]
+    entries = f"arrays_zip({', '.join(['items', *parallel.values()])})"
+    wanted = entries if first is None else f"slice({entries}, 1, {first})"
+    return lists.selectExpr(*plain, f"posexplode({wanted}) AS (_place, _entry)").selectExpr(
+        *plain,
+        "_place + 1 AS rank",
+        f"_entry.items AS {item}",
+        *(f"_entry.{array} AS {name}" for name, array in parallel.items()),
+    )
 
 
-def join_modules(key: str, *modules: DataFrame) -> DataFrame:
+def join_modules(keys: Sequence[str], *modules: DataFrame) -> DataFrame:
     """The full outer join of frames that have one row per key, in a single shuffle however many they are."""
     rows = union_all(modules)
-    return rows.groupBy(key).agg(*(F.expr(f"first({name}, true) AS {name}") for name in rows.columns if name != key))
+    values = [F.expr(f"first({name}, true) AS {name}") for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*values)
 
 
-def line_up(
-    sources: Mapping[str, DataFrame], keys: Sequence[str], item: str, turns: Sequence[int] | None = None
-) -> DataFrame:
-    """Merge ranked lists into ``keys``, ``item``, ``position`` and ``source``, keeping each item's first occurrence.
+def line_up(keys: Sequence[str], sources: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per key, with each source's items under the source's name; empty where it has no list."""
+    joined = join_modules(keys, *(lists.selectExpr(*keys, f"items AS {name}") for name, lists in sources.items()))
+    return joined.selectExpr(*keys, *(f"coalesce({name}, array()) AS {name}" for name in sources))
 
-    Without ``turns`` each source follows the one before. With them, the sources give that many entries each
-    in turn until all are used up. A position packs (cycle, source, rank) into one number, so that finding
-    first occurrences is a plain ``min``; positions ascend but have gaps.
-    """
-    count = len(sources)
-    placed = union_all(
-        lists.selectExpr(
-            *keys, item, f"((rank - 1) div {turn} * {count} + {number}) * {_LONGEST_LIST} + rank AS position"
-        )
-        for number, (lists, turn) in enumerate(zip(sources.values(), turns or [_LONGEST_LIST] * count, strict=True))
+
+def stack(lined_up: DataFrame, sources: Sequence[str], size: int | None = None) -> DataFrame:
+    """Add ``items``, the arrays ``sources`` one after the other without repeats, and each item's ``sources``."""
+    parts = [f"array_except({name}, concat({', '.join(['array()', *sources[:n]])}))" for n, name in enumerate(sources)]
+    split = lined_up.selectExpr("*", *(f"{part} AS _{name}" for part, name in zip(parts, sources, strict=True)))
+    arrays = {
+        "items": ", ".join(f"_{name}" for name in sources),
+        "sources": ", ".join(f"array_repeat('{name}', size(_{name}))" for name in sources),
+    }
+    whole = "concat({})" if size is None else f"slice(concat({{}}), 1, {size})"
+    return split.selectExpr(*lined_up.columns, *(f"{whole.format(pieces)} AS {name}" for name, pieces in arrays.items()))
+
+
+def take_turns(lined_up: DataFrame, turns: Mapping[str, int], size: int) -> DataFrame:
+    """Like ``stack``, but each array gives its number of ``turns`` entries in turn until all are used up."""
+    cycle = ", ".join(f"slice({name}, cycle * {count} + 1, {count})" for name, count in turns.items())
+    labels = ", ".join(
+        f"array_repeat('{name}', least({count}, size({name}) - cycle * {count}))" for name, count in turns.items()
+    )
+    # After ``size`` cycles any source that isn't used up has filled the list alone. The one-row generator
+    # keeps the optimizer from copying these arrays' expressions into the lambda below, once per item.
+    dealt = lined_up.selectExpr(
+        "*",
+        f"""inline(array(struct(
+            flatten(transform(sequence(0, {size - 1}), cycle -> concat({cycle}))) AS _dealt,
+            flatten(transform(sequence(0, {size - 1}), cycle -> concat({labels}))) AS _labels)))""",
+    )
+    return dealt.selectExpr("*", f"slice(array_distinct(_dealt), 1, {size}) AS items").selectExpr(
+        *lined_up.columns,
+        "items",
+        "transform(items, item -> element_at(_labels, int(array_position(_dealt, item)))) AS sources",
     )
-    firsts = placed.repartition(*keys).groupBy(*keys, item).agg(F.expr("min(position) AS position"))
-    source_number = F.expr(f"int(position div {_LONGEST_LIST} % {count})")
-    return firsts.withColumn("source", F.get(F.lit(list(sources)), source_number))
 
 
-def blend(
-    sources: Mapping[str, DataFrame], keys: Sequence[str], item: str, size: int, turns: Sequence[int] | None = None
-) -> DataFrame:
-    """The first ``size`` entries of ``line_up``, as ``keys``, ``rank``, ``item`` and ``source``."""
-    return top_n(line_up(sources, keys, item, turns), keys, ["position"], size).select(*keys, "rank", item, "source")
+def _first_by(lists: DataFrame, order: Column, size: int) -> DataFrame:
+    """Cut ``items`` and ``scores`` to the ``size`` entries that come first by the parallel array ``order``."""
+    entries = F.sort_array(F.arrays_zip(order.alias("order"), "items", "scores"))
+    ordered = lists.withColumn("_best", F.slice(F.filter(entries, lambda entry: entry["order"].isNotNull()), 1, size))
+    return ordered.withColumns({"items": F.col("_best.items"), "scores": F.col("_best.scores")}).drop("_best")
 
 
-def draw(frame: DataFrame, keys: Sequence[str], item: str, size: int, seed: Seed) -> DataFrame:
-    """``size`` rows per key, drawn uniformly without replacement from a group of any size, ranked by draw."""
-    return top_n(frame, keys, [draw_order(seed, *keys, item), item], size)
+def draw_by_score(lists: DataFrame, keys: Sequence[str], size: int, seed: Seed) -> DataFrame:
+    """``size`` entries per list, each draw in proportion to score; those without a positive one are never drawn."""
+    order = F.zip_with("items", "scores", lambda item, x: F.when(x > 0, weighted_order(x, seed, *keys, item)))
+    return _first_by(lists, order, size)
 
 
-def draw_quotas(frame: DataFrame, key: str, item: str, quotas: Mapping[str, int], seed: Seed) -> DataFrame:
-    """``draw`` with a size for each value of ``key``; values without a quota give nothing."""
-    drawn = draw(frame.where(F.col(key).isin(*quotas)), [key], item, max(quotas.values()), seed)
-    return drawn.where(F.col("rank") <= lookup(quotas, key))
+def jittered_top(lists: DataFrame, keys: Sequence[str], size: int, seed: Seed) -> DataFrame:
+    """The best ``size`` entries per list by score plus a uniform number below 1, so that close scores take turns."""
+    return _first_by(lists, F.zip_with("items", "scores", lambda item, x: -x - uniform(seed, *keys, item)), size)
 
 
-def draw_by_weight(lists: DataFrame, keys: Sequence[str], item: str, weight: str, size: int, seed: Seed) -> DataFrame:
-    """``size`` rows per key, each draw in proportion to ``weight``; rows without a positive one are never drawn."""
-    return top_n(lists.where(f"{weight} > 0"), keys, [weighted_order(weight, seed, *keys, item), item], size)
+def draw(rows: DataFrame, keys: Sequence[str], item: str, size: int, seed: Seed) -> DataFrame:
+    """``size`` rows per key, drawn uniformly without replacement from a group of any size, ranked by draw."""
+    return top_n(rows, keys, [draw_order(seed, *keys, item), item], size)
 
 
-def jittered_top(lists: DataFrame, keys: Sequence[str], item: str, score: str, size: int, seed: Seed) -> DataFrame:
-    """The best ``size`` rows per key by score plus a uniform number below 1, so that close scores take turns."""
-    return top_n(lists, keys, [(F.col(score) + uniform(seed, *keys, item)).desc(), item], size)
+def draw_quotas(rows: DataFrame, key: str, item: str, quotas: Mapping[str, int], seed: Seed) -> DataFrame:
+    """``draw`` with a size for each value of ``key``; values without a quota give nothing."""
+    drawn = draw(rows.where(F.col(key).isin(*quotas)), [key], item, max(quotas.values()), seed)
+    return drawn.where(F.col("rank") <= lookup(quotas, key))
 
 
-def head_then_safe(lists: DataFrame, key: str, safe: str, head: int, tail: int) -> DataFrame:
-    """Each list's first ``head`` entries, then its first ``tail`` later ones that meet the condition ``safe``."""
-    return top_n(lists.where(f"rank <= {head} OR ({safe})"), [key], ["rank"], head + tail)
+def head_then_safe(rows: DataFrame, key: str, safe: str, head: int, tail: int) -> DataFrame:
+    """Of unfolded lists, the first ``head`` rows and then the first ``tail`` that meet the condition ``safe``."""
+    return top_n(rows.where(f"rank <= {head} OR ({safe})"), [key], ["rank"], head + tail)
 
 
-def reweight(lists: DataFrame, members: DataFrame, factor: float, score: str = "score") -> DataFrame:
+def reweight(rows: DataFrame, members: DataFrame, factor: float, score: str = "score") -> DataFrame:
     """Multiply the score of rows that match ``members`` on all of its columns, once however often they match."""
-    marked = lists.join(members.distinct().withColumn("_factor", F.lit(float(factor))), members.columns, "left")
+    marked = rows.join(members.distinct().withColumn("_factor", F.lit(float(factor))), members.columns, "left")
     return marked.withColumn(score, F.expr(f"{score} * coalesce(_factor, 1D)")).drop("_factor")

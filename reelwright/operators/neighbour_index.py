@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.functions.arrays import ordered_list
 from reelwright.functions.draws import Seed
 from reelwright.functions.vectors import mean_vector, norm
 from reelwright.operators.frames import spread
-from reelwright.operators.lists import draw
+from reelwright.operators.lists import draw, unfold
 from reelwright.operators.neighbours import nearest
 from reelwright.operators.ranking import top_n
 from reelwright.sources.scratch import materialize
@@ -39,16 +40,16 @@ def nearest_by_cells(
     cell_of = members.select("scope", "item", "cell")
 
     sample = materialize(draw(queries, ["scope"], "query", _CALIBRATION_QUERIES, f"{seed}/sample").drop("rank"))
-    truth = nearest(sample, items, own_k, metric, excluded=_only_for(excluded, sample))
+    truth = unfold(nearest(sample, items, own_k, metric, excluded=_only_for(excluded, sample)))
     depths = _depths(sample, truth.join(cell_of, ["scope", "item"]), centres, metric, recall)
 
-    visits = nearest(queries.join(depths, "scope"), centres, F.col("depth"), metric)
-    visitors = queries.join(materialize(visits.selectExpr("scope", "query", "item AS cell")), ["scope", "query"])
+    visits = unfold(nearest(queries.join(depths, "scope"), centres, F.col("depth"), metric), "cell")
+    visitors = queries.join(materialize(visits.drop("rank")), ["scope", "query"])
     barred = None if excluded is None else excluded.join(cell_of, ["scope", "item"])
     found = materialize(nearest(visitors, members, own_k, metric, excluded=barred, within=["scope", "cell"]))
 
-    last_rows = found.selectExpr("scope", "query", "rank AS k")
-    short = materialize(queries.join(last_rows, ["scope", "query", "k"], "left_anti"))
+    lengths = found.selectExpr("scope", "query", "size(items) AS k")
+    short = materialize(queries.join(lengths, ["scope", "query", "k"], "left_anti"))
     if short.isEmpty():
         return found
     redone = nearest(short, items, own_k, metric, excluded=_only_for(excluded, short))
@@ -82,7 +83,8 @@ def _build_cells(items: DataFrame, seed: Seed) -> tuple[DataFrame, DataFrame]:
     drawn = draw(items, ["scope"], "item", most, f"{seed}/pivots").join(sizes, "scope").where("rank <= cells")
     pivots = materialize(drawn.selectExpr("scope", "rank AS item", "vector"))
     closest = nearest(items.withColumnRenamed("item", "query"), pivots, 1)
-    members = materialize(items.join(closest.selectExpr("scope", "query AS item", "item AS cell"), ["scope", "item"]))
+    cells = closest.selectExpr("scope", "query AS item", "items[0] AS cell")
+    members = materialize(items.join(cells, ["scope", "item"]))
     centres = members.groupBy("scope", F.col("cell").alias("item")).agg(mean_vector("vector").alias("vector"))
     return members, materialize(centres)
 
@@ -90,8 +92,8 @@ def _build_cells(items: DataFrame, seed: Seed) -> tuple[DataFrame, DataFrame]:
 def _depths(sample: DataFrame, truth: DataFrame, centres: DataFrame, metric: str, recall: float) -> DataFrame:
     """Per scope, the number of closest cells that holds the share ``recall`` of the sample's true neighbours."""
     cells = centres.groupBy("scope").agg(F.expr("count(*) AS cells"))
-    order = nearest(sample.join(cells, "scope"), centres, F.col("cells"), metric)
-    needed = truth.join(order.selectExpr("scope", "query", "item AS cell", "rank AS visit"), ["scope", "query", "cell"])
+    order = unfold(nearest(sample.join(cells, "scope"), centres, F.col("cells"), metric), "cell")
+    needed = truth.join(order.withColumnRenamed("rank", "visit"), ["scope", "query", "cell"])
     return materialize(needed.groupBy("scope").agg(F.expr(f"int(ceil(percentile(visit, {recall}))) AS depth")))
 
 
@@ -116,11 +118,14 @@ def nearest_by_champions(vectors: DataFrame, k: int, champions: int | None = Non
     )
     shortlist = top_n(proposals, ["scope", "query"], [F.desc("partial"), "item"], 3 * k)
     item_side = normed.toDF("scope", "item", "item_indices", "item_vals", "item_norm")
-    product = """aggregate(array_intersect(indices, item_indices), 0D, (total, i) -> total
-        + element_at(vals, int(array_position(indices, i))) * element_at(item_vals, int(array_position(item_indices, i))))"""
+    product = """aggregate(array_intersect(indices, item_indices), 0D, (total, i) ->
+        total + vals[int(array_position(indices, i)) - 1] * item_vals[int(array_position(item_indices, i)) - 1])"""
     scored = (
         shortlist.join(item_side, ["scope", "item"])
         .join(normed.withColumnRenamed("id", "query"), ["scope", "query"])
         .selectExpr("scope", "query", "item", f"round({product} / (norm * item_norm), 9) AS score")
     )
-    return top_n(scored, ["scope", "query"], [F.desc("score"), "item"], k).select("scope", "query", "rank", "item", "score")
+    best = F.slice(ordered_list("struct(item, score)", "-score"), 1, k).alias("best")
+    return scored.groupBy("scope", "query").agg(best).selectExpr(
+        "scope", "query", "best.item AS items", "best.score AS scores"
+    )

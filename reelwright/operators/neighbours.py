@@ -12,27 +12,25 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.operators import tile_kernels
-from reelwright.operators.frames import union_all
-from reelwright.operators.ranking import top_n
-from reelwright.operators.tile_kernels import search_tile
+from reelwright.kernels import scorers
+from reelwright.kernels.tiles import merge_lists, search_tile
+from reelwright.operators.frames import task_count, union_all
 from reelwright.sources.scratch import materialize
 
-# The kernels travel with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(tile_kernels)
-
 SCORERS: dict[str, Callable] = {
-    "cosine": tile_kernels.cosine_scorer,
-    "dot": tile_kernels.dot_scorer,
-    "distance": tile_kernels.distance_scorer,
-    "sparse_cosine": tile_kernels.sparse_cosine_scorer,
+    "cosine": scorers.cosine_scorer,
+    "dot": scorers.dot_scorer,
+    "distance": scorers.distance_scorer,
+    "sparse_cosine": scorers.sparse_cosine_scorer,
 }
 SMALLEST_POSITIVE_SCORE = 1e-9
 _FEWEST_QUERIES_PER_TILE = 256
+_ENTRIES_PER_MERGE = 500_000
+_TASKS_PER_CORE = 3
+_TILES_PER_TASK = 16
 _MOST_TASKS = 100_000
 
 
@@ -58,7 +56,7 @@ def nearest(
     within: Sequence[str] = ("scope",),
     tile: TileSize = DEFAULT_TILE,
 ) -> DataFrame:
-    """Each query's ``k`` best items as ``scope``, ``query``, ``rank``, ``item`` and ``score``.
+    """Each query's ``k`` best items as a list: ``scope``, ``query``, ``items`` and ``scores``; no row if it has none.
 
     Scores are rounded to 9 decimals and ties go by item. Pairs in ``excluded`` and scores below ``floor`` are
     left out before the cut. A query meets the items that share its values of the columns ``within``, and may
@@ -67,25 +65,34 @@ def nearest(
     within = list(within)
     queries = queries.withColumn("k", F.lit(k).cast("int"))
     grid = _block_counts(queries, items, within, tile)
-    tiles, item_blocks, longest = grid.selectExpr(
-        "coalesce(sum(query_blocks * item_blocks), 1)", "coalesce(max(item_blocks), 1)", "coalesce(max(longest), 1)"
+    tiles, item_blocks, entries = grid.selectExpr(
+        "coalesce(sum(query_blocks * item_blocks), 1)", "coalesce(max(item_blocks), 1)", "coalesce(sum(entries), 0)"
     ).first()
-    rows = _deal_into_tiles(queries, items, excluded, grid.drop("longest"), within)
+    rows = _deal_into_tiles(queries, items, excluded, grid, within)
     scorer = SCORERS[metric]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from search_tile(pa.Table.from_batches(list(batches)), scorer, floor)
 
-    types = dict(rows.dtypes)
-    schema = f"scope {types['scope']}, query {types['query']}, k int, items array<{types['item']}>, scores array<double>"
+    schema = "scope {scope}, query {query}, k int, items array<{item}>, scores array<double>".format(**dict(rows.dtypes))
     tile_key = [*within, "query_block", "item_block"]
-    lists = rows.repartition(min(tiles, _MOST_TASKS), *tile_key).groupBy(*tile_key).applyInArrow(search, schema)
-    found = lists.selectExpr("scope", "query", "k", "scores", "posexplode(items) AS (place, item)").selectExpr(
-        "scope", "query", "place + 1 AS rank", "item", "scores[place] AS score", "k"
-    )
+    tasks = min(tiles, max(_TASKS_PER_CORE * task_count(rows.sparkSession), tiles // _TILES_PER_TASK), _MOST_TASKS)
+    lists = rows.repartition(tasks, *tile_key).groupBy(*tile_key).applyInArrow(search, schema)
     if item_blocks > 1 or within != ["scope"]:
-        found = top_n(found, ["scope", "query"], [F.desc("score"), "item"], longest).where("rank <= k")
-    return found.drop("k")
+        lists = _merge_tiles(lists, entries)
+    return lists.where("size(items) > 0").drop("k")
+
+
+def _merge_tiles(lists: DataFrame, entries: int) -> DataFrame:
+    """Merge the lists that a query got from several tiles, in blocks of queries with a bounded number of entries."""
+    blocks = entries // _ENTRIES_PER_MERGE + 1
+
+    def merge(block: pa.Table) -> pa.Table:
+        return merge_lists(block)
+
+    dealt = lists.selectExpr("*", f"pmod(xxhash64(query), {blocks}) AS block")
+    grouped = dealt.repartition(min(blocks, _MOST_TASKS), "scope", "block").groupBy("scope", "block")
+    return grouped.applyInArrow(merge, lists.schema)
 
 
 def both_sides(vectors: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -108,7 +115,7 @@ def _block_counts(queries: DataFrame, items: DataFrame, within: list[str], tile:
             *within,
             f"greatest(ceil(n_queries / {tile.queries}), {for_cores}) AS query_blocks",
             f"ceil(n_items / {tile.items}) AS item_blocks",
-            "longest",
+            f"n_queries * least(n_items, longest * ceil(n_items / {tile.items})) AS entries",
         )
     )
 

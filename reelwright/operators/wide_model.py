@@ -8,44 +8,45 @@ averages the changes per dimension. The model's size depends on the dimensions a
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.draws import draw_order
-from reelwright.functions.vectors import mean_vector, norm
-from reelwright.operators import wide_kernels
+from reelwright.functions.vectors import norm
+from reelwright.kernels.arrow import as_matrix, as_vectors
+from reelwright.kernels.wide_and_deep import descend, predict
 from reelwright.operators.sparse import VECTOR_COLUMNS
-from reelwright.operators.wide_kernels import descend, predict
 from reelwright.sources.scratch import checkpoint_root
 
-cloudpickle.register_pickle_by_value(wide_kernels)
-
 _LARGEST_MODEL_BYTES = 256 << 20
 _FEWEST_ROWS_PER_TASK = 4000
 _MOST_ROWS_PER_TASK = 1_000_000
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
-
-
 class WideAndDeep:
-    """A trained model; ``weights`` is laid out as ``wide_kernels`` describes."""
+    """A trained model; ``weights`` is laid out as ``kernels.wide_and_deep`` describes."""
 
     def __init__(self, weights: np.ndarray):
         self.weights = weights
 
     @classmethod
     def fit(
-        cls, vectors: DataFrame, n_dims: int, seed: int, width: int = 64, passes: int = 4, rate: float = 0.15
+        cls,
+        vectors: DataFrame,
+        keys: Sequence[str],
+        n_dims: int,
+        seed: int,
+        width: int = 64,
+        passes: int = 4,
+        rate: float = 0.15,
     ) -> "WideAndDeep":
         """Learn ``label`` by squared error, with an embedding of ``width`` numbers per dimension.
 
+        Rows are dealt to tasks, and visited, in a random order drawn from the columns ``keys`` that name them.
         Steps are ``rate`` over the vectors' typical length: a long vector moves many weights at once.
         """
         if (n_dims + 2) * (width + 1) * 8 > _LARGEST_MODEL_BYTES:
@@ -62,7 +63,7 @@ class WideAndDeep:
         spark = vectors.sparkSession
         for_cores = min(math.ceil(count / _FEWEST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
         tasks = max(math.ceil(count / _MOST_ROWS_PER_TASK), for_cores)
-        drawn = vectors.select("label", "indices", "vals", draw_order(seed, "label", "indices").alias("draw"))
+        drawn = vectors.select("label", "indices", "vals", draw_order(seed, *keys).alias("draw"))
         checkpoint_root(spark)
         dealt = drawn.repartition(tasks, "draw").sortWithinPartitions("draw").checkpoint()
         for _ in range(passes):
@@ -76,9 +77,10 @@ class WideAndDeep:
             yield descend(batches, shared.value, rate)
 
         changes = dealt.mapInArrow(one_pass, "row bigint, change array<double>")
-        mixed = changes.groupBy("row").agg(mean_vector("change").alias("change")).toArrow()
+        means = ", ".join(f"avg(change[{column}])" for column in range(self.weights.shape[1]))
+        mixed = changes.groupBy("row").agg(F.expr(f"array({means}) AS change")).toArrow()
         shared.destroy()
-        self.weights[mixed["row"].to_numpy()] += _matrix(mixed["change"])
+        self.weights[mixed["row"].to_numpy()] += as_matrix(mixed["change"])
 
     def transform(self, vectors: DataFrame) -> DataFrame:
         """Replace the vector columns by ``prediction``, rounded so that equal vectors agree in every batch."""
@@ -93,10 +95,9 @@ class WideAndDeep:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The model as a table of ``row`` and ``weights``."""
-        rows = pa.FixedSizeListArray.from_arrays(self.weights.ravel(), self.weights.shape[1])
-        table = pa.table({"row": np.arange(len(rows)), "weights": rows.cast(pa.list_(pa.float64()))})
+        table = pa.table({"row": np.arange(len(self.weights)), "weights": as_vectors(self.weights)})
         return spark.createDataFrame(table)
 
     @classmethod
     def from_frame(cls, stored: DataFrame) -> "WideAndDeep":
-        return cls(_matrix(stored.toArrow().sort_by("row")["weights"]))
+        return cls(as_matrix(stored.toArrow().sort_by("row")["weights"]))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.domain import IS_MOVIE
+from reelwright.operators.lists import unfold
 from reelwright.operators.ranking import rank_short_lists, top_n
 from reelwright.plans.charts.popularity import REAL_VIEWING
 
@@ -49,7 +50,8 @@ def top_up(samples: DataFrame, factor_movies: DataFrame, size: int = TOP_UP_SIZE
     """The best-guess movies that fill short train histories up to ``size``; never a viewer's test movie."""
     lengths = samples.where("split = 'train'").groupBy("uid").agg(F.expr("int(count(*)) AS n_train"))
     # At most n_train + 1 guesses are skipped and size - n_train taken, so later ranks cannot matter.
-    guesses = factor_movies.where(f"rank <= {size + 1}").join(lengths.where(f"n_train < {size}"), "uid")
+    short = factor_movies.join(lengths.where(f"n_train < {size}"), "uid")
+    guesses = unfold(short, "title_id", first=size + 1, score="scores")
     new = guesses.join(samples, ["uid", "title_id"], "left_anti")
     added = rank_short_lists(new, ["uid"], ["rank"]).where(f"rank <= {size} - n_train")
     return added.select("uid", "title_id", "score", "n_train")

@@ -46,7 +46,7 @@ def learn_clusters(vectors: DataFrame, seed: int, iterations: int = 20) -> DataF
     def cluster_count(content_type: str, titles: int) -> int:
         return min(MOST_CLUSTERS[content_type], math.ceil(titles / TITLES_PER_CLUSTER + math.sqrt(titles)))
 
-    centres = fit_centres(directions, list(MOST_CLUSTERS), cluster_count, iterations, seed)
+    centres = fit_centres(directions, cluster_count, iterations, seed)
     tight = tighten(assign(directions, centres).join(points, ["scope", "id"]), MIN_SIMILARITY, MIN_MEMBERS)
     clusters = tight.groupBy("scope", "cluster").agg(F.expr("min(id) AS first_member"))
     type_order = F.expr(f"array_position(array{tuple(MOST_CLUSTERS)}, scope)")
@@ -80,7 +80,7 @@ def group_clusters(means: DataFrame, seed: int, iterations: int = 100) -> DataFr
     """Merge the movie clusters into broader groups, with each centroid's ``distance`` to its group's mean."""
     points = means.where(IS_MOVIE).selectExpr("content_type AS scope", "cluster_id AS id", "centroid AS vector")
     centres = fit_centres(
-        points, ["movie"], lambda _, n: min(MOST_CLUSTER_GROUPS, math.ceil(n / CLUSTERS_PER_GROUP)), iterations, seed
+        points, lambda _, n: min(MOST_CLUSTER_GROUPS, math.ceil(n / CLUSTERS_PER_GROUP)), iterations, seed
     )
     grouped = with_cluster_mean(materialize(assign(points, centres).join(points, ["scope", "id"])))
     return grouped.select(

@@ -1,4 +1,4 @@
-"""Recommendations by the dot product of viewer and title factors."""
+"""Lists of ``items`` and ``scores`` by the dot product of viewer and title factors."""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -11,7 +11,7 @@ from reelwright.domain import IS_MOVIE
 from reelwright.functions.arrays import lookup
 from reelwright.functions.dates import since
 from reelwright.functions.draws import Seed
-from reelwright.operators.lists import draw_by_weight
+from reelwright.operators.lists import draw_by_score
 from reelwright.operators.neighbour_index import search
 from reelwright.plans.behaviour.exposure import WATCHED_DAYS, seen_lately
 from reelwright.plans.catalogue.titles import eligible_programs
@@ -82,7 +82,7 @@ def factor_recommendations(
     excluded = seen.selectExpr(barred, "uid AS query", "title_id AS item")
     sizes = lookup({name: spec.size for name, spec in lists.items()}, "scope")
     found = search(queries, materialize(items), sizes, "dot", excluded=excluded, recall=recall, seed=seed)
-    return found.selectExpr("scope AS list_name", "query AS uid", "rank", "item AS title_id", "score")
+    return found.selectExpr("scope AS list_name", "query AS uid", "items", "scores")
 
 
 def _of_type(channel: Channel) -> str:
@@ -103,7 +103,7 @@ def channel_pools(
     channels: Mapping[str, Channel] = CHANNELS,
     recall: float = 1.0,
 ) -> DataFrame:
-    """The best unwatched titles of positive score for each channel's active viewers."""
+    """The best unwatched titles for each channel's active viewers."""
     wanted = F.col("copyright_code").isin([channel.source for channel in channels.values() if channel.source])
     sources = (
         eligible_programs(current).where(wanted).groupBy("title_id").agg(F.expr("collect_set(copyright_code) AS sources"))
@@ -121,13 +121,13 @@ def channel_pools(
     watched = totals.where(since("optime", run_day, WATCHED_DAYS)).selectExpr("uid AS query", "title_id AS item")
     excluded = watched.join(items.select("scope", "item"), "item")
     sizes = lookup({name: channel.pool_size for name, channel in channels.items()}, "scope")
-    found = search(queries, items, sizes, "dot", excluded=excluded, recall=recall).where("score > 0")
-    return found.selectExpr("scope AS channel", "query AS uid", "rank", "item AS title_id", "score")
+    found = search(queries, items, sizes, "dot", excluded=excluded, recall=recall)
+    return found.selectExpr("scope AS channel", "query AS uid", "items", "scores")
 
 
 def draw_channel_lists(pools: DataFrame, seed: Seed, size: int = CHANNEL_LIST_SIZE) -> DataFrame:
-    """Draw each list from its pool in proportion to score, so that it changes from seed to seed."""
-    return draw_by_weight(pools, ["channel", "uid"], "title_id", "score", size, seed)
+    """Draw each list from its pool in proportion to positive score, so that it changes from seed to seed."""
+    return draw_by_score(pools.where("get(scores, 0) > 0"), ["channel", "uid"], size, seed)
 
 
 def unrated_movies(model: DataFrame, titles: DataFrame, rated: DataFrame, recall: float = 1.0) -> DataFrame:
@@ -141,4 +141,4 @@ def unrated_movies(model: DataFrame, titles: DataFrame, rated: DataFrame, recall
         excluded=rated.selectExpr("'movie' AS scope", "uid AS query", "title_id AS item"),
         recall=recall,
     )
-    return found.selectExpr("query AS uid", "rank", "item AS title_id", "score")
+    return found.selectExpr("query AS uid", "items", "scores")

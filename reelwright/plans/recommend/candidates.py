@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelwright.domain import IS_MOVIE
 from reelwright.functions.dates import in_last_days, since
 from reelwright.operators.frames import spread
-from reelwright.operators.lists import reweight
+from reelwright.operators.lists import reweight, unfold
 from reelwright.operators.ranking import first_per_key, number_rows, rank_short_lists, top_n
 from reelwright.plans.catalogue.titles import with_title_id
 from reelwright.plans.charts.popularity import REAL_VIEWING
@@ -69,15 +69,14 @@ def similar_to_last_watched(totals: DataFrame, similar: DataFrame, seen: DataFra
     """The unblocked part of the similar list of the last movie that each viewer really watched."""
     watched = totals.where(f"{IS_MOVIE} AND score >= {REAL_VIEWING}")
     anchors = first_per_key(watched, ["uid"], [F.desc("optime"), "title_id"]).select("uid", "title_id")
-    listed = spread(anchors, "uid").join(similar, "title_id")
-    offers = listed.selectExpr("uid", "rank", "item AS title_id", "title_id AS anchor")
-    unblocked = offers.join(seen.where("blocked"), ["uid", "title_id"], "left_anti")
-    return rank_short_lists(unblocked, ["uid"], ["rank"]).select(*offers.columns)
+    listed = spread(anchors, "uid").join(similar, "title_id").selectExpr("uid", "title_id AS anchor", "items")
+    unblocked = unfold(listed, "title_id").join(seen.where("blocked"), ["uid", "title_id"], "left_anti")
+    return rank_short_lists(unblocked, ["uid"], ["rank"]).select("uid", "rank", "title_id", "anchor")
 
 
-def through_anchors(anchors: DataFrame, similar: DataFrame) -> DataFrame:
+def through_anchors(anchors: DataFrame, similar: DataFrame, first: int | None = None) -> DataFrame:
     """The items in the lists of a viewer's anchors (``uid``, ``title_id``), with ``best_rank`` and ``n_anchors``."""
-    listed = anchors.select("uid", "title_id").distinct().join(similar, "title_id")
+    listed = unfold(anchors.select("uid", "title_id").distinct().join(similar, "title_id"), first=first)
     return listed.groupBy("uid", F.expr("item AS title_id")).agg(
         F.expr("min(rank) AS best_rank"), F.expr("int(count(*)) AS n_anchors")
     )
@@ -91,7 +90,7 @@ def search_click_candidates(
     clicked = with_title_id(clicks.selectExpr("user_id AS uid", "sid").dropna(), current)
     anchors = clicked.join(titles.where(IS_MOVIE), "title_id", "left_semi")
     # An item further down a list has at least a whole result's worth of better ones before it.
-    candidates = through_anchors(anchors, similar.where(f"rank <= {CLICK_LIST_SIZE}"))
+    candidates = through_anchors(anchors, similar, first=CLICK_LIST_SIZE)
     ranked = top_n(candidates, ["uid"], ["best_rank", "title_id"], CLICK_LIST_SIZE)
     return ranked.selectExpr("uid", "rank", "title_id", "1D / best_rank AS score")
 

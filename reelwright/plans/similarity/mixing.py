@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from reelwright.domain import IS_MOVIE
 from reelwright.functions.vectors import mean_vector
-from reelwright.operators.lists import blend, head_then_safe
+from reelwright.operators.lists import fold, head_then_safe, line_up, stack, unfold
 from reelwright.plans.similarity.neighbours import SIMILAR_SIZE
 
 EXIT_HEAD = 20
@@ -14,7 +14,7 @@ EXIT_SAFE_TAIL = 10
 def similar_mix(vectors: DataFrame, tags: DataFrame, fallback: DataFrame, size: int = SIMILAR_SIZE) -> DataFrame:
     """Embedding neighbours first, then tag neighbours, then the fallback, so that every title has a list."""
     sources = {"vectors": vectors, "tags": tags, "fallback": fallback}
-    return blend(sources, ["content_type", "title_id"], "item", size)
+    return stack(line_up(["content_type", "title_id"], sources), list(sources), size).drop(*sources)
 
 
 def audience_factors(totals: DataFrame, viewer_factors: DataFrame, titles: DataFrame) -> DataFrame:
@@ -26,8 +26,10 @@ def audience_factors(totals: DataFrame, viewer_factors: DataFrame, titles: DataF
 def people_also_like(behaviour: DataFrame, vectors: DataFrame, tags: DataFrame, titles: DataFrame) -> DataFrame:
     """The movies for a movie's exit screen. Each source's list ends in movies that aren't of risk 1."""
     movies = titles.where(IS_MOVIE).selectExpr("title_id AS item", "risk")
-    sources = {
-        name: head_then_safe(lists.join(movies, "item"), "title_id", "risk != 1", EXIT_HEAD, EXIT_SAFE_TAIL)
-        for name, lists in {"behaviour": behaviour, "vectors": vectors, "tags": tags}.items()
-    }
-    return blend(sources, ["title_id"], "item", EXIT_HEAD + EXIT_SAFE_TAIL)
+
+    def cut(lists: DataFrame) -> DataFrame:
+        rated = unfold(lists.where(IS_MOVIE)).join(movies, "item")
+        return fold(head_then_safe(rated, "title_id", "risk != 1", EXIT_HEAD, EXIT_SAFE_TAIL), ["title_id"], "item")
+
+    sources = {"behaviour": cut(behaviour), "vectors": cut(vectors), "tags": cut(tags)}
+    return stack(line_up(["title_id"], sources), list(sources), EXIT_HEAD + EXIT_SAFE_TAIL).drop(*sources)

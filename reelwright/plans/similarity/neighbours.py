@@ -1,4 +1,4 @@
-"""Similar titles from one source each. Lists are rows of ``content_type``, ``title_id``, ``rank`` and ``item``."""
+"""Similar titles from one source each. Their lists are keyed by ``content_type`` and ``title_id``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.draws import Seed
 from reelwright.functions.vectors import mean_vector
 from reelwright.operators.frames import spread
-from reelwright.operators.lists import fold
+from reelwright.operators.lists import fold, unfold
 from reelwright.operators.neighbour_index import nearest_by_champions, search
 from reelwright.operators.neighbours import SMALLEST_POSITIVE_SCORE, both_sides, nearest
 from reelwright.operators.ranking import number_rows, top_n
@@ -20,7 +20,7 @@ SUBJECTS_PER_TITLE = 10
 
 
 def _as_similar_lists(found: DataFrame) -> DataFrame:
-    return found.selectExpr("scope AS content_type", "query AS title_id", "rank", "item", "score AS similarity")
+    return found.selectExpr("scope AS content_type", "query AS title_id", "items", "scores")
 
 
 def similar_by_vectors(vectors: DataFrame, size: int = SIMILAR_SIZE, recall: float = 1.0, seed: Seed = 0) -> DataFrame:
@@ -54,15 +54,13 @@ def similar_fallback(
     offered = proposals.join(titles, ["content_type", "title_id"], "left_semi")
     firsts = offered.groupBy("content_type", "title_id").agg(F.expr("min(place) AS place"))
     pools = fold(top_n(firsts, ["content_type"], ["place", "title_id"], size + 1), ["content_type"], "title_id", "pool")
-    return (
-        titles.join(F.broadcast(pools), "content_type")
-        .selectExpr("*", f"posexplode(slice(array_remove(pool, title_id), 1, {size})) AS (place, item)")
-        .selectExpr("content_type", "title_id", "place + 1 AS rank", "item")
+    return titles.join(F.broadcast(pools), "content_type").selectExpr(
+        "content_type", "title_id", f"slice(array_remove(pool, title_id), 1, {size}) AS items"
     )
 
 
 def similar_by_cluster(clusters: DataFrame, size: int = FILLER_SIZE) -> DataFrame:
-    """Other members of each title's cluster.
+    """Other members of each title's cluster, as ranked rows.
 
     Members sit on a ring and list those that follow them. That is linear in the cluster's size, and gives
     every member the same exposure.
@@ -81,7 +79,7 @@ def similar_by_cluster(clusters: DataFrame, size: int = FILLER_SIZE) -> DataFram
 def relevant_subjects(
     vectors: DataFrame, subjects: DataFrame, current: DataFrame, size: int = SUBJECTS_PER_TITLE, recall: float = 1.0
 ) -> DataFrame:
-    """The promotable subjects of a title's type whose members' mean vector is closest to the title's."""
+    """Ranked rows of the promotable subjects of a title's type whose members' mean vector is closest to its own."""
     available = subjects.where("status = 1 AND recommend = 1 AND code IS NOT NULL AND content_type IS NOT NULL")
     listed = with_title_id(available.selectExpr("subject_id", "content_type", "explode(item_sids) AS sid"), current)
     means = (
@@ -94,7 +92,7 @@ def relevant_subjects(
     queries = vectors.selectExpr("content_type AS scope", "title_id AS query", "vector")
     found = _as_similar_lists(search(queries, materialize(means), size, recall=recall))
     return (
-        found.withColumnRenamed("item", "subject_id")
+        unfold(found, "subject_id", similarity="scores")
         .join(available.select("subject_id", "code"), "subject_id")
         .select("content_type", "title_id", "rank", "subject_id", "code", "similarity")
     )

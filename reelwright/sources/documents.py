@@ -6,8 +6,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.arrays import ordered_list
-
 # The key prefixes under which the serving layer looks documents up.
 HOME_PREFIX = "p:a:"
 INTEREST_PREFIX = "p:i:"
@@ -57,8 +55,9 @@ def unexpired(documents: DataFrame, day: date) -> DataFrame:
 
 
 def scored_sets(lists: DataFrame, key: str) -> DataFrame:
-    """Fold short ranked lists (``key``, rank, item) into ``members``, whose scores fall with the rank."""
-    return lists.groupBy(key).agg(ordered_list("struct(item, 1D / rank AS score)", "rank").alias("members"))
+    """Lists as ``doc_key`` and ``members``: each of the ``items`` with a score that falls with its rank."""
+    members = "transform(items, (item, place) -> struct(item AS item, 1D / (place + 1) AS score)) AS members"
+    return lists.where("size(items) > 0").selectExpr(f"{key} AS doc_key", members)
 
 
 def bulk_entry(index: Column, key: str, document: str) -> Column:

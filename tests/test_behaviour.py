@@ -7,7 +7,7 @@ from reelwright.jobs import behaviour, drills
 from reelwright.jobs.run import Run
 from reelwright.jobs.warehouse import warehouse_table
 from reelwright.plans.behaviour import activity, scores
-from reelwright.plans.behaviour.devices import allowed_in_region
+from reelwright.plans.behaviour.devices import allowed_in_region, with_level
 from reelwright.sources.tables import SCHEMAS
 from tests.support import RUN_DAY, Expected, assert_same_rows, frame, movie, play, tuples, write_tables
 
@@ -105,7 +105,7 @@ def test_risk_and_level_may_add_up_to_two(spark):
     titles = frame(spark, "title_id string, risk int", [("r1", 1), ("r2", 2)])
     pairs = {(uid, title) for uid in ("one", "two", "moved", "unknown") for title in ("r1", "r2", "unknown")}
     lists = frame(spark, "uid string, title_id string", list(pairs))
-    allowed = allowed_in_region(lists, titles, frame(spark, SCHEMAS["devices"], [closed, *levels]))
+    allowed = allowed_in_region(with_level(lists, frame(spark, SCHEMAS["devices"], [closed, *levels])), titles)
     assert tuples(allowed) == sorted(pairs - {("one", "r2"), ("two", "r1"), ("two", "r2")})
 
 

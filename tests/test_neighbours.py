@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from reelwright.operators.lists import unfold
 from reelwright.operators.neighbour_index import nearest_by_cells, nearest_by_champions
 from reelwright.operators.neighbours import SMALLEST_POSITIVE_SCORE, TileSize, both_sides, nearest
 from tests.support import cosines, frame, lists_by, tuples
@@ -29,7 +30,7 @@ def brute_force(scores, k, allowed):
 
 
 def assert_true_scores(found, scores):
-    query, item, score = zip(*tuples(found, "query", "item", "score"), strict=True)
+    query, item, score = zip(*tuples(unfold(found, score="scores"), "query", "item", "score"), strict=True)
     np.testing.assert_allclose(score, scores[query, item], atol=1e-9)
 
 
@@ -63,7 +64,7 @@ def test_cosine_search_equals_brute_force_within_each_scope(spark, awkward, tile
     queries, items, themselves = both_sides(dense_frame(spark, awkward, scopes))
     found = nearest(queries, items, 8, excluded=themselves, tile=tile)
     scores = cosines(awkward, awkward)
-    assert lists_by(found, "query", "item") == brute_force(scores, 8, lambda q, i: q != i and scopes[q] == scopes[i])
+    assert lists_by(unfold(found), "query", "item") == brute_force(scores, 8, lambda q, i: q != i and scopes[q] == scopes[i])
     assert_true_scores(found, scores)
 
 
@@ -76,12 +77,12 @@ def test_exclusions_and_the_floor_come_before_the_cut(spark, awkward, tile):
     found = nearest(queries, items, 12, "dot", excluded=excluded, floor=0.5, tile=tile)
     scores = awkward @ awkward.T
     exact = brute_force(scores, 12, lambda q, i: (q, i) not in barred and scores[q, i] >= 0.5)
-    assert lists_by(found, "query", "item") == exact
+    assert lists_by(unfold(found), "query", "item") == exact
 
 
 def test_cosines_survive_extreme_lengths(spark):
     queries, items, themselves = both_sides(dense_frame(spark, np.array([[3e200, 4e200], [3e-200, 4e-200]])))
-    assert tuples(nearest(queries, items, 5, excluded=themselves), "score") == [(1.0,), (1.0,)]
+    assert tuples(nearest(queries, items, 5, excluded=themselves), "scores") == [([1.0],), ([1.0],)]
 
 
 def test_nothing_is_found_without_items(spark, awkward):
@@ -95,7 +96,7 @@ def test_sparse_search_equals_brute_force(spark, tagged, tile):
     queries, items, themselves = both_sides(sparse_frame(spark, tagged))
     found = nearest(queries, items, 10, "sparse_cosine", excluded=themselves, floor=SMALLEST_POSITIVE_SCORE, tile=tile)
     scores = cosines(tagged, tagged)
-    assert lists_by(found, "query", "item") == brute_force(scores, 10, lambda q, i: q != i and scores[q, i] > 0)
+    assert lists_by(unfold(found), "query", "item") == brute_force(scores, 10, lambda q, i: q != i and scores[q, i] > 0)
 
 
 @pytest.mark.parametrize("noise", [0.2, 50.0])
@@ -105,7 +106,7 @@ def test_the_cell_index_reaches_its_recall_with_or_without_structure(spark, nois
     matrix[5] = 0
     queries, items, themselves = both_sides(dense_frame(spark, matrix))
     found = nearest_by_cells(queries, items, 20, excluded=themselves)
-    scores, lists = cosines(matrix, matrix), lists_by(found, "query", "item")
+    scores, lists = cosines(matrix, matrix), lists_by(unfold(found), "query", "item")
     assert [len(set(lists[query]) - {query}) for query in range(600)] == [20] * 600
     assert share_found(lists, brute_force(scores, 20, lambda q, i: q != i)) >= 0.9
     assert_true_scores(found, scores)
@@ -115,7 +116,7 @@ def test_champion_lists_find_most_sparse_neighbours(spark, tagged):
     found = nearest_by_champions(sparse_frame(spark, tagged), 10)
     scores = cosines(tagged, tagged)
     exact = brute_force(scores, 10, lambda q, i: q != i and scores[q, i] > 0)
-    assert share_found(lists_by(found, "query", "item"), exact) >= 0.85
+    assert share_found(lists_by(unfold(found), "query", "item"), exact) >= 0.85
     assert_true_scores(found, scores)
 
 

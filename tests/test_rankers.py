@@ -66,7 +66,7 @@ def test_without_history_models_predict_zero(planted, examples):
     nothing = examples.where("split = 'test'").selectExpr("*", "label AS target")
     for estimator in (rankers.linear_ranker(), rankers.tree_ranker(0, trees=2)):
         assert set(tuples(rankers.fit(estimator, nothing, 5).transform(nothing), "prediction")) == {(0,)}
-    untrained = WideAndDeep.fit(planted.limit(0), 5, seed=0).transform(planted)
+    untrained = WideAndDeep.fit(planted.limit(0), ["title_id"], 5, seed=0).transform(planted)
     assert untrained.where("abs(prediction) > 0.05").isEmpty()
 
 
@@ -84,7 +84,7 @@ def test_embeddings_learn_a_match_that_no_linear_model_can(spark):
     rows = [("u", f"t{n}", "train", float(a == b), 7, [a, 3 + b], [1, 1]) for n, (a, b) in enumerate(pairs)]
     odd = [("u", "unseen dimension", "test", 0, 7, [6], [1]), ("u", "empty", "test", 0, 7, [], [])]
     vectors = rankers.with_parts(frame(spark, VECTORS, rows + odd), 0.9, seed=0)
-    trained = WideAndDeep.fit(vectors.where("part = 'fit'"), 7, seed=0)
+    trained = WideAndDeep.fit(vectors.where("part = 'fit'"), ["title_id"], 7, seed=0)
     predictions = WideAndDeep.from_frame(trained.to_frame(spark).repartition(2)).transform(vectors).toPandas()
     assert error_ratio(predictions, "validation") < 0.2
     assert np.isfinite(predictions.prediction).all()
@@ -93,7 +93,7 @@ def test_embeddings_learn_a_match_that_no_linear_model_can(spark):
 
 def test_a_model_too_large_to_broadcast_is_refused(planted):
     with pytest.raises(ValueError, match="too many to broadcast"):
-        WideAndDeep.fit(planted, 10_000_000, seed=0)
+        WideAndDeep.fit(planted, ["title_id"], 10_000_000, seed=0)
 
 
 @pytest.mark.parametrize(

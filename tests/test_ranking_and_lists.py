@@ -55,9 +55,13 @@ def test_number_rows_continues_across_partitions(spark):
     assert number_rows(rows.limit(0), [], ["id"]).isEmpty()
 
 
+def lined_up(spark, **sources):
+    return lists.line_up(["key"], {name: lists.fold(ranked(spark, **of), ["key"], "item") for name, of in sources.items()})
+
+
 def test_stacked_sources_keep_first_occurrences(spark):
-    sources = {"one": ranked(spark, u="ab"), "two": ranked(spark, u="bcde", v="z"), "none": ranked(spark)}
-    assert tuples(lists.blend(sources, ["key"], "item", 4)) == [
+    sources = lined_up(spark, one={"u": "ab"}, two={"u": "bcde", "v": "z"}, three={})
+    assert tuples(lists.unfold(lists.stack(sources, ["one", "two", "three"], 4), source="sources")) == [
         ("u", 1, "a", "one"),
         ("u", 2, "b", "one"),
         ("u", 3, "c", "two"),
@@ -67,9 +71,10 @@ def test_stacked_sources_keep_first_occurrences(spark):
 
 
 def test_sources_take_turns_until_all_are_used_up(spark):
-    sources = {"one": ranked(spark, u="abcdefg"), "two": ranked(spark, u="XaYZ"), "three": ranked(spark, u="e")}
-    blended = lists.blend(sources, ["key"], "item", 99, turns=(3, 1, 1))
-    assert lists_by(blended, "key", "item") == {"u": list("abcXedfgYZ")}
+    sources = lined_up(spark, p={"u": "abcdefg"}, q={"u": "XaYZ"}, r={"u": "e"})
+    for size in (99, 6):
+        blended = lists.take_turns(sources, {"p": 3, "q": 1, "r": 1}, size)
+        assert tuples(blended, "items", "sources") == [(list("abcXedfgYZ"[:size]), list("pppqrpppqq"[:size]))]
 
 
 def test_modules_join_into_one_row_whichever_are_missing(spark):
@@ -77,12 +82,12 @@ def test_modules_join_into_one_row_whichever_are_missing(spark):
         lists.fold(ranked(spark, **items), ["key"], "item", name)
         for name, items in {"one": {"u": "ba"}, "two": {"v": "c"}, "three": {"v": "d"}}.items()
     ]
-    assert tuples(lists.join_modules("key", *modules)) == [("u", ["b", "a"], None, None), ("v", None, ["c"], ["d"])]
+    assert tuples(lists.join_modules(["key"], *modules)) == [("u", ["b", "a"], None, None), ("v", None, ["c"], ["d"])]
 
 
 def test_weighted_draws_follow_the_weights_and_skip_unweighted_rows(spark):
-    pools = spark.range(6000).selectExpr("id", "explode(map('a', 3D, 'b', 2D, 'c', 1D, 'd', 0D, 'e', -1D)) AS (item, w)")
-    drawn = lists_by(lists.draw_by_weight(pools, ["id"], "item", "w", 5, seed=3), "id", "item")
+    pools = spark.range(6000).selectExpr("id", "split('abcde', '') AS items", "array(3D, 2, 1, 0, -1) AS scores")
+    drawn = dict(tuples(lists.draw_by_score(pools, ["id"], 5, seed=3), "id", "items"))
     shares = {order: count / 6000 for order, count in Counter(map("".join, drawn.values())).items()}
     exact = {"abc": 1 / 3, "acb": 1 / 6, "bac": 1 / 4, "bca": 1 / 12, "cab": 1 / 10, "cba": 1 / 15}
     assert shares == pytest.approx(exact, abs=0.02)
@@ -99,8 +104,8 @@ def test_quota_draws_depend_on_the_seed_and_not_on_row_order(spark):
 
 
 def test_jitter_reorders_only_close_scores(spark):
-    pools = spark.range(200).selectExpr("id", "explode(map('a', 5D, 'b', 1.1D, 'c', 1D, 'd', -5D)) AS (item, score)")
-    orders = lists_by(lists.jittered_top(pools, ["id"], "item", "score", 3, seed=0), "id", "item")
+    pools = spark.range(200).selectExpr("id", "split('abcd', '') AS items", "array(5D, 1.1, 1, -5) AS scores")
+    orders = dict(tuples(lists.jittered_top(pools, ["id"], 3, seed=0), "id", "items"))
     assert set(map("".join, orders.values())) == {"abc", "acb"}
 
 
