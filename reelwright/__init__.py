@@ -1,8 +1,9 @@
 """Recommendation and search jobs for a video service, on Spark.
 
 ``functions`` holds column expressions, ``operators`` the table operators that know nothing about
-video, ``plans`` the business logic as functions from DataFrames to DataFrames, ``sources`` all reading
-and writing, and ``jobs`` and ``streaming`` the entry points that tie them together.
+video, ``kernels`` their in-task matrix arithmetic, ``plans`` the business logic as functions from
+DataFrames to DataFrames, ``sources`` all reading and writing, and ``jobs`` and ``streaming`` the entry
+points that tie them together.
 """
 
 __version__ = "0.1.0"

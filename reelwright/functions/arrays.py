@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 
 def interleave(items: str, fillers: str, every: int) -> Column:
     """``items`` with one of ``fillers`` after each ``every``-th element, while fillers last."""
-    return F.expr(
-        f"""flatten(transform({items}, (item, i) ->
-            if((i + 1) % {every} = 0, concat(array(item), slice({fillers}, int((i + 1) / {every}), 1)), array(item))))"""
-    )
+    filled = f"concat(array(item), slice({fillers}, int((i + 1) / {every}), 1))"
+    return F.expr(f"flatten(transform({items}, (item, i) -> if((i + 1) % {every} = 0, {filled}, array(item))))")
 
 
 def size_or_zero(items: str) -> Column:

@@ -5,39 +5,62 @@ numbers, and a rerun under the same seed serves the same lists. ``seed`` is a nu
 draws that must be independent of each other different seeds, such as ``f"{seed}/portal"``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Seed = int | str
 
+# A row of at most 2 GB cannot hold an array of ids with more places than this.
+_PLACE_BITS = 28
+
 
 def draw_order(seed: Seed, *keys: Column | str) -> Column:
     """A 64-bit number that puts rows into uniformly random order."""
     return F.xxhash64(F.lit(str(seed)), *keys)
 
 
+def _as_fraction(bits: Column) -> Column:
+    return (F.shiftrightunsigned(bits, 12) + 0.5) * 2.0**-52
+
+
 def uniform(seed: Seed, *keys: Column | str) -> Column:
     """A uniform number strictly between 0 and 1."""
-    return (F.shiftrightunsigned(draw_order(seed, *keys), 12) + 0.5) / float(2**52)
+    return _as_fraction(draw_order(seed, *keys))
 
 
-def weighted_order(weight: Column, seed: Seed, *keys: Column | str) -> Column:
-    """Ascending order equals drawing without replacement in proportion to the positive ``weight``.
+def _once(value: Column | str, use: Callable[[Column], Column]) -> Column:
+    """Bind a value to a lambda variable; written inside a lambda, it would be computed again for every element."""
+    return F.transform(F.array(value), use)[0]
 
-    These are the exponential keys of Efraimidis and Spirakis (2006).
-    """
-    return -F.log(uniform(seed, *keys)) / weight
 
+def with_uniforms(values: str, combine: Callable[[Column, Column], Column], seed: Seed, *keys: Column | str) -> Column:
+    """An array's elements, each combined with a uniform number of its own."""
 
-def shuffled(items: Column | str, seed: Seed, *keys: Column | str) -> Column:
-    """An array of distinct elements in random order."""
-    keyed = F.transform(items, lambda item: F.struct(draw_order(seed, *keys, item).alias("draw"), item.alias("item")))
-    return F.sort_array(keyed)["item"]
+    def draw_all(row: Column) -> Column:
+        return F.transform(values, lambda value, place: combine(value, _as_fraction(F.xxhash64(row, place))))
+
+    return _once(draw_order(seed, *keys), draw_all)
 
 
 def sampled(items: Column | str, size: int, seed: Seed, *keys: Column | str) -> Column:
-    """``size`` elements of an array, drawn without replacement; all of them if it is shorter."""
-    return F.slice(shuffled(items, seed, *keys), 1, size)
+    """``size`` elements of an array, drawn without replacement; all of them if it is shorter.
+
+    Each element's place goes into the low bits of its random number, so only plain numbers are sorted.
+    """
+
+    def pick(pool: Column, row: Column) -> Column:
+        tickets = F.transform(pool, lambda _, place: F.shiftleft(F.xxhash64(row, place), _PLACE_BITS) + place)
+        winners = F.slice(F.sort_array(tickets), 1, size)
+        return F.transform(winners, lambda ticket: pool[ticket.bitwiseAND(2**_PLACE_BITS - 1)])
+
+    return _once(items, lambda pool: _once(draw_order(seed, *keys), lambda row: pick(pool, row)))
+
+
+def shuffled(items: Column | str, seed: Seed, *keys: Column | str) -> Column:
+    """An array in random order."""
+    return sampled(items, 2**_PLACE_BITS, seed, *keys)
 
 
 def sampled_positions(count: str, size: int, seed: Seed, *keys: Column | str) -> Column:

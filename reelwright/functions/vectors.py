@@ -37,9 +37,14 @@ def largest_position(vector: str) -> Column:
     return F.expr(f"int(array_position({vector}, array_max({vector})) - 1)")
 
 
-def mean_vector(vector: str) -> Column:
-    """Aggregate: the component-wise mean. It combines on the map side, so a group may be of any size."""
-    return vector_to_array(Summarizer.mean(array_to_vector(F.col(vector))))
+def mean_vector(vector: str, size: int | None = None) -> Column:
+    """Aggregate: the component-wise mean. It combines on the map side, so a group may be of any size.
+
+    Give ``size`` where it is known: plain sums stay in a hash table, which is twice as fast for many groups.
+    """
+    if size is None:
+        return vector_to_array(Summarizer.mean(array_to_vector(F.col(vector))))
+    return F.expr(f"array({', '.join(f'sum({vector}[{i}]) / count(*)' for i in range(size))})")
 
 
 def vector_sum(vector: str) -> Column:

@@ -99,4 +99,7 @@ def panel_history_match(spark: SparkSession, tables: str, **settings) -> DataFra
 
 def panel_recommendations(spark: SparkSession, tables: str, **settings) -> DataFrame:
     """Publish for each panel viewer a ranked list of paid titles similar to what the panel saw them watch."""
-    return Run(spark, tables, **settings).publish(datasets.panel_recommendations)
+    run = Run(spark, tables, **settings)
+    ranked = run.publish(datasets.panel_recommendations)
+    run.publish(datasets.panel_lists)
+    return ranked

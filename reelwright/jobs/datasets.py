@@ -10,6 +10,7 @@ from reelwright.functions.dates import days_before
 from reelwright.jobs.run import Dataset, Run
 from reelwright.jobs.warehouse import DayPartitions, warehouse_table
 from reelwright.operators import sparse
+from reelwright.operators.lists import fold
 from reelwright.plans.behaviour import activity, exposure, scores
 from reelwright.plans.catalogue import titles, vectors
 from reelwright.plans.charts import popularity
@@ -145,6 +146,9 @@ def factor_model(run: Run) -> DataFrame:
     if run.settings.factors is None:
         totals, embeddings = run.gather(total_scores, title_vectors)
         return factors.embedding_factors(factors.ratings(totals, run.day), embeddings)
+    if run.settings.last_log_day is not None:
+        # The stored model has seen the days that this run must not, so one is trained on what it may see.
+        return factors.train_factors(factors.ratings(run.latest(total_scores), run.day), run.seed)
     columns = "side string, id string, factors array<double>"
     return require_columns(run.stored(run.settings.factors), columns, run.settings.factors)
 
@@ -290,6 +294,10 @@ def panel_recommendations(run: Run) -> DataFrame:
     return panel.panel_recommendations(*run.gather(panel_matches, current_programs, similar_mix_vip))
 
 
+def panel_lists(run: Run) -> DataFrame:
+    return fold(run.latest(panel_recommendations), ["uid"], "title_id")
+
+
 def panel_arms(run: Run) -> DataFrame:
     return panel.split_into_arms(run.latest(panel_recommendations))
 

@@ -59,8 +59,8 @@ def versioned_publish(spark: SparkSession, tables: str, **settings) -> DataFrame
         return run.table("video_scores").where(f"day_p = DATE'{days_before(run.day, days_ago)}'")
 
     def stop_halfway() -> None:
-        with suppress(InterruptedError), store.new_version(name) as version:
-            scores_of(1).write.parquet(version.data)
+        with suppress(InterruptedError), store.new_version(name) as folder:
+            scores_of(1).write.parquet(folder)
             raise InterruptedError("stopped before the manifest was written")
 
     steps = [

@@ -141,6 +141,14 @@ def metadata_slot_profiles(
     return metadata.slot_profiles(*inputs, fields)
 
 
+def metadata_projection_features(spark: SparkSession, tables: str, **settings) -> DataFrame:
+    """Publish 25 numbers per train and test pair: how much the viewer likes the movie's actors, genres and so on."""
+    run = Run(spark, tables, **settings)
+    inputs = run.gather(datasets.train_test_split, datasets.valid_titles, datasets.movie_metadata)
+    profiles = run.publish("metadata_slot_profiles", metadata.slot_profiles(*inputs))
+    return run.publish("metadata_projection", metadata.slot_projection(*inputs, profiles), by=["split"])
+
+
 def cluster_ranking_features(spark: SparkSession, tables: str, **settings) -> DataFrame:
     """Publish one labelled vector per train and test pair: viewer and movie cluster features, and their interaction."""
     return Run(spark, tables, **settings).publish(datasets.cluster_ranking_features, by=["split"]).drop("n_dims")

@@ -1,6 +1,7 @@
 """The whole night: from raw logs, through trained factors and clusters, to every served document."""
 
-from dataclasses import asdict
+from collections.abc import Callable
+from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwright.concurrency import side_by_side
 from reelwright.functions.dates import days_before
 from reelwright.jobs import behaviour, candidates, charts, home, models, rankers, search, similarity
-from reelwright.jobs.progress import run_stages
+from reelwright.jobs.progress import current_attempt, run_stages
 from reelwright.jobs.run import Run
 from reelwright.operators.frames import union_all
 from reelwright.sources import files
 
+Job = Callable[..., DataFrame]
 
-def _stages(run: Run) -> dict[str, list]:
+
+def _stages(run: Run) -> dict[str, list[Job]]:
     """The night's stages in order. The jobs of one stage write to different outputs and run side by side."""
     yesterday = {"first_day": days_before(run.day, 1), "last_day": days_before(run.day, 1)}
     return {
@@ -35,6 +38,7 @@ def _stages(run: Run) -> dict[str, list]:
             charts.new_viewer_hot_ranking,
             charts.partner_quota_sample,
             charts.detail_default_lists,
+            charts.score_feed_export,
         ],
         "pages": [
             home.home_recommendations,
@@ -43,7 +47,7 @@ def _stages(run: Run) -> dict[str, list]:
             rankers.two_stage_rerank,
         ],
         "home": [home.interest_documents, home.home_documents_with_arms],
-        "search": [search.search_bulk_export, search.word_title_index, search.suggestion_index, charts.score_feed_export],
+        "search": [search.search_bulk_export, search.word_title_index, search.suggestion_index],
     }
 
 
@@ -60,13 +64,15 @@ def served_summary(run: Run) -> DataFrame:
 def nightly_serving_run(spark: SparkSession, tables: str, **settings) -> DataFrame:
     """Run all stages of the night on the models that it trains, and return a summary of what is being served.
 
-    After a failure, the same call on the same store skips the stages that are complete.
+    After a failure, the same call on the same store skips the stages that are complete. After a success, it
+    runs the night again and reuses nothing of the earlier attempt.
     """
     run = Run(spark, tables, **{"factors": models.TRAINED_FACTORS, "clusters": models.LEARNED_CLUSTERS, **settings})
+    night, stages = f"night_{run.day:%Y%m%d}", _stages(run)
+    revision = f"{run.settings.revision}/attempt_{current_attempt(run, night, stages)}"
 
-    def start(job) -> DataFrame:
-        return job(spark, tables, **asdict(run.settings))
+    def start(job: Job) -> DataFrame:
+        return job(spark, tables, **asdict(replace(run.settings, revision=revision)))
 
-    stages = {name: partial(side_by_side, spark, start, jobs) for name, jobs in _stages(run).items()}
-    run_stages(run, f"night_{run.day:%Y%m%d}", stages)
+    run_stages(run, night, {name: partial(side_by_side, spark, start, jobs) for name, jobs in stages.items()})
     return served_summary(run)

@@ -36,6 +36,7 @@ class Settings:
         vector_files: A folder of embedding text files to read in place of the table ``vector_lines``.
         recall: Below 1, neighbour searches are approximate and aim at this share of the true neighbours.
         last_log_day: Log rows that arrived later are ignored.
+        revision: Any text. Change it to have the day's published results built anew, as after corrected inputs.
     """
 
     run_day: date = date(2024, 7, 1)
@@ -48,6 +49,7 @@ class Settings:
     vector_files: str | None = None
     recall: float = 1.0
     last_log_day: date | None = None
+    revision: str = ""
 
 
 class Run:
@@ -64,7 +66,7 @@ class Run:
         self.tables = str(tables)
         self.settings = replace(given, store=str(given.store or scratch_folder(spark)))
         self.store = Store(spark, self.settings.store, given.environment, given.product)
-        self.warehouse = self.store.path("warehouse")
+        self.live_store = self.store
         self.day = given.run_day
         self.seed = given.seed
         self._frames: dict[str, DataFrame] = {}
@@ -105,7 +107,7 @@ class Run:
         """The Parquet table at an absolute path, or the latest version of a dataset whenever it was published."""
         if name_or_path.startswith("/") or ":/" in name_or_path:
             return self.spark.read.parquet(name_or_path)
-        return self.store.read(name_or_path)
+        return self.live_store.read(name_or_path)
 
     def publish(
         self, dataset: Dataset | str, frame: DataFrame | None = None, by: Sequence[str] = (), **layout
@@ -129,14 +131,16 @@ class Run:
         return self.served(name).upsert(documents)
 
     def as_of(self, day: date) -> "Run":
-        """The run as it would have been on an earlier day. It sees no later logs and publishes apart."""
+        """The run as it would have been on an earlier day. It sees no later logs and publishes apart.
+
+        The day tables, and tables that the settings name, still come from ``live_store``.
+        """
         shifted = replace(
             self.settings,
             run_day=day,
             last_log_day=day - date.resolution,
             product=f"{self.settings.product}/as_of_{day:%Y%m%d}",
-            factors=None,
         )
         earlier = Run(self.spark, self.tables, **asdict(shifted))
-        earlier.warehouse = self.warehouse
+        earlier.live_store = self.live_store
         return earlier

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwright.domain import IS_MOVIE
 from reelwright.jobs import datasets
 from reelwright.jobs.run import Dataset, Run
 from reelwright.operators.lists import unfold
 from reelwright.operators.neighbour_index import DEFAULT_RECALL
 from reelwright.plans.catalogue.titles import under_real_sids
 from reelwright.plans.charts.popularity import daily_popularity
+from reelwright.plans.models import factors
 from reelwright.plans.similarity import detail, mixing, neighbours
 from reelwright.sources import documents
 
@@ -36,7 +38,9 @@ def similar_by_vectors(spark: SparkSession, tables: str, **settings) -> DataFram
     return unfold(_publish_per_type(Run(spark, tables, **settings), datasets.similar_by_vectors), similarity="scores")
 
 
-def similar_by_vectors_approx(spark: SparkSession, tables: str, recall: float = DEFAULT_RECALL, **settings) -> DataFrame:
+def similar_by_vectors_approx(
+    spark: SparkSession, tables: str, recall: float = DEFAULT_RECALL, **settings
+) -> DataFrame:
     """Nearly the same embedding neighbours, through an index, for catalogues too large for the exact search."""
     lists = datasets.similar_by_vectors(Run(spark, tables, recall=recall, **settings))
     return unfold(lists.drop("content_type"), similarity="scores")
@@ -53,6 +57,20 @@ def similar_by_tags_approx(spark: SparkSession, tables: str, **settings) -> Data
     return unfold(neighbours.similar_by_tags(vectors, exact=False).drop("content_type"), similarity="scores")
 
 
+def similar_by_factors(spark: SparkSession, tables: str, **settings) -> DataFrame:
+    """Publish each offered movie's 60 nearest movies by who watches them, from factors trained on movies alone.
+
+    It needs neither embeddings nor tags. The model is published as 'movie_factors'.
+    """
+    run = Run(spark, tables, **settings)
+    totals, offered = run.gather(datasets.total_scores, datasets.valid_titles)
+    rated = factors.ratings(totals, run.day, content_types=["movie"])
+    model = run.publish("movie_factors", factors.train_factors(rated, run.seed), by=["side"])
+    movies = factors.title_side(model).toDF("title_id", "vector").join(offered.where(IS_MOVIE), "title_id")
+    lists = neighbours.similar_by_vectors(movies, recall=run.settings.recall, seed=run.seed)
+    return unfold(run.publish("similar_by_factors", lists.drop("content_type")), similarity="scores")
+
+
 def similar_fallback(spark: SparkSession, tables: str, **settings) -> DataFrame:
     """Publish for every offered title, even one without vector or tags, a list of popular titles and editor picks."""
     return unfold(_publish_per_type(Run(spark, tables, **settings), datasets.similar_fallback))

@@ -32,7 +32,7 @@ DAY_TAG = "replace(string(day_p), '-', '') AS partition_tag"
 
 
 def warehouse_table(run: Run, name: str) -> PartitionedTable:
-    return PartitionedTable(run.spark, f"{run.warehouse}/{name}", *_LAYOUTS[name])
+    return PartitionedTable(run.spark, run.live_store.path(f"warehouse/{name}"), *_LAYOUTS[name])
 
 
 def _tag_bounds(first: date | None, last: date | None) -> tuple[str, str]:

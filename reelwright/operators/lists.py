@@ -6,13 +6,15 @@ where a row per item would shuffle hundreds. ``unfold`` gives the rows that join
 ``fold`` leads back.
 """
 
+import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.arrays import lookup, ordered_list
-from reelwright.functions.draws import Seed, draw_order, uniform, weighted_order
+from reelwright.functions.draws import Seed, draw_order, with_uniforms
 from reelwright.operators.frames import union_all
 from reelwright.operators.ranking import top_n
 
@@ -60,46 +62,48 @@ def stack(lined_up: DataFrame, sources: Sequence[str], size: int | None = None)
         "sources": ", ".join(f"array_repeat('{name}', size(_{name}))" for name in sources),
     }
     whole = "concat({})" if size is None else f"slice(concat({{}}), 1, {size})"
-    return split.selectExpr(*lined_up.columns, *(f"{whole.format(pieces)} AS {name}" for name, pieces in arrays.items()))
+    stacked = [f"{whole.format(pieces)} AS {name}" for name, pieces in arrays.items()]
+    return split.selectExpr(*lined_up.columns, *stacked)
 
 
 def take_turns(lined_up: DataFrame, turns: Mapping[str, int], size: int) -> DataFrame:
-    """Like ``stack``, but each array gives its number of ``turns`` entries in turn until all are used up."""
-    cycle = ", ".join(f"slice({name}, cycle * {count} + 1, {count})" for name, count in turns.items())
-    labels = ", ".join(
-        f"array_repeat('{name}', least({count}, size({name}) - cycle * {count}))" for name, count in turns.items()
-    )
-    # After ``size`` cycles any source that isn't used up has filled the list alone. The one-row generator
-    # keeps the optimizer from copying these arrays' expressions into the lambda below, once per item.
-    dealt = lined_up.selectExpr(
-        "*",
-        f"""inline(array(struct(
-            flatten(transform(sequence(0, {size - 1}), cycle -> concat({cycle}))) AS _dealt,
-            flatten(transform(sequence(0, {size - 1}), cycle -> concat({labels}))) AS _labels)))""",
-    )
-    return dealt.selectExpr("*", f"slice(array_distinct(_dealt), 1, {size}) AS items").selectExpr(
-        *lined_up.columns,
-        "items",
-        "transform(items, item -> element_at(_labels, int(array_position(_dealt, item)))) AS sources",
-    )
+    """Like ``stack``, but each array gives its number of ``turns`` entries in turn until all are used up.
+
+    Every source becomes a map from item to the position at which it would be dealt. Merging the maps by the
+    smaller position finds first occurrences, and a position's place in the cycle tells its source.
+    """
+    cycle = [name for name, count in turns.items() for _ in range(count)]
 
+    def positions(name: str) -> str:
+        dealt_at = f"i div {turns[name]} * {len(cycle)} + {cycle.index(name)} + i % {turns[name]}"
+        return f"map_from_arrays({name}, transform({name}, (item, i) -> {dealt_at}))"
 
-def _first_by(lists: DataFrame, order: Column, size: int) -> DataFrame:
+    firsts = reduce(lambda a, b: f"map_zip_with({a}, {b}, (item, x, y) -> least(x, y))", map(positions, turns))
+    entries = f"slice(sort_array(arrays_zip(map_values(_firsts), map_keys(_firsts))), 1, {size})"
+    dealt = lined_up.selectExpr("*", f"{firsts} AS _firsts").selectExpr("*", f"{entries} AS _dealt")
+    sources = F.transform(F.expr("_dealt['0']"), lambda position: F.get(F.lit(cycle), position % len(cycle)))
+    return dealt.select(*lined_up.columns, F.expr("_dealt['1'] AS items"), sources.alias("sources"))
+
+
+def _first_by(lists: DataFrame, order: Column, size: Column | int) -> DataFrame:
     """Cut ``items`` and ``scores`` to the ``size`` entries that come first by the parallel array ``order``."""
     entries = F.sort_array(F.arrays_zip(order.alias("order"), "items", "scores"))
-    ordered = lists.withColumn("_best", F.slice(F.filter(entries, lambda entry: entry["order"].isNotNull()), 1, size))
+    ordered = lists.withColumn("_best", F.slice(entries, 1, size))
     return ordered.withColumns({"items": F.col("_best.items"), "scores": F.col("_best.scores")}).drop("_best")
 
 
 def draw_by_score(lists: DataFrame, keys: Sequence[str], size: int, seed: Seed) -> DataFrame:
-    """``size`` entries per list, each draw in proportion to score; those without a positive one are never drawn."""
-    order = F.zip_with("items", "scores", lambda item, x: F.when(x > 0, weighted_order(x, seed, *keys, item)))
-    return _first_by(lists, order, size)
+    """``size`` entries per list, each draw in proportion to score; those without a positive one are never drawn.
+
+    Ordering by exponential keys has the same law as drawing one by one (Efraimidis and Spirakis, 2006).
+    """
+    order = with_uniforms("scores", lambda x, u: F.when(x > 0, -F.log(u) / x).otherwise(math.inf), seed, *keys)
+    return _first_by(lists, order, F.expr(f"least({size}, size(filter(scores, x -> x > 0)))"))
 
 
 def jittered_top(lists: DataFrame, keys: Sequence[str], size: int, seed: Seed) -> DataFrame:
     """The best ``size`` entries per list by score plus a uniform number below 1, so that close scores take turns."""
-    return _first_by(lists, F.zip_with("items", "scores", lambda item, x: -x - uniform(seed, *keys, item)), size)
+    return _first_by(lists, with_uniforms("scores", lambda x, u: -x - u, seed, *keys), size)
 
 
 def draw(rows: DataFrame, keys: Sequence[str], item: str, size: int, seed: Seed) -> DataFrame:

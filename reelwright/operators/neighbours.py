@@ -27,6 +27,7 @@ SCORERS: dict[str, Callable] = {
     "sparse_cosine": scorers.sparse_cosine_scorer,
 }
 SMALLEST_POSITIVE_SCORE = 1e-9
+_LIST_SCHEMA = "scope {scope}, query {query}, k int, items array<{item}>, scores array<double>"
 _FEWEST_QUERIES_PER_TILE = 256
 _ENTRIES_PER_MERGE = 500_000
 _TASKS_PER_CORE = 3
@@ -74,7 +75,7 @@ def nearest(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from search_tile(pa.Table.from_batches(list(batches)), scorer, floor)
 
-    schema = "scope {scope}, query {query}, k int, items array<{item}>, scores array<double>".format(**dict(rows.dtypes))
+    schema = _LIST_SCHEMA.format(**dict(rows.dtypes))
     tile_key = [*within, "query_block", "item_block"]
     tasks = min(tiles, max(_TASKS_PER_CORE * task_count(rows.sparkSession), tiles // _TILES_PER_TASK), _MOST_TASKS)
     lists = rows.repartition(tasks, *tile_key).groupBy(*tile_key).applyInArrow(search, schema)

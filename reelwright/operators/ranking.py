@@ -17,13 +17,9 @@ _MAP_SIDE_LIMIT = 1000
 _SALTS = 256
 
 
-def _row_number(keys: Sequence[Column | str], order: Order) -> Column:
-    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-
-
 def rank_short_lists(frame: DataFrame, keys: Sequence[str], order: Order, rank: str = "rank") -> DataFrame:
     """Number each key's rows from 1. Only for lists that an earlier cut has bounded; see ``number_rows``."""
-    return frame.withColumn(rank, _row_number(keys, order))
+    return frame.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
 
 
 def top_n(frame: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str = "rank") -> DataFrame:
@@ -32,8 +28,9 @@ def top_n(frame: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str
     Groups are cut in pieces first, so no task ever receives a whole hot group.
     """
     if n > _MAP_SIDE_LIMIT:
-        salt = F.pmod(F.xxhash64(*frame.columns), F.lit(_SALTS))
-        frame = frame.withColumn("_place", _row_number([*keys, salt], order)).where(f"_place <= {n}").drop("_place")
+        salted = frame.withColumn("_salt", F.pmod(F.xxhash64(*frame.columns), _SALTS)).repartition(*keys, "_salt")
+        pieces = rank_short_lists(salted, [*keys, "_salt"], order, "_place")
+        frame = pieces.where(f"_place <= {n}").select(*frame.columns)
     if not keys:
         frame = frame.orderBy(*order).limit(n)
     return rank_short_lists(frame, keys, order, rank).where(f"{rank} <= {n}")
@@ -54,7 +51,7 @@ def number_rows(
     window, to find how many of the group's rows lie in earlier partitions.
     """
     ranged = frame.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    placed = materialize(ranged.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _id"))
+    placed = materialize(ranged.withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
     group = f"PARTITION BY {', '.join(keys)}" if keys else ""
     pieces = placed.groupBy(*keys, "_part").agg(F.expr("min(_id) AS _start"), F.expr("count(*) AS _rows"))
     shifts = pieces.selectExpr(
@@ -63,6 +60,9 @@ def number_rows(
         f"sum(_rows) OVER ({group} ORDER BY _part) - _rows - _start + 1 AS _shift",
         f"sum(_rows) OVER ({group}) AS _total",
     )
+    if not keys:
+        # One row per partition.
+        shifts = F.broadcast(shifts)
     same_piece = " AND ".join(["_part = _piece", *(f"{key} <=> _key_{key}" for key in keys)])
     added = [f"_id + _shift AS {rank}", *([f"_total AS {total}"] if total else [])]
     return placed.join(shifts, F.expr(same_piece)).selectExpr(*frame.columns, *added)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.draws import draw_order
-from reelwright.functions.vectors import norm
+from reelwright.functions.vectors import mean_vector, norm
 from reelwright.kernels.arrow import as_matrix, as_vectors
 from reelwright.kernels.wide_and_deep import descend, predict
 from reelwright.operators.sparse import VECTOR_COLUMNS
@@ -77,8 +77,7 @@ class WideAndDeep:
             yield descend(batches, shared.value, rate)
 
         changes = dealt.mapInArrow(one_pass, "row bigint, change array<double>")
-        means = ", ".join(f"avg(change[{column}])" for column in range(self.weights.shape[1]))
-        mixed = changes.groupBy("row").agg(F.expr(f"array({means}) AS change")).toArrow()
+        mixed = changes.groupBy("row").agg(mean_vector("change", self.weights.shape[1]).alias("change")).toArrow()
         shared.destroy()
         self.weights[mixed["row"].to_numpy()] += as_matrix(mixed["change"])
 

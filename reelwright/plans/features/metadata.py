@@ -1,11 +1,13 @@
 """Features from the editorial metadata of movies."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.domain import IS_MOVIE
+from reelwright.functions.arrays import lookup
 from reelwright.operators.ranking import number_rows, top_n
 
 MISSING = "missing"
@@ -91,6 +93,26 @@ def encode_metadata(clean: DataFrame) -> DataFrame:
     )
 
 
+def _slot_counts(fields: Sequence[str], slots: Mapping[str, int]) -> dict[str, int]:
+    unknown = [field for field in fields if slots.get(field, 0) < 1]
+    if unknown:
+        raise ValueError(f"no number of slots is configured for {', '.join(unknown)}")
+    return {field: slots[field] for field in fields}
+
+
+def _movie_slots(titles: DataFrame, clean: DataFrame, slots: Mapping[str, int]) -> DataFrame:
+    """Each title's leading values per field, as ``field_name``, ``slot`` and ``token``, by its preferred sid."""
+    leading = ", ".join(f"'{field}', slice({field}, 1, {count})" for field, count in slots.items())
+    return (
+        titles.select("title_id", "sid")
+        .join(clean, "sid")
+        .selectExpr("title_id", f"explode(map({leading})) AS (field_name, tokens)")
+        .selectExpr("title_id", "field_name", "posexplode(tokens) AS (place, token)")
+        .where(f"token != '{MISSING}'")
+        .selectExpr("title_id", "field_name", "place + 1 AS slot", "token")
+    )
+
+
 def slot_profiles(
     samples: DataFrame,
     titles: DataFrame,
@@ -99,24 +121,15 @@ def slot_profiles(
     slots: Mapping[str, int] = SLOTS,
 ) -> DataFrame:
     """Each training viewer's favourite values per field in a fixed number of slots, padded with 'missing'."""
-    unknown = [field for field in fields if slots.get(field, 0) < 1]
-    if unknown:
-        raise ValueError(f"no number of slots is configured for {', '.join(unknown)}")
-    leading = ", ".join(f"'{field}', slice({field}, 1, {slots[field]})" for field in fields)
-    values = (
-        titles.select("title_id", "sid")
-        .join(clean, "sid")
-        .selectExpr("title_id", f"explode(map({leading})) AS (field_name, tokens)")
-        .selectExpr("title_id", "field_name", f"explode(array_remove(tokens, '{MISSING}')) AS token")
-    )
+    counts = _slot_counts(fields, slots)
     train = samples.where("split = 'train'")
     strengths = (
-        train.join(values, "title_id")
+        train.join(_movie_slots(titles, clean, counts), "title_id")
         .groupBy("uid", "field_name", "token")
         .agg(F.expr("round(sum(label * label), 9) AS strength"))
     )
-    favourites = top_n(strengths, ["uid", "field_name"], [F.desc("strength"), "token"], max(slots.values()), "slot")
-    sizes = ", ".join(f"'{field}', {slots[field]}" for field in fields)
+    favourites = top_n(strengths, ["uid", "field_name"], [F.desc("strength"), "token"], max(counts.values()), "slot")
+    sizes = ", ".join(f"'{field}', {count}" for field, count in counts.items())
     every_slot = (
         train.select("uid")
         .distinct()
@@ -125,3 +138,24 @@ def slot_profiles(
     )
     filled = every_slot.join(favourites, ["uid", "field_name", "slot"], "left")
     return filled.fillna({"token": MISSING, "strength": 0.0})
+
+
+def slot_projection(
+    samples: DataFrame, titles: DataFrame, clean: DataFrame, profiles: DataFrame, slots: Mapping[str, int] = SLOTS
+) -> DataFrame:
+    """One dense vector ``features`` per pair: for each of the movie's slots, the viewer's strength for its value.
+
+    The vector is the same few numbers wide however many actors there are. A slot is 0 if it is empty or its
+    value isn't among the viewer's favourites in ``profiles``.
+    """
+    starts = dict(zip(slots, accumulate(slots.values(), initial=0), strict=False))
+    values = _movie_slots(titles, clean, slots).withColumn("idx", lookup(starts, "field_name") + F.col("slot"))
+    met = (
+        samples.join(values.drop("slot"), "title_id")
+        .join(profiles, ["uid", "field_name", "token"])
+        .groupBy("uid", "title_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(idx, strength))) AS met"))
+    )
+    numbers = ", ".join(f"coalesce(met[{idx + 1}], 0D)" for idx in range(sum(slots.values())))
+    described = samples.join(met, ["uid", "title_id"], "left")
+    return described.selectExpr("uid", "title_id", "split", "label", f"array({numbers}) AS features")

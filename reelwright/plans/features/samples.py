@@ -23,9 +23,9 @@ def train_test_split(
     """Each active viewer's latest movies as ``split`` 'train', and the very last as 'test' if watched at most once."""
     watched = totals.where(f"{IS_MOVIE} AND score >= {REAL_VIEWING}")
     ordinary = watched.groupBy("uid").count().where(f"count >= {fewest} AND count < {TOO_MANY_MOVIES}")
-    rows = watched.join(ordinary.join(active, "uid", "left_semi"), "uid", "left_semi")
-    latest = top_n(rows, ["uid"], [F.desc("optime"), F.desc("title_id")], train_size + 1)
-    return latest.where("rank > 1 OR score <= 1").selectExpr(
+    latest = top_n(watched, ["uid"], [F.desc("optime"), F.desc("title_id")], train_size + 1)
+    kept = latest.join(ordinary.join(active, "uid", "left_semi"), "uid", "left_semi")
+    return kept.where("rank > 1 OR score <= 1").selectExpr(
         "uid", "title_id", "if(rank = 1, 'test', 'train') AS split", "optime", f"least(score, {LABEL_CAP}D) AS label"
     )
 
@@ -42,8 +42,9 @@ def train_history(samples: DataFrame) -> DataFrame:
 
 def serving_history(totals: DataFrame, active: DataFrame, size: int = SERVING_HISTORY_SIZE) -> DataFrame:
     """Each active viewer's best-liked movies as a history, with nothing held out."""
-    watched = totals.where(f"{IS_MOVIE} AND score > {REAL_VIEWING}").join(active, "uid", "left_semi")
-    return _with_recency(top_n(watched, ["uid"], [F.desc("score"), "title_id"], size))
+    watched = totals.where(f"{IS_MOVIE} AND score > {REAL_VIEWING}")
+    best = top_n(watched, ["uid"], [F.desc("score"), "title_id"], size)
+    return _with_recency(best.join(active, "uid", "left_semi"))
 
 
 def top_up(samples: DataFrame, factor_movies: DataFrame, size: int = TOP_UP_SIZE) -> DataFrame:

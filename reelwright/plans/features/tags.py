@@ -1,5 +1,6 @@
 """Tag features of titles, viewers and their pairs, in long form: one row per owner and dimension ``idx``."""
 
+from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -33,7 +34,11 @@ MIN_DEVIATION = 0.1
 
 
 def title_tag_features(
-    program_tags: DataFrame, current: DataFrame, titles: DataFrame, dictionary_size: int = DICTIONARY_SIZE
+    program_tags: DataFrame,
+    current: DataFrame,
+    titles: DataFrame,
+    dictionary_size: int = DICTIONARY_SIZE,
+    level_weights: Sequence[float] = LEVEL_WEIGHTS,
 ) -> DataFrame:
     """Each valid title's ``weight`` for the most common tags, which ``idx`` numbers from 1 in id order.
 
@@ -46,7 +51,7 @@ def title_tag_features(
         with_title_id(trusted, current)
         .join(titles.select("title_id", "content_type"), "title_id")
         .groupBy("title_id", "tag_id", "content_type")
-        .agg(F.max(F.get(F.lit(list(LEVEL_WEIGHTS)), "tag_level")).alias("weight"))
+        .agg(F.max(F.get(F.lit(list(level_weights)), "tag_level")).alias("weight"))
     )
     common = top_n(weights.groupBy("tag_id").count(), [], [F.desc("count"), "tag_id"], dictionary_size)
     dictionary = common.agg(F.expr("sort_array(collect_list(tag_id)) AS tags")).selectExpr("posexplode(tags)")

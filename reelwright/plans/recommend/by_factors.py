@@ -94,6 +94,10 @@ def _offers(channel: Channel) -> str:
     return f"{_of_type(channel)} AND {source} AND {'vip' if channel.paid_only else 'true'}"
 
 
+def _visits(channel: Channel, run_day: date) -> str:
+    return f"{_of_type(channel)} AND {since('optime', run_day, channel.active_days)}"
+
+
 def channel_pools(
     model: DataFrame,
     titles: DataFrame,
@@ -105,16 +109,13 @@ def channel_pools(
 ) -> DataFrame:
     """The best unwatched titles for each channel's active viewers."""
     wanted = F.col("copyright_code").isin([channel.source for channel in channels.values() if channel.source])
-    sources = (
-        eligible_programs(current).where(wanted).groupBy("title_id").agg(F.expr("collect_set(copyright_code) AS sources"))
-    )
+    supplied = eligible_programs(current).where(wanted)
+    sources = supplied.groupBy("title_id").agg(F.expr("collect_set(copyright_code) AS sources"))
     offered = title_side(model).join(titles, "title_id").join(sources, "title_id", "left")
     offering = _scopes({name: _offers(channel) for name, channel in channels.items()})
     items = materialize(offered.selectExpr(offering, "title_id AS item", "factors AS vector"))
 
-    visited = _scopes(
-        {name: f"{_of_type(channel)} AND {since('optime', run_day, channel.active_days)}" for name, channel in channels.items()}
-    )
+    visited = _scopes({name: _visits(channel, run_day) for name, channel in channels.items()})
     active = totals.selectExpr(visited, "uid").distinct().join(viewer_side(model), "uid")
     queries = materialize(active.selectExpr("scope", "uid AS query", "factors AS vector"))
 

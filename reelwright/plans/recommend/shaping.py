@@ -1,11 +1,11 @@
 """The four ways in which serving jobs cut and shuffle a viewer's list."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.draws import Seed, draw_order, shuffled
 from reelwright.operators.frames import union_labelled
-from reelwright.operators.lists import draw, fold
+from reelwright.operators.lists import fold
 from reelwright.operators.ranking import top_n
 from reelwright.sources.scratch import materialize
 
@@ -16,17 +16,20 @@ def shape_histories(history: DataFrame, seed: Seed, size: int = 20, min_length:
     'take' is the first ``size``, 'take_random' those shuffled, 'random_take' a draw from the whole list, and
     'random' the whole list shuffled. Only the last one gathers a whole list.
     """
+    latest = materialize(history.groupBy("uid", "title_id").agg(F.expr("max(optime) AS optime")))
 
-    def as_list(ranked: DataFrame) -> DataFrame:
-        return fold(ranked, ["uid"], "title_id", "items")
+    def long_enough(ranked: DataFrame) -> DataFrame:
+        return fold(ranked, ["uid"], "title_id").where(f"size(items) >= {min_length}")
 
-    latest = materialize(history.groupBy("uid", "title_id").agg(F.expr("max(optime) AS optime")))
-    lists = latest.join(latest.groupBy("uid").count().where(f"count >= {min_length}"), "uid", "left_semi")
-    head = as_list(top_n(lists, ["uid"], [F.desc("optime"), "title_id"], size))
+    def first_by(order: Column) -> DataFrame:
+        lists = long_enough(top_n(latest, ["uid"], [order, "title_id"], max(size, min_length)))
+        return lists.withColumn("items", F.slice("items", 1, size))
+
+    head = first_by(F.desc("optime"))
     shapes = {
         "take": head,
         "take_random": head.withColumn("items", shuffled("items", f"{seed}/take_random", "uid")),
-        "random_take": as_list(draw(lists, ["uid"], "title_id", size, f"{seed}/random_take")),
-        "random": as_list(lists.withColumn("rank", draw_order(f"{seed}/random", "uid", "title_id"))),
+        "random_take": first_by(draw_order(f"{seed}/random_take", "uid", "title_id")),
+        "random": long_enough(latest.withColumn("rank", draw_order(f"{seed}/random", "uid", "title_id"))),
     }
     return union_labelled(shapes, "shape").selectExpr("uid", "shape", "items", "size(items) AS n_items")

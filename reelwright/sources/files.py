@@ -46,11 +46,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """A file's text, or None if it is missing."""
+def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return None
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -37,10 +37,10 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace the rows of every key that occurs in ``rows``, and return ``rows`` as stored."""
-        earlier = len(self._versions())
-        stored = self.store.publish(self.name, rows, changes_only=earlier > 0)
-        if earlier >= self.compact_after:
-            self.replace(self.read())
+        stored = self.store.publish(self.name, rows, changes_only=self.exists())
+        versions = self._versions()
+        if len(versions) > self.compact_after:
+            self.store.publish(self.name, self._resolve(versions), folded_up_to=versions[0].label)
         return stored
 
     def newer(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -56,6 +56,9 @@ class KeyedTable:
         versions = self._versions()
         if not versions:
             raise NotPublished(f"{self.name} has never been written under {self.store.root}")
+        return self._resolve(versions)
+
+    def _resolve(self, versions: Sequence[Version]) -> DataFrame:
         *changes, snapshot = map(self.store.load, versions)
         if not changes:
             return snapshot
@@ -67,10 +70,13 @@ class KeyedTable:
         return kept.unionByName(aged.drop("_age")).select(*snapshot.columns)
 
     def _versions(self) -> list[Version]:
-        """The changes, newest first, down to and including the snapshot."""
-        versions = []
+        """The changes, newest first, and then the snapshot. Changes that overtook a compaction are among them."""
+        changes, snapshot = [], None
         for version in self.store.versions(self.name):
-            versions.append(version)
-            if not version.manifest.get("changes_only"):
+            if snapshot and version.label <= snapshot.manifest.get("folded_up_to", snapshot.label):
                 break
-        return versions
+            if version.manifest.get("changes_only"):
+                changes.append(version)
+            else:
+                snapshot = version
+        return [*changes, snapshot] if snapshot else changes

@@ -6,22 +6,16 @@ scanning the version before. ``Store.superseded`` lists what a retention policy
 """
 
 import json
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from reelwright.sources import files
 
-_VERSION_FOLDER = re.compile(r"v(\d{8})-[0-9a-f]+")
-_MANIFEST = "_MANIFEST.json"
-_WITHDRAWN = "_WITHDRAWN"
-
 
 class NotPublished(LookupError):
     """A dataset has neither a latest version nor a backup."""
@@ -29,15 +23,12 @@ class NotPublished(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One publication: its folder and what its manifest says."""
+    """One publication: a label that sorts by time of publishing, its data folder, and what its manifest says."""
 
-    folder: str
+    label: str
+    data: str
     manifest: dict
 
-    @property
-    def data(self) -> str:
-        return f"{self.folder}/data"
-
 
 class Store:
     """The datasets of one environment and product line under a shared root folder."""
@@ -50,13 +41,16 @@ class Store:
         return f"{self.root}/{name}"
 
     @contextmanager
-    def new_version(self, name: str, **manifest) -> Iterator[Version]:
-        """Yield a version whose ``data`` folder is to be filled; it is published if the block succeeds."""
-        folders = self._folders(name)
-        number = int(_VERSION_FOLDER.fullmatch(folders[0])[1]) + 1 if folders else 1
-        version = Version(f"{self.path(name)}/v{number:08d}-{uuid.uuid4().hex[:8]}", manifest)
-        yield version
-        files.write_text(self.spark, f"{version.folder}/{_MANIFEST}", json.dumps(manifest))
+    def new_version(self, name: str, **manifest) -> Iterator[str]:
+        """Yield the path of a folder to write; it becomes the latest version if the block succeeds.
+
+        The version is numbered only then, so a slow writer is not hidden by quicker ones that started later.
+        """
+        folder = uuid.uuid4().hex
+        yield f"{self.path(name)}/{folder}"
+        entries = files.names_in(self.spark, self._manifests(name))
+        number = int(entries[-1].split("-")[0]) + 1 if entries else 1
+        files.write_text(self.spark, f"{self._manifests(name)}/{number:010d}-{folder}.json", json.dumps(manifest))
 
     def publish(
         self,
@@ -72,23 +66,22 @@ class Store:
         Each combination of the columns ``by``, which must not be null, gets a folder of its own.
         """
         layout = {"schema": frame.schema.jsonValue(), "by": list(by), "format": file_format}
-        with self.new_version(name, **layout, **manifest) as version:
-            writer = frame.write.format(file_format).option("maxRecordsPerFile", rows_per_file)
-            writer.partitionBy(*by).save(version.data)
-        return self.load(version)
+        with self.new_version(name, **layout, **manifest) as folder:
+            frame.write.format(file_format).option("maxRecordsPerFile", rows_per_file).partitionBy(*by).save(folder)
+        return self._read_folder(folder, layout)
 
     def versions(self, name: str) -> Iterator[Version]:
         """The complete, available versions, newest first."""
-        for entry in self._folders(name):
-            folder = f"{self.path(name)}/{entry}"
-            held = files.names_in(self.spark, folder)
-            if _WITHDRAWN in held or not {_MANIFEST, "data"} <= set(held):
+        entries = set(files.names_in(self.spark, self._manifests(name)))
+        for label in sorted((entry[:-5] for entry in entries if entry.endswith(".json")), reverse=True):
+            data = f"{self.path(name)}/{label.split('-')[1]}"
+            if f"{label}.withdrawn" in entries or not files.exists(self.spark, data):
                 continue
             try:
-                manifest = json.loads(files.read_text(self.spark, f"{folder}/{_MANIFEST}") or "")
+                manifest = json.loads(files.read_text(self.spark, f"{self._manifests(name)}/{label}.json"))
             except json.JSONDecodeError:
                 continue
-            yield Version(folder, manifest)
+            yield Version(label, data, manifest)
 
     def find(self, name: str) -> Version | None:
         return next(self.versions(name), None)
@@ -104,25 +97,26 @@ class Store:
         return self.load(self.latest(name))
 
     def load(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.manifest["schema"])
-        frame = self.spark.read.format(version.manifest["format"]).schema(schema).load(version.data)
-        if not version.manifest["by"]:
-            return frame
-        # Spark reads the folder of an empty string back as null.
-        texts = [column for column in version.manifest["by"] if schema[column].dataType == StringType()]
-        return (frame.fillna("", texts) if texts else frame).selectExpr(*(f"`{name}`" for name in schema.names))
+        return self._read_folder(version.data, version.manifest)
 
     def withdraw(self, name: str) -> None:
         """Take a bad latest version out of service, so that readers get the backup."""
-        files.write_text(self.spark, f"{self.latest(name).folder}/{_WITHDRAWN}", "")
-
-    def superseded(self, name: str) -> list[str]:
-        """The folders older than the backup, which no reader is given any more."""
-        whole = (version for version in self.versions(name) if not version.manifest.get("changes_only"))
-        kept = list(islice(whole, 2))
-        folders = [f"{self.path(name)}/{entry}" for entry in self._folders(name)]
-        return [folder for folder in folders if kept and folder < kept[-1].folder]
-
-    def _folders(self, name: str) -> list[str]:
-        entries = files.names_in(self.spark, self.path(name))
-        return [entry for entry in reversed(entries) if _VERSION_FOLDER.fullmatch(entry)]
+        files.write_text(self.spark, f"{self._manifests(name)}/{self.latest(name).label}.withdrawn", "")
+
+    def superseded(self, name: str) -> list[Version]:
+        """The versions older than the backup, which no reader is given any more."""
+        versions = list(self.versions(name))
+        whole = [version for version in versions if not version.manifest.get("changes_only")]
+        return versions[versions.index(whole[1]) + 1 :] if len(whole) > 1 else []
+
+    def _manifests(self, name: str) -> str:
+        return f"{self.path(name)}/_versions"
+
+    def _read_folder(self, folder: str, layout: dict) -> DataFrame:
+        schema = StructType.fromJson(layout["schema"])
+        frame = self.spark.read.format(layout["format"]).schema(schema).load(folder)
+        if not layout["by"]:
+            return frame
+        # Spark reads the folder of an empty string back as null.
+        texts = [column for column in layout["by"] if schema[column].dataType == StringType()]
+        return (frame.fillna("", texts) if texts else frame).select(*schema.names)

@@ -63,4 +63,5 @@ def read_vector_files(spark: SparkSession, folder: str) -> DataFrame:
     A subfolder is named ``movie`` or ``content_type=movie``.
     """
     lines = spark.read.option("recursiveFileLookup", "true").text(folder)
-    return lines.selectExpr("regexp_extract(_metadata.file_path, '([^/=]+)/[^/]+$', 1) AS content_type", "value AS line")
+    subfolder = "regexp_extract(_metadata.file_path, '([^/=]+)/[^/]+$', 1)"
+    return lines.selectExpr(f"{subfolder} AS content_type", "value AS line")

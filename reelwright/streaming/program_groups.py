@@ -13,7 +13,8 @@ from reelwright.streaming.feed import Feed
 def program_updates(messages: DataFrame) -> DataFrame:
     """``msg_offset``, ``sid`` and ``update_time`` of the valid messages about long programs."""
     changes = sort_catalogue_messages(messages.where("topic = 'program'"))
-    return changes.where("outcome = 'kept' AND kind = 'long'").selectExpr("msg_offset", "entry_id AS sid", "update_time")
+    about_long_programs = changes.where("outcome = 'kept' AND kind = 'long'")
+    return about_long_programs.selectExpr("msg_offset", "entry_id AS sid", "update_time")
 
 
 def group_announcements(messages: DataFrame) -> DataFrame:

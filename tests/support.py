@@ -19,7 +19,7 @@ from reelwright.jobs.run import Run
 from reelwright.portable_sql import inputs_of, select_text
 from reelwright.sources.tables import SCHEMAS
 
-# Results are rounded to 9 decimals, and a value exactly on a half may round either way in floating point.
+# Results are rounded to 9 decimals, and a value exactly on a half may go either way in floating point.
 TOLERANCE = 5e-9
 RUN_DAY = date(2024, 7, 1)
 TOTALS = "uid string, title_id string, content_type string, optime timestamp_ntz, score double"
@@ -96,7 +96,7 @@ class Expected:
         self.rewrite = rewrite
         self.built: set[str] = set()
         for name in SCHEMAS:
-            self.connection.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet(?)", [f"{folder}/{name}.parquet"])
+            self.connection.read_parquet(f"{folder}/{name}.parquet").to_table(name)
 
     def define(self, name: str, query: str) -> None:
         """Set or replace a table, so that the statements built afterwards read this one."""

@@ -20,11 +20,8 @@ PLAYS = [
     play(JUNE_20, "u", 3),
     play(JUNE_30, "v", 1, duration=1500),
 ]
-ACTIONS = [
-    {"day_p": day, "log_type": kind, "user_id": "u", "log_time": datetime(2024, 6, 1), "sid": "a", "collect_class": "video"}
-    for day in (JUNE_10, JUNE_30)
-    for kind in ("collect", "detail")
-]
+ACTION = {"user_id": "u", "log_time": datetime(2024, 6, 1), "sid": "a", "collect_class": "video"}
+ACTIONS = [{**ACTION, "day_p": day, "log_type": kind} for day in (JUNE_10, JUNE_30) for kind in ("collect", "detail")]
 
 
 @pytest.fixture
@@ -84,7 +81,7 @@ def test_a_backfill_leaves_the_files_of_other_days_and_months_alone(spark, small
 
 
 def test_counters_never_fall_below_zero_and_idle_viewers_leave(spark):
-    counters = "uid string, ops_1 bigint, ops_7 bigint, ops_30 bigint, ops_90 bigint, days_7 int, days_30 int, days_90 int"
+    counters = "uid string, ops_1 long, ops_7 long, ops_30 long, ops_90 long, days_7 int, days_30 int, days_90 int"
     previous = frame(spark, counters, [("drifted", 0, 1, 9, 9, 1, 2, 2), ("idle", 0, 0, 0, 2, 0, 0, 1)])
     days = [(date(2024, 6, 23), "drifted", 5), (date(2024, 4, 1), "idle", 2), (JUNE_30, "new", 3), (JUNE_20, "new", 8)]
     advanced = activity.advance_counters(previous, frame(spark, "day date, uid string, ops bigint", days), RUN_DAY)

@@ -14,14 +14,16 @@ CELLS = "owner int, idx int, raw double"
 
 
 def cells(spark, *columns):
-    return frame(spark, CELLS, [(owner, idx, x) for idx, values in enumerate(columns) for owner, x in enumerate(values)])
+    rows = [(owner, idx, x) for idx, values in enumerate(columns) for owner, x in enumerate(values)]
+    return frame(spark, CELLS, rows)
 
 
 def test_the_last_movie_is_held_out_within_the_limits(spark):
-    last_scores = {"four": (4, 1), "five": (5, 1), "rewatched": (5, 2.5), "many": (52, 1), "robot": (500, 1), "idle": (9, 1)}
+    counts = {"four": 4, "five": 5, "rewatched": 5, "many": 52, "robot": 500, "idle": 9}
+    last_scores = {**dict.fromkeys(counts, 1), "rewatched": 2.5}
     rows = [
-        (uid, f"m{n}", "movie", datetime(2024, 1, 1) + timedelta(hours=n), last if n == count - 1 else 3)
-        for uid, (count, last) in last_scores.items()
+        (uid, f"m{n}", "movie", datetime(2024, 1, 1) + timedelta(hours=n), last_scores[uid] if n == count - 1 else 3)
+        for uid, count in counts.items()
         for n in range(count)
     ]
     active = frame(spark, "uid string", [(uid,) for uid in last_scores if uid != "idle"])

@@ -33,7 +33,7 @@ def tastes(spark):
         for viewer in range(30)
         for hour, title in enumerate(chance.permutation(12)[:8])
     ]
-    odd = [("loner", "z/0", "tv", datetime(2024, 6, 20), 500.0), ("wrong clock", "z/1", "tv", datetime(2031, 1, 1), 1.0)]
+    odd = [("loner", "z/0", "tv", datetime(2024, 6, 20), 500), ("wrong clock", "z/1", "tv", datetime(2031, 1, 1), 1)]
     return frame(spark, TOTALS, rows + odd)
 
 
@@ -58,7 +58,8 @@ def test_titles_watched_together_get_close_embeddings(tastes):
     titles, matrix = matrix_of(vectors, "title_id", "vector")
     assert matrix.shape == (37, 128)
     scores = cosines(matrix, matrix).round(9) - 9 * np.eye(37)
-    brute_force = {title: [titles[i] for i in np.argsort(-scores[n], kind="stable")[:10]] for n, title in enumerate(titles)}
+    orders = np.argsort(-scores, kind="stable")[:, :10]
+    brute_force = {title: [titles[i] for i in order] for title, order in zip(titles, orders, strict=True)}
     nearest = dict(tuples(embeddings.with_nearest(vectors), "title_id", "nearest"))
     assert nearest == brute_force
     assert all(other[0] == title[0] for title in titles[:-1] for other in nearest[title])
@@ -98,8 +99,8 @@ def test_a_stray_does_not_take_its_cluster_down(spark):
 def test_viewers_are_grouped_by_taste_whatever_the_row_order(spark):
     chance = np.random.default_rng(4)
     rows = [("movie", f"{n % 3}/{n}", list(np.eye(3)[n % 3] + 0.05 * chance.normal(size=3))) for n in range(30)]
-    alike = [("kids", f"twin/{n}", [1, 1, 1]) for n in range(15)]
-    viewers = frame(spark, "content_type string, uid string, factors array<double>", [*rows, *alike, ("tv", "x", [0] * 3)])
+    odd = [("kids", f"twin/{n}", [1, 1, 1]) for n in range(15)] + [("tv", "alone", [0, 0, 0])]
+    viewers = frame(spark, "content_type string, uid string, factors array<double>", rows + odd)
     assigned = tuples(groups.assign_groups(viewers, groups.learn_centres(viewers, seed=5)))
     assert assigned == tuples(groups.assign_groups(viewers, groups.learn_centres(viewers.repartition(3), seed=5)))
     tastes = {(uid[0], group) for kind, uid, group in assigned if kind == "movie"}

@@ -35,7 +35,8 @@ def assert_true_scores(found, scores):
 
 
 def share_found(found, exact):
-    return sum(len(set(found.get(query, [])) & set(items)) for query, items in exact.items()) / sum(map(len, exact.values()))
+    hits = sum(len(set(found.get(query, [])) & set(items)) for query, items in exact.items())
+    return hits / sum(map(len, exact.values()))
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +65,8 @@ def test_cosine_search_equals_brute_force_within_each_scope(spark, awkward, tile
     queries, items, themselves = both_sides(dense_frame(spark, awkward, scopes))
     found = nearest(queries, items, 8, excluded=themselves, tile=tile)
     scores = cosines(awkward, awkward)
-    assert lists_by(unfold(found), "query", "item") == brute_force(scores, 8, lambda q, i: q != i and scopes[q] == scopes[i])
+    exact = brute_force(scores, 8, lambda q, i: q != i and scopes[q] == scopes[i])
+    assert lists_by(unfold(found), "query", "item") == exact
     assert_true_scores(found, scores)
 
 

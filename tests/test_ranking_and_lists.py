@@ -56,7 +56,8 @@ def test_number_rows_continues_across_partitions(spark):
 
 
 def lined_up(spark, **sources):
-    return lists.line_up(["key"], {name: lists.fold(ranked(spark, **of), ["key"], "item") for name, of in sources.items()})
+    folded = {name: lists.fold(ranked(spark, **items), ["key"], "item") for name, items in sources.items()}
+    return lists.line_up(["key"], folded)
 
 
 def test_stacked_sources_keep_first_occurrences(spark):

@@ -31,7 +31,7 @@ def test_a_cluster_offers_its_most_typical_unblocked_title(spark):
 
 def test_the_four_list_shapes(spark):
     lengths = {"long": 30, "short": 3, "too short": 2}
-    rows = [(uid, f"t{n:02d}", "tv", datetime(2024, 1, 31 - n), 1.0) for uid, size in lengths.items() for n in range(size)]
+    rows = [(uid, f"t{n:02d}", "tv", datetime(2024, 1, 31 - n), 1) for uid in lengths for n in range(lengths[uid])]
     history = frame(spark, TOTALS, [*rows, ("too short", "t00", "comic", datetime(2020, 1, 1), 1.0)])
     shaped = tuples(shape_histories(history, seed=1, size=8, min_length=3))
     assert shaped == tuples(shape_histories(history.repartition(3), seed=1, size=8, min_length=3))
@@ -93,7 +93,8 @@ def test_channel_lists_are_drawn_from_the_exact_pools(job, run, expected):
             OR t.title_id IN (SELECT title_id FROM eligible_programs WHERE copyright_code = 'src_b'))
           AND EXISTS (FROM total_scores s
             WHERE s.uid = f.uid AND optime >= active::DATE AND s.content_type = coalesce(kind, s.content_type))
-          AND NOT EXISTS (FROM total_scores s WHERE s.uid = f.uid AND s.title_id = t.title_id AND optime >= '2023-09-05')
+          AND NOT EXISTS (FROM total_scores s
+            WHERE s.uid = f.uid AND s.title_id = t.title_id AND optime >= '2023-09-05')
         QUALIFY row_number() OVER (PARTITION BY channel, f.uid ORDER BY true_score DESC, t.title_id)
             <= if(channel = 'vip', 72, 300)""",
     )
@@ -154,7 +155,8 @@ def backtest(tables, expected):
     then = Expected(tables, earlier)
     for log in ("play_log", "client_log"):
         then.define(log, f"SELECT * FROM {log} WHERE day_p < DATE '2024-06-16'")
-    since = "SELECT uid, title_id, true AS later FROM total_scores WHERE content_type = 'movie' AND optime >= '2024-06-16'"
+    since = """SELECT uid, title_id, true AS later FROM total_scores
+        WHERE content_type = 'movie' AND optime >= '2024-06-16'"""
     then.connection.register("watched", expected.need("total_scores").query(since))
     marked = "SELECT r.*, later IS NOT NULL AS hit FROM movie_recall r LEFT JOIN watched USING (uid, title_id)"
     then.need("movie_recall").define("marked", marked)
@@ -164,7 +166,8 @@ def backtest(tables, expected):
 EVALUATIONS = {
     "recall_backtest": "SELECT * FROM marked",
     "recall_metrics": """
-        SELECT uid, count(rank)::INT AS n_recalled, count(later)::INT AS n_watched, count(*) FILTER (hit)::INT AS n_hits,
+        SELECT uid, count(rank)::INT AS n_recalled, count(later)::INT AS n_watched,
+            count(*) FILTER (hit)::INT AS n_hits,
             coalesce(list(title_id ORDER BY title_id) FILTER (rank IS NULL), []) AS missed,
             n_hits / n_recalled AS precision_rate, n_hits / n_watched AS recall_rate,
             if(n_hits = 0, 0, 2 * precision_rate * recall_rate / (precision_rate + recall_rate)) AS f_score

@@ -10,7 +10,8 @@ from reelwright.sources.tables import SCHEMAS
 from tests.support import frame, lists_by, served_json, tuples
 
 ENTRIES = "kind string, entry_id string, content_type string, title string, risk int"
-POSTINGS = "kind string, entry_id string, content_type string, risk int, search_key string, highlight string, score double"
+SCORED_KEY = "search_key string, highlight string, score double"
+POSTINGS = f"kind string, entry_id string, content_type string, risk int, {SCORED_KEY}"
 READINGS = {"长": ["chang", "zhang"], "乐": ["le", "yue", "yao"], "大": ["da"]}
 
 
@@ -20,8 +21,8 @@ def readings_frame(spark):
 
 
 def test_each_kind_has_its_own_words(spark):
-    titles = {"long": "大片 Two！", "subject": "abcdefgh-ijkl-mn", "clip": "go-1-go 大片", "person": "A. Lee", "partner": "……"}
-    entries = frame(spark, "kind string, title string", list(titles.items()))
+    titles = {"long": "大片 Two！", "subject": "abcdefgh-ijkl-mn", "clip": "go-1-go 大片", "person": "A. Lee"}
+    entries = frame(spark, "kind string, title string", [*titles.items(), ("partner", "……")])
     assert tuples(search_words(entries)) == [
         ("clip", "go", 0.5),
         ("clip", "大片", 0.5),
@@ -50,7 +51,8 @@ def test_keys_cover_every_spelling_of_a_very_ambiguous_word(spark):
 
 def test_a_key_takes_its_best_word(spark):
     rows = [("long", "x", "大A", 1.0), ("long", "x", "Da", 0.9), ("long", "x", "a", 0.5)]
-    keys = search_keys(frame(spark, "kind string, entry_id string, word string, weight double", rows), readings_frame(spark))
+    words = frame(spark, "kind string, entry_id string, word string, weight double", rows)
+    keys = search_keys(words, readings_frame(spark))
     best = [("a", "a", 0.65), ("d", "D", 0.93), ("da", "大A", 1), ("daa", "大A", 1)]
     assert tuples(keys, "search_key", "highlight", "match_score") == best
 
@@ -64,10 +66,11 @@ def test_the_risk_rule_comes_before_the_cut(spark):
 
 def test_pins_override_and_add_keys_of_known_entries(spark):
     postings = frame(spark, POSTINGS, [("long", "a", "tv", 0, "k", "K", 0.5), ("long", "b", "tv", 0, "k", "K", 0.9)])
-    pins = [("long", "a", "k", "", 9), ("long", "a", "new", "", 2), ("long", "a", "new", "", 1), ("long", "gone", "k", "", 9)]
+    wishes = [("a", "k", 9), ("a", "new", 2), ("a", "new", 1), ("gone", "k", 9)]
+    pins = [("long", entry_id, key, "", score) for entry_id, key, score in wishes]
     pinned = index.with_pins(
         postings,
-        frame(spark, "kind string, entry_id string, search_key string, highlight string, score double", pins),
+        frame(spark, f"kind string, entry_id string, {SCORED_KEY}", pins),
         frame(spark, ENTRIES, [("long", "a", "tv", "K", 0), ("long", "b", "tv", "K", 0)]),
     )
     assert tuples(pinned, "entry_id", "search_key", "score") == [("a", "k", 9), ("a", "new", 2), ("b", "k", 0.9)]

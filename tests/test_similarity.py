@@ -1,8 +1,15 @@
+import random
 from collections import Counter
+from datetime import date
 
+import numpy as np
+
+from reelwright.jobs.run import Run
+from reelwright.jobs.similarity import similar_by_factors
+from reelwright.plans.models.factors import title_side
 from reelwright.plans.similarity.detail import theme_lists
 from reelwright.plans.similarity.neighbours import similar_by_cluster
-from tests.support import frame, lists_by, served_json, tuples
+from tests.support import cosines, frame, lists_by, movie, play, served_json, tuples, write_tables
 
 CLUSTERS = "title_id string, content_type string, cluster_id int"
 TITLES = "title_id string, content_type string"
@@ -23,9 +30,11 @@ def test_a_stored_cluster_table_can_replace_the_default_one(spark, job, tmp_path
 
 
 def test_themes_never_hold_the_title_itself(spark):
-    members = [("alone", "movie", 3), ("twin1", "movie", 5), ("twin2", "movie", 5), ("z", "movie", 9), ("only", "tv", 0)]
+    members = [("alone", "movie", 3), ("twin1", "movie", 5), ("twin2", "movie", 5), ("z", "movie", 9)]
+    members.append(("only", "tv", 0))
     titles = [member[:2] for member in members] + [("outside", "tv"), ("no clusters", "kids")]
-    themes = dict(tuples(theme_lists(frame(spark, TITLES, titles), frame(spark, CLUSTERS, members), 0), "title_id", "items"))
+    drawn = theme_lists(frame(spark, TITLES, titles), frame(spark, CLUSTERS, members), seed=0)
+    themes = dict(tuples(drawn, "title_id", "items"))
     assert set(themes) == {"alone", "twin1", "twin2", "z", "outside"}
     assert sorted(themes["twin1"]) == ["alone", "twin2", "z"]
     assert sorted(themes["twin2"]) == ["alone", "twin1", "z"]
@@ -42,6 +51,24 @@ def test_themes_draw_clusters_evenly_and_then_members_evenly(spark):
     assert all(0.85 < counts[title] * cluster / 2000 < 1.15 for title, _, cluster in members)
 
 
+def test_movies_with_one_audience_are_each_others_nearest_by_factors(spark, tmp_path):
+    chance = random.Random(0)
+    programs = [movie(key, f"{'ab'[key // 20]}{key}", status=int(key != 0)) for key in range(40)]
+    plays = [
+        play(date(2024, 6, 1), f"u{viewer}", viewer % 2 * 20 + key)
+        for viewer in range(200)
+        for key in chance.sample(range(20), 12)
+    ]
+    tables = write_tables(tmp_path / "tables", programs=[*programs, movie(99, "unseen")], play_log=plays)
+    run = Run(spark, tables, store=str(tmp_path / "store"))
+    lists = lists_by(similar_by_factors(spark, run.tables, store=run.settings.store), "title_id", "item")
+    assert all(item[0] == title[0] for title, items in lists.items() for item in items[:10])
+
+    titles, vectors = zip(*tuples(title_side(run.store.read("movie_factors")).where("title_id != 'a0'")), strict=True)
+    orders = np.argsort(-cosines(np.array(vectors), np.array(vectors)), axis=1)
+    assert lists == {title: [titles[i] for i in order[1:]] for title, order in zip(titles, orders, strict=True)}
+
+
 def test_similar_sets_are_served_under_every_real_sid(job, run, expected):
     job("similar_mix")
     sets = tuples(run.served("similar").read(), "doc_key", "members.item", "members.score")
@@ -61,7 +88,8 @@ def test_detail_documents_assemble_the_five_modules(job, run, expected):
     codes = per_title("list(code ORDER BY rank)", "relevant_subjects")
     hot = per_title("map(list(item), list(score))", "detail_popular_lists WHERE list_name = 'hot'")
     paid = per_title("bool_or(vip)", "valid_titles")
-    popularity = per_title("max(popularity)", "valid_titles JOIN daily_popularity USING (sid) WHERE day_p = '2024-06-30'")
+    yesterday = "valid_titles JOIN daily_popularity USING (sid) WHERE day_p = '2024-06-30'"
+    popularity = per_title("max(popularity)", yesterday)
     themes = dict(tuples(job("theme_lists"), "title_id", "items"))
     documents = served_json(run, "detail")
 
