@@ -3,6 +3,8 @@
 This module only wires inputs to plans; see ``Run.latest`` for how a dataset is found or built.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from reelwright.domain import EMBEDDING_SIZE, IS_MOVIE
@@ -10,6 +12,7 @@ from reelwright.functions.dates import days_before
 from reelwright.jobs.run import Dataset, Run
 from reelwright.jobs.warehouse import DayPartitions, warehouse_table
 from reelwright.operators import sparse
+from reelwright.operators.frames import union_all
 from reelwright.operators.lists import fold
 from reelwright.plans.behaviour import activity, exposure, scores
 from reelwright.plans.catalogue import titles, vectors
@@ -87,9 +90,16 @@ def recent_plays(run: Run, days: int) -> DataFrame:
     return play_days(run).rows(days_before(run.day, days), days_before(run.day, 1))
 
 
+def score_sources(run: Run) -> list[DayPartitions]:
+    return [play_days(run), action_days(run)]
+
+
+def daily_scores(run: Run, first: date | None = None, last: date | None = None) -> DataFrame:
+    return union_all(days.rows(first, last) for days in score_sources(run))
+
+
 def total_scores(run: Run) -> DataFrame:
-    daily = play_days(run).rows().unionByName(action_days(run).rows())
-    return scores.total_scores(daily, run.latest(current_programs))
+    return scores.total_scores(daily_scores(run), run.latest(current_programs))
 
 
 def play_history(run: Run) -> DataFrame:

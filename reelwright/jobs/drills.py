@@ -32,7 +32,7 @@ def behaviour_backfill_restart(spark: SparkSession, tables: str, late_days: int
     same_store = asdict(run.settings)
     first_late, yesterday = days_before(run.day, late_days), days_before(run.day, 1)
     behaviour_backfill(spark, tables, None, days_before(first_late, 1), **same_store)
-    behaviour_backfill(spark, tables, first_late, None, stop_after="actions", **same_store)
+    behaviour_backfill(spark, tables, first_late, None, stop_after="days", **same_store)
     behaviour_backfill(spark, tables, first_late, None, **same_store)
     behaviour_backfill(spark, tables, yesterday, yesterday, **same_store)
 

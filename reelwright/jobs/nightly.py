@@ -16,16 +16,19 @@ from reelwright.sources import files
 
 Job = Callable[..., DataFrame]
 
+_DAY_JOBS = (
+    behaviour.daily_play_scores,
+    behaviour.daily_action_scores,
+    behaviour.daily_episode_scores,
+    behaviour.daily_exposures,
+)
+
 
 def _stages(run: Run) -> dict[str, list[Job]]:
-    """The night's stages in order. The jobs of one stage write to different outputs and run side by side."""
-    yesterday = {"first_day": days_before(run.day, 1), "last_day": days_before(run.day, 1)}
+    """The night's stages in order. The jobs of one stage write to different places and run side by side."""
+    yesterday = days_before(run.day, 1)
     return {
-        "plays": [
-            partial(job, **yesterday)
-            for job in (behaviour.daily_play_scores, behaviour.daily_episode_scores, behaviour.daily_exposures)
-        ],
-        "actions": [partial(behaviour.daily_action_scores, **yesterday)],
+        "days": [partial(job, first_day=yesterday, last_day=yesterday) for job in _DAY_JOBS],
         "totals": [behaviour.total_scores],
         "models": [models.factor_model_training, models.title_clustering],
         "lists": [

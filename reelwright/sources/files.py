@@ -1,5 +1,9 @@
 """Small files and listings on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -18,14 +22,23 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder unless it exists, and return its full address."""
     system, location = _locate(spark, path)
     system.mkdirs(location)
+    return system.makeQualified(location).toString()
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    system, location = _locate(spark, path)
-    system.delete(location, True)
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a new, random name inside ``parent``, and remove only that folder after the block."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
 
 
 def names_in(spark: SparkSession, path: str) -> list[str]:

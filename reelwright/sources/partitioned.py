@@ -1,6 +1,7 @@
 """External, partitioned Parquet tables in Spark's catalog, whose partitions can be loaded again and again."""
 
 import hashlib
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from reelwright.sources.scratch import materialize
 
 Partition = dict[str, str]
 
+# No job may see a table between its creation and the registration of its partitions.
+_creating = threading.Lock()
+
 
 def catalog_name(path: str) -> str:
     """The table name for a folder: its last part, and a digest that keeps stores apart."""
@@ -29,10 +33,12 @@ class PartitionedTable:
 
     def create(self) -> None:
         """Create the table if the catalog lacks it, and register the partitions that its folder holds."""
-        if self.spark.catalog.tableExists(self.name):
-            return
-        files.make_folder(self.spark, self.path)
-        location = self.path.replace("\\", "\\\\").replace("'", "\\'")
+        with _creating:
+            if not self.spark.catalog.tableExists(self.name):
+                self._register()
+
+    def _register(self) -> None:
+        location = files.make_folder(self.spark, self.path).replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name} ({self.columns}) USING parquet
             OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({", ".join(self.by)}) LOCATION '{location}'"""

@@ -27,26 +27,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{checkpoint_root(spark)}/reelwright-{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A path that nothing has used, below one folder per application that can expire as a whole."""
-    parent = _short_lived_folder.get() or f"{checkpoint_root(spark)}/reelwright-{spark.sparkContext.applicationId}"
-    return f"{parent}/{uuid.uuid4().hex}"
+    return f"{_short_lived_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Put the block's intermediate results into a new folder of its own, and remove that folder afterwards.
-
-    This keeps a stream that runs for months from piling them up.
-    """
-    folder = scratch_folder(spark)
-    files.make_folder(spark, folder)
-    token = _short_lived_folder.set(folder)
-    try:
-        yield
-    finally:
-        _short_lived_folder.reset(token)
-        files.remove_folder(spark, folder)
+    """Keep the block's intermediate results only until it ends, so that a long stream doesn't pile them up."""
+    with files.temporary_folder(spark, _application_folder(spark)) as folder:
+        token = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(token)
 
 
 def materialize(frame: DataFrame, schema: StructType | None = None) -> DataFrame:

@@ -103,7 +103,7 @@ def test_risk_and_level_may_add_up_to_two(spark):
     pairs = {(uid, title) for uid in ("one", "two", "moved", "unknown") for title in ("r1", "r2", "unknown")}
     lists = frame(spark, "uid string, title_id string", list(pairs))
     allowed = allowed_in_region(with_level(lists, frame(spark, SCHEMAS["devices"], [closed, *levels])), titles)
-    assert tuples(allowed) == sorted(pairs - {("one", "r2"), ("two", "r1"), ("two", "r2")})
+    assert tuples(allowed, "uid", "title_id") == sorted(pairs - {("one", "r2"), ("two", "r1"), ("two", "r2")})
 
 
 def test_corpus_files_hold_the_returned_lines(job, run):

@@ -3,7 +3,8 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from reelwright.jobs import home
+from reelwright.jobs import datasets, home, models
+from reelwright.jobs.run import Run
 from reelwright.jobs.warehouse import warehouse_table
 from reelwright.plans.recommend import candidates, evaluation
 from reelwright.plans.recommend.home import interest_lists
@@ -11,7 +12,18 @@ from reelwright.plans.recommend.panel import panel_entries, split_into_arms
 from reelwright.plans.recommend.shaping import shape_histories
 from reelwright.sources.documents import unexpired
 from reelwright.sources.tables import SCHEMAS
-from tests.support import TOTALS, Expected, assert_same_rows, frame, lists_by, served_json, tuples
+from tests.support import (
+    TOTALS,
+    Expected,
+    assert_same_rows,
+    frame,
+    lists_by,
+    movie,
+    play,
+    served_json,
+    tuples,
+    write_tables,
+)
 
 PAIRS = "uid string, title_id string"
 
@@ -144,6 +156,15 @@ def test_the_devices_of_each_arm_are_recorded(job, run):
     assert tuples(warehouse_table(run, "arm_devices").read(), "user_id", "arm") == tuples(tested, "uid", "arm")
 
 
+def test_a_backtest_never_uses_a_model_that_has_seen_its_future(spark, tmp_path):
+    plays = [play(date(2024, 6, 1), "early", 1), play(date(2024, 6, 20), "late", 1)]
+    tables, store = write_tables(tmp_path / "tables", programs=[movie(1, "m")], play_log=plays), str(tmp_path / "store")
+    models.factor_model_training(spark, tables, store=store)
+    now = Run(spark, tables, store=store, factors=models.TRAINED_FACTORS)
+    assert tuples(now.latest(datasets.factor_model), "id") == [("early",), ("late",), ("m",)]
+    assert tuples(now.as_of(date(2024, 6, 16)).latest(datasets.factor_model), "id") == [("early",), ("m",)]
+
+
 @pytest.fixture(scope="module")
 def backtest(tables, expected):
     """The statement of the movie candidates, with all dates 15 days earlier and on the logs of that time."""
