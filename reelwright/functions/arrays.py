@@ -1,15 +1,27 @@
 """Expressions over short lists and dictionaries."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def interleave(items: str, fillers: str, every: int) -> Column:
+def once(value: Column | str, use: Callable[[Column], Column]) -> Column:
+    """Bind a value to a lambda variable; written inside a lambda, it would be computed again for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def interleave(items: Column | str, fillers: Column | str, every: int) -> Column:
     """``items`` with one of ``fillers`` after each ``every``-th element, while fillers last."""
-    filled = f"concat(array(item), slice({fillers}, int((i + 1) / {every}), 1))"
-    return F.expr(f"flatten(transform({items}, (item, i) -> if((i + 1) % {every} = 0, {filled}, array(item))))")
+
+    def weave(pool: Column) -> Column:
+        def with_filler(item: Column, place: Column) -> Column:
+            due = F.when(place % every == every - 1, 1).otherwise(0)
+            return F.array_prepend(F.slice(pool, (place / every + 1).cast("int"), due), item)
+
+        return F.flatten(F.transform(items, with_filler))
+
+    return once(fillers, weave)
 
 
 def size_or_zero(items: str) -> Column:

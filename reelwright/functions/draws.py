@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelwright.functions.arrays import once
+
 Seed = int | str
 
 # A row of at most 2 GB cannot hold an array of ids with more places than this.
@@ -30,18 +32,13 @@ def uniform(seed: Seed, *keys: Column | str) -> Column:
     return _as_fraction(draw_order(seed, *keys))
 
 
-def _once(value: Column | str, use: Callable[[Column], Column]) -> Column:
-    """Bind a value to a lambda variable; written inside a lambda, it would be computed again for every element."""
-    return F.transform(F.array(value), use)[0]
-
-
 def with_uniforms(values: str, combine: Callable[[Column, Column], Column], seed: Seed, *keys: Column | str) -> Column:
     """An array's elements, each combined with a uniform number of its own."""
 
     def draw_all(row: Column) -> Column:
         return F.transform(values, lambda value, place: combine(value, _as_fraction(F.xxhash64(row, place))))
 
-    return _once(draw_order(seed, *keys), draw_all)
+    return once(draw_order(seed, *keys), draw_all)
 
 
 def sampled(items: Column | str, size: int, seed: Seed, *keys: Column | str) -> Column:
@@ -55,7 +52,7 @@ def sampled(items: Column | str, size: int, seed: Seed, *keys: Column | str) ->
         winners = F.slice(F.sort_array(tickets), 1, size)
         return F.transform(winners, lambda ticket: pool[ticket.bitwiseAND(2**_PLACE_BITS - 1)])
 
-    return _once(items, lambda pool: _once(draw_order(seed, *keys), lambda row: pick(pool, row)))
+    return once(items, lambda pool: once(draw_order(seed, *keys), lambda row: pick(pool, row)))
 
 
 def shuffled(items: Column | str, seed: Seed, *keys: Column | str) -> Column:

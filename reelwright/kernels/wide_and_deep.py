@@ -35,13 +35,15 @@ def _forward(values: np.ndarray, inputs: np.ndarray, output: np.ndarray) -> tupl
 
 def predict(batch: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
     """The model's output for every row."""
-    pieces = _mini_batches(batch, len(weights) - 2)
-    return np.concatenate([[], *(_forward(values, weights[used], weights[-1, 1:])[0] for _, used, values in pieces)])
+    outputs = [
+        _forward(values.astype(np.float64), weights[used], weights[-1, 1:])[0]
+        for _, used, values in _mini_batches(batch, len(weights) - 2)
+    ]
+    return np.concatenate([[], *outputs])
 
 
 def descend(batches: Iterable[pa.RecordBatch], start: np.ndarray, rate: float) -> pa.RecordBatch:
     """One AdaGrad pass on the squared error of ``label``; returns the ``change`` of each ``row`` that moved."""
-    start = start.astype(np.float32)
     weights, squares = start.copy(), np.ones_like(start)
 
     def step(rows, gradient: np.ndarray) -> None:

@@ -30,6 +30,7 @@ SMALLEST_POSITIVE_SCORE = 1e-9
 _LIST_SCHEMA = "scope {scope}, query {query}, k int, items array<{item}>, scores array<double>"
 _FEWEST_QUERIES_PER_TILE = 256
 _ENTRIES_PER_MERGE = 500_000
+_COPIES_WORTH_SPREADING = 16
 _TASKS_PER_CORE = 3
 _TILES_PER_TASK = 16
 _MOST_TASKS = 100_000
@@ -66,9 +67,14 @@ def nearest(
     within = list(within)
     queries = queries.withColumn("k", F.lit(k).cast("int"))
     grid = _block_counts(queries, items, within, tile)
-    tiles, item_blocks, entries = grid.selectExpr(
-        "coalesce(sum(query_blocks * item_blocks), 1)", "coalesce(max(item_blocks), 1)", "coalesce(sum(entries), 0)"
-    ).first()
+    measures = ("sum(query_blocks * item_blocks)", "max(query_blocks)", "max(item_blocks)", "sum(entries)")
+    tiles, query_blocks, item_blocks, entries = (value or 1 for value in grid.selectExpr(*measures).first())
+    tasks = min(tiles, max(_TASKS_PER_CORE * task_count(grid.sparkSession), tiles // _TILES_PER_TASK), _MOST_TASKS)
+    # A small side is copied once for every block of a large one, which its own few tasks would take long to do.
+    if query_blocks > _COPIES_WORTH_SPREADING:
+        items = items.repartition(tasks, "item")
+    if item_blocks > _COPIES_WORTH_SPREADING:
+        queries = queries.repartition(tasks, "query")
     rows = _deal_into_tiles(queries, items, excluded, grid, within)
     scorer = SCORERS[metric]
 
@@ -77,7 +83,6 @@ def nearest(
 
     schema = _LIST_SCHEMA.format(**dict(rows.dtypes))
     tile_key = [*within, "query_block", "item_block"]
-    tasks = min(tiles, max(_TASKS_PER_CORE * task_count(rows.sparkSession), tiles // _TILES_PER_TASK), _MOST_TASKS)
     lists = rows.repartition(tasks, *tile_key).groupBy(*tile_key).applyInArrow(search, schema)
     if item_blocks > 1 or within != ["scope"]:
         lists = _merge_tiles(lists, entries)

@@ -31,7 +31,7 @@ class WideAndDeep:
     """A trained model; ``weights`` is laid out as ``kernels.wide_and_deep`` describes."""
 
     def __init__(self, weights: np.ndarray):
-        self.weights = weights
+        self.weights = weights.astype(np.float32)
 
     @classmethod
     def fit(
@@ -49,7 +49,7 @@ class WideAndDeep:
         Rows are dealt to tasks, and visited, in a random order drawn from the columns ``keys`` that name them.
         Steps are ``rate`` over the vectors' typical length: a long vector moves many weights at once.
         """
-        if (n_dims + 2) * (width + 1) * 8 > _LARGEST_MODEL_BYTES:
+        if (n_dims + 2) * (width + 1) * 4 > _LARGEST_MODEL_BYTES:
             raise ValueError(f"{n_dims} dimensions of width {width} are too many to broadcast")
         measures = ("count(*)", "round(coalesce(avg(label), 0), 6)", "round(greatest(avg(length), 1), 6)")
         count, mean, length = vectors.withColumn("length", norm("vals")).selectExpr(*measures).first()

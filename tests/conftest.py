@@ -15,7 +15,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.driver.memory": "2g",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn700m -XX:MetaspaceSize=512m",
+        "spark.buffer.pageSize": "1m",
         # No result may depend on the time zone, so the tests run in one with daylight saving.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

@@ -8,7 +8,7 @@ from tests.support import cosines, frame, lists_by, tuples
 
 DENSE = "scope string, id int, vector array<double>"
 SPARSE = "scope string, id int, indices array<int>, vals array<double>"
-TILE_SIZES = [TileSize(), TileSize(queries=16, items=11)]
+TILE_SIZES = [TileSize(), TileSize(queries=16, items=11), TileSize(queries=2, items=2)]
 
 
 def dense_frame(spark, matrix, scopes=None):
