@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from reelwright.functions.dates import in_range
 from reelwright.jobs.run import Run
 from reelwright.sources.partitioned import Partition, PartitionedTable
+from reelwright.sources.scratch import materialize
 
 _LAYOUTS = {
     "raw_scores": (
@@ -28,15 +29,42 @@ _LAYOUTS = {
     "exposures": ("uid string, sid string, biz string, partition_tag string", ("biz", "partition_tag")),
     "arm_devices": ("user_id string, run_day date, arm string, partition_tag string", ("arm", "partition_tag")),
 }
-DAY_TAG = "replace(string(day_p), '-', '') AS partition_tag"
+_TAG_OF_DAY = "replace(string(day_p), '-', '') AS partition_tag"
 
 
 def warehouse_table(run: Run, name: str) -> PartitionedTable:
     return PartitionedTable(run.spark, run.live_store.path(f"warehouse/{name}"), *_LAYOUTS[name])
 
 
+def day_tag(day: date | None) -> str | None:
+    return day and f"{day:%Y%m%d}"
+
+
+def month_tag(day: date | None) -> str | None:
+    return day and f"M{day:%Y%m}"
+
+
 def _tag_bounds(first: date | None, last: date | None) -> tuple[str, str]:
-    return f"{first:%Y%m%d}" if first else "00000000", f"{last:%Y%m%d}" if last else "99999999"
+    return day_tag(first) or "00000000", day_tag(last) or "99999999"
+
+
+def _within(partition: Partition, low: str, high: str, sources: Sequence[str]) -> bool:
+    return low <= partition["partition_tag"] <= high and (not sources or partition["score_source"] in sources)
+
+
+def replace_range(
+    table: PartitionedTable, rows: DataFrame, low: str | None, high: str | None, sources: Sequence[str] = ()
+) -> None:
+    """Make ``rows`` the content of the partitions tagged from ``low`` to ``high``, of ``sources`` if given.
+
+    An open end reaches only as far as the rows do, so history whose logs have expired is kept.
+    """
+    stored = any(_within(partition, low or "", high or "~", sources) for partition in table.partitions())
+    if stored and not (low and high):
+        rows = materialize(rows)
+        lowest, highest = rows.selectExpr("min(partition_tag)", "max(partition_tag)").first()
+        low, high = low or lowest, high or highest
+    table.load(rows, lambda partition: bool(low and high) and _within(partition, low, high, sources))
 
 
 @dataclass(frozen=True)
@@ -54,13 +82,13 @@ class DayPartitions:
 
     def load(self, first: date | None = None, last: date | None = None) -> None:
         """Compute the days from the logs and replace their partitions."""
-        rows = self.compute(in_range("day_p", first, last)).selectExpr("*", DAY_TAG)
-        self.table.load(rows, lambda partition: self._owns(partition, first, last))
+        rows = self.compute(in_range("day_p", first, last)).selectExpr("*", _TAG_OF_DAY)
+        replace_range(self.table, rows, day_tag(first), day_tag(last), self.sources)
 
     def load_missing(self, first: date | None = None, last: date | None = None) -> None:
         """Store the days that aren't stored yet."""
         rows = self._unstored(first, last, self._stored_days(first, last))
-        self.table.load(rows.selectExpr("*", DAY_TAG), lambda _: False)
+        self.table.load(rows.selectExpr("*", _TAG_OF_DAY), lambda _: False)
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The stored rows, with ``day_p``; only the partitions of the range are scanned."""
@@ -77,13 +105,9 @@ class DayPartitions:
         unstored = self._unstored(first, last, stored)
         return unstored.unionByName(self.read(first, last)) if stored else unstored
 
-    def _owns(self, partition: Partition, first: date | None, last: date | None) -> bool:
-        low, high = _tag_bounds(first, last)
-        own_source = not self.sources or partition["score_source"] in self.sources
-        return own_source and low <= partition["partition_tag"] <= high
-
     def _stored_days(self, first: date | None, last: date | None) -> list[date]:
-        tags = {part["partition_tag"] for part in self.table.partitions() if self._owns(part, first, last)}
+        low, high = _tag_bounds(first, last)
+        tags = {part["partition_tag"] for part in self.table.partitions() if _within(part, low, high, self.sources)}
         return [datetime.strptime(tag, "%Y%m%d").date() for tag in sorted(tags)]
 
     def _unstored(self, first: date | None, last: date | None, stored: Sequence[date]) -> DataFrame:

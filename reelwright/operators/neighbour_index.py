@@ -109,6 +109,7 @@ def nearest_by_champions(vectors: DataFrame, k: int, champions: int | None = Non
         "scope", "id", "idx", "val / norm AS share"
     )
     leaders = top_n(entries, ["scope", "idx"], [F.desc("share"), "id"], champions or 4 * k)
+    # Summed as integers, partial scores don't depend on the order of rows, and neither does the shortlist.
     proposals = (
         spread(entries.withColumnRenamed("id", "query"), "scope", "query")
         .join(materialize(leaders.selectExpr("scope", "idx", "id AS item", "share AS item_share")), ["scope", "idx"])
@@ -126,6 +127,5 @@ def nearest_by_champions(vectors: DataFrame, k: int, champions: int | None = Non
         .selectExpr("scope", "query", "item", f"round({product} / (norm * item_norm), 9) AS score")
     )
     best = F.slice(ordered_list("struct(item, score)", "-score"), 1, k).alias("best")
-    return scored.groupBy("scope", "query").agg(best).selectExpr(
-        "scope", "query", "best.item AS items", "best.score AS scores"
-    )
+    lists = scored.groupBy("scope", "query").agg(best)
+    return lists.selectExpr("scope", "query", "best.item AS items", "best.score AS scores")

@@ -15,6 +15,7 @@ DAILY_EPISODE_CAP = 10
 UNKNOWN_LENGTH_MINUTES = 90
 FAVOURITE_WEIGHT = 0.5
 
+MONTH_NUMBER = "year(day_p) * 100 + month(day_p)"
 SIGNED_IN_UID = "if(account_id > 0, string(account_id), user_id) AS uid"
 _UID_AND_KIND = ("coalesce(string(account_id), user_id) AS uid", "int(account_id IS NULL) AS id_kind")
 _FINISHED_PLAY = "duration > 0 AND end_event != 'noEnd' AND play_time IS NOT NULL"
@@ -80,7 +81,7 @@ def daily_action_scores(client_log: DataFrame, current: DataFrame) -> DataFrame:
 
 def monthly_rollup(daily: DataFrame) -> DataFrame:
     """Daily scores of any ``score_source`` summed per ``month_tag``, such as M202406."""
-    months = daily.selectExpr("*", "year(day_p) * 100 + month(day_p) AS month_tag")
+    months = daily.selectExpr("*", f"{MONTH_NUMBER} AS month_tag")
     summed = _summed_scores(months, "month_tag", "score_source", "uid", "id_kind", "sid", "content_type")
     return summed.withColumn("month_tag", F.expr("concat('M', lpad(string(month_tag), 6, '0'))"))
 

@@ -1,7 +1,5 @@
-SELECT f.uid, t.title_id, t.content_type, vip, last_watched, last_shown, coalesce(blocked, false) AS blocked,
-       round(list_dot_product(factors, vector) * if(p.title_id IS NULL, 1e0, 1.1e0), 9) AS score
-FROM viewer_factors f
-JOIN title_vectors t ON true
-JOIN valid_titles v ON v.title_id = t.title_id
-LEFT JOIN editor_picks p ON p.title_id = t.title_id
-LEFT JOIN seen_titles s ON s.uid = f.uid AND s.title_id = t.title_id
+WITH products AS MATERIALIZED (
+    SELECT uid, title_id, list_dot_product(factors, vector) AS product FROM viewer_factors JOIN title_vectors ON true)
+SELECT uid, title_id, content_type, vip, last_watched, last_shown, coalesce(blocked, false) AS blocked,
+       round(product * if(title_id IN (SELECT title_id FROM editor_picks), 1.1e0, 1e0), 9) AS score
+FROM products JOIN valid_titles USING (title_id) LEFT JOIN seen_titles USING (uid, title_id)

@@ -80,6 +80,27 @@ def test_a_backfill_leaves_the_files_of_other_days_and_months_alone(spark, small
     assert files_of("20240630", "M202406").isdisjoint(inside)
 
 
+def test_a_short_backfill_still_publishes_whole_totals(spark, small_tables, tmp_path):
+    run = Run(spark, small_tables, store=str(tmp_path / "store"))
+    behaviour.behaviour_backfill(spark, small_tables, JUNE_30, JUNE_30, store=run.settings.store)
+    assert_same_rows(run.store.read("total_scores"), Expected(small_tables).table("total_scores"))
+
+
+def test_an_open_range_keeps_days_whose_logs_have_expired(spark, small_tables, tmp_path):
+    behaviour.daily_play_scores(spark, small_tables, store=str(tmp_path / "store"))
+    shortened = write_tables(tmp_path / "shortened", programs=PROGRAMS, play_log=[PLAYS[1], PLAYS[4]])
+    rerun = behaviour.daily_play_scores(spark, shortened, store=str(tmp_path / "store"))
+    assert tuples(rerun, "day_p", "uid") == [(MAY_31, "u"), (JUNE_10, "u"), (JUNE_30, "v")]
+
+
+def test_the_next_day_sums_the_open_month_anew(spark, small_tables, tmp_path):
+    store = str(tmp_path / "store")
+    day_before = write_tables(tmp_path / "before", programs=PROGRAMS, play_log=PLAYS[:-1], client_log=ACTIONS[:2])
+    behaviour.total_scores(spark, day_before, store=store, run_day=JUNE_30)
+    totals = behaviour.total_scores(spark, small_tables, store=store)
+    assert_same_rows(totals, Expected(small_tables).table("total_scores"))
+
+
 def test_counters_never_fall_below_zero_and_idle_viewers_leave(spark):
     counters = "uid string, ops_1 long, ops_7 long, ops_30 long, ops_90 long, days_7 int, days_30 int, days_90 int"
     previous = frame(spark, counters, [("drifted", 0, 1, 9, 9, 1, 2, 2), ("idle", 0, 0, 0, 2, 0, 0, 1)])
