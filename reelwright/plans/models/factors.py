@@ -39,7 +39,7 @@ def ratings(
 
 
 def train_factors(
-    rated: DataFrame, seed: int, rank: int = 16, iterations: int = 10, penalty: float = 0.1, confidence: float = 10.0
+    rated: DataFrame, seed: int, rank: int = 32, iterations: int = 10, penalty: float = 1.0, confidence: float = 10.0
 ) -> DataFrame:
     """Learn a factor model from implicit feedback.
 

@@ -3,7 +3,7 @@ WITH RECURSIVE split AS (
 glyphs AS (SELECT word, len(parts) AS n, unnest(parts) AS glyph, generate_subscripts(parts, 1) AS i FROM split),
 syllables AS (
     SELECT word, n, i, lower(coalesce(reading, g.glyph)) AS syllable
-    FROM glyphs g LEFT JOIN char_readings r ON r.glyph = g.glyph AND reading <> ''),
+    FROM glyphs g LEFT JOIN char_readings r ON r.glyph = g.glyph AND unicode(r.glyph) > 127 AND reading <> ''),
 spelled AS (
     SELECT word, n, i, syllable AS in_full, syllable[1] AS last_short, syllable[1] AS initials FROM syllables WHERE i = 1
     UNION ALL

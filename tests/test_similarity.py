@@ -65,8 +65,9 @@ def test_movies_with_one_audience_are_each_others_nearest_by_factors(spark, tmp_
     assert all(item[0] == title[0] for title, items in lists.items() for item in items[:10])
 
     titles, vectors = zip(*tuples(title_side(run.store.read("movie_factors")).where("title_id != 'a0'")), strict=True)
-    orders = np.argsort(-cosines(np.array(vectors), np.array(vectors)), axis=1)
-    assert lists == {title: [titles[i] for i in order[1:]] for title, order in zip(titles, orders, strict=True)}
+    scores = cosines(np.array(vectors), np.array(vectors)).round(9) - 9 * np.eye(len(titles))
+    orders = np.argsort(-scores, kind="stable")
+    assert lists == {title: [titles[i] for i in order[:-1]] for title, order in zip(titles, orders, strict=True)}
 
 
 def test_similar_sets_are_served_under_every_real_sid(job, run, expected):
