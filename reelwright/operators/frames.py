@@ -17,6 +17,14 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has, in any case."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def task_count(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, but no fewer than it has cores."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -3,11 +3,12 @@
 Every ``order`` should end in a column that breaks ties, so that retried tasks agree with each other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reelwright.operators.frames import unused_name
 from reelwright.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -38,7 +39,8 @@ def top_n(frame: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """One row per key, with a stated winner."""
-    return top_n(frame, keys, order, 1, "_first").drop("_first")
+    rank = unused_name("_first", frame)
+    return top_n(frame, keys, order, 1, rank).drop(rank)
 
 
 def number_rows(
@@ -66,3 +68,24 @@ def number_rows(
     same_piece = " AND ".join(["_part = _piece", *(f"{key} <=> _key_{key}" for key in keys)])
     added = [f"_id + _shift AS {rank}", *([f"_total AS {total}"] if total else [])]
     return placed.join(shifts, F.expr(same_piece)).selectExpr(*frame.columns, *added)
+
+
+def running_totals(frame: DataFrame, order: Order, amounts: Mapping[str, Column]) -> DataFrame:
+    """Add, under each name of ``amounts``, the sum of that whole number over all earlier rows of the frame.
+
+    The rows are range-partitioned and stored. Each range is summed on its own, and only one total per range
+    goes through a common window.
+    """
+    part, starts = unused_name("_part", frame), unused_name("_starts", frame)
+    placed = materialize(frame.repartitionByRange(*order).withColumn(part, F.spark_partition_id()))
+
+    def before(amount: Column, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    ranges = placed.groupBy(part).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    earlier = F.struct(*(before(F.col(name), Window.orderBy(part)).alias(name) for name in amounts))
+    within = Window.partitionBy(part).orderBy(*order)
+    totals = {name: F.col(starts)[name] + before(amount, within) for name, amount in amounts.items()}
+    # One row per partition.
+    offsets = F.broadcast(ranges.select(part, earlier.alias(starts)))
+    return placed.join(offsets, part).withColumns(totals).drop(part, starts)
