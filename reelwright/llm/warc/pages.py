@@ -70,7 +70,7 @@ def archived_pages(spark: SparkSession, path: str, **options) -> DataFrame:
     """
     page_id = F.col("headers")[_PAGE_ID.lower()].cast("bigint").alias("page_id")
     shared = ["record_type", "target_uri", "headers"]
-    stored = read_warc(spark, path, [*shared, "record_id", "payload"], **options).where("record_type = 'response'")
+    stored = read_warc(spark, path, [*shared, "record_id", "payload"], "record_type = 'response'", **options)
     responses = materialize(
         stored.withColumn("sha1", F.sha1("payload")).select(
             page_id,
@@ -82,7 +82,7 @@ def archived_pages(spark: SparkSession, path: str, **options) -> DataFrame:
             "record_id",
         )
     )
-    pointers = read_warc(spark, path, [*shared, "refers_to"], **options).where("record_type = 'revisit'")
+    pointers = read_warc(spark, path, [*shared, "refers_to"], "record_type = 'revisit'", **options)
     revisits = materialize(
         pointers.select(page_id, "record_type", F.col("target_uri").alias("url"), F.col("refers_to").alias("record_id"))
     )

@@ -17,8 +17,9 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -217,7 +218,11 @@ class WarcWriter(api.DataSourceArrowWriter):
 
 
 class WarcSource(api.DataSource):
-    """``spark.read.format("warc")`` and ``frame.write.format("warc").mode("append")``, after ``register``."""
+    """``spark.read.format("warc")`` and ``frame.write.format("warc").mode("append")``, after ``register``.
+
+    Spark 4.1 keeps the last pushed predicates with a loaded Python source, and applies them to other uses of
+    the same frame too. Load anew for each filter, or use ``read_warc``, whose frames are safe to reuse.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -241,17 +246,21 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] | None = None, **options) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, where: Column | str = "true", **options
+) -> DataFrame:
     """One row per record of the archives at a path, with the columns of ``SCHEMA``; absent headers are null.
 
-    ``headers`` holds the headers without a column, by lower-case name. Spark does not tell Python sources which
-    columns a query uses, so name them here: without payload and the HTTP columns, no block is read. A folder
-    without archives gives no rows. A damaged archive is an error that names it.
+    ``where`` is tested on the headers as far as possible, before any block is decoded. Without payload and the
+    HTTP columns among ``columns``, no block is decoded at all. ``headers`` holds the headers without a column,
+    by lower-case name. A folder without archives gives no rows. A damaged archive is an error that names it.
     """
     register(spark)
     known = StructType.fromDDL(SCHEMA)
     schema = StructType([known[column] for column in columns or known.names])
-    return spark.read.format("warc").schema(schema).options(**options).load(path)
+    wanted = spark.read.format("warc").schema(schema).options(**options).load(path).where(where)
+    # No later filter is pushed past this one, so every use of the frame pushes the same predicates.
+    return wanted.where(F.spark_partition_id() >= 0)
 
 
 def write_warc(rows: DataFrame, path: str, **options) -> None:
