@@ -2,6 +2,8 @@
 
 This is the cross-entropy difference of Moore and Lewis (2010). Both models are interpolated word n-gram
 models of one order, smoothing and vocabulary. The background is the whole corpus, the target a part of it.
+Background counts are scaled down to the target's size, so that neither model wins by its size alone. Marks of
+punctuation count as words, since much junk shows only in them.
 
 The n-gram counts never sit in one place. Documents are dealt into blocks; each block sends its own counts,
 once per distinct n-gram, to the shard that owns the n-gram, and gets the corpus totals back. Even the
@@ -54,7 +56,7 @@ class NGramSettings:
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in slices_by_size(batch["text"], _BYTES_PER_TALLY):
-            hashes = np.concatenate([words_of(chunk).hashes for chunk in chunks_of(texts)])
+            hashes = np.concatenate([words_of(chunk, punctuation=True).hashes for chunk in chunks_of(texts)])
             words, counts = np.unique(hashes.view(np.int64), return_counts=True)
             yield pa.record_batch({"word": words, "n": counts})
 
@@ -70,7 +72,7 @@ def _vocabulary(documents: DataFrame, min_share: float) -> tuple[pd.Index, int]:
 
 def _encode(texts: Sequence[str], vocabulary: pd.Index) -> pa.Array:
     """Each text's token ids and an end mark, in UTF-8's variable-length code: common words take one byte."""
-    words = words_of(texts)
+    words = words_of(texts, punctuation=True)
     places = vocabulary.get_indexer(words.hashes.view(np.int64))
     ids = np.where(places < 0, _UNKNOWN, places + _FIRST_WORD).astype("<u4")
     points = ids.tobytes().decode("utf-32-le", "surrogatepass")
@@ -169,8 +171,8 @@ def cross_entropy_difference(
     token, and ``score``, the first minus the second: the lower, the more like the target. A document's own
     counts are left out of both models when it is scored, so it cannot vouch for itself.
 
-    A null or wordless text is the end mark alone. Repeated rows are counted and scored each time; rows without
-    an id are never in the target. An empty target predicts all words alike, and no rows give no rows.
+    A null or blank text is the end mark alone. Repeated rows are counted and scored each time; rows without
+    an id are never in the target. With an empty target all scores are 0, and no rows give no rows.
     """
     vocabulary, n_words = _vocabulary(documents, settings.min_share)
     n_blocks = max(1, -(-(n_words + documents.count()) // settings.block_tokens))
@@ -187,8 +189,9 @@ def cross_entropy_difference(
         result = {"doc_id": rows["doc_id"], "in_target": rows["in_target"], "n_tokens": lengths}
         for model, counted in (("target", block.in_target), ("background", True)):
             total = pc.list_flatten(totals[model]).to_numpy()
-            others = [total[places] - own * counted for places, own in zip(block.places, repeats)]
-            n_tokens = sizes[model] - lengths[block.owners] * counted
+            scale = sizes["target"] / max(sizes[model], 1)
+            others = [scale * (total[places] - own * counted) for places, own in zip(block.places, repeats)]
+            n_tokens = scale * (sizes[model] - lengths[block.owners] * counted)
             result[f"{model}_loss"] = block.losses(others, n_tokens, n_ids, settings.prior)
         return pa.table(result)
 

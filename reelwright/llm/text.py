@@ -101,22 +101,25 @@ class Words:
     bounds: np.ndarray
 
 
-def _word_edges(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    inside = letters != 0
-    spaced = inside & ((letters < _FIRST_UNSPACED) | (letters > _LAST_UNSPACED))
+def _word_edges(inside: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    spaced = (letters != 0) & ((letters < _FIRST_UNSPACED) | (letters > _LAST_UNSPACED))
     continued = np.concatenate([[False], spaced[:-1] & spaced[1:], [False]])
     return np.flatnonzero(inside & ~continued[:-1]), np.flatnonzero(inside & ~continued[1:]) + 1
 
 
-def words_of(texts: Sequence[str], stem_lengths: Sequence[int] = ()) -> Words:
-    """Find and hash all words at once: a word's polynomial hash is the difference of two prefix sums."""
+def words_of(texts: Sequence[str], stem_lengths: Sequence[int] = (), punctuation: bool = False) -> Words:
+    """Find and hash all words at once: a word's polynomial hash is the difference of two prefix sums.
+
+    With ``punctuation``, every punctuation mark and symbol counts as a word too.
+    """
     inverse = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
     found = []
     for offset, points in code_points(texts):
         letters = folded(points, "LMN")
-        starts, ends = _word_edges(letters)
+        kept = folded(points, "LMNPS") if punctuation else letters
+        starts, ends = _word_edges(kept != 0, letters)
         sums = np.zeros(len(letters) + 1, np.uint64)
-        np.cumsum(letters * np.cumprod(np.broadcast_to(MULTIPLIER, len(letters))), out=sums[1:])
+        np.cumsum(kept * np.cumprod(np.broadcast_to(MULTIPLIER, len(letters))), out=sums[1:])
         unshift = np.cumprod(np.broadcast_to(inverse, len(letters)))[starts]
         cuts = np.stack([ends, *(np.minimum(starts + length, ends) for length in stem_lengths)])
         found.append((mix((sums[cuts] - sums[starts]) * unshift), starts + offset, ends + offset))

@@ -1,16 +1,17 @@
 import math
+import re
 from collections import Counter
 
 import pytest
 
 from reelwright.llm.cross_entropy import NGramSettings, cross_entropy_difference
-from tests.llm.support import ODD_ROWS, documents, plain_words, prose
+from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import frame
 
 
 def plain_losses(rows: list[tuple], target: set[int], settings: NGramSettings) -> list[tuple]:
     """doc_id, n_tokens, target loss and background loss of each row, with all counts in dictionaries."""
-    split = [plain_words(text) for _, text in rows]
+    split = [re.findall(r"\w+|[^\s\0]", (text or "").lower()) for _, text in rows]
     frequency = Counter(word for words in split for word in words)
     vocabulary = {word for word, n in frequency.items() if n >= max(2, settings.min_share * frequency.total())}
     padded = [["$", "$", *(word if word in vocabulary else "?" for word in words), "$"] for words in split]
@@ -22,15 +23,16 @@ def plain_losses(rows: list[tuple], target: set[int], settings: NGramSettings) -
         for counts, member in zip(own, members):
             total.update(counts if member else {})
         size = sum(len(ids) - 2 for ids, member in zip(padded, members) if member)
+        scale = sum(len(ids) - 2 for ids, (doc_id, _) in zip(padded, rows) if doc_id in target) / size
         for ids, counts, member in zip(padded, own, members):
             bits = 0
             for end in range(3, len(ids) + 1):
                 for n in orders:
                     gram = tuple(ids[end - n : end])
                     context = ("$",) if end == 3 else gram[:-1]
-                    seen, after = (total[key] - member * counts[key] for key in (gram, context))
+                    seen, after = (scale * (total[key] - member * counts[key]) for key in (gram, context))
                     if n == 1:
-                        chance = (seen + 1) / (size - member * (len(ids) - 2) + len(vocabulary) + 2)
+                        chance = (seen + 1) / (scale * (size - member * (len(ids) - 2)) + len(vocabulary) + 2)
                     else:
                         chance = (seen + settings.prior * chance) / (after + settings.prior)
                 bits -= math.log2(chance)

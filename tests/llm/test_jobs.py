@@ -60,7 +60,7 @@ def test_packing_comes_close_to_the_lower_bound(spark, tables, sample):
 def test_good_documents_score_better_than_poor_ones(spark, tables, sample):
     found = jobs.quality_likeness(spark, tables).toPandas().merge(sample["labels"])
     good, poor = (found.score[found.quality == quality].to_numpy() for quality in (1, 0))
-    assert (good[:, None] < poor).mean() > 0.6
+    assert (good[:, None] < poor).mean() > 0.9
 
 
 def test_exactly_the_documents_with_benchmark_passages_are_flagged(spark, tables, sample):
