@@ -54,6 +54,7 @@ def test_only_complete_json_objects_are_read(spark):
     # The broken payloads are made up for this test.
     readable = {'{"a": "x"}': "x", ' {"a": 12} ': "12", '{"a": {"b": 1}}': '{"b":1}', "{}": None}
     broken = ['{"a": "x"', '{"a": "x"} more', '{"a": 1}{"a": 2}', "{'a': 1}", '[{"a": 1}]', "null", "", None]
+    broken += ['{"a": 1},"x":1', '{"a": 1},{"a": 2}', '{"a": 1},{"_seal": ""}]', '{"a": 1},']
     rows = [(payload,) for payload in [*readable, *broken]]
     bodies = evaluate(spark, "payload string", rows, json_object("payload", "a string"))
     assert [body.a for body in bodies[: len(readable)]] == list(readable.values())
