@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelwright.domain import IS_LONG, IS_MOVIE
 from reelwright.functions.dates import in_last_days
 from reelwright.functions.vectors import cosine, distance, largest_position, mean_vector, norm
-from reelwright.operators.clustering import assign, fit_centres, tighten, with_cluster_mean
+from reelwright.operators.clustering import Effort, assign, fit_centres, tighten, with_cluster_mean
 from reelwright.operators.ranking import number_rows
 from reelwright.sources.scratch import materialize
 
@@ -34,8 +34,14 @@ def axis_clusters(vectors: DataFrame) -> DataFrame:
     return vectors.select("title_id", "content_type", largest_position("vector").alias("cluster_id"))
 
 
-def learn_clusters(vectors: DataFrame, seed: int, iterations: int = 20) -> DataFrame:
-    """K-means on directions within each type, trimmed to tight clusters that are numbered across types."""
+def learn_clusters(
+    vectors: DataFrame, seed: int, titles_per_cluster: float = TITLES_PER_CLUSTER, effort: Effort = Effort()
+) -> DataFrame:
+    """K-means on directions within each type, trimmed to tight clusters that are numbered across types.
+
+    A type of n titles starts from n / ``titles_per_cluster`` centres, and sqrt(n) more for strays to use up,
+    within its limit in ``MOST_CLUSTERS``.
+    """
     points = vectors.selectExpr("content_type AS scope", "title_id AS id", "vector")
     directions = materialize(
         points.withColumn("length", norm("vector"))
@@ -44,9 +50,9 @@ def learn_clusters(vectors: DataFrame, seed: int, iterations: int = 20) -> DataF
     )
 
     def cluster_count(content_type: str, titles: int) -> int:
-        return min(MOST_CLUSTERS[content_type], math.ceil(titles / TITLES_PER_CLUSTER + math.sqrt(titles)))
+        return min(MOST_CLUSTERS[content_type], math.ceil(titles / titles_per_cluster + math.sqrt(titles)))
 
-    centres = fit_centres(directions, cluster_count, iterations, seed)
+    centres = fit_centres(directions, cluster_count, effort, seed)
     tight = tighten(assign(directions, centres).join(points, ["scope", "id"]), MIN_SIMILARITY, MIN_MEMBERS)
     clusters = tight.groupBy("scope", "cluster").agg(F.expr("min(id) AS first_member"))
     type_order = F.expr(f"array_position(array{tuple(MOST_CLUSTERS)}, scope)")
@@ -80,7 +86,7 @@ def group_clusters(means: DataFrame, seed: int, iterations: int = 100) -> DataFr
     """Merge the movie clusters into broader groups, with each centroid's ``distance`` to its group's mean."""
     points = means.where(IS_MOVIE).selectExpr("content_type AS scope", "cluster_id AS id", "centroid AS vector")
     centres = fit_centres(
-        points, lambda _, n: min(MOST_CLUSTER_GROUPS, math.ceil(n / CLUSTERS_PER_GROUP)), iterations, seed
+        points, lambda _, n: min(MOST_CLUSTER_GROUPS, math.ceil(n / CLUSTERS_PER_GROUP)), Effort(iterations), seed
     )
     grouped = with_cluster_mean(materialize(assign(points, centres).join(points, ["scope", "id"])))
     return grouped.select(
