@@ -85,6 +85,18 @@ def take_turns(lined_up: DataFrame, turns: Mapping[str, int], size: int) -> Data
     return dealt.select(*lined_up.columns, F.expr("_dealt['1'] AS items"), sources.alias("sources"))
 
 
+def without(lists: DataFrame, barred: DataFrame, size: int) -> DataFrame:
+    """Cut lists of ``items`` and ``sources`` to their first ``size`` that are not ``barred``, a frame of key and item.
+
+    The barred items are brought to the list's row, so the list itself is never taken apart.
+    """
+    key, item = barred.columns
+    marked = lists.join(barred.groupBy(key).agg(F.collect_set(item).alias("_barred")), key, "left")
+    allowed = "filter(arrays_zip(items, sources), entry -> NOT array_contains(_barred, entry.items))"
+    cut = marked.withColumn("_kept", F.expr(f"slice(nvl2(_barred, {allowed}, arrays_zip(items, sources)), 1, {size})"))
+    return cut.withColumns({"items": F.col("_kept.items"), "sources": F.col("_kept.sources")}).select(*lists.columns)
+
+
 def _first_by(lists: DataFrame, order: Column, size: Column | int) -> DataFrame:
     """Cut ``items`` and ``scores`` to the ``size`` entries that come first by the parallel array ``order``."""
     entries = F.sort_array(F.arrays_zip(order.alias("order"), "items", "scores"))

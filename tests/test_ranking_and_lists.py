@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwright.operators import lists
+from reelwright.operators.joins import salted_join
 from reelwright.operators.matching import cascade_match
 from reelwright.operators.ranges import equal_count_ranges
-from reelwright.operators.ranking import number_rows, top_n
+from reelwright.operators.ranking import number_rows, running_totals, top_n
 from reelwright.sources.jdbc import range_predicates
 from tests.support import frame, lists_by, tuples
 
@@ -135,3 +136,22 @@ def test_ranges_are_equal_and_their_predicates_cover_every_key_once(spark, count
     assert tuples(ranges, "range_no", "n_rows") == list(enumerate(sizes, 1))
     matches = " + ".join(f"if({predicate}, 1, 0)" for predicate in range_predicates(ranges, "key"))
     assert spark.range(-5, 8000).selectExpr("nullif(id, 77) AS key").where(f"{matches} != 1").isEmpty()
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, how):
+    rows = spark.range(300).selectExpr("if(id % 3 = 0, 0, nullif(id % 7, 6)) AS key", "id AS _salt")
+    table = frame(spark, "key bigint, value string", [(0, "hot"), (0, "twice"), (1, "rare"), (9, "unused"), (None, "")])
+    assert tuples(salted_join(rows, table, ["key"], ["_salt"], how)) == tuples(rows.join(table, "key", how))
+
+
+def test_running_totals_count_all_earlier_rows(spark):
+    totals = running_totals(spark.range(500).repartition(3), ["id"], {"place": F.lit(1), "sum": F.col("id")})
+    assert tuples(totals) == [(n, n, n * (n - 1) // 2) for n in range(500)]
+
+
+def test_barred_items_leave_before_the_cut_and_take_their_source_along(spark):
+    rows = [(uid, list("abcd"), list("ABCD")) for uid in ("some", "none")]
+    given = frame(spark, "uid string, items array<string>, sources array<string>", rows)
+    barred = frame(spark, "uid string, item string", [("some", "a"), ("some", "c"), ("some", "x"), ("other", "b")])
+    assert tuples(lists.without(given, barred, 2)) == [("none", list("ab"), list("AB")), ("some", list("bd"), list("BD"))]
