@@ -22,7 +22,7 @@ def _place_in_row(row: np.ndarray) -> np.ndarray:
     return np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
 
 
-def best_per_row(scores: np.ndarray, limits: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def best_per_row(scores: np.ndarray, limits: np.ndarray, floor: np.ndarray) -> tuple[np.ndarray, ...]:
     """Row, column and score of each row's best cells: by score rounded to 9 decimals, then by column."""
     cut = max(scores.shape[1] - int(limits.max()), 0)
     lowest = np.maximum(_rounded(np.partition(scores, cut, axis=1)[:, cut]), floor)
@@ -49,7 +49,7 @@ def _positions(ids: pa.ChunkedArray, among: pa.ChunkedArray) -> np.ndarray:
     return pc.index_in(ids, among.combine_chunks()).fill_null(-1).to_numpy()
 
 
-def search_tile(tile: pa.Table, scorer: Callable, floor: float) -> Iterator[pa.RecordBatch]:
+def search_tile(tile: pa.Table, scorer: Callable) -> Iterator[pa.RecordBatch]:
     """Each query's best items in a tile whose rows are queries, items, or excluded pairs (both ids set)."""
     has_query, has_item = pc.is_valid(tile["query"]), pc.is_valid(tile["item"])
     queries = tile.filter(pc.invert(has_item)).combine_chunks()
@@ -66,18 +66,20 @@ def search_tile(tile: pa.Table, scorer: Callable, floor: float) -> Iterator[pa.R
         scores = score(some)
         barred = (barred_row >= first) & (barred_row < first + step) & (barred_column >= 0)
         scores[barred_row[barred] - first, barred_column[barred]] = -np.inf
-        row, column, best = best_per_row(scores, some["k"].to_numpy(), floor)
+        row, column, best = best_per_row(scores, some["k"].to_numpy(), some["floor"].to_numpy())
         yield from _as_lists(some, row, item_ids.take(column), best).to_batches()
 
 
 def merge_lists(lists: pa.Table) -> pa.Table:
-    """One list per query from the lists that several tiles of one scope have given it."""
+    """One list per query from the lists that several tiles of one scope have given it; an item counts once."""
     _, firsts, query = np.unique(pc.rank(lists["query"], tiebreaker="dense"), return_index=True, return_inverse=True)
     queries = lists.select(["scope", "query", "k"]).take(firsts)
     row = np.repeat(query, pc.list_value_length(lists["items"]).to_numpy())
     scores = pc.list_flatten(lists["scores"]).to_numpy()
     items = pc.list_flatten(lists["items"]).combine_chunks()
     coded = items.dictionary_encode()
-    order = np.lexsort((pc.rank(coded.dictionary).take(coded.indices).to_numpy(), -scores, row))
+    item = pc.rank(coded.dictionary).take(coded.indices).to_numpy()
+    order = np.lexsort((item, -scores, row))
+    order = order[(np.diff(item[order], prepend=0) != 0) | (np.diff(row[order], prepend=-1) != 0)]
     best = order[_place_in_row(row[order]) < queries["k"].to_numpy()[row[order]]]
     return _as_lists(queries, row[best], items.take(best), scores[best])

@@ -8,7 +8,8 @@ from reelwright.functions.draws import Seed
 from reelwright.functions.vectors import mean_vector, norm
 from reelwright.operators.frames import spread
 from reelwright.operators.lists import draw, unfold
-from reelwright.operators.neighbours import nearest
+from reelwright.operators.neighbour_bounds import cells_around_pivots, nearest_by_bounds
+from reelwright.operators.neighbours import SMALLEST_POSITIVE_SCORE, both_sides, nearest
 from reelwright.operators.ranking import top_n
 from reelwright.sources.scratch import materialize
 
@@ -68,7 +69,7 @@ def search(
 ) -> DataFrame:
     """The exact search for a ``recall`` of 1, and the inverted file below that."""
     if recall >= 1:
-        return nearest(queries, items, k, metric, excluded=excluded)
+        return nearest_by_bounds(queries, items, k, metric, excluded=excluded)
     return nearest_by_cells(queries, items, k, metric, excluded=excluded, recall=recall, seed=seed)
 
 
@@ -78,13 +79,8 @@ def _only_for(excluded: DataFrame | None, queries: DataFrame) -> DataFrame | Non
 
 def _build_cells(items: DataFrame, seed: Seed) -> tuple[DataFrame, DataFrame]:
     """The items with the ``cell`` of their closest random pivot, and the cells' mean vectors as items."""
-    sizes = materialize(items.groupBy("scope").agg(F.expr(f"ceil(sqrt(count(*)) * {_CELLS_PER_ROOT}) AS cells")))
-    most = sizes.selectExpr("coalesce(max(cells), 1)").first()[0]
-    drawn = draw(items, ["scope"], "item", most, f"{seed}/pivots").join(sizes, "scope").where("rank <= cells")
-    pivots = materialize(drawn.selectExpr("scope", "rank AS item", "vector"))
-    closest = nearest(items.withColumnRenamed("item", "query"), pivots, 1)
-    cells = closest.selectExpr("scope", "query AS item", "items[0] AS cell")
-    members = materialize(items.join(cells, ["scope", "item"]))
+    cells = f"ceil(sqrt(count(*)) * {_CELLS_PER_ROOT})"
+    members = materialize(cells_around_pivots(items, cells, "cosine", f"{seed}/pivots"))
     centres = members.groupBy("scope", F.col("cell").alias("item")).agg(mean_vector("vector").alias("vector"))
     return members, materialize(centres)
 
@@ -97,33 +93,51 @@ def _depths(sample: DataFrame, truth: DataFrame, centres: DataFrame, metric: str
     return materialize(needed.groupBy("scope").agg(F.expr(f"int(ceil(percentile(visit, {recall}))) AS depth")))
 
 
-def nearest_by_champions(vectors: DataFrame, k: int, champions: int | None = None) -> DataFrame:
+def nearest_by_champions(vectors: DataFrame, k: int, recall: float = DEFAULT_RECALL, seed: Seed = 0) -> DataFrame:
     """Approximate cosine neighbours among positive sparse vectors (``scope``, ``id``, ``indices``, ``vals``).
 
-    Each dimension proposes only its ``champions``, the vectors in which it weighs most, so a dimension that
-    a third of all vectors have costs no more than a rare one. The proposals with the best partial sums are
-    then scored over all dimensions. The work is linear in the number of entries.
+    Each dimension proposes only its champions, the vectors in which it weighs most. How many is measured: a
+    sample of each scope is searched exactly, and the depth doubles until, in every scope, the share ``recall``
+    of the sample's true lists is matched. At the latest that holds when every vector is a champion.
     """
-    normed = vectors.select("scope", "id", "indices", "vals", norm("vals").alias("norm"))
-    entries = normed.selectExpr("scope", "id", "norm", "inline(arrays_zip(indices, vals)) AS (idx, val)").selectExpr(
-        "scope", "id", "idx", "val / norm AS share"
-    )
-    leaders = top_n(entries, ["scope", "idx"], [F.desc("share"), "id"], champions or 4 * k)
+    sample = materialize(draw(vectors, ["scope"], "id", _CALIBRATION_QUERIES, f"{seed}/sample").drop("rank"))
+    (queries, _, themselves), items = both_sides(sample), vectors.withColumnRenamed("id", "item")
+    exact = nearest(queries, items, k, "sparse_cosine", excluded=themselves, floor=SMALLEST_POSITIVE_SCORE)
+    truth = materialize(exact.selectExpr("scope", "query", "size(scores) AS wanted", "array_min(scores) AS lowest"))
+    matched = F.expr("sum(size(filter(nvl(scores, array()), score -> score >= lowest - 2e-9))) / sum(wanted) AS share")
+    depth = 4 * k
+    while True:
+        trial = truth.join(champion_lists(sample, vectors, k, depth), ["scope", "query"], "left")
+        if trial.groupBy("scope").agg(matched).where(f"share < {min(recall, 1)}").isEmpty():
+            return champion_lists(vectors, vectors, k, depth)
+        depth *= 2
+
+
+def champion_lists(queries: DataFrame, vectors: DataFrame, k: int, depth: int) -> DataFrame:
+    """Lists from ``depth`` champions per dimension, of which the ``depth`` best by partial sum are scored in full."""
+    columns = ("scope", "id", "indices", "vals", norm("vals").alias("norm"))
+    asking, normed = queries.select(*columns), vectors.select(*columns)
+
+    def entries(rows: DataFrame) -> DataFrame:
+        split = rows.selectExpr("scope", "id", "norm", "inline(arrays_zip(indices, vals)) AS (idx, val)")
+        return split.selectExpr("scope", "id", "idx", "val / norm AS share")
+
+    leaders = top_n(entries(normed), ["scope", "idx"], [F.desc("share"), "id"], depth)
     # Summed as integers, partial scores don't depend on the order of rows, and neither does the shortlist.
     proposals = (
-        spread(entries.withColumnRenamed("id", "query"), "scope", "query")
+        spread(entries(asking).withColumnRenamed("id", "query"), "scope", "query")
         .join(materialize(leaders.selectExpr("scope", "idx", "id AS item", "share AS item_share")), ["scope", "idx"])
         .where("query != item")
         .groupBy("scope", "query", "item")
         .agg(F.expr("sum(bigint(share * item_share * 1e12)) AS partial"))
     )
-    shortlist = top_n(proposals, ["scope", "query"], [F.desc("partial"), "item"], 3 * k)
+    shortlist = top_n(proposals, ["scope", "query"], [F.desc("partial"), "item"], depth)
     item_side = normed.toDF("scope", "item", "item_indices", "item_vals", "item_norm")
     product = """aggregate(array_intersect(indices, item_indices), 0D, (total, i) ->
         total + vals[int(array_position(indices, i)) - 1] * item_vals[int(array_position(item_indices, i)) - 1])"""
     scored = (
         shortlist.join(item_side, ["scope", "item"])
-        .join(normed.withColumnRenamed("id", "query"), ["scope", "query"])
+        .join(asking.withColumnRenamed("id", "query"), ["scope", "query"])
         .selectExpr("scope", "query", "item", f"round({product} / (norm * item_norm), 9) AS score")
     )
     best = F.slice(ordered_list("struct(item, score)", "-score"), 1, k).alias("best")

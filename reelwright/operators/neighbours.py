@@ -3,8 +3,9 @@
 Queries (``scope``, ``query``, vector columns) look for items (``scope``, ``item``, vector columns) of their
 own scope. Both sides are hashed into blocks, and Spark shuffles each pair of blocks to a task, which
 multiplies them and emits only each query's best few. No pair is ever a row, nothing is broadcast, and a
-scope that holds most of the data just has more tiles. The arithmetic still grows with queries times items;
-``neighbour_index`` trades a little recall for less of it.
+scope that holds most of the data just has more tiles. The arithmetic grows with the pairs that meet:
+``neighbour_bounds`` lets only those meet that can make a list, and ``neighbour_index`` trades a little recall
+for fewer still.
 """
 
 import sys
@@ -27,6 +28,7 @@ SCORERS: dict[str, Callable] = {
     "sparse_cosine": scorers.sparse_cosine_scorer,
 }
 SMALLEST_POSITIVE_SCORE = 1e-9
+NO_FLOOR = -sys.float_info.max
 _LIST_SCHEMA = "scope {scope}, query {query}, k int, items array<{item}>, scores array<double>"
 _FEWEST_QUERIES_PER_TILE = 256
 _ENTRIES_PER_MERGE = 500_000
@@ -54,7 +56,7 @@ def nearest(
     metric: str = "cosine",
     *,
     excluded: DataFrame | None = None,
-    floor: float = -sys.float_info.max,
+    floor: float | Column = NO_FLOOR,
     within: Sequence[str] = ("scope",),
     tile: TileSize = DEFAULT_TILE,
 ) -> DataFrame:
@@ -65,7 +67,7 @@ def nearest(
     come once for each such combination. Both sides are read twice, so pass stored tables.
     """
     within = list(within)
-    queries = queries.withColumn("k", F.lit(k).cast("int"))
+    queries = queries.withColumns({"k": F.lit(k).cast("int"), "floor": F.lit(floor)})
     grid = _block_counts(queries, items, within, tile)
     measures = ("sum(query_blocks * item_blocks)", "max(query_blocks)", "max(item_blocks)", "sum(entries)")
     tiles, query_blocks, item_blocks, entries = (value or 1 for value in grid.selectExpr(*measures).first())
@@ -79,18 +81,18 @@ def nearest(
     scorer = SCORERS[metric]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from search_tile(pa.Table.from_batches(list(batches)), scorer, floor)
+        yield from search_tile(pa.Table.from_batches(list(batches)), scorer)
 
     schema = _LIST_SCHEMA.format(**dict(rows.dtypes))
     tile_key = [*within, "query_block", "item_block"]
     lists = rows.repartition(tasks, *tile_key).groupBy(*tile_key).applyInArrow(search, schema)
     if item_blocks > 1 or within != ["scope"]:
-        lists = _merge_tiles(lists, entries)
+        lists = merge_tiles(lists, entries)
     return lists.where("size(items) > 0").drop("k")
 
 
-def _merge_tiles(lists: DataFrame, entries: int) -> DataFrame:
-    """Merge the lists that a query got from several tiles, in blocks of queries with a bounded number of entries."""
+def merge_tiles(lists: DataFrame, entries: int) -> DataFrame:
+    """Merge each query's lists into one of its ``k`` best; ``entries``, their total length, sizes the blocks."""
     blocks = entries // _ENTRIES_PER_MERGE + 1
 
     def merge(block: pa.Table) -> pa.Table:

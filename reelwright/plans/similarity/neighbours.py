@@ -7,8 +7,9 @@ from reelwright.functions.draws import Seed
 from reelwright.functions.vectors import mean_vector
 from reelwright.operators.frames import spread
 from reelwright.operators.lists import fold, unfold
+from reelwright.operators.neighbour_bounds import nearest_by_bounds
 from reelwright.operators.neighbour_index import nearest_by_champions, search
-from reelwright.operators.neighbours import SMALLEST_POSITIVE_SCORE, both_sides, nearest
+from reelwright.operators.neighbours import both_sides
 from reelwright.operators.ranking import number_rows, top_n
 from reelwright.plans.catalogue.titles import with_title_id
 from reelwright.plans.charts.popularity import CHART_SIZE, LONG_CHART_DAYS
@@ -29,15 +30,13 @@ def similar_by_vectors(vectors: DataFrame, size: int = SIMILAR_SIZE, recall: flo
     return _as_similar_lists(search(queries, items, size, excluded=themselves, recall=recall, seed=seed))
 
 
-def similar_by_tags(tag_vectors: DataFrame, size: int = SIMILAR_SIZE, exact: bool = True) -> DataFrame:
-    """The titles of the same type that share a tag, by the cosine of their whole tag vectors."""
+def similar_by_tags(tag_vectors: DataFrame, size: int = SIMILAR_SIZE, recall: float = 1.0, seed: Seed = 0) -> DataFrame:
+    """The titles of the same type that share a tag, by the cosine of their tags; approximate below a recall of 1."""
     vectors = tag_vectors.selectExpr("content_type AS scope", "title_id AS id", "indices", "vals")
-    if not exact:
-        return _as_similar_lists(nearest_by_champions(vectors, size))
+    if recall < 1:
+        return _as_similar_lists(nearest_by_champions(vectors, size, recall, seed))
     queries, items, themselves = both_sides(vectors)
-    return _as_similar_lists(
-        nearest(queries, items, size, "sparse_cosine", excluded=themselves, floor=SMALLEST_POSITIVE_SCORE)
-    )
+    return _as_similar_lists(nearest_by_bounds(queries, items, size, "sparse_cosine", excluded=themselves))
 
 
 def similar_fallback(

@@ -1,10 +1,13 @@
 import numpy as np
 import pytest
 
+from reelwright.operators import neighbour_bounds
 from reelwright.operators.lists import unfold
-from reelwright.operators.neighbour_index import nearest_by_cells, nearest_by_champions
+from reelwright.operators.neighbour_bounds import nearest_by_bounds
+from reelwright.operators.neighbour_index import champion_lists, nearest_by_cells, nearest_by_champions
 from reelwright.operators.neighbours import SMALLEST_POSITIVE_SCORE, TileSize, both_sides, nearest
-from tests.support import cosines, frame, lists_by, tuples
+from reelwright.plans.recommend.by_factors import factor_recommendations
+from tests.support import RUN_DAY, cosines, frame, lists_by, tuples
 
 DENSE = "scope string, id int, vector array<double>"
 SPARSE = "scope string, id int, indices array<int>, vals array<double>"
@@ -122,6 +125,80 @@ def test_champion_lists_find_most_sparse_neighbours(spark, tagged):
     assert_true_scores(found, scores)
 
 
+def test_champion_lists_go_deeper_where_few_champions_fail(spark):
+    chance = np.random.default_rng(5)
+    matrix = chance.uniform(0.1, 1, (400, 6)) * (chance.random((400, 6)) < 0.7)
+    matrix[:, 0] += 0.1
+    vectors, exact = sparse_frame(spark, matrix), brute_force(cosines(matrix, matrix), 8, lambda q, i: q != i)
+    shallow, measured = champion_lists(vectors, vectors, 8, depth=32), nearest_by_champions(vectors, 8, recall=0.9)
+    assert share_found(lists_by(unfold(shallow), "query", "item"), exact) < 0.6
+    assert share_found(lists_by(unfold(measured), "query", "item"), exact) >= 0.85
+
+
+@pytest.fixture
+def pairs_scored(monkeypatch):
+    """The number of pairs that meet in each step of a search by bounds, those with centres included."""
+    counts = []
+
+    def counting(queries, items, *others, within=("scope",), **options):
+        counts.append(queries.select(*within).join(items.select(*within), list(within)).count())
+        return nearest(queries, items, *others, within=within, **options)
+
+    monkeypatch.setattr(neighbour_bounds, "nearest", counting)
+    return counts
+
+
+@pytest.mark.parametrize("metric", ["cosine", "dot"])
+def test_bounds_change_no_list_despite_copies_zeros_and_exclusions(spark, awkward, metric):
+    scopes = ["large"] * 45 + ["small"] * 4 + ["alone"]
+    barred = {(q, i) for q in range(50) for i in range(50) if q == 0 or (q + i) % 3 == 0}
+    excluded = frame(spark, "scope string, query int, item int", [(scopes[q], q, i) for q, i in barred])
+    queries, items, _ = both_sides(dense_frame(spark, awkward, scopes))
+    found = nearest_by_bounds(queries, items, 3, metric, excluded=excluded, cell_size=4)
+    scores = cosines(awkward, awkward) if metric == "cosine" else awkward @ awkward.T
+    exact = brute_force(scores, 3, lambda q, i: (q, i) not in barred and scopes[q] == scopes[i])
+    assert lists_by(unfold(found), "query", "item") == exact
+
+
+def test_the_share_of_pairs_scored_falls_as_a_clustered_catalogue_grows(spark, pairs_scored):
+    chance, shares = np.random.default_rng(6), []
+    for size in (200, 1200):
+        matrix = chance.normal(size=(20, 12))[chance.integers(20, size=size)] + 0.1 * chance.normal(size=(size, 12))
+        queries, items, themselves = both_sides(dense_frame(spark, matrix))
+        found = nearest_by_bounds(queries, items, 5, excluded=themselves, cell_size=20)
+        assert lists_by(unfold(found), "query", "item") == brute_force(cosines(matrix, matrix), 5, lambda q, i: q != i)
+        shares.append(sum(pairs_scored) / size**2)
+        pairs_scored.clear()
+    assert shares[1] < min(0.35, 0.6 * shares[0])
+
+
+def test_sparse_bounds_skip_the_commonest_tag_and_change_no_list(spark, tagged, pairs_scored):
+    queries, items, themselves = both_sides(sparse_frame(spark, tagged))
+    found = nearest_by_bounds(queries, items, 3, "sparse_cosine", excluded=themselves, cell_size=10)
+    scores = cosines(tagged, tagged)
+    assert lists_by(unfold(found), "query", "item") == brute_force(scores, 3, lambda q, i: q != i and scores[q, i] > 0)
+    assert sum(pairs_scored) < 0.6 * ((tagged > 0).sum(axis=0) ** 2).sum()
+
+
+def test_the_cuts_of_the_factor_lists_bind_on_a_larger_catalogue(spark):
+    chance = np.random.default_rng(7)
+    left, right = chance.normal(size=(6, 8)), chance.normal(size=(900, 8))
+    sides = {"viewer": left, "title": right}
+    rows = [(side, f"{n:03d}", list(row)) for side, own in sides.items() for n, row in enumerate(own)]
+    model = frame(spark, "side string, id string, factors array<double>", rows)
+    titles = spark.range(900).selectExpr(
+        "format_string('%03d', id) AS title_id", "if(id % 2 = 0, 'movie', 'tv') AS content_type", "id % 3 = 0 AS vip"
+    )
+    seen = titles.selectExpr("title_id", "'' AS uid", "date(NULL) AS last_watched", "date(NULL) AS last_shown")
+    inputs = model, titles, titles.select("title_id").limit(0), seen, RUN_DAY
+    found = unfold(factor_recommendations(*inputs)).selectExpr("list_name", "int(uid)", "rank", "int(item)").cache()
+    for name, size, every in (("vip", 100, 3), ("movie", 300, 2), ("home", 300, 1)):
+        exact = brute_force(left @ right.T, size, lambda _, item, every=every: item % every == 0)
+        assert lists_by(found.where(found.list_name == name), "uid", "item") == exact
+    indexed = unfold(factor_recommendations(*inputs, ["home"], recall=0.93)).selectExpr("int(uid)", "rank", "int(item)")
+    assert 0.9 <= share_found(lists_by(indexed, "uid", "item"), exact) < 1
+
+
 @pytest.mark.parametrize(
     ("name", "exact", "key", "score", "least"),
     [
