@@ -48,7 +48,7 @@ def channel_recommendations(
     changes = {name: value for name, value in given.items() if value is not None}
     chosen = {name: by_factors.CHANNELS[name]._replace(**changes) for name in channels}
     inputs = run.gather(datasets.factor_model, datasets.valid_titles, datasets.current_programs, datasets.total_scores)
-    pools = by_factors.channel_pools(*inputs, run.day, chosen, run.settings.recall)
+    pools = by_factors.channel_pools(*inputs, run.day, chosen, run.setting("recall"))
     lists = run.publish("channel_recommendations", by_factors.draw_channel_lists(pools, run.seed, list_size))
     key = F.concat(lookup(documents.CHANNEL_PREFIXES, "channel"), "uid")
     document = documents.list_document("items", "factor", run.day)

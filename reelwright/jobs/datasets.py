@@ -3,14 +3,16 @@
 This module only wires inputs to plans; see ``Run.latest`` for how a dataset is found or built.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelwright.domain import EMBEDDING_SIZE, IS_MOVIE
 from reelwright.functions.dates import days_before
 from reelwright.jobs.run import Dataset, Run
-from reelwright.jobs.warehouse import DayPartitions, warehouse_table
+from reelwright.jobs.warehouse import DayPartitions, MonthSums, month_tag, outside_months, warehouse_table
 from reelwright.operators import sparse
 from reelwright.operators.frames import union_all
 from reelwright.operators.lists import fold
@@ -45,8 +47,11 @@ def partner_titles(run: Run) -> DataFrame:
 
 
 def parsed_vector_lines(run: Run) -> DataFrame:
-    folder = run.settings.vector_files
-    return vectors.parse_vector_lines(read_vector_files(run.spark, folder) if folder else run.table("vector_lines"))
+    folder = run.setting("vector_files")
+    if folder is None:
+        return vectors.parse_vector_lines(run.table("vector_lines"))
+    run.depend_on(f"stored:{folder}")
+    return vectors.parse_vector_lines(read_vector_files(run.spark, folder))
 
 
 def title_vectors(run: Run) -> DataFrame:
@@ -98,12 +103,24 @@ def daily_scores(run: Run, first: date | None = None, last: date | None = None)
     return union_all(days.rows(first, last) for days in score_sources(run))
 
 
+def all_time_scores(run: Run, sources: Sequence[DayPartitions]) -> DataFrame:
+    """Scores that cover every day once: the sums of complete months, and the days of all other months."""
+    sums = MonthSums(run)
+    before = min(filter(None, (days_before(run.day, 1), run.setting("last_log_day"))))
+    summed = [month for month in sums.complete() if month < month_tag(before)]
+    days = union_all(source.rows() for source in sources).where(outside_months(summed))
+    if not summed:
+        return days
+    own = F.col("score_source").isin([name for source in sources for name in source.sources])
+    return union_all([days, sums.read().where(own & F.col("month_tag").isin(summed))])
+
+
 def total_scores(run: Run) -> DataFrame:
-    return scores.total_scores(daily_scores(run), run.latest(current_programs))
+    return scores.total_scores(all_time_scores(run, score_sources(run)), run.latest(current_programs))
 
 
 def play_history(run: Run) -> DataFrame:
-    return scores.play_history(play_days(run).rows(), run.latest(current_programs))
+    return scores.play_history(all_time_scores(run, [play_days(run)]), run.latest(current_programs))
 
 
 def viewer_activity(run: Run) -> DataFrame:
@@ -134,10 +151,10 @@ def weekly_heat(run: Run) -> DataFrame:
 
 
 def cluster_table(run: Run) -> DataFrame:
-    if run.settings.clusters is None:
+    if run.setting("clusters") is None:
         return clusters.axis_clusters(run.latest(title_vectors))
     columns = "title_id string, content_type string, cluster_id int"
-    return require_columns(run.stored(run.settings.clusters), columns, run.settings.clusters)
+    return require_columns(run.stored(run.setting("clusters")), columns, run.setting("clusters"))
 
 
 def cluster_means(run: Run) -> DataFrame:
@@ -153,14 +170,14 @@ def viewer_cluster_affinity(run: Run) -> DataFrame:
 
 
 def factor_model(run: Run) -> DataFrame:
-    if run.settings.factors is None:
+    if run.setting("factors") is None:
         totals, embeddings = run.gather(total_scores, title_vectors)
         return factors.embedding_factors(factors.ratings(totals, run.day), embeddings)
-    if run.settings.last_log_day is not None:
+    if run.setting("last_log_day") is not None:
         # The stored model has seen the days that this run must not, so one is trained on what it may see.
         return factors.train_factors(factors.ratings(run.latest(total_scores), run.day), run.seed)
     columns = "side string, id string, factors array<double>"
-    return require_columns(run.stored(run.settings.factors), columns, run.settings.factors)
+    return require_columns(run.stored(run.setting("factors")), columns, run.setting("factors"))
 
 
 def channel_viewers(run: Run) -> DataFrame:
@@ -172,11 +189,11 @@ def channel_viewers(run: Run) -> DataFrame:
 
 
 def similar_by_vectors(run: Run) -> DataFrame:
-    return neighbours.similar_by_vectors(run.latest(title_vectors), recall=run.settings.recall, seed=run.seed)
+    return neighbours.similar_by_vectors(run.latest(title_vectors), recall=run.setting("recall"), seed=run.seed)
 
 
 def similar_by_tags(run: Run) -> DataFrame:
-    return neighbours.similar_by_tags(run.latest(title_tag_vectors), exact=run.settings.recall >= 1)
+    return neighbours.similar_by_tags(run.latest(title_tag_vectors), recall=run.setting("recall"), seed=run.seed)
 
 
 def similar_fallback(run: Run) -> DataFrame:
@@ -193,11 +210,12 @@ def _paid(run: Run, frame: DataFrame) -> DataFrame:
 
 def paid_similar_by_vectors(run: Run) -> DataFrame:
     paid = _paid(run, run.latest(title_vectors))
-    return neighbours.similar_by_vectors(paid, recall=run.settings.recall, seed=run.seed)
+    return neighbours.similar_by_vectors(paid, recall=run.setting("recall"), seed=run.seed)
 
 
 def paid_similar_by_tags(run: Run) -> DataFrame:
-    return neighbours.similar_by_tags(_paid(run, run.latest(title_tag_vectors)), exact=run.settings.recall >= 1)
+    paid = _paid(run, run.latest(title_tag_vectors))
+    return neighbours.similar_by_tags(paid, recall=run.setting("recall"), seed=run.seed)
 
 
 def paid_similar_fallback(run: Run) -> DataFrame:
@@ -213,7 +231,7 @@ def behaviour_vectors(run: Run) -> DataFrame:
     """A trained model's title factors; embeddings know nothing of behaviour, so there the audience's mean."""
     model, offered = run.gather(factor_model, valid_titles)
     movies = offered.where(IS_MOVIE)
-    if run.settings.factors is None:
+    if run.setting("factors") is None:
         described = mixing.audience_factors(run.latest(total_scores), factors.viewer_side(model), movies)
     else:
         described = factors.title_side(model).join(movies, "title_id", "left_semi")
@@ -221,12 +239,12 @@ def behaviour_vectors(run: Run) -> DataFrame:
 
 
 def similar_by_behaviour(run: Run) -> DataFrame:
-    return neighbours.similar_by_vectors(run.latest(behaviour_vectors), recall=run.settings.recall, seed=run.seed)
+    return neighbours.similar_by_vectors(run.latest(behaviour_vectors), recall=run.setting("recall"), seed=run.seed)
 
 
 def relevant_subjects(run: Run) -> DataFrame:
     embeddings, current = run.gather(title_vectors, current_programs)
-    return neighbours.relevant_subjects(embeddings, run.table("subjects"), current, recall=run.settings.recall)
+    return neighbours.relevant_subjects(embeddings, run.table("subjects"), current, recall=run.setting("recall"))
 
 
 def detail_popular_lists(run: Run) -> DataFrame:
@@ -242,7 +260,7 @@ def theme_lists(run: Run) -> DataFrame:
 
 def _factor_lists(run: Run, list_name: str) -> DataFrame:
     inputs = run.gather(factor_model, valid_titles, editor_picks, seen_titles)
-    return by_factors.factor_recommendations(*inputs, run.day, [list_name], run.settings.recall, run.seed)
+    return by_factors.factor_recommendations(*inputs, run.day, [list_name], run.setting("recall"), run.seed)
 
 
 def factor_home_lists(run: Run) -> DataFrame:
@@ -366,13 +384,15 @@ def title_tag_vectors(run: Run) -> DataFrame:
     return sparse.to_sparse(features, ["title_id", "content_type"], tag_dimensions(run), val="weight")
 
 
-def train_tag_profiles(run: Run) -> DataFrame:
+def train_tag_profiles(run: Run, aggregate: str = "avg") -> DataFrame:
     split, features = run.gather(train_test_split, title_tag_features)
-    return tags.viewer_tag_profile(samples.train_history(split), features, tags.TRAIN_PROFILE)
+    profile = tags.TRAIN_PROFILE._replace(aggregate=aggregate)
+    return tags.viewer_tag_profile(samples.train_history(split), features, profile)
 
 
-def serving_tag_profiles(run: Run) -> DataFrame:
-    return tags.viewer_tag_profile(*run.gather(serving_history, title_tag_features), tags.SERVING_PROFILE)
+def serving_tag_profiles(run: Run, aggregate: str = "avg") -> DataFrame:
+    profile = tags.SERVING_PROFILE._replace(aggregate=aggregate)
+    return tags.viewer_tag_profile(*run.gather(serving_history, title_tag_features), profile)
 
 
 def viewer_tag_strengths(run: Run) -> DataFrame:
@@ -394,7 +414,7 @@ def cluster_links(run: Run) -> DataFrame:
 
 
 def cluster_dimensions(run: Run) -> int:
-    if run.settings.clusters is None:
+    if run.setting("clusters") is None:
         return EMBEDDING_SIZE
     return sparse.dimension_count(run.latest(cluster_table).where(IS_MOVIE), "cluster_id")
 

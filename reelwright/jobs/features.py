@@ -56,10 +56,17 @@ def title_tag_features(spark: SparkSession, tables: str, **settings) -> DataFram
     return features
 
 
-def viewer_tag_profiles(spark: SparkSession, tables: str, **settings) -> DataFrame:
-    """Publish each viewer's taste in tags, for training and for serving: averaged, rarity-scaled and normalised."""
+def viewer_tag_profiles(spark: SparkSession, tables: str, aggregate: str = "avg", **settings) -> DataFrame:
+    """Publish each viewer's taste in tags, for training and for serving: aggregated, rarity-scaled and normalised.
+
+    ``aggregate`` combines a tag's values over the viewer's movies: 'avg', 'sum' to favour what they watch often,
+    or 'max' for their strongest liking.
+    """
+    if aggregate not in ("avg", "sum", "max"):
+        raise ValueError("aggregate must be avg, sum or max")
     run = Run(spark, tables, **settings)
-    train, serving = run.publish_all(datasets.train_tag_profiles, datasets.serving_tag_profiles)
+    both = (datasets.train_tag_profiles, datasets.serving_tag_profiles)
+    train, serving = side_by_side(spark, lambda dataset: run.publish(dataset, dataset(run, aggregate)), both)
     profiles = union_labelled({"train": train, "serving": serving}, "profile")
     values = ("mean_val", "idf_val", "val")
     _publish_tag_vectors(run, "viewer_tag_vectors", profiles, ["profile", "uid"], "profile", *values)

@@ -2,22 +2,26 @@
 
 import threading
 from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 from dataclasses import asdict, dataclass, replace
-from datetime import date
+from datetime import date, datetime
 from weakref import WeakValueDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.concurrency import side_by_side
+from reelwright.sources import documents, files
 from reelwright.sources.keyed import KeyedTable
 from reelwright.sources.scratch import scratch_folder
-from reelwright.sources.store import Store
-from reelwright.sources.tables import read_table
+from reelwright.sources.store import Store, Version
+from reelwright.sources.tables import SCHEMAS, read_table, table_path
 
 Dataset = Callable[["Run"], DataFrame]
 
 _build_locks: WeakValueDictionary = WeakValueDictionary()
 _build_locks_guard = threading.Lock()
+_OCCASION = ("setting:run_day", "setting:seed")
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 @dataclass(frozen=True)
@@ -36,7 +40,7 @@ class Settings:
         vector_files: A folder of embedding text files to read in place of the table ``vector_lines``.
         recall: Below 1, neighbour searches are approximate and aim at this share of the true neighbours.
         last_log_day: Log rows that arrived later are ignored.
-        revision: Any text. Change it to have the day's published results built anew, as after corrected inputs.
+        revision: Any text. Change it to have all results built anew, as after a change of code.
     """
 
     run_day: date = date(2024, 7, 1)
@@ -52,12 +56,20 @@ class Settings:
     revision: str = ""
 
 
+def _is_path(name_or_path: str) -> bool:
+    return name_or_path.startswith("/") or ":/" in name_or_path
+
+
 class Run:
     """One job's view of the input tables and the store.
 
     A *dataset* is a function from a run to a DataFrame, published under the function's name. A job reads the
-    latest published version of the datasets that it needs, and builds those that are missing, so it can run
-    as a step of the night or on its own against an empty store.
+    latest published version of the datasets that it needs, and builds those that are missing or outdated, so
+    it can run as a step of the night or on its own against an empty store.
+
+    Each version records the tables, datasets and settings that went into it, and is outdated once one of them
+    has changed. What a job has published holds for other seeds and run days too; what was only built along
+    the way does not, if it used them.
     """
 
     def __init__(self, spark: SparkSession, tables: str, **settings):
@@ -67,56 +79,63 @@ class Run:
         self.settings = replace(given, store=str(given.store or scratch_folder(spark)))
         self.store = Store(spark, self.settings.store, given.environment, given.product)
         self.live_store = self.store
-        self.day = given.run_day
-        self.seed = given.seed
-        self._frames: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = {}
+        self._fingerprints: dict[str, str] = {}
+        self._datasets: dict[str, tuple[Version, DataFrame]] = {}
+        # What has been read so far for the dataset that a thread is building, or else for the job itself.
+        self._inputs: ContextVar[dict[str, str]] = ContextVar("inputs", default={})
+        # One title may hold a third of all plays, so such joins are split in any session that hasn't said no.
+        if spark.conf.get(_SPLIT_HOT_KEYS, None) is None:
+            spark.conf.set(_SPLIT_HOT_KEYS, "true")
+
+    def setting(self, name: str):
+        """A setting that results depend on."""
+        self.depend_on(f"setting:{name}")
+        return getattr(self.settings, name)
+
+    @property
+    def day(self) -> date:
+        return self.setting("run_day")
 
     @property
-    def stamp(self) -> dict[str, str]:
-        """What results depend on. A version published under another stamp, such as yesterday's, isn't reused."""
-        return {name: str(value) for name, value in {**asdict(self.settings), "tables": self.tables}.items()}
+    def seed(self) -> int:
+        return self.setting("seed")
 
     def table(self, name: str) -> DataFrame:
         """A raw input table, with its columns checked."""
-        key = f"tables/{name}"
-        if key not in self._frames:
-            self._frames[key] = read_table(self.spark, self.tables, name)
-        return self._frames[key]
+        self.depend_on(f"table:{name}")
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.tables, name)
+        return self._tables[name]
 
     def latest(self, dataset: Dataset) -> DataFrame:
-        """This run's latest version of a dataset, or its backup; built and published now if there is neither."""
-        name = dataset.__name__
-        with _build_locks_guard:
-            lock = _build_locks.setdefault(self.store.path(name), threading.Lock())
-        with lock:
-            if name not in self._frames:
-                self._frames[name] = self.store.read(name) if self.has(name) else self.publish(dataset)
-            return self._frames[name]
+        """The latest version of a dataset, or its backup; built and published now if that is missing or outdated."""
+        return self.gather(dataset)[0]
 
     def gather(self, *datasets: Dataset) -> list[DataFrame]:
         """``latest`` for several datasets, building the missing ones side by side."""
-        side_by_side(self.spark, self.latest, [dataset for dataset in datasets if dataset.__name__ not in self._frames])
-        return [self._frames[dataset.__name__] for dataset in datasets]
+        side_by_side(self.spark, self._obtain, [one for one in datasets if one.__name__ not in self._datasets])
+        return [self._use(dataset.__name__) for dataset in datasets]
 
-    def has(self, name: str) -> bool:
-        """Whether the latest version of ``name`` was published under this run's settings."""
+    def current(self, name: str) -> Version | None:
+        """The latest version of ``name``, unless something that went into it has changed since."""
         version = self.store.find(name)
-        return version is not None and version.manifest.get("stamp") == self.stamp
+        inputs = version and version.manifest.get("inputs")
+        return version if inputs and all(self.state_of(source) == state for source, state in inputs.items()) else None
 
     def stored(self, name_or_path: str) -> DataFrame:
         """The Parquet table at an absolute path, or the latest version of a dataset whenever it was published."""
-        if name_or_path.startswith("/") or ":/" in name_or_path:
-            return self.spark.read.parquet(name_or_path)
-        return self.live_store.read(name_or_path)
+        self.depend_on(f"stored:{name_or_path}")
+        return self.spark.read.parquet(name_or_path) if _is_path(name_or_path) else self.live_store.read(name_or_path)
 
     def publish(
-        self, dataset: Dataset | str, frame: DataFrame | None = None, by: Sequence[str] = (), **layout
+        self, dataset: Dataset | str, frame: DataFrame | None = None, by: Sequence[str] = (), **manifest
     ) -> DataFrame:
         """Publish ``frame``, or else the dataset built anew, as the latest version; return it as read back."""
         name = dataset if isinstance(dataset, str) else dataset.__name__
-        rows = dataset(self) if frame is None else frame
-        self._frames[name] = self.store.publish(name, rows, by, stamp=self.stamp, **layout)
-        return self._frames[name]
+        rows, inputs = self._build(dataset) if frame is None else (frame, dict(self._inputs.get()))
+        self._write(name, rows, {key: state for key, state in inputs.items() if key not in _OCCASION}, by, **manifest)
+        return self._use(name)
 
     def publish_all(self, *datasets: Dataset) -> list[DataFrame]:
         """``publish`` for several datasets, side by side."""
@@ -130,11 +149,20 @@ class Run:
         """Write documents by key, replacing earlier ones."""
         return self.served(name).upsert(documents)
 
+    def in_service(self, name: str, at: datetime) -> DataFrame:
+        """The documents of a served table that have not expired at a time."""
+        return documents.unexpired(self.served(name).read(), at)
+
     def as_of(self, day: date) -> "Run":
         """The run as it would have been on an earlier day. It sees no later logs and publishes apart.
 
-        The day tables, and tables that the settings name, still come from ``live_store``.
+        The day tables, and tables that the settings name, still come from ``live_store``. Whatever uses the
+        earlier run counts as depending on all tables and settings.
         """
+        for source in (*(f"table:{name}" for name in SCHEMAS), *(f"setting:{name}" for name in asdict(self.settings))):
+            self.depend_on(source)
+        for model in filter(None, (self.settings.clusters, self.settings.vector_files)):
+            self.depend_on(f"stored:{model}")
         shifted = replace(
             self.settings,
             run_day=day,
@@ -144,3 +172,50 @@ class Run:
         earlier = Run(self.spark, self.tables, **asdict(shifted))
         earlier.live_store = self.live_store
         return earlier
+
+    def state_of(self, source: str) -> str:
+        """The present version of an input, which is named as setting:, table:, dataset: or stored: and a name."""
+        kind, _, name = source.partition(":")
+        if kind == "setting":
+            return str(getattr(self.settings, name))
+        if kind == "table" or _is_path(name):
+            if source not in self._fingerprints:
+                path = table_path(self.tables, name) if kind == "table" else name
+                self._fingerprints[source] = files.fingerprint(self.spark, path)
+            return self._fingerprints[source]
+        version = (self.store if kind == "dataset" else self.live_store).find(name)
+        return version.label if version else "missing"
+
+    def depend_on(self, source: str) -> None:
+        """Note that what is being built, or else what the job publishes, uses an input."""
+        self._inputs.get()[source] = self.state_of(source)
+
+    def _use(self, name: str) -> DataFrame:
+        version, frame = self._datasets[name]
+        self._inputs.get().update({**version.manifest["inputs"], f"dataset:{name}": version.label})
+        return frame
+
+    def _obtain(self, dataset: Dataset) -> None:
+        name = dataset.__name__
+        with _build_locks_guard:
+            lock = _build_locks.setdefault(self.store.path(name), threading.Lock())
+        with lock:
+            if name in self._datasets:
+                return
+            if version := self.current(name):
+                self._datasets[name] = version, self.store.load(version)
+            else:
+                self._write(name, *self._build(dataset))
+
+    def _build(self, dataset: Dataset) -> tuple[DataFrame, dict[str, str]]:
+        token = self._inputs.set(inputs := {})
+        try:
+            return dataset(self), inputs
+        finally:
+            self._inputs.reset(token)
+
+    def _write(self, name: str, rows: DataFrame, inputs: dict[str, str], by: Sequence[str] = (), **manifest) -> None:
+        inputs = {**inputs, "setting:revision": self.settings.revision}
+        inputs.pop(f"dataset:{name}", None)
+        version = self.store.write(name, rows, by, inputs=inputs, run_day=str(self.settings.run_day), **manifest)
+        self._datasets[name] = version, self.store.load(version)

@@ -14,6 +14,7 @@ from reelwright.plans.models import factors
 from reelwright.plans.similarity import detail, mixing, neighbours
 from reelwright.sources import documents
 
+DETAIL_KEEP_DAYS = 100
 # The detail document's modules: the column that holds each one's ids, and its method label.
 DETAIL_MODULES = {
     "similar": ("similar_ids", "mix"),
@@ -51,10 +52,10 @@ def similar_by_tags(spark: SparkSession, tables: str, **settings) -> DataFrame:
     return unfold(_publish_per_type(Run(spark, tables, **settings), datasets.similar_by_tags), similarity="scores")
 
 
-def similar_by_tags_approx(spark: SparkSession, tables: str, **settings) -> DataFrame:
-    """Nearly the same tag neighbours, in work that stays linear however common some tags are."""
-    vectors = Run(spark, tables, **settings).latest(datasets.title_tag_vectors)
-    return unfold(neighbours.similar_by_tags(vectors, exact=False).drop("content_type"), similarity="scores")
+def similar_by_tags_approx(spark: SparkSession, tables: str, recall: float = DEFAULT_RECALL, **settings) -> DataFrame:
+    """Nearly the same tag neighbours, from only as many titles of each common tag as the ``recall`` takes."""
+    lists = datasets.similar_by_tags(Run(spark, tables, recall=recall, **settings))
+    return unfold(lists.drop("content_type"), similarity="scores")
 
 
 def similar_by_factors(spark: SparkSession, tables: str, **settings) -> DataFrame:
@@ -67,7 +68,7 @@ def similar_by_factors(spark: SparkSession, tables: str, **settings) -> DataFram
     rated = factors.ratings(totals, run.day, content_types=["movie"])
     model = run.publish("movie_factors", factors.train_factors(rated, run.seed), by=["side"])
     movies = factors.title_side(model).toDF("title_id", "vector").join(offered.where(IS_MOVIE), "title_id")
-    lists = neighbours.similar_by_vectors(movies, recall=run.settings.recall, seed=run.seed)
+    lists = neighbours.similar_by_vectors(movies, recall=run.setting("recall"), seed=run.seed)
     return unfold(run.publish("similar_by_factors", lists.drop("content_type")), similarity="scores")
 
 
@@ -140,5 +141,5 @@ def detail_documents(spark: SparkSession, tables: str, **settings) -> DataFrame:
     modules = detail.detail_modules(*inputs, daily_popularity(run.table("video_scores"), run.day), run.seed)
     pages = run.publish("detail_pages", under_real_sids(modules, run.latest(datasets.current_programs)))
     document = documents.module_document(DETAIL_MODULES, run.day)
-    run.serve("detail", documents.keyed_documents(pages, F.col("sid"), document, run.day))
+    run.serve("detail", documents.keyed_documents(pages, F.col("sid"), document, run.day, DETAIL_KEEP_DAYS))
     return pages

@@ -4,14 +4,18 @@
 M202406, which sort after every day and so never fall into a range of days.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from reelwright.functions.dates import in_range
+from reelwright.functions.dates import days_before, in_range, month_end
 from reelwright.jobs.run import Run
+from reelwright.plans.behaviour import scores
+from reelwright.sources import files
 from reelwright.sources.partitioned import Partition, PartitionedTable
 from reelwright.sources.scratch import materialize
 
@@ -29,6 +33,7 @@ _LAYOUTS = {
     "exposures": ("uid string, sid string, biz string, partition_tag string", ("biz", "partition_tag")),
     "arm_devices": ("user_id string, run_day date, arm string, partition_tag string", ("arm", "partition_tag")),
 }
+SCORE_COLUMNS = ("uid", "id_kind", "sid", "content_type", "optime", "score")
 _TAG_OF_DAY = "replace(string(day_p), '-', '') AS partition_tag"
 
 
@@ -82,6 +87,8 @@ class DayPartitions:
 
     def load(self, first: date | None = None, last: date | None = None) -> None:
         """Compute the days from the logs and replace their partitions."""
+        if self.sources:
+            MonthSums(self.run).note_reload(first, last)
         rows = self.compute(in_range("day_p", first, last)).selectExpr("*", _TAG_OF_DAY)
         replace_range(self.table, rows, day_tag(first), day_tag(last), self.sources)
 
@@ -100,7 +107,7 @@ class DayPartitions:
 
     def rows(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The rows that the run may see: stored days from their partitions, all others straight from the logs."""
-        last = min(filter(None, (last, self.run.settings.last_log_day)), default=None)
+        last = min(filter(None, (last, self.run.setting("last_log_day"))), default=None)
         stored = self._stored_days(first, last)
         unstored = self._unstored(first, last, stored)
         return unstored.unionByName(self.read(first, last)) if stored else unstored
@@ -113,3 +120,82 @@ class DayPartitions:
     def _unstored(self, first: date | None, last: date | None, stored: Sequence[date]) -> DataFrame:
         days = ", ".join(f"DATE'{day}'" for day in stored)
         return self.compute(in_range("day_p", first, last) + (f" AND day_p NOT IN ({days})" if stored else ""))
+
+
+def outside_months(tags: Sequence[str]) -> Column:
+    """Whether ``day_p`` lies in none of the months with these tags."""
+    return ~F.expr(scores.MONTH_NUMBER).isin([int(tag[1:]) for tag in tags])
+
+
+class MonthSums:
+    """The month partitions of the raw score table, and a journal of which days they cover.
+
+    The journal is a folder of empty files whose names say, in order, which days were summed or reloaded. A
+    month's sum stands in for its days only if it was taken after the month's end and after their last reload.
+    """
+
+    def __init__(self, run: Run):
+        self.run = run
+        self.table = warehouse_table(run, "raw_scores")
+        self.journal = run.live_store.path("warehouse/raw_scores_journal")
+
+    def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The stored sums from the month of ``first`` to that of ``last``."""
+        tagged = F.col("partition_tag").between(month_tag(first) or "M000000", month_tag(last) or "M999999")
+        return self.table.read().where(tagged).selectExpr("partition_tag AS month_tag", "score_source", *SCORE_COLUMNS)
+
+    def replace(self, daily: DataFrame, first: date | None, last: date | None) -> None:
+        """Sum all days of the whole months from ``first`` to ``last`` anew."""
+        replace_range(self.table, self._summed(daily), month_tag(first), month_tag(last))
+        self._note_sum(first, last)
+
+    def replace_all_but(self, daily: DataFrame, kept: Sequence[str]) -> None:
+        """Sum the days of every month anew whose tag is not among ``kept``."""
+        outdated = {tag for tag in self._tags() if tag > "M"} - set(kept)
+        sums = self._summed(daily.where(outside_months(kept)))
+        self.table.load(sums, lambda partition: partition["partition_tag"] in outdated)
+        self._note_sum(None, None)
+
+    def note_reload(self, first: date | None, last: date | None) -> None:
+        self._note("reloaded", first, last)
+
+    def complete(self) -> list[str]:
+        """The tags of the months whose stored sum covers all their days as they are now."""
+        tags = self._tags()
+        entries = [name.split("_")[1:4] for name in files.names_in(self.run.spark, self.journal)]
+
+        def is_complete(month: str) -> bool:
+            start = datetime.strptime(month, "M%Y%m").date()
+            first, last = _tag_bounds(start, month_end(start))
+            for event, low, high in reversed(entries):
+                if event == "summed" and low <= first and last <= high:
+                    return True
+                if event == "reloaded" and any(max(low, first) <= tag <= min(high, last) for tag in tags):
+                    return False
+            return False
+
+        return sorted(tag for tag in tags if tag > "M" and is_complete(tag))
+
+    def position(self) -> int:
+        """How many entries the journal has."""
+        return len(files.names_in(self.run.spark, self.journal))
+
+    def earliest_reload(self, position: int) -> str:
+        """The tag of the earliest day that was reloaded after the journal had this many entries; '~' if none."""
+        entries = (name.split("_")[1:3] for name in files.names_in(self.run.spark, self.journal)[position:])
+        return min((low for event, low in entries if event == "reloaded"), default="~")
+
+    def _tags(self) -> set[str]:
+        return {partition["partition_tag"] for partition in self.table.partitions()}
+
+    @staticmethod
+    def _summed(daily: DataFrame) -> DataFrame:
+        return scores.monthly_rollup(daily).withColumnRenamed("month_tag", "partition_tag")
+
+    def _note_sum(self, first: date | None, last: date | None) -> None:
+        # Rows of the run day and later may still arrive.
+        self._note("summed", first, min(filter(None, (last, days_before(self.run.day, 1)))))
+
+    def _note(self, event: str, first: date | None, last: date | None) -> None:
+        name = "_".join([f"{self.position():010d}", event, *_tag_bounds(first, last), uuid.uuid4().hex])
+        files.write_text(self.run.spark, f"{self.journal}/{name}", "")

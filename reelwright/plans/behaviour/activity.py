@@ -35,6 +35,11 @@ def activity_counters(operations: DataFrame, run_day: date) -> DataFrame:
     return _add_up(operations.where(in_last_days("day", run_day, SEASON_DAYS)).selectExpr("uid", *shares))
 
 
+def moving_days(run_day: date) -> list[date]:
+    """The day that enters all horizons on a run day, and those that leave one."""
+    return [days_before(run_day, days + 1) for days in (0, *OPERATION_HORIZONS)]
+
+
 def advance_counters(previous: DataFrame, operations: DataFrame, run_day: date) -> DataFrame:
     """The counters of ``run_day`` from those of the day before.
 
@@ -44,9 +49,9 @@ def advance_counters(previous: DataFrame, operations: DataFrame, run_day: date)
     def day(back: int) -> str:
         return f"DATE'{days_before(run_day, back)}'"
 
-    moving = ", ".join(day(days + 1) for days in (0, *OPERATION_HORIZONS))
+    moving = operations.where(F.col("day").isin(moving_days(run_day)))
     changes = [
         f"CASE day WHEN {day(1)} THEN {adds} WHEN {day(days + 1)} THEN -{adds} ELSE 0 END AS {name}"
         for name, (days, adds, _) in _COUNTERS.items()
     ]
-    return _add_up(previous.unionByName(operations.where(f"day IN ({moving})").selectExpr("uid", *changes)))
+    return _add_up(previous.unionByName(moving.selectExpr("uid", *changes)))

@@ -1,7 +1,7 @@
 """The shapes in which results are served: JSON documents, scored sets and search-engine bulk lines."""
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ PORTAL_PREFIX = "p:p:"
 PARTNER_PREFIX = "p:u:"
 PAID_PREFIX = "p:v:"
 GROUP_PREFIX = "o:"
-CHANNEL_PREFIXES = {"movie": "c:m:", "tv": "c:t:", "movie_src_b": "c:ytm:", "tv_src_b": "c:ytt:", "vip": "c:v:"}
+CHANNEL_PREFIXES = {"movie": "c:m:", "tv": "c:t:", "movie_src_b": "c:bm:", "tv_src_b": "c:bt:", "vip": "c:v:"}
 DEFAULT_KEY = "default"
 
 BULK_BATCH_SIZE = 3000
@@ -42,16 +42,29 @@ def module_document(modules: Mapping[str, tuple[str, Column | str]], day: Column
 
 
 def keyed_documents(
-    frame: DataFrame, key: Column, document: Column, day: Column | date, keep_days: int | None = None
+    frame: DataFrame,
+    key: Column,
+    document: Column,
+    written_at: Column | date,
+    keep_days: int | None = None,
+    msg_offset: Column | None = None,
 ) -> DataFrame:
-    """Rows of ``doc_key``, ``document`` and ``expires_on``, which is null for documents that never expire."""
-    expiry = F.date_add(F.lit(day), keep_days) if keep_days else F.expr("date(NULL)")
-    return frame.select(key, document, expiry).toDF("doc_key", "document", "expires_on")
+    """Rows of ``doc_key``, ``document``, ``written_at``, ``expires_at`` and ``msg_offset``.
 
+    A day stands for its midnight. Without ``keep_days`` a document never expires, and only one that a message
+    has caused has an offset.
+    """
+    time = F.lit(written_at).cast("timestamp_ntz")
+    expiry = time + F.make_dt_interval(F.lit(keep_days))
+    columns = frame.select(key, document, time, expiry, F.lit(msg_offset).cast("bigint"))
+    return columns.toDF("doc_key", "document", "written_at", "expires_at", "msg_offset")
 
-def unexpired(documents: DataFrame, day: date) -> DataFrame:
-    """The documents that may still be served on ``day``."""
-    return documents.where(f"expires_on IS NULL OR expires_on > DATE'{day}'")
+
+def unexpired(documents: DataFrame, at: datetime) -> DataFrame:
+    """The documents that expire after a time, or never, as scored sets and cache entries do."""
+    if "expires_at" not in documents.columns:
+        return documents
+    return documents.where(f"expires_at IS NULL OR expires_at > TIMESTAMP_NTZ'{at}'")
 
 
 def scored_sets(lists: DataFrame, key: str) -> DataFrame:
@@ -61,6 +74,7 @@ def scored_sets(lists: DataFrame, key: str) -> DataFrame:
 
 
 def bulk_entry(index: Column, key: str, document: str) -> Column:
-    """The two lines of a bulk request that index one document: the action, then the document."""
-    action = F.to_json(F.struct(F.struct(index.alias("_index"), F.col(key).alias("_id")).alias("index")))
+    """The lines of a bulk request for one key: an action and the document, or for a null one a deletion."""
+    target = F.struct(index.alias("_index"), F.col(key).alias("_id"))
+    action = F.to_json(F.create_map(F.nvl2(document, F.lit("index"), F.lit("delete")), target))
     return F.concat_ws("\n", action, document)

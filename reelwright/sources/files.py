@@ -22,6 +22,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file or folder is rewritten, or gains or loses data anywhere below it."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return "missing"
+    content, changed = system.getContentSummary(location), system.getFileStatus(location).getModificationTime()
+    return f"{path} {content.getFileCount()} {content.getLength()} {changed}"
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Make a folder unless it exists, and return its full address."""
     system, location = _locate(spark, path)

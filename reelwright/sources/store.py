@@ -29,6 +29,10 @@ class Version:
     data: str
     manifest: dict
 
+    @property
+    def number(self) -> int:
+        return int(self.label.split("-")[0])
+
 
 class Store:
     """The datasets of one environment and product line under a shared root folder."""
@@ -48,11 +52,9 @@ class Store:
         """
         folder = uuid.uuid4().hex
         yield f"{self.path(name)}/{folder}"
-        entries = files.names_in(self.spark, self._manifests(name))
-        number = int(entries[-1].split("-")[0]) + 1 if entries else 1
-        files.write_text(self.spark, f"{self._manifests(name)}/{number:010d}-{folder}.json", json.dumps(manifest))
+        self._announce(name, folder, manifest)
 
-    def publish(
+    def write(
         self,
         name: str,
         frame: DataFrame,
@@ -60,15 +62,20 @@ class Store:
         file_format: str = "parquet",
         rows_per_file: int = 0,
         **manifest,
-    ) -> DataFrame:
-        """Make ``frame`` the latest version and return it as read back; the version before becomes the backup.
+    ) -> Version:
+        """Make ``frame`` the latest version; the version before becomes the backup.
 
         Each combination of the columns ``by``, which must not be null, gets a folder of its own.
         """
+        folder = uuid.uuid4().hex
+        writer = frame.write.format(file_format).option("maxRecordsPerFile", rows_per_file).partitionBy(*by)
+        writer.save(f"{self.path(name)}/{folder}")
         layout = {"schema": frame.schema.jsonValue(), "by": list(by), "format": file_format}
-        with self.new_version(name, **layout, **manifest) as folder:
-            frame.write.format(file_format).option("maxRecordsPerFile", rows_per_file).partitionBy(*by).save(folder)
-        return self._read_folder(folder, layout)
+        return self._announce(name, folder, {**layout, **manifest})
+
+    def publish(self, name: str, frame: DataFrame, by: Sequence[str] = (), **options) -> DataFrame:
+        """``write`` a frame, and return it as read back."""
+        return self.load(self.write(name, frame, by, **options))
 
     def versions(self, name: str) -> Iterator[Version]:
         """The complete, available versions, newest first."""
@@ -109,6 +116,13 @@ class Store:
         whole = [version for version in versions if not version.manifest.get("changes_only")]
         return versions[versions.index(whole[1]) + 1 :] if len(whole) > 1 else []
 
+    def _announce(self, name: str, folder: str, manifest: dict) -> Version:
+        entries = files.names_in(self.spark, self._manifests(name))
+        number = int(entries[-1].split("-")[0]) + 1 if entries else 1
+        version = Version(f"{number:010d}-{folder}", f"{self.path(name)}/{folder}", manifest)
+        files.write_text(self.spark, f"{self._manifests(name)}/{version.label}.json", json.dumps(manifest))
+        return version
+
     def _manifests(self, name: str) -> str:
         return f"{self.path(name)}/_versions"
 

@@ -7,7 +7,7 @@ from reelwright.jobs import behaviour, drills
 from reelwright.jobs.run import Run
 from reelwright.jobs.warehouse import warehouse_table
 from reelwright.plans.behaviour import activity, scores
-from reelwright.plans.behaviour.devices import allowed_in_region, with_level
+from reelwright.plans.behaviour.devices import barred_in_region, with_level
 from reelwright.sources.tables import SCHEMAS
 from tests.support import RUN_DAY, Expected, assert_same_rows, frame, movie, play, tuples, write_tables
 
@@ -101,6 +101,41 @@ def test_the_next_day_sums_the_open_month_anew(spark, small_tables, tmp_path):
     assert_same_rows(totals, Expected(small_tables).table("total_scores"))
 
 
+def test_nights_skipped_across_a_month_end_lose_nothing(spark, small_tables, tmp_path):
+    store = str(tmp_path / "store")
+    early = write_tables(tmp_path / "early", programs=PROGRAMS, play_log=PLAYS[:-1], client_log=ACTIONS[:2])
+    behaviour.total_scores(spark, early, store=store, run_day=date(2024, 6, 29))
+    for job in (behaviour.play_history, behaviour.total_scores):
+        later = job(spark, small_tables, store=store, run_day=date(2024, 7, 2))
+        assert_same_rows(later, Expected(small_tables).table(job.__name__))
+
+
+def test_closed_months_are_read_from_their_sums_until_a_day_is_reloaded(spark, small_tables, tmp_path):
+    settings = {"store": str(tmp_path / "store"), "run_day": date(2024, 7, 5)}
+    behaviour.total_scores(spark, small_tables, **settings)
+    expired = write_tables(tmp_path / "expired", programs=PROGRAMS)
+    assert_same_rows(behaviour.play_history(spark, expired, **settings), Expected(small_tables).table("play_history"))
+
+    plays = [*PLAYS, play(MAY_31, "found", 1)]
+    corrected = write_tables(tmp_path / "corrected", programs=PROGRAMS, play_log=plays, client_log=ACTIONS)
+    behaviour.daily_play_scores(spark, corrected, MAY_31, MAY_31, **settings)
+    assert_same_rows(behaviour.total_scores(spark, corrected, **settings), Expected(corrected).table("total_scores"))
+
+
+def test_the_next_run_day_takes_one_step_and_still_equals_a_recount(spark, tmp_path):
+    programs = [movie(n, f"m{n}") for n in range(4)]
+    plays = [play(JUNE_10, "again", 0), play(MAY_31, "quiet", 1), play(JUNE_10, "fused", 2), play(JUNE_20, "fused", 3)]
+    run = Run(spark, write_tables(tmp_path / "tables", programs=programs, play_log=plays), store=str(tmp_path / "store"))
+    behaviour.viewer_activity_incremental(spark, run.tables, 1, store=run.settings.store, run_day=JUNE_30)
+
+    programs[2:] = [movie(n, f"m{n}", virtual_sid="one work") for n in (2, 3)]
+    write_tables(tmp_path / "tables", programs=programs, play_log=[*plays, play(JUNE_30, "again", 0)])
+    stepped = behaviour.viewer_activity_incremental(spark, run.tables, 1, store=run.settings.store)
+    assert_same_rows(stepped.drop("run_day"), Expected(run.tables).table("viewer_activity"))
+    assert [len(list(run.store.versions(f"activity_state/2024{day}"))) for day in ("0629", "0630", "0701")] == [1, 1, 1]
+    assert tuples(run.store.read("moving_operations"), "day") == [(MAY_31,), (JUNE_30,)]
+
+
 def test_counters_never_fall_below_zero_and_idle_viewers_leave(spark):
     counters = "uid string, ops_1 long, ops_7 long, ops_30 long, ops_90 long, days_7 int, days_30 int, days_90 int"
     previous = frame(spark, counters, [("drifted", 0, 1, 9, 9, 1, 2, 2), ("idle", 0, 0, 0, 2, 0, 0, 1)])
@@ -121,10 +156,10 @@ def test_risk_and_level_may_add_up_to_two(spark):
     closed = {"user_id": "moved", "dangerous_level": 2, "dim_invalid_time": datetime(2024, 1, 1)}
     levels = [{"user_id": "one", "dangerous_level": 1}, *({"user_id": "two", "dangerous_level": n} for n in (0, 2))]
     titles = frame(spark, "title_id string, risk int", [("r1", 1), ("r2", 2)])
-    pairs = {(uid, title) for uid in ("one", "two", "moved", "unknown") for title in ("r1", "r2", "unknown")}
-    lists = frame(spark, "uid string, title_id string", list(pairs))
-    allowed = allowed_in_region(with_level(lists, frame(spark, SCHEMAS["devices"], [closed, *levels])), titles)
-    assert tuples(allowed, "uid", "title_id") == sorted(pairs - {("one", "r2"), ("two", "r1"), ("two", "r2")})
+    rows = [(uid, ["r1", "r2", "unknown"]) for uid in ("one", "two", "moved", "unknown")]
+    lists = frame(spark, "uid string, items array<string>", rows)
+    barred = barred_in_region(with_level(lists, frame(spark, SCHEMAS["devices"], [closed, *levels])), titles)
+    assert tuples(barred) == [("one", "r2"), ("two", "r1"), ("two", "r2")]
 
 
 def test_corpus_files_hold_the_returned_lines(job, run):

@@ -4,6 +4,9 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.ml.linalg import Vectors
 
+from reelwright.jobs import datasets
+from reelwright.jobs.features import viewer_tag_profiles
+from reelwright.jobs.run import Run
 from reelwright.operators import scaling, sparse
 from reelwright.plans.features import metadata, samples
 from reelwright.sources.tables import SCHEMAS
@@ -104,3 +107,16 @@ def test_published_vectors_equal_the_long_form(job, run):
         features, "title_id", "idx", "weight"
     )
     assert tuples(vectors.select("n_dims").distinct()) == [(run.store.read("tag_dictionary").count() + 1,)]
+
+
+def test_tag_profiles_can_be_sums_or_maxima(spark, tmp_path):
+    run = Run(spark, "unused", store=str(tmp_path))
+    history = frame(spark, "uid string, title_id string, score double", [("u", "a", 1.0), ("u", "b", 0.5)])
+    run.publish(datasets.serving_history, history.selectExpr("*", "0 AS recency"))
+    split = history.selectExpr("uid", "title_id", "'train' AS split", "score AS label", "0 AS optime")
+    run.publish(datasets.train_test_split, split)
+    tagged = frame(spark, "title_id string, idx int, weight double", [("a", 1, 1.0), ("b", 1, 0.5)])
+    run.publish(datasets.title_tag_features, tagged)
+    for aggregate, value in (("sum", 1.25), ("max", 1.0)):
+        profiles = viewer_tag_profiles(spark, "unused", aggregate, store=str(tmp_path))
+        assert tuples(profiles.where("profile = 'serving'"), "mean_val") == [(value,)]
