@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import asdict, replace
+from datetime import datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,7 @@ def _stages(run: Run) -> dict[str, list[Job]]:
             home.home_recommendations,
             similarity.detail_documents,
             partial(models.group_page_order, centres=models.LEARNED_CENTRES),
-            rankers.two_stage_rerank,
+            partial(rankers.two_stage_rerank, refit=True),
         ],
         "home": [home.interest_documents, home.home_documents_with_arms],
         "search": [search.search_bulk_export, search.word_title_index, search.suggestion_index],
@@ -55,11 +56,11 @@ def _stages(run: Run) -> dict[str, list[Job]]:
 
 
 def served_summary(run: Run) -> DataFrame:
-    """How many documents, and under how many distinct keys, each served output holds."""
+    """How many documents, and under how many distinct keys, each output serves at the start of the run day."""
     return union_all(
-        run.served(name)
-        .read()
-        .selectExpr(f"'{name}' AS output", "count(*) AS n_documents", "count(DISTINCT doc_key) AS n_keys")
+        run.in_service(name, datetime.combine(run.day, time.min)).selectExpr(
+            f"'{name}' AS output", "count(*) AS n_documents", "count(DISTINCT doc_key) AS n_keys"
+        )
         for name in files.names_in(run.spark, run.store.path("served"))
     )
 
@@ -72,7 +73,7 @@ def nightly_serving_run(spark: SparkSession, tables: str, **settings) -> DataFra
     """
     run = Run(spark, tables, **{"factors": models.TRAINED_FACTORS, "clusters": models.LEARNED_CLUSTERS, **settings})
     night, stages = f"night_{run.day:%Y%m%d}", _stages(run)
-    revision = f"{run.settings.revision}/attempt_{current_attempt(run, night, stages)}"
+    revision = f"{run.settings.revision}/{night}/attempt_{current_attempt(run, night, stages)}"
 
     def start(job: Job) -> DataFrame:
         return job(spark, tables, **asdict(replace(run.settings, revision=revision)))

@@ -11,6 +11,7 @@ from reelwright.sources.scratch import materialize
 
 _CELLS_PER_BLOCK = 5_000_000
 _FEWEST_CELLS_PER_BLOCK = 25_000
+_USUAL_BLOCKS = 8
 
 
 def factorize(
@@ -42,8 +43,8 @@ def factorize(
 
     rows, columns = side_by_side(spark, dictionary, (row, column))
     ratings = cells.join(rows.toDF(row, "user"), row).join(columns.toDF(column, "item"), column)
-    for_cores = min(math.ceil(count / _FEWEST_CELLS_PER_BLOCK), spark.sparkContext.defaultParallelism)
-    blocks = max(math.ceil(count / _CELLS_PER_BLOCK), for_cores)
+    # The start values are drawn block by block, so the blocks must follow the data and not the cluster.
+    blocks = max(math.ceil(count / _CELLS_PER_BLOCK), min(math.ceil(count / _FEWEST_CELLS_PER_BLOCK), _USUAL_BLOCKS))
     model = ALS(
         rank=rank,
         maxIter=iterations,

@@ -43,28 +43,28 @@ class WideAndDeep:
         width: int = 64,
         passes: int = 4,
         rate: float = 0.15,
-    ) -> "WideAndDeep":
-        """Learn ``label`` by squared error, with an embedding of ``width`` numbers per dimension.
+        local_models: int = 8,
+    ) -> "WideAndDeep | None":
+        """Learn ``label`` by squared error, with an embedding of ``width`` numbers per dimension; None from no rows.
 
         Rows are dealt to tasks, and visited, in a random order drawn from the columns ``keys`` that name them.
-        Steps are ``rate`` over the vectors' typical length: a long vector moves many weights at once.
+        Steps are ``rate`` over the vectors' typical length: a long vector moves many weights at once. Each
+        pass averages ``local_models`` descents, fewer for few rows and more for very many, on any cluster.
         """
         if (n_dims + 2) * (width + 1) * 4 > _LARGEST_MODEL_BYTES:
             raise ValueError(f"{n_dims} dimensions of width {width} are too many to broadcast")
         measures = ("count(*)", "round(coalesce(avg(label), 0), 6)", "round(greatest(avg(length), 1), 6)")
         count, mean, length = vectors.withColumn("length", norm("vals")).selectExpr(*measures).first()
+        if count == 0:
+            return None
         weights = np.random.default_rng(seed).normal(0, 0.01, (n_dims + 2, width + 1))
         weights[-1] *= 5
         weights[:, 0] = 0
         weights[n_dims, 0] = mean
         model = cls(weights)
-        if count == 0:
-            return model
-        spark = vectors.sparkSession
-        for_cores = min(math.ceil(count / _FEWEST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-        tasks = max(math.ceil(count / _MOST_ROWS_PER_TASK), for_cores)
+        tasks = max(math.ceil(count / _MOST_ROWS_PER_TASK), min(math.ceil(count / _FEWEST_ROWS_PER_TASK), local_models))
         drawn = vectors.select("label", "indices", "vals", draw_order(seed, *keys).alias("draw"))
-        checkpoint_root(spark)
+        checkpoint_root(vectors.sparkSession)
         dealt = drawn.repartition(tasks, "draw").sortWithinPartitions("draw").checkpoint()
         for _ in range(passes):
             model._mix(dealt, rate / length)

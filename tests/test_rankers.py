@@ -1,10 +1,17 @@
+from datetime import date
+
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegressionModel
 
+from reelwright.jobs import datasets
+from reelwright.jobs import rankers as jobs
+from reelwright.jobs.run import Run
+from reelwright.operators.factorization import factorize
 from reelwright.operators.sparse import with_ml_features
 from reelwright.operators.wide_model import WideAndDeep
 from reelwright.plans.models import rankers
-from tests.support import frame, lists_by, tuples
+from tests.support import frame, lists_by, tuples, write_tables
 
 VECTORS = "uid string, title_id string, split string, label double, n_dims int, indices array<int>, vals array<double>"
 
@@ -42,7 +49,7 @@ def test_parts_have_their_shares_and_repeat(spark):
 
 def test_linear_and_tree_models_generalise_and_rerank_in_two_stages(spark, examples):
     targeted = examples.selectExpr("*", "label AS target")
-    coarse, fine = rankers.fit(rankers.linear_ranker(), targeted, 5), rankers.fit(rankers.tree_ranker(0), targeted, 5)
+    coarse, fine = rankers.fit(rankers.linear_ranker(), targeted), rankers.fit(rankers.tree_ranker(0), targeted)
     assert error_ratio(coarse.transform(examples).toPandas(), "validation") < 0.05
     assert error_ratio(fine.transform(examples).toPandas(), "validation") < 0.3
 
@@ -58,16 +65,56 @@ def test_linear_and_tree_models_generalise_and_rerank_in_two_stages(spark, examp
 
 def test_the_logistic_model_separates_held_out_rows(examples):
     targeted = examples.selectExpr("*", "int(label >= 1) AS target")
-    predicted = rankers.fit(rankers.logistic_ranker(), targeted, 5).transform(targeted).where("part != 'fit'")
+    predicted = rankers.fit(rankers.logistic_ranker(), targeted).transform(targeted).where("part != 'fit'")
     assert predicted.selectExpr("avg(int(prediction = target))").first()[0] > 0.95
 
 
-def test_without_history_models_predict_zero(planted, examples):
-    nothing = examples.where("split = 'test'").selectExpr("*", "label AS target")
-    for estimator in (rankers.linear_ranker(), rankers.tree_ranker(0, trees=2)):
-        assert set(tuples(rankers.fit(estimator, nothing, 5).transform(nothing), "prediction")) == {(0,)}
-    untrained = WideAndDeep.fit(planted.limit(0), ["title_id"], 5, seed=0).transform(planted)
-    assert untrained.where("abs(prediction) > 0.05").isEmpty()
+def test_without_history_no_model_is_published(spark, planted, tmp_path):
+    run = Run(spark, write_tables(tmp_path / "tables"), store=str(tmp_path / "store"))
+    run.publish(datasets.cluster_ranking_features, planted.where("split = 'test'"))
+    for train in (jobs.linear_ranker_training, jobs.tree_ranker_training, jobs.logistic_ranker_training):
+        assert train(spark, run.tables, store=run.settings.store).isEmpty()
+    assert not list(tmp_path.rglob("models"))
+    assert WideAndDeep.fit(planted.limit(0), ["title_id"], 5, seed=0) is None
+
+
+def test_saved_rankers_are_loaded_unchanged_and_must_fit_the_clusters(spark, planted, tmp_path):
+    settings = {"store": str(tmp_path / "store"), "clusters": "own"}
+    run = Run(spark, write_tables(tmp_path / "tables"), **settings)
+    run.store.publish("own", spark.range(1))
+    run.publish(datasets.cluster_ranking_features, planted)
+    for dataset, keys in [
+        (datasets.movie_recall, ["uid", "title_id"]),
+        (datasets.viewer_cluster_vectors, ["uid"]),
+        (datasets.title_cluster_vectors, ["title_id"]),
+    ]:
+        run.publish(dataset, planted.select(*keys, "n_dims", "indices", "vals").limit(0))
+    jobs.linear_ranker_training(spark, run.tables, penalty=0.123, seed=1, **settings)
+    tuned = run.store.latest(jobs.LINEAR_MODEL)
+
+    jobs.two_stage_rerank(spark, run.tables, run_day=date(2024, 7, 2), seed=2, **settings)
+    assert run.store.latest(jobs.LINEAR_MODEL) == tuned
+
+    run.store.publish("own", spark.range(2))
+    with pytest.raises(ValueError, match="other clusters"):
+        jobs.two_stage_rerank(spark, run.tables, **settings)
+    jobs.two_stage_rerank(spark, run.tables, refit=True, **settings)
+    refitted = run.store.latest(jobs.LINEAR_MODEL)
+    assert refitted != tuned and LinearRegressionModel.load(refitted.data).getRegParam() == 0.123
+
+
+def test_models_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    cells = spark.range(30_000).selectExpr("id % 997 AS uid", "id % 31 AS title_id", "double(id % 5) AS label")
+    vectors = cells.where("uid < 200").selectExpr("*", "array(int(title_id)) AS indices", "array(1D) AS vals")
+
+    def models_on(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        _, titles = factorize(cells, "uid", "title_id", "label", rank=2, iterations=1, penalty=0.1)
+        wide = WideAndDeep.fit(vectors, ["uid", "title_id"], 31, seed=0, width=2, passes=1)
+        return [factors for _, factors in tuples(titles)], wide.weights
+
+    for few, many in zip(models_on(1), models_on(4), strict=True):
+        np.testing.assert_allclose(few, many, atol=1e-4)
 
 
 def test_importance_goes_to_the_dimensions_that_matter(examples):
