@@ -5,10 +5,25 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
+from reelwright.domain import IS_LONG
+from reelwright.functions.dates import in_last_days
+from reelwright.jobs import datasets, models
+from reelwright.jobs.run import Run
 from reelwright.operators.clustering import tighten
 from reelwright.plans.features.tags import complete_profiles
 from reelwright.plans.models import clusters, embeddings, factors, groups
-from tests.support import RUN_DAY, TOTALS, cosines, frame, lists_by, served_json, tuples
+from tests.support import (
+    RUN_DAY,
+    TOTALS,
+    cosines,
+    frame,
+    lists_by,
+    movie,
+    sample_tables,
+    served_json,
+    tuples,
+    write_tables,
+)
 
 
 def matrix_of(rows, key, vector):
@@ -96,6 +111,15 @@ def test_a_stray_does_not_take_its_cluster_down(spark):
     assert tuples(tight, "id") == [(0,), (1,)]
 
 
+def test_a_loose_cluster_keeps_exactly_the_points_that_fit_its_final_mean(spark):
+    points = np.eye(8)[0] + 0.17 * np.random.default_rng(0).normal(size=(600, 8))
+    rows = [("all", number, 0, list(vector)) for number, vector in enumerate(points)]
+    tight = tighten(frame(spark, "scope string, id int, cluster int, vector array<double>", rows), 0.9, 2)
+    kept = [number for (number,) in tuples(tight, "id")]
+    assert 300 < len(kept) < 550
+    assert kept == np.flatnonzero(cosines(points, points[kept].mean(axis=0)[None]) >= 0.9).tolist()
+
+
 def test_viewers_are_grouped_by_taste_whatever_the_row_order(spark):
     chance = np.random.default_rng(4)
     rows = [("movie", f"{n % 3}/{n}", list(np.eye(3)[n % 3] + 0.05 * chance.normal(size=3))) for n in range(30)]
@@ -150,6 +174,81 @@ def test_the_factor_backtest_offers_unrated_movies_and_marks_later_viewings(job,
     assert head > everything
 
 
+@pytest.fixture(scope="module")
+def larger(spark, tmp_path_factory):
+    """A run on a sample with enough viewers to judge a model's quality by."""
+    return Run(spark, sample_tables("sf0.1"), store=str(tmp_path_factory.mktemp("larger")))
+
+
+def test_the_backtested_model_has_more_hits_than_popularity(larger, expected):
+    lists = models.factor_model_backtest(larger.spark, larger.tables, store=larger.settings.store)
+    [(viewers, popular_hits)] = expected.rows(
+        f"""WITH rated AS (
+            SELECT DISTINCT uid, title_id FROM scored
+            WHERE {IS_LONG} AND optime >= '2024-01-03' AND optime < '2024-06-16'),
+        chart AS (
+            SELECT title_id, count(*) AS n FROM rated SEMI JOIN movies USING (title_id) GROUP BY ALL),
+        offers AS (
+            FROM (SELECT DISTINCT uid FROM rated) JOIN chart ON true ANTI JOIN rated USING (uid, title_id)
+            QUALIFY row_number() OVER (PARTITION BY uid ORDER BY n DESC, title_id) <= 10)
+        SELECT (SELECT count(DISTINCT uid) FROM rated), count(*) FROM offers
+        SEMI JOIN (FROM scored WHERE content_type = 'movie' AND optime >= '2024-06-16') USING (uid, title_id)""",
+        scored=larger.latest(datasets.total_scores),
+        movies=larger.latest(datasets.valid_titles).where("content_type = 'movie'"),
+    )
+    assert viewers >= 1000
+    assert lists.where("hit AND rank <= 10").count() > popular_hits
+
+
+def test_neighbours_in_a_sequence_lie_closer_than_chance(larger):
+    trained = models.title_embedding_training(larger.spark, larger.tables, store=larger.settings.store)
+    titles, matrix = matrix_of(trained, "title_id", "vector")
+    recent = larger.latest(datasets.total_scores).where(f"{IS_LONG} AND {in_last_days('optime', RUN_DAY, 20)}")
+    viewers, _, watched = map(np.array, zip(*tuples(recent, "uid", "optime", "title_id"), strict=True))
+    assert titles == sorted(set(watched)) and np.isfinite(matrix).all()
+    units = (matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-30))[np.searchsorted(titles, watched)]
+    first = np.flatnonzero((viewers[:-1] == viewers[1:]) & (watched[:-1] != watched[1:]))
+    third = np.random.default_rng(0).integers(len(watched), size=len(first))
+    assert np.mean(np.sum(units[first] * (units[first + 1] - units[third]), axis=1) > 0) >= 0.55
+
+
+def test_the_completion_job_changes_only_zeros_and_beats_the_mean(job, expected):
+    completed = job("profile_completion").toPandas()
+    train = "SELECT uid, idx FROM viewer_tag_profiles WHERE profile = 'train'"
+    assert sorted(zip(completed.uid, completed.idx)) == sorted(expected.need("viewer_tag_profiles").rows(train))
+    assert (completed.filled == completed.val)[completed.val != 0].all()
+    assert np.sqrt(((completed.estimate - completed.val) ** 2).mean()) < completed.val.std()
+
+
+def test_regional_pages_lose_risky_items_but_keep_their_order(spark, tmp_path):
+    programs = [
+        movie(1, "copy", virtual_sid="work", risk_flag=1),
+        movie(2, "offline", status=0, risk_flag=2),
+        movie(3, "unrated"),
+        movie(4, "shadowed", virtual_sid="unrated", risk_flag=2),
+    ]
+    page = {"status": 1, "page_mode": 1, "content_type": "movie"}
+    subjects = [
+        {"subject_id": 1, "item_sids": ["unknown", "unrated", None, "offline", "work", "unknown"], **page},
+        {"subject_id": 2, "item_sids": ["offline"], **page},
+    ]
+    run = Run(spark, write_tables(tmp_path / "t", programs=programs, subjects=subjects), store=str(tmp_path / "store"))
+    model = [("title", "work", [1, 0]), ("title", "offline", [1, 1])]
+    run.store.publish("model", frame(spark, "side string, id string, factors array<double>", model))
+    centres = frame(spark, "content_type string, group_id int, centre array<double>", [("movie", 7, [1, 0])])
+    run.store.publish("centres", centres)
+    pages = models.regional_channel_pages(spark, run.tables, "centres", factors="model", store=run.settings.store)
+    assert tuples(pages, "subject_id", "risk_level", "items", "n_items") == [
+        (1, 0, ["work", "offline", "unknown", "unrated"], 4),
+        (1, 1, ["work", "unknown", "unrated"], 3),
+        (1, 2, ["unknown", "unrated"], 2),
+        (2, 0, ["offline"], 1),
+        (2, 1, [], 0),
+        (2, 2, [], 0),
+    ]
+    assert served_json(run, "regional_pages")["o:movie:1:2:7"]["id"] == ["unknown", "unrated"]
+
+
 def test_most_titles_with_a_close_neighbour_are_clustered(job, run, expected):
     learned = job("title_clustering")
     close = expected.need("vector_cosines").rows("SELECT DISTINCT title_id FROM vector_cosines WHERE similarity >= 0.9")
