@@ -15,22 +15,33 @@ from reelwright.plans.search.entries import ENTRY
 WORD_SHARE = 0.7
 COVERAGE_SHARE = 0.3
 
+# A word with more spellings would outweigh a whole catalogue in the index. Twenty ambiguous ideographs can do that.
+MOST_SPELLINGS = 1 << 24
 _SPELLINGS_PER_PIECE = 512
+_TOO_AMBIGUOUS = f"aggregate(readings, 1D, (product, options) -> product * size(options)) > {MOST_SPELLINGS}"
 
 
 def _with_readings(words: DataFrame, char_readings: DataFrame, most_units: int | None) -> DataFrame:
-    """Each distinct ``word`` with ``readings``, the ways to type each of its units."""
+    """Each distinct ``word`` with ``readings``, the ways to type each of its units, and an ``example`` entry."""
     # One row per ideograph: the script bounds this table, whatever the size of the catalogue.
     known = (
         char_readings.where("reading != '' AND length(glyph) = 1 AND octet_length(glyph) > 1")
         .groupBy(F.expr("glyph AS unit"))
         .agg(F.expr("sort_array(collect_set(lower(reading))) AS known"))
     )
-    split = words.select("word").distinct().select("word", F.posexplode(units("word")).alias("place", "unit"))
+    named = F.min("entry_id") if "entry_id" in words.columns else F.lit("an entry")
+    distinct = words.groupBy("word").agg(named.alias("example"))
+    split = distinct.select("*", F.posexplode(units("word")).alias("place", "unit"))
     if most_units:
         split = split.where(f"place < {most_units}")
     read = split.join(F.broadcast(known), "unit", "left")
-    return read.groupBy("word").agg(ordered_list("coalesce(known, array(lower(unit)))", "place").alias("readings"))
+    readings = ordered_list("coalesce(known, array(lower(unit)))", "place")
+    return read.groupBy("word", "example").agg(readings.alias("readings"))
+
+
+def unspellable(words: DataFrame, char_readings: DataFrame) -> DataFrame:
+    """The rows whose ``word`` has more than ``MOST_SPELLINGS`` spellings."""
+    return words.join(_with_readings(words, char_readings, None).where(_TOO_AMBIGUOUS), "word", "left_semi")
 
 
 def typed_keys(words: DataFrame, char_readings: DataFrame, key_length: int | None = None) -> DataFrame:
@@ -40,11 +51,13 @@ def typed_keys(words: DataFrame, char_readings: DataFrame, key_length: int | Non
     with every ambiguous ideograph and none is dropped: they are numbered in mixed radix and dealt out in
     pieces, so a word with millions of them occupies many tasks and never one large row. A prefix is emitted
     by the first spelling that has it. With ``key_length``, keys are cut to that many characters, and units
-    that cannot reach into such a key are not expanded.
+    that cannot reach into such a key are not expanded. An ``unspellable`` word is an error that names its
+    entry, raised before any word is expanded.
     """
+    refusal = f"raise_error('the word ' || word || ' of ' || example || ' has over {MOST_SPELLINGS} spellings')"
     counted = _with_readings(words, char_readings, key_length).selectExpr(
         "*",
-        """aggregate(readings, array(1L),
+        f"""aggregate(if({_TOO_AMBIGUOUS}, {refusal}, readings), array(1L),
             (counts, options) -> array_append(counts, element_at(counts, -1) * size(options))) AS counts""",
     )
     last = "element_at(counts, -1) - 1"

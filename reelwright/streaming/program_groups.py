@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.payloads import json_object, strict_timestamp
 from reelwright.jobs.run import Run
-from reelwright.sources.keyed import KeyedTable
+from reelwright.sources.periods import PeriodFolders, periods_of
 from reelwright.streaming.catalogue_changes import sort_catalogue_messages
 from reelwright.streaming.feed import Feed
 
+_UPDATE = "msg_offset bigint, sid string, update_time timestamp_ntz"
+_GROUP = "group_offset bigint, virtual_sid string"
+
 
 def program_updates(messages: DataFrame) -> DataFrame:
     """``msg_offset``, ``sid`` and ``update_time`` of the valid messages about long programs."""
@@ -57,20 +60,24 @@ def program_group_stream_join(
     """Keep a table of each program update with its announcements, or with nulls while it has none.
 
     Unlike a watermarked join, an update is visible at once, and is paired anew whenever a partner arrives.
+    All three tables have a folder per hour, and a batch touches only the hours that its messages can affect.
     """
     run = Run(spark, tables, **settings)
-    updates = KeyedTable(run.store, "live/program_updates", ["msg_offset"])
-    announcements = KeyedTable(run.store, "live/group_announcements", ["group_offset"])
-    pairs = KeyedTable(run.store, "live/program_groups", ["msg_offset"]).create(
-        "msg_offset bigint, sid string, update_time timestamp_ntz, group_offset bigint, virtual_sid string"
+    updates = PeriodFolders(spark, run.store.path("live/program_updates"), _UPDATE)
+    announcements = PeriodFolders(
+        spark, run.store.path("live/group_announcements"), f"{_GROUP}, group_time timestamp_ntz, member string"
     )
+    pairs = PeriodFolders(spark, run.store.path("live/program_groups"), f"{_UPDATE}, {_GROUP}")
 
     def merge(messages: DataFrame) -> None:
-        new_updates = updates.upsert(program_updates(messages))
-        new_announcements = announcements.upsert(group_announcements(messages))
-        touched = within_the_hour(updates.read(), new_announcements, "left_semi").unionByName(new_updates)
-        pairs.upsert(within_the_hour(touched.distinct(), announcements.read()))
+        new_updates = program_updates(messages).withColumn("period", F.expr(_hour("update_time")))
+        new_announcements = group_announcements(messages).withColumn("period", F.expr(_hour("group_time")))
+        updates.append(new_updates)
+        announcements.append(new_announcements)
+        hours = periods_of(new_updates) | {hour - back for hour in periods_of(new_announcements) for back in (0, 1)}
+        partners = announcements.read({hour + ahead for hour in hours for ahead in (0, 1)})
+        pairs.overwrite(within_the_hour(updates.read(hours).distinct(), partners.drop("period").distinct()))
 
     feed = Feed(run, "program_groups", source, interval, checkpoint)
     feed.merge(feed.messages.where("topic IN ('program', 'virtual')"), merge)
-    return pairs.read()
+    return pairs.read().drop("period")

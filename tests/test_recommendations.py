@@ -10,7 +10,6 @@ from reelwright.plans.recommend import candidates, evaluation
 from reelwright.plans.recommend.home import interest_lists
 from reelwright.plans.recommend.panel import panel_entries, split_into_arms
 from reelwright.plans.recommend.shaping import shape_histories
-from reelwright.sources.documents import unexpired
 from reelwright.sources.tables import SCHEMAS
 from tests.support import (
     TOTALS,
@@ -139,8 +138,8 @@ def test_home_documents_hold_each_module_and_expire(run, expected):
         assert page.hot == series.get(page.uid)
         modules = {name: module["id"] for name, module in served[page.doc_key].items() if name != "date"}
         assert modules == {name: page[name] for name in ("portal", "vip", "hot") if page[name] is not None}
-    assert unexpired(run.served("home").read(), date(2024, 7, 20)).count() >= len(pages)
-    assert unexpired(run.served("home").read(), date(2024, 7, 21)).isEmpty()
+    assert run.in_service("home", datetime(2024, 7, 20, 23, 59)).count() >= len(pages)
+    assert run.in_service("home", datetime(2024, 7, 21)).isEmpty()
 
 
 def test_interest_documents_hold_the_whole_interest_list(run, expected):
@@ -151,6 +150,20 @@ def test_interest_documents_hold_the_whole_interest_list(run, expected):
     assert all(served[f"p:i:{row.uid}"]["id"] == row.ids for row in rows)
 
 
+def test_the_shaping_job_cuts_and_shuffles_each_play_history(job, expected):
+    histories = expected.need("play_history").rows(
+        """SELECT uid, list(title_id ORDER BY optime DESC, title_id)
+        FROM (SELECT uid, title_id, max(optime) AS optime FROM play_history GROUP BY ALL)
+        GROUP BY uid HAVING count(*) >= 5"""
+    )
+    shaped = {(uid, shape): items for uid, shape, items in tuples(job("list_shaping"), "uid", "shape", "items")}
+    assert len(shaped) == 4 * len(histories)
+    for uid, titles in histories:
+        assert shaped[uid, "take"] == titles[:20] and sorted(shaped[uid, "take_random"]) == sorted(titles[:20])
+        assert sorted(shaped[uid, "random"]) == sorted(titles)
+        assert len(set(shaped[uid, "random_take"]) & set(titles)) == len(titles[:20])
+
+
 def test_the_devices_of_each_arm_are_recorded(job, run):
     tested = job("home_documents_with_arms").where("arm != 'none'")
     assert tuples(warehouse_table(run, "arm_devices").read(), "user_id", "arm") == tuples(tested, "uid", "arm")

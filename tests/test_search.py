@@ -3,6 +3,8 @@ import json
 from itertools import product
 from pathlib import Path
 
+import pytest
+
 from reelwright.plans.search import index
 from reelwright.plans.search.entries import search_words
 from reelwright.plans.search.keys import search_keys, typed_keys
@@ -49,6 +51,18 @@ def test_keys_cover_every_spelling_of_a_very_ambiguous_word(spark):
     assert set(tuples(cut, "search_key")) == {(key[:4],) for _, key in brute_force}
 
 
+def test_a_word_with_endless_spellings_fails_at_once_and_names_its_entry(spark):
+    words = frame(spark, "kind string, entry_id string, word string, weight double", [("person", "p7", "乐" * 40, 1.0)])
+    with pytest.raises(Exception, match="of p7 has over"):
+        search_keys(words, readings_frame(spark)).count()
+
+
+def test_a_content_type_named_like_a_fixed_field_keeps_its_entries(spark):
+    rows = [("long", name, name, 2, "k", "K", 1) for name in ("key", "key_", "tv")]
+    document = json.loads(index.key_documents(index.search_index(frame(spark, POSTINGS, rows))).first().document)
+    assert [document[field] for field in ("key", "key_", "key__", "tv")] == ["k", "key_K_1.0", "key__K_1.0", "tv_K_1.0"]
+
+
 def test_a_key_takes_its_best_word(spark):
     rows = [("long", "x", "大A", 1.0), ("long", "x", "Da", 0.9), ("long", "x", "a", 0.5)]
     words = frame(spark, "kind string, entry_id string, word string, weight double", rows)
@@ -100,3 +114,27 @@ def test_bulk_files_and_cache_unpack_to_the_index(job, run, expected):
     assert sorted(posted) == sorted((f"search_{row.tier}", row.search_key, row.document) for row in packed)
     cached = {f"s:{row.tier}:{row.search_key}": json.loads(row.document) for row in packed if row.cached}
     assert served_json(run, "search_cache") == cached
+
+
+def posted_documents(run, name: str) -> dict[tuple[int, str], dict]:
+    """The documents of a bulk export by tier and key, as the search engine would take them."""
+    posted = {}
+    for file in Path(run.store.latest(f"bulk/{name}").data).glob("tier=*/*.txt"):
+        lines = [json.loads(line) for line in file.read_bytes().splitlines()]
+        for action, document in zip(lines[::2], lines[1::2], strict=True):
+            posted[int(action["index"]["_index"].removeprefix(f"{name}_")), action["index"]["_id"]] = document
+    return posted
+
+
+def test_word_and_suggestion_files_unpack_to_their_indexes(job, run):
+    words, suggestions = job("word_title_index"), job("suggestion_index")
+    assert tuples(words, "tier", "word", "content_type", "entry_id", "score") == sorted(
+        (*key, entry["content_type"], entry["id"], entry["score"])
+        for key, document in posted_documents(run, "word_titles").items()
+        for entry in document["entries"]
+    )
+    assert tuples(suggestions, "tier", "search_key", "rank", "word") == sorted(
+        (*key, *ranked)
+        for key, document in posted_documents(run, "suggestions").items()
+        for ranked in enumerate(document["words"], 1)
+    )
