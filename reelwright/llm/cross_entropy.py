@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.llm.arrays import as_lists, bounds_of, mix, owners_of
-from reelwright.llm.text import chunks_of, map_texts, slices_by_size, utf8, words_of
+from reelwright.llm.text import chunks_of, limit_batch_bytes, map_texts, slices_by_size, utf8, words_of
 from reelwright.sources.scratch import materialize
 
 # Token ids; the vocabulary's words follow, commonest first. Zero stands for "no token".
@@ -46,7 +46,7 @@ class NGramSettings:
     order: int = 2
     min_share: float = 1e-6
     prior: float = 1000.0
-    block_tokens: int = 1_000_000
+    block_tokens: int = 600_000
 
     def __post_init__(self):
         if not 1 <= self.order <= 3 or self.min_share < 1e-6 or self.prior <= 0:
@@ -63,6 +63,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _vocabulary(documents: DataFrame, min_share: float) -> tuple[pd.Index, int]:
     """The hashes of the vocabulary's words, commonest first, and the number of words in the corpus."""
+    limit_batch_bytes(documents.sparkSession)
     tallies = documents.select(utf8("text").alias("text")).mapInArrow(_word_counts, "word bigint, n bigint")
     counts = materialize(tallies.groupBy("word").agg(F.sum("n").alias("n")))
     total = counts.agg(F.sum("n")).first()[0] or 0

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -21,11 +21,18 @@ from reelwright.llm.arrays import MULTIPLIER, bounds_of, mix, ranges
 
 # Working arrays take tens of bytes per character, so a task looks at only this much text at a time.
 CHUNK_SIZE = 1 << 18
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 _BREAK = re.compile(r"[\s.,。、]")
 # The code points of kana and of the unified ideographs.
 _FIRST_UNSPACED, _LAST_UNSPACED = 0x3040, 0x9FFF
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand texts to Python in small batches: each exists in several copies."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def utf8(text: Column | str) -> Column:
     """A text's bytes; none for null."""
     return F.coalesce(text, F.lit("")).cast("binary")
@@ -50,6 +57,7 @@ def map_texts(text: Column | str, returns: str, compute: Callable[[list[str]], p
 
     Spark broadcasts whatever ``compute`` refers to, so that must be of bounded size.
     """
+    limit_batch_bytes(SparkSession.active())
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
