@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.llm import cross_entropy, decontamination, language_id, packing, sharding, simhash, tokens, toxicity
+from reelwright.llm.chat import format_conversations
+from reelwright.llm.spot_signatures import near_duplicate_classes
 from reelwright.llm.tables import in_fold, read_corpus_table
 from reelwright.llm.text import utf8
 from reelwright.llm.warc.pages import archived_pages, page_records
@@ -129,6 +131,16 @@ def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def spot_signature_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's class of near duplicates, linked by a similarity of 0.8 between their spot signatures."""
+    return near_duplicate_classes(read_corpus_table(spark, tables, "documents"))
+
+
+def formatted_conversations(spark: SparkSession, tables: str) -> DataFrame:
+    """All conversations as training text, with the spans of the assistant's turns."""
+    return format_conversations(read_corpus_table(spark, tables, "conversations"))
+
+
 def page_archive(spark: SparkSession, tables: str, archive: str | None = None) -> DataFrame:
     """Archive all pages, storing equal payloads once, and list them as read back from the archive.
 
