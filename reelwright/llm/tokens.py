@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,11 +12,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelwright.llm.arrays import as_lists, bounds_of, owners_of, ranges
-from reelwright.llm.text import slices_by_size
+from reelwright.llm.text import limit_batch_bytes, slices_by_size
 
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 10 << 20
 _WORDS_AT_ONCE = 256
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_BYTES = 24 << 20
 # Any white space that a tokenizer keeps, and any merge across it, shows in the ids of this text.
 _SPACING_PROBE = " of the  In\tthe\nit's\r\n1 2 . ,\x0b\x0cé \n\n"
 
@@ -28,7 +27,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class _Encoder:
-    """Encodes texts within one task.
+    """Encodes texts within one Python worker.
 
     If the tokenizer drops white space, a text's ids are those of its words in order. Each distinct word is
     then encoded only once, which is several times faster. Other tokenizers get whole texts.
@@ -53,15 +52,22 @@ class _Encoder:
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
         return as_lists(bounds, np.array(encoding.ids, np.uint32))
 
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Only those not remembered are encoded, and remembered while there is room."""
+        places = pc.index_in(self.words, distinct)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        new = distinct.take(unknown)
+        added = [self._ids_of_words(new.slice(first, _WORDS_AT_ONCE)) for first in range(0, len(new), _WORDS_AT_ONCE)]
+        found = pa.concat_arrays([self.ids.filter(places.is_valid()), *added])
+        if self.words.nbytes + new.nbytes < _REMEMBERED_BYTES:
+            self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, *added])
+        return found.take(np.argsort(np.concatenate([known, unknown])))
+
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
-        # Codes follow first appearance, so the remembered words keep theirs and new words come after.
-        coded = pa.concat_arrays([self.words, pc.list_flatten(split).cast(pa.string())]).dictionary_encode()
-        new = range(len(self.words), len(coded.dictionary), _WORDS_AT_ONCE)
-        added = (self._ids_of_words(coded.dictionary[first : first + _WORDS_AT_ONCE]) for first in new)
-        table = pa.concat_arrays(chain([self.ids], added))
-        ids = table.take(coded.indices[len(self.words) :])
-        self.words, self.ids = coded.dictionary[:_REMEMBERED_WORDS], table[:_REMEMBERED_WORDS]
+        coded = pc.list_flatten(split).cast(pa.string()).dictionary_encode()
+        ids = self._look_up(coded.dictionary).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()].astype(np.int64)
 
 
@@ -94,12 +100,15 @@ def token_pieces(
     """
     if max_length < 1:
         raise ValueError("max_length must be positive")
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    limit_batch_bytes(documents.sparkSession)
+    # A worker keeps its copy of a broadcast from task to task, and with it the encoder and its remembered words.
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"], special_strings_as_text)
+        encoder = shared.value["encoder"]
         for batch in batches:
-            encoder = encoder or _Encoder(definition, special_strings_as_text)
             first = 0
             for texts in slices_by_size(batch["text"], _BYTES_AT_ONCE):
                 yield _cut(batch["doc_id"][first : first + len(texts)], *encoder.encode(texts), max_length, end_id)
