@@ -4,6 +4,7 @@ Fingerprints are Charikar's (2002). The search follows Manku et al. (2007): of `
 fingerprints within ``k`` bits agree on at least ``b - k``, so they meet in the bucket of those blocks.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import combinations, islice, repeat
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelwright.llm.components import connected_components, join_trees
 from reelwright.llm.text import map_texts
-from reelwright.operators.frames import union_all, unused_name
+from reelwright.operators.frames import spread, union_all, unused_name
 from reelwright.operators.joins import salted_join
 from reelwright.operators.ranking import first_per_key
 from reelwright.sources.scratch import materialize
@@ -68,20 +69,21 @@ def _buckets(fingerprints: DataFrame, max_distance: int, blocks: int, bucket_siz
     A crowded bucket is split by the same argument again, on the bits in which its members still differ. That
     ends, because fewer bits are free each time and ``n`` free bits allow only ``2**n`` fingerprints.
     """
-    entries, masks = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("mask")), [0]
+    entries, masks = fingerprints.withColumn("mask", F.lit(0).cast("bigint")), [0]
     while masks:
-        splits = [(mask, narrower) for mask in masks for narrower in _narrower_masks(mask, blocks, max_distance)]
-        plan = fingerprints.sparkSession.createDataFrame(pa.table(list(zip(*splits)), names=["mask", "narrower"]))
-        keyed = entries.join(F.broadcast(plan), "mask").selectExpr(
-            "narrower AS mask", "fingerprint & narrower AS bits", "fingerprint"
-        )
+        splits = {str(mask): _narrower_masks(mask, blocks, max_distance) for mask in masks}
+        narrower = F.from_json(F.lit(json.dumps(splits)), "map<string, array<bigint>>")[F.col("mask").cast("string")]
+        keyed = spread(entries, "fingerprint").select("fingerprint", F.explode(narrower).alias("mask"))
+        keyed = keyed.withColumn("bits", F.expr("fingerprint & mask"))
         crowded = materialize(keyed.groupBy("mask", "bits").count().where(F.col("count") > bucket_size))
         # Which masks can occur depends on the parameters alone, not on the data.
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
         if masks:
             marked = materialize(salted_join(keyed, crowded, ["mask", "bits"], ["fingerprint"], "left"))
-            keyed, entries = marked.where("count IS NULL"), marked.where("count IS NOT NULL")
-        lists = keyed.groupBy("mask", "bits").agg(F.collect_list("fingerprint").alias("members"))
+            keyed, entries = marked.where("count IS NULL"), marked.where("count IS NOT NULL").distinct()
+        # Nearly all buckets have one member, so gathering them before the shuffle would gain nothing.
+        buckets = keyed.repartition("mask", "bits").groupBy("mask", "bits")
+        lists = buckets.agg(F.collect_list("fingerprint").alias("members"))
         yield lists.where("size(members) > 1").select("members")
         blocks = max_distance + 1
 
