@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -25,6 +25,12 @@ def unused_name(name: str, *frames: DataFrame) -> str:
     return name
 
 
+def row_hash(frame: DataFrame) -> Column:
+    """A hash of all the frame's columns, whatever their names and types."""
+    columns = ((F.col("`" + name.replace("`", "``") + "`"), kind) for name, kind in frame.dtypes)
+    return F.xxhash64(*(F.to_json(column) if "map<" in kind else column for column, kind in columns))
+
+
 def task_count(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, but no fewer than it has cores."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.payloads import json_object, strict_timestamp
 from reelwright.jobs.run import Run
-from reelwright.sources.periods import PeriodFolders, periods_of
+from reelwright.sources.periods import PeriodFolders, PeriodResults, periods_of
 from reelwright.streaming.catalogue_changes import sort_catalogue_messages
 from reelwright.streaming.feed import Feed
 
@@ -67,7 +67,7 @@ def program_group_stream_join(
     announcements = PeriodFolders(
         spark, run.store.path("live/group_announcements"), f"{_GROUP}, group_time timestamp_ntz, member string"
     )
-    pairs = PeriodFolders(spark, run.store.path("live/program_groups"), f"{_UPDATE}, {_GROUP}")
+    pairs = PeriodResults(spark, run.store.path("live/program_groups"), f"{_UPDATE}, {_GROUP}")
 
     def merge(messages: DataFrame) -> None:
         new_updates = program_updates(messages).withColumn("period", F.expr(_hour("update_time")))
@@ -76,8 +76,8 @@ def program_group_stream_join(
         announcements.append(new_announcements)
         hours = periods_of(new_updates) | {hour - back for hour in periods_of(new_announcements) for back in (0, 1)}
         partners = announcements.read({hour + ahead for hour in hours for ahead in (0, 1)})
-        pairs.overwrite(within_the_hour(updates.read(hours).distinct(), partners.drop("period").distinct()))
+        pairs.replace(hours, within_the_hour(updates.read(hours).distinct(), partners.drop("period").distinct()))
 
     feed = Feed(run, "program_groups", source, interval, checkpoint)
     feed.merge(feed.messages.where("topic IN ('program', 'virtual')"), merge)
-    return pairs.read().drop("period")
+    return pairs.read()

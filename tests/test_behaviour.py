@@ -125,7 +125,8 @@ def test_closed_months_are_read_from_their_sums_until_a_day_is_reloaded(spark, s
 def test_the_next_run_day_takes_one_step_and_still_equals_a_recount(spark, tmp_path):
     programs = [movie(n, f"m{n}") for n in range(4)]
     plays = [play(JUNE_10, "again", 0), play(MAY_31, "quiet", 1), play(JUNE_10, "fused", 2), play(JUNE_20, "fused", 3)]
-    run = Run(spark, write_tables(tmp_path / "tables", programs=programs, play_log=plays), store=str(tmp_path / "store"))
+    tables = write_tables(tmp_path / "tables", programs=programs, play_log=plays)
+    run = Run(spark, tables, store=str(tmp_path / "store"))
     behaviour.viewer_activity_incremental(spark, run.tables, 1, store=run.settings.store, run_day=JUNE_30)
 
     programs[2:] = [movie(n, f"m{n}", virtual_sid="one work") for n in (2, 3)]

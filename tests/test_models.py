@@ -206,7 +206,8 @@ def test_neighbours_in_a_sequence_lie_closer_than_chance(larger):
     recent = larger.latest(datasets.total_scores).where(f"{IS_LONG} AND {in_last_days('optime', RUN_DAY, 20)}")
     viewers, _, watched = map(np.array, zip(*tuples(recent, "uid", "optime", "title_id"), strict=True))
     assert titles == sorted(set(watched)) and np.isfinite(matrix).all()
-    units = (matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-30))[np.searchsorted(titles, watched)]
+    vectors = matrix[np.searchsorted(titles, watched)]
+    units = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-30)
     first = np.flatnonzero((viewers[:-1] == viewers[1:]) & (watched[:-1] != watched[1:]))
     third = np.random.default_rng(0).integers(len(watched), size=len(first))
     assert np.mean(np.sum(units[first] * (units[first + 1] - units[third]), axis=1) > 0) >= 0.55

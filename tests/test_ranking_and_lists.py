@@ -154,4 +154,5 @@ def test_barred_items_leave_before_the_cut_and_take_their_source_along(spark):
     rows = [(uid, list("abcd"), list("ABCD")) for uid in ("some", "none")]
     given = frame(spark, "uid string, items array<string>, sources array<string>", rows)
     barred = frame(spark, "uid string, item string", [("some", "a"), ("some", "c"), ("some", "x"), ("other", "b")])
-    assert tuples(lists.without(given, barred, 2)) == [("none", list("ab"), list("AB")), ("some", list("bd"), list("BD"))]
+    kept = tuples(lists.without(given, barred, 2))
+    assert kept == [("none", list("ab"), list("AB")), ("some", list("bd"), list("BD"))]
