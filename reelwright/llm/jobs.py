@@ -86,7 +86,7 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's toxicity score, the verdict, and where its offending sentences are.
+    """Each document's toxicity score, whether it counts as toxic, and where its offending sentences are.
 
     held_out marks the third of the documents whose labels the model did not see.
     """

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from reelwright.operators.frames import unused_name
+from reelwright.operators.frames import row_hash, unused_name
 from reelwright.sources.scratch import materialize
 
 # A sequence's id is its stream's number times this, plus its number within the stream.
@@ -87,7 +87,7 @@ def pack(pieces: DataFrame, capacity: int, open_bins: int = 2048, lots_per_strea
         raise ValueError("capacity, open_bins and lots_per_stream must be positive")
     stored = materialize(pieces.drop("sequence_id", "offset"))
     stream = unused_name("_stream", stored)
-    draw = F.xxhash64("*")
+    draw = row_hash(stored)
     lot = F.pmod(draw, F.lit(max(1, -(-stored.count() // open_bins))))
     order = unused_name("_order", stored)
     dealt = stored.withColumns({stream: F.floor(lot / lots_per_stream), order: F.struct(lot, -F.col("length"), draw)})

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from reelwright.operators.frames import unused_name
+from reelwright.operators.frames import row_hash, unused_name
 from reelwright.operators.ranking import running_totals
 from reelwright.sources.scratch import materialize
 
@@ -100,11 +100,12 @@ def hilbert_shards(
 
     Rows of one cell are ordered by a hash of all their columns, so even a cell with most of the rows is spread
     over tasks and shards. Repeated rows get successive slots. Columns with the three new names are replaced.
+    All columns are sorted and stored, so it is cheaper to shard ids and metadata and to join long texts after.
     """
     if n_shards < 1 or not 1 <= bits <= _MAX_BITS or not 1 <= bits * len(dimensions) <= 63:
         raise ValueError(f"need a shard, and dimensions of 1 to {_MAX_BITS} bits each and at most 63 in all")
     tie, rank, before, first = (unused_name(name, frame) for name in ("_tie", "_rank", "_before", "_first"))
-    stored = materialize(frame.withColumn(tie, F.struct(F.xxhash64("*"), F.monotonically_increasing_id())))
+    stored = materialize(frame.withColumn(tie, F.struct(row_hash(frame), F.monotonically_increasing_id())))
     amount = F.greatest(F.col(weight).cast("bigint"), F.lit(0)) if weight else F.lit(1)
     n_rows, total = stored.agg(F.count("*"), F.sum(amount)).first()
     located = stored.withColumn("curve_index", _curve_index(stored, dimensions, max(n_rows, 1), bits))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelwright.llm.components import connected_components, join_trees
 from reelwright.llm.text import map_texts
-from reelwright.operators.frames import spread, union_all, unused_name
+from reelwright.operators.frames import row_hash, spread, union_all, unused_name
 from reelwright.operators.joins import salted_join
 from reelwright.operators.ranking import first_per_key
 from reelwright.sources.scratch import materialize
@@ -154,6 +154,5 @@ def drop_near_duplicates(
     keyed = documents.withColumn(key, identity)
     rows = materialize(keyed.select(key, simhash("text", shingle_words).alias("fingerprint")))
     leaders = _with_leaders(rows, key, max_distance).select(F.col("leader").alias(key)).distinct()
-    others = F.struct(*(documents[column] for column in documents.columns if column != "text"))
-    distinct = first_per_key(keyed, [key], [F.xxhash64(F.to_json(others))])
+    distinct = first_per_key(keyed, [key], [row_hash(documents.drop("text"))])
     return distinct.join(leaders, key, "left_semi").drop(key)

@@ -47,7 +47,10 @@ _ROW_BYTES = 1024
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), posixpath.abspath(path))
+    """The file system and the path within it, for an address as Spark writes it."""
+    if path.startswith("file:") or ":/" not in path:
+        return fs.LocalFileSystem(), posixpath.abspath(path.removeprefix("file:"))
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
 def _is_pushable(condition: api.Filter) -> bool:

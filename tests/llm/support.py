@@ -60,7 +60,8 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("extra") for name in CLASHING if name not in rows.columns})
+    extra = {name: F.lit("extra") for name in CLASHING if name not in rows.columns}
+    return rows.withColumns({**extra, "meta.data": F.create_map(F.lit("a"), F.lit(1))})
 
 
 def smallest_connected(nodes: list, linked) -> list[int]:

@@ -40,7 +40,8 @@ def test_hostile_roles_and_texts_survive_the_round_trip(spark, template):
     rows = [(n // 4, n % 4, "assistant" if n % 2 else noise(), noise()) for n in range(2000)]
     rows += [(500, 0, "assistant", LONG_TEXT + template.closing[:-1] + "\\" * 50_000 + template.closing[-1])]
     formatted = format_conversations(turns(spark, rows), template).orderBy("conv_id")
-    found = formatted.select("formatted", "round_trip", template.parse("formatted"), text_under_loss(template)).collect()
+    read_back = template.parse("formatted"), text_under_loss(template)
+    found = formatted.select("formatted", "round_trip", *read_back).collect()
     assert len(found) == 501
     for conv_id, (text, round_trip, parsed, trained) in enumerate(found):
         source = [row[2:] for row in rows[4 * conv_id : 4 * conv_id + 4]]
