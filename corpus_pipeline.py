@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.llm import decontamination, jobs, language_id, packing, simhash, toxicity
 from reelwright.llm.tables import read_corpus_table
-from reelwright.sources.scratch import materialize
+from reelwright.sources.scratch import scratch_folder, short_lived_scratch
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +49,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``; an empty table gives no pieces.
 
     Each stage's result is written as Parquet under spark.checkpoint.dir and read again, so a lost executor
-    costs only tasks of the running stage.
+    costs only tasks of the running stage. What a stage stores for itself is released when it ends.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        folder = scratch_folder(spark)
+        with short_lived_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
