@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.llm.arrays import MULTIPLIER, as_lists, as_structs, bounds_of, owners_of, places_in_runs
@@ -23,8 +23,9 @@ TOXIC_FROM = 0.7
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _SENTENCE_ENDS = [ord(mark) for mark in "\n.!?。！？"]
 _LONGEST_SENTENCE = 64
-# A feature is fitted if this many toxic documents have it, and a G-test finds that unlikely (1%) by chance.
-_MIN_DOCUMENTS, _MIN_G_STATISTIC = 2, 6.63
+# A feature is fitted if two toxic documents have it, they have it at least twice as often as clean ones, and a
+# G-test finds that unlikely (1%) by chance.
+_MIN_DOCUMENTS, _MIN_LIFT, _MIN_G_STATISTIC = 2, 2, 6.63
 
 
 @dataclass(frozen=True)
@@ -92,21 +93,25 @@ class ToxicityModel:
         return as_structs(score=scores, offending=offending)
 
 
-def _sample(documents: DataFrame, labels: DataFrame, training: ToxicityTraining) -> tuple[pa.Array, pa.Array]:
+def _sample(documents: DataFrame, labels: DataFrame, training: ToxicityTraining) -> list[pa.ChunkedArray]:
     """Clean and toxic texts, chosen by a hash of their ids. Only the chosen ids meet the corpus."""
     draw = F.xxhash64("doc_id", F.lit(training.seed))
     clean, toxic = (labels.where(F.col("toxic") == label).orderBy(draw).limit(training.sample_rows) for label in (0, 1))
     chosen = documents.select("doc_id", utf8("text").alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
     texts = materialize(chosen.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
-    sizes = texts.select("doc_id", "toxic", F.length("text").alias("size")).where(f"size <= {training.sample_bytes}")
-    filled = sizes.select("doc_id", F.sum("size").over(Window.partitionBy("toxic").orderBy(draw)).alias("filled"))
-    fitting = filled.where(F.col("filled") <= training.sample_bytes)
-    sample = texts.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow().sort_by("doc_id")
-    is_toxic = sample["toxic"].to_numpy() == 1
-    return sample["text"].filter(~is_toxic).unique(), sample["text"].filter(is_toxic).unique()
+    # One row for each chosen id.
+    sizes = texts.select("toxic", draw.alias("draw"), F.length("text").alias("n_bytes")).toPandas().sort_values("draw")
 
+    def within_bound(label: int) -> pa.ChunkedArray:
+        own = sizes[(sizes.toxic == label) & (sizes.n_bytes <= training.sample_bytes)]
+        last_draw = max(own.draw[own.n_bytes.astype(np.int64).cumsum() <= training.sample_bytes], default=None)
+        fits = (F.col("toxic") == label) & (draw <= F.lit(last_draw)) & (F.length("text") <= training.sample_bytes)
+        return texts.where(fits).select("text").distinct().toArrow()["text"]
 
-def _occurrences(texts: pa.Array, bucket_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    return [within_bound(0), within_bound(1)]
+
+
+def _occurrences(texts: pa.ChunkedArray, bucket_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Chunks of triples: a text's number, a feature, and how often the text's sentences have it."""
     first = 0
     for chunk in chunks_of(texts):
@@ -117,42 +122,44 @@ def _occurrences(texts: pa.Array, bucket_bits: int) -> Iterator[tuple[np.ndarray
         first += len(chunk)
 
 
-def _tally(texts: pa.Array, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _tally(texts: pa.ChunkedArray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """For each feature, the number of texts that have it and of its occurrences in their sentences."""
-    in_texts, in_sentences = np.zeros((2, 1 << bucket_bits), np.int64)
+    in_texts, in_sentences = np.zeros((2, 1 << bucket_bits), np.int32)
     for _, features, counts in _occurrences(texts, bucket_bits):
-        np.add.at(in_texts, features, 1)
-        np.add.at(in_sentences, features, counts)
+        np.add.at(in_texts, features, np.int32(1))
+        np.add.at(in_sentences, features, counts.astype(np.int32))
     return in_texts, in_sentences
 
 
-def _suspects(in_toxic: np.ndarray, in_clean: np.ndarray, toxic_share: float) -> np.ndarray:
-    """The features that toxic documents have more often than chance explains."""
+def _suspects(clean: pa.ChunkedArray, toxic: pa.ChunkedArray, bucket_bits: int) -> tuple[np.ndarray, ...]:
+    """The features that mark toxic documents, and their occurrences in toxic and in clean ones."""
+    (in_toxic, toxic_sentences), (in_clean, clean_sentences) = _tally(toxic, bucket_bits), _tally(clean, bucket_bits)
+    toxic_share = len(toxic) / (len(toxic) + len(clean))
     features = np.flatnonzero(in_toxic >= _MIN_DOCUMENTS)
     observed = np.stack([in_toxic[features], in_clean[features]])
     expected = np.outer([toxic_share, 1 - toxic_share], observed.sum(axis=0))
     statistic = 2 * np.sum(observed * np.log(np.maximum(observed, 1) / expected), axis=0)
-    return features[(observed[0] > expected[0]) & (statistic >= _MIN_G_STATISTIC)]
+    lifted = observed[0] / toxic_share >= _MIN_LIFT * observed[1] / (1 - toxic_share)
+    features = features[lifted & (statistic >= _MIN_G_STATISTIC)]
+    return features, toxic_sentences[features], clean_sentences[features]
 
 
-def _fit(clean: pa.Array, toxic: pa.Array, clean_weight: float, training: ToxicityTraining) -> ToxicityModel:
+def _fit(clean: pa.ChunkedArray, toxic: pa.ChunkedArray, clean_weight: float, training: ToxicityTraining) -> ToxicityModel:
     """Maximise the noisy-or likelihood of the document labels by expectation maximisation.
 
     Each pass shares the blame for a toxic document among its sentences' features in proportion to their
     evidence, then sets each weight to its blame per occurrence. Words that merely keep an insult company lose
     their share to it. The log likelihood is concave, so the start does not matter.
     """
-    toxic_texts, toxic_sentences = _tally(toxic, training.bucket_bits)
-    clean_texts, clean_sentences = _tally(clean, training.bucket_bits)
-    suspects = _suspects(toxic_texts, clean_texts, len(toxic) / (len(toxic) + len(clean)))
+    suspects, in_toxic, in_clean = _suspects(clean, toxic, training.bucket_bits)
     column_of = np.full(1 << training.bucket_bits, -1, np.int32)
     column_of[suspects] = np.arange(len(suspects))
-    cells = [
-        np.stack([owners, column_of[features], counts])[:, column_of[features] >= 0]
+    cells = (
+        np.stack([owners, column_of[features], counts], dtype=np.int32)[:, column_of[features] >= 0]
         for owners, features, counts in _occurrences(toxic, training.bucket_bits)
-    ]
-    rows, columns, counts = np.concatenate(cells, axis=1)
-    exposure = toxic_sentences[suspects] + clean_weight * clean_sentences[suspects] + training.penalty
+    )
+    rows, columns, counts = np.concatenate(list(cells), axis=1)
+    exposure = in_toxic + clean_weight * in_clean + training.penalty
 
     fitted, leak = np.full(len(suspects), 0.01), 0.01
     for _ in range(training.iterations):
@@ -164,7 +171,7 @@ def _fit(clean: pa.Array, toxic: pa.Array, clean_weight: float, training: Toxici
         rows, columns, counts = rows[alive], columns[alive], counts[alive]
     weights = np.zeros(1 << training.bucket_bits, np.float32)
     weights[suspects] = fitted
-    return ToxicityModel(weights, leak)
+    return ToxicityModel(weights, round(leak, 12))
 
 
 def train_toxicity_model(
@@ -176,12 +183,12 @@ def train_toxicity_model(
     several texts gives its greatest, and equal texts count once. Unless both labels occur, all texts score 0.
     """
     valid = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    verdicts = materialize(valid.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    clean, toxic = _sample(documents, verdicts, training)
+    label_of = materialize(valid.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    clean, toxic = _sample(documents, label_of, training)
     if not len(clean) or not len(toxic):
         return ToxicityModel(np.zeros(2, np.float32), 0.0)
     # The sample favours the rarer label; weighing it back keeps the scores probabilities.
-    n_labels = dict(verdicts.groupBy("toxic").count().collect())
+    n_labels = dict(label_of.groupBy("toxic").count().collect())
     return _fit(clean, toxic, (n_labels[0] / len(clean)) / (n_labels[1] / len(toxic)), training)
 
 
