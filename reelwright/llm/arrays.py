@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # An odd multiplier for polynomial hashes: 2**64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -49,3 +50,31 @@ def as_lists(bounds: np.ndarray, values) -> pa.ListArray:
 
 def as_structs(**fields) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
+
+
+def pack_lists(bounds: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """Lists of non-negative numbers at seven bits a byte (LEB128), so that small ones are cheap to shuffle."""
+    sizes = np.ones(len(values), np.uint8)
+    for shift in range(7, int(values.max(initial=0)).bit_length(), 7):
+        sizes += values >= 1 << shift
+    starts = bounds_of(sizes)
+    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(values):
+        more = values >= 128
+        data[places] = values.astype(np.uint8) & 127 | more.view(np.uint8) << 7
+        places, values = places[more] + 1, values[more] >> 7
+    buffers = [None, pa.py_buffer(starts[bounds].astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def unpack_lists(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds and the values that ``pack_lists`` was given."""
+    data = np.frombuffer(b"".join(packed.to_pylist()), np.uint8)
+    ends = np.flatnonzero(data < 128)
+    values, sizes = data[ends].astype(np.int64), np.diff(ends, prepend=-1)
+    longer, back = np.flatnonzero(sizes > 1), 1
+    while len(longer):
+        values[longer] = values[longer] << 7 | data[ends[longer] - back] & 127
+        back += 1
+        longer = longer[sizes[longer] > back]
+    return np.searchsorted(ends, bounds_of(pc.binary_length(packed).to_numpy())), values

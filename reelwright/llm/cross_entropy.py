@@ -12,15 +12,15 @@ commonest word pair therefore travels once per block, not once per occurrence.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.llm.arrays import as_lists, bounds_of, mix, owners_of
+from reelwright.llm.arrays import as_structs, bounds_of, mix, owners_of, pack_lists, unpack_lists
 from reelwright.llm.text import chunks_of, limit_batch_bytes, map_texts, slices_by_size, utf8, words_of
 from reelwright.sources.scratch import materialize
 
@@ -28,8 +28,8 @@ from reelwright.sources.scratch import materialize
 _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 _ID_BITS = 20
 _BYTES_PER_TALLY = 16 << 20
-_COUNTS = "block bigint, shard bigint, grams array<bigint>, target array<int>, background array<int>"
-_TOTALS = "block bigint, shard bigint, target array<bigint>, background array<bigint>"
+_COUNTS = "block bigint, shard bigint, gaps binary, target binary, background binary"
+_TOTALS = "block bigint, shard bigint, target binary, background binary"
 _LOSSES = "doc_id bigint, in_target boolean, n_tokens bigint, target_loss double, background_loss double"
 
 
@@ -71,23 +71,20 @@ def _vocabulary(documents: DataFrame, min_share: float) -> tuple[pd.Index, int]:
     return pd.Index(common.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()), total
 
 
-def _encode(texts: Sequence[str], vocabulary: pd.Index) -> pa.Array:
-    """Each text's token ids and an end mark, in UTF-8's variable-length code: common words take one byte."""
+def _encode(texts: Sequence[str], vocabulary: pd.Index) -> pa.StructArray:
+    """Each text's token ids and an end mark, packed; the commonest words take one byte."""
     words = words_of(texts, punctuation=True)
     places = vocabulary.get_indexer(words.hashes.view(np.int64))
-    ids = np.where(places < 0, _UNKNOWN, places + _FIRST_WORD).astype("<u4")
-    points = ids.tobytes().decode("utf-32-le", "surrogatepass")
-    spans = zip(words.bounds[:-1], words.bounds[1:])
-    return pa.array([(points[first:end] + chr(_END)).encode("utf-8", "surrogatepass") for first, end in spans])
+    ids = np.insert(np.where(places < 0, _UNKNOWN, places + _FIRST_WORD), words.bounds[1:], _END)
+    n_tokens = np.diff(words.bounds) + 1
+    return as_structs(tokens=pack_lists(bounds_of(n_tokens), ids), n_tokens=n_tokens)
 
 
 class _Block:
     """The tokens of some documents, and their distinct n-grams of all orders, sorted by shard."""
 
     def __init__(self, documents: pa.Table, order: int, n_shards: int):
-        texts = [tokens.decode("utf-8", "surrogatepass") for tokens in documents["tokens"].to_pylist()]
-        ids = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-        self.bounds = bounds_of([len(text) for text in texts])
+        self.bounds, ids = unpack_lists(documents["tokens"])
         self.owners = owners_of(self.bounds)
         self.in_target = documents["in_target"].to_numpy()[self.owners]
 
@@ -99,24 +96,26 @@ class _Block:
             # End marks stand before a document's first word.
             contexts = np.roll(keys, 1)
             contexts[self.bounds[:-1]] = sum(_END << _ID_BITS * place for place in range(length))
-            keys = contexts << np.uint64(_ID_BITS) | ids
+            keys = contexts << _ID_BITS | ids
         grams = np.concatenate(grams)
-        shards = (mix(grams) % np.uint64(n_shards)).astype(np.int64)
+        shards = (mix(grams.view(np.uint64)) % np.uint64(n_shards)).astype(np.int64)
         by_shard = np.lexsort((grams, shards))
         place = np.empty(len(grams), np.int32)
         place[by_shard] = np.arange(len(grams))
-        self.grams, self.shards = grams[by_shard].view(np.int64), shards[by_shard]
+        self.grams, self.shards = grams[by_shard], shards[by_shard]
         # For each order, the place in ``grams`` of the n-gram that ends at each token.
         self.places = [place[own_codes] for own_codes in codes]
 
     def counts(self, block: int) -> pa.Table:
-        """One row per shard, with the block's n-grams of that shard and their counts in both corpora."""
+        """One row per shard: the block's n-grams there, as gaps between them, and their counts in both corpora."""
         shards, firsts = np.unique(self.shards, return_index=True)
         bounds, size = np.append(firsts, len(self.grams)), len(self.grams)
         target = sum(np.bincount(places[self.in_target], minlength=size) for places in self.places)
         background = sum(np.bincount(places, minlength=size) for places in self.places)
-        lists = {"grams": self.grams, "target": target.astype(np.int32), "background": background.astype(np.int32)}
-        columns = {name: as_lists(bounds, values) for name, values in lists.items()}
+        gaps = np.diff(self.grams, prepend=0)
+        gaps[firsts] = self.grams[firsts]
+        lists = {"gaps": gaps, "target": target, "background": background}
+        columns = {name: pack_lists(bounds, values) for name, values in lists.items()}
         return pa.table({"block": np.full(len(shards), block), "shard": shards, **columns})
 
     def repeats(self) -> Iterator[np.ndarray]:
@@ -139,23 +138,19 @@ class _Block:
 
 def _corpus_totals(counts: pa.Table) -> pa.Table:
     """Within one shard, replace each block's counts by the sums over all blocks."""
-    codes, _ = pd.factorize(pc.list_flatten(counts["grams"]).to_numpy())
-    bounds = bounds_of(pc.list_value_length(counts["grams"]).to_numpy())
+    bounds, gaps = unpack_lists(counts["gaps"])
+    sums = bounds_of(gaps)
+    codes, _ = pd.factorize(sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds)))
     totals = {
-        name: as_lists(bounds, np.bincount(codes, pc.list_flatten(counts[name]).to_numpy()).astype(np.int64)[codes])
+        name: pack_lists(bounds, np.bincount(codes, unpack_lists(counts[name])[1]).astype(np.int64)[codes])
         for name in ("target", "background")
     }
     return pa.table({"block": counts["block"], "shard": counts["shard"], **totals})
 
 
 def _stored_blocks(documents: DataFrame, target_ids: DataFrame, vocabulary: pd.Index, n_blocks: int) -> DataFrame:
-    def encode(texts: Sequence[str]) -> pa.Array:
-        tokens = _encode(texts, vocabulary)
-        return pa.StructArray.from_arrays([tokens, pc.utf8_length(tokens.view(pa.string()))], ["tokens", "n_tokens"])
-
-    encoded = documents.select(
-        F.col("doc_id").cast("bigint"), map_texts("text", "tokens binary, n_tokens bigint", encode).alias("encoded")
-    )
+    tokens = map_texts("text", "tokens binary, n_tokens bigint", partial(_encode, vocabulary=vocabulary))
+    encoded = documents.select(F.col("doc_id").cast("bigint"), tokens.alias("encoded"))
     marks = materialize(target_ids.select("doc_id", F.lit(True).alias("marked")).distinct())
     # Dealing rows in turn evens out the blocks whatever their ids and texts; no score depends on its block.
     block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks))
@@ -189,7 +184,7 @@ def cross_entropy_difference(
         lengths, repeats = np.diff(block.bounds), list(block.repeats())
         result = {"doc_id": rows["doc_id"], "in_target": rows["in_target"], "n_tokens": lengths}
         for model, counted in (("target", block.in_target), ("background", True)):
-            total = pc.list_flatten(totals[model]).to_numpy()
+            _, total = unpack_lists(totals[model])
             scale = sizes["target"] / max(sizes[model], 1)
             others = [scale * (total[places] - own * counted) for places, own in zip(block.places, repeats)]
             n_tokens = scale * (sizes[model] - lengths[block.owners] * counted)
