@@ -17,11 +17,14 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.llm.arrays import as_structs, bounds_of, mix, owners_of, pack_lists, unpack_lists
 from reelwright.llm.text import chunks_of, limit_batch_bytes, map_texts, slices_by_size, utf8, words_of
+from reelwright.operators.frames import union_all
+from reelwright.operators.joins import salted_join
 from reelwright.sources.scratch import materialize
 
 # Token ids; the vocabulary's words follow, commonest first. Zero stands for "no token".
@@ -81,12 +84,18 @@ def _encode(texts: Sequence[str], vocabulary: pd.Index) -> pa.StructArray:
 
 
 class _Block:
-    """The tokens of some documents, and their distinct n-grams of all orders, sorted by shard."""
+    """The tokens of some documents, and their distinct n-grams of all orders, sorted by shard.
 
-    def __init__(self, documents: pa.Table, order: int, n_shards: int):
+    Rows without tokens name the block's target documents, which spares the tokens a join of their own.
+    """
+
+    def __init__(self, rows: pa.Table, order: int, n_shards: int):
+        documents, marks = rows.filter(rows["tokens"].is_valid()), rows.filter(rows["tokens"].is_null())
+        marked = pc.is_in(documents["doc_id"], marks["doc_id"].combine_chunks())
+        self.documents = {"doc_id": documents["doc_id"], "in_target": marked, "n_tokens": documents["n_tokens"]}
         self.bounds, ids = unpack_lists(documents["tokens"])
         self.owners = owners_of(self.bounds)
-        self.in_target = documents["in_target"].to_numpy()[self.owners]
+        self.in_target = marked.to_numpy()[self.owners]
 
         keys, codes, grams = ids, [], []
         for length in range(1, order + 1):
@@ -148,14 +157,12 @@ def _corpus_totals(counts: pa.Table) -> pa.Table:
     return pa.table({"block": counts["block"], "shard": counts["shard"], **totals})
 
 
-def _stored_blocks(documents: DataFrame, target_ids: DataFrame, vocabulary: pd.Index, n_blocks: int) -> DataFrame:
+def _stored_blocks(documents: DataFrame, vocabulary: pd.Index, n_blocks: int) -> DataFrame:
     tokens = map_texts("text", "tokens binary, n_tokens bigint", partial(_encode, vocabulary=vocabulary))
-    encoded = documents.select(F.col("doc_id").cast("bigint"), tokens.alias("encoded"))
-    marks = materialize(target_ids.select("doc_id", F.lit(True).alias("marked")).distinct())
-    # Dealing rows in turn evens out the blocks whatever their ids and texts; no score depends on its block.
+    # Dealing rows by position evens out the blocks whatever their ids and texts; no score depends on its block.
     block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks))
-    rows = encoded.join(marks, "doc_id", "left").withColumns({"in_target": F.isnotnull("marked"), "block": block})
-    return materialize(rows.select("doc_id", "encoded.*", "in_target", "block"))
+    encoded = documents.select(F.col("doc_id").cast("bigint"), tokens.alias("encoded"))
+    return materialize(encoded.select("doc_id", "encoded.*", block.alias("block")))
 
 
 def cross_entropy_difference(
@@ -172,8 +179,11 @@ def cross_entropy_difference(
     """
     vocabulary, n_words = _vocabulary(documents, settings.min_share)
     n_blocks = max(1, -(-(n_words + documents.count()) // settings.block_tokens))
-    stored = _stored_blocks(documents, target_ids, vocabulary, n_blocks)
-    sizes = stored.selectExpr("sum(n_tokens * int(in_target)) AS target", "sum(n_tokens) AS background").first()
+    encoded = _stored_blocks(documents, vocabulary, n_blocks)
+    marks = salted_join(encoded.drop("tokens"), target_ids.select("doc_id").distinct(), ["doc_id"], ["block"])
+    parts = {"target": materialize(marks), "background": encoded}
+    sizes = {model: rows.agg(F.sum("n_tokens")).first()[0] or 0 for model, rows in parts.items()}
+    stored = union_all(parts.values())
     n_ids = len(vocabulary) + _FIRST_WORD - 1
 
     def count(rows: pa.Table) -> pa.Table:
@@ -182,7 +192,7 @@ def cross_entropy_difference(
     def score(rows: pa.Table, totals: pa.Table) -> pa.Table:
         block, totals = _Block(rows, settings.order, n_blocks), totals.sort_by("shard")
         lengths, repeats = np.diff(block.bounds), list(block.repeats())
-        result = {"doc_id": rows["doc_id"], "in_target": rows["in_target"], "n_tokens": lengths}
+        result = dict(block.documents)
         for model, counted in (("target", block.in_target), ("background", True)):
             _, total = unpack_lists(totals[model])
             scale = sizes["target"] / max(sizes[model], 1)
