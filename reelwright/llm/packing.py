@@ -10,9 +10,8 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from reelwright.operators.frames import row_hash, unused_name
+from reelwright.operators.frames import row_hash
 from reelwright.sources.scratch import materialize
 
 # A sequence's id is its stream's number times this, plus its number within the stream.
@@ -60,18 +59,16 @@ class OpenBins:
         return bin_id, self.capacity - room
 
 
-def _place_streams(
-    batches: Iterator[pa.RecordBatch], stream: str, capacity: int, open_bins: int
-) -> Iterator[pa.RecordBatch]:
+def _place_streams(batches: Iterator[pa.RecordBatch], capacity: int, open_bins: int) -> Iterator[pa.RecordBatch]:
     current = bins = None
     for batch in batches:
         places = []
-        for number, length in zip(batch[stream].to_pylist(), batch["length"].to_pylist()):
+        for number, length in zip(batch["stream"].to_pylist(), batch["length"].to_pylist()):
             if number != current:
                 current, bins = number, OpenBins(capacity, open_bins, number * _IDS_PER_STREAM)
             places.append(bins.place(length))
         sequences, offsets = (pa.array([place[part] for place in places], pa.int64()) for part in (0, 1))
-        yield batch.drop_columns(stream).append_column("sequence_id", sequences).append_column("offset", offsets)
+        yield batch.select(["piece"]).append_column("sequence_id", sequences).append_column("offset", offsets)
 
 
 def pack(pieces: DataFrame, capacity: int, open_bins: int = 2048, lots_per_stream: int = 4) -> DataFrame:
@@ -86,14 +83,17 @@ def pack(pieces: DataFrame, capacity: int, open_bins: int = 2048, lots_per_strea
     if min(capacity, open_bins, lots_per_stream) < 1:
         raise ValueError("capacity, open_bins and lots_per_stream must be positive")
     stored = materialize(pieces.drop("sequence_id", "offset"))
-    stream = unused_name("_stream", stored)
-    draw = row_hash(stored)
-    lot = F.pmod(draw, F.lit(max(1, -(-stored.count() // open_bins))))
-    order = unused_name("_order", stored)
-    dealt = stored.withColumns({stream: F.floor(lot / lots_per_stream), order: F.struct(lot, -F.col("length"), draw)})
-    arrivals = dealt.repartition(stream).sortWithinPartitions(stream, order).drop(order)
-    schema = StructType([*stored.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return arrivals.mapInArrow(partial(_place_streams, stream=stream, capacity=capacity, open_bins=open_bins), schema)
+    lot = F.pmod(row_hash(stored), F.lit(max(1, -(-stored.count() // open_bins))))
+    dealt = stored.select(
+        F.floor(lot / lots_per_stream).alias("stream"),
+        F.struct(lot, -F.col("length"), row_hash(stored)).alias("order"),
+        "length",
+        F.struct("*").alias("piece"),
+    )
+    arrivals = dealt.repartition("stream").sortWithinPartitions("stream", "order").drop("order")
+    schema = arrivals.selectExpr("piece", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset").schema
+    placed = arrivals.mapInArrow(partial(_place_streams, capacity=capacity, open_bins=open_bins), schema)
+    return placed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -74,7 +74,8 @@ def test_pushed_predicates_agree_with_spark_and_leave_the_frame_reusable(spark,
     ):
         pushed = read_warc(spark, str(tmp_path), archive.columns, condition)
         assert sorted(pushed.collect()) == sorted(plain.where(condition).collect()) != []
-    assert "PushedFilters: [IsNull(target_uri)]" in pushed._jdf.queryExecution().executedPlan().toString()
+    # The rows are right although Spark tests nothing itself, so the source has done it.
+    assert "isnull" not in pushed._jdf.queryExecution().executedPlan().toString()
     assert archive.where("target_uri IS NULL").union(archive.where("target_uri IS NOT NULL")).count() == len(ROWS)
     assert archive.count() == len(ROWS)
 
