@@ -145,9 +145,9 @@ class Run:
         """The table of documents, keyed by ``doc_key``, from which the serving layer is loaded."""
         return KeyedTable(self.store, f"served/{name}", ["doc_key"])
 
-    def serve(self, name: str, documents: DataFrame) -> DataFrame:
+    def serve(self, name: str, rows: DataFrame) -> DataFrame:
         """Write documents by key, replacing earlier ones."""
-        return self.served(name).upsert(documents)
+        return self.served(name).upsert(rows)
 
     def in_service(self, name: str, at: datetime) -> DataFrame:
         """The documents of a served table that have not expired at a time."""

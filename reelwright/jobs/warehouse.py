@@ -91,6 +91,7 @@ class DayPartitions:
             MonthSums(self.run).note_reload(first, last)
         rows = self.compute(in_range("day_p", first, last)).selectExpr("*", _TAG_OF_DAY)
         replace_range(self.table, rows, day_tag(first), day_tag(last), self.sources)
+        files.write_text(self.run.spark, f"{self._loads}/{uuid.uuid4().hex}", "")
 
     def load_missing(self, first: date | None = None, last: date | None = None) -> None:
         """Store the days that aren't stored yet."""
@@ -107,11 +108,17 @@ class DayPartitions:
 
     def rows(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The rows that the run may see: stored days from their partitions, all others straight from the logs."""
+        self.run.depend_on(f"stored:{self._loads}")
         last = min(filter(None, (last, self.run.setting("last_log_day"))), default=None)
         stored = self._stored_days(first, last)
         unstored = self._unstored(first, last, stored)
         return unstored.unionByName(self.read(first, last)) if stored else unstored
 
+    @property
+    def _loads(self) -> str:
+        """A folder that gains a file with every load, so that results made from the days before are outdated."""
+        return f"{self.table.path}_loads"
+
     def _stored_days(self, first: date | None, last: date | None) -> list[date]:
         low, high = _tag_bounds(first, last)
         tags = {part["partition_tag"] for part in self.table.partitions() if _within(part, low, high, self.sources)}

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from reelwright.jobs import behaviour, drills
+from reelwright.jobs import behaviour, datasets, drills
 from reelwright.jobs.run import Run
 from reelwright.jobs.warehouse import warehouse_table
 from reelwright.plans.behaviour import activity, scores
@@ -122,6 +122,15 @@ def test_closed_months_are_read_from_their_sums_until_a_day_is_reloaded(spark, s
     assert_same_rows(behaviour.total_scores(spark, corrected, **settings), Expected(corrected).table("total_scores"))
 
 
+def test_reloading_a_day_outdates_what_was_built_from_it(spark, small_tables, tmp_path):
+    store = str(tmp_path / "store")
+    behaviour.daily_play_scores(spark, small_tables, JUNE_30, JUNE_30, store=store)
+    corrected = write_tables(tmp_path / "corrected", programs=PROGRAMS, play_log=[play(JUNE_30, "w", 1)])
+    assert tuples(Run(spark, corrected, store=store).latest(datasets.play_history), "uid") == [("v",)]
+    behaviour.daily_play_scores(spark, corrected, JUNE_30, JUNE_30, store=store)
+    assert tuples(Run(spark, corrected, store=store).latest(datasets.play_history), "uid") == [("w",)]
+
+
 def test_the_next_run_day_takes_one_step_and_still_equals_a_recount(spark, tmp_path):
     programs = [movie(n, f"m{n}") for n in range(4)]
     plays = [play(JUNE_10, "again", 0), play(MAY_31, "quiet", 1), play(JUNE_10, "fused", 2), play(JUNE_20, "fused", 3)]
