@@ -2,8 +2,8 @@
 
 A document is toxic if any sentence is, so its score is the noisy-or of its sentences' scores and of a small
 leak, which absorbs labels that no sentence explains. A sentence scores ``1 - exp(-evidence)``, where its
-evidence sums non-negative weights of its distinct words and their stems. Harmless text therefore can neither
-dilute an insult nor add up to one, however long it is.
+evidence sums non-negative weights of its distinct words and their stems. Harmless text therefore cannot
+dilute an insult, however long it is.
 """
 
 from collections.abc import Iterator, Sequence
@@ -144,7 +144,9 @@ def _suspects(clean: pa.ChunkedArray, toxic: pa.ChunkedArray, bucket_bits: int)
     return features, toxic_sentences[features], clean_sentences[features]
 
 
-def _fit(clean: pa.ChunkedArray, toxic: pa.ChunkedArray, clean_weight: float, training: ToxicityTraining) -> ToxicityModel:
+def _fit(
+    clean: pa.ChunkedArray, toxic: pa.ChunkedArray, clean_weight: float, training: ToxicityTraining
+) -> ToxicityModel:
     """Maximise the noisy-or likelihood of the document labels by expectation maximisation.
 
     Each pass shares the blame for a toxic document among its sentences' features in proportion to their
