@@ -14,9 +14,9 @@ from tokenizers import Tokenizer
 from reelwright.llm.arrays import as_lists, bounds_of, owners_of, ranges
 from reelwright.llm.text import limit_batch_bytes, slices_by_size
 
-_BYTES_AT_ONCE = 10 << 20
+_BYTES_AT_ONCE = 5 << 20
 _WORDS_AT_ONCE = 256
-_REMEMBERED_BYTES = 24 << 20
+_REMEMBERED_BYTES = 16 << 20
 # Any white space that a tokenizer keeps, and any merge across it, shows in the ids of this text.
 _SPACING_PROBE = " of the  In\tthe\nit's\r\n1 2 . ,\x0b\x0cé \n\n"
 
@@ -113,6 +113,7 @@ def token_pieces(
             for texts in slices_by_size(batch["text"], _BYTES_AT_ONCE):
                 yield _cut(batch["doc_id"][first : first + len(texts)], *encoder.encode(texts), max_length, end_id)
                 first += len(texts)
+            pa.default_memory_pool().release_unused()
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     texts = documents.select(F.col("doc_id").cast("bigint"), text.alias("text"))
