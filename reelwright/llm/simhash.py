@@ -150,9 +150,10 @@ def drop_near_duplicates(
     Null ids come last. Among rows with equal ids, hashes of the text and then of the other columns decide.
     """
     key = unused_name("_key", documents)
-    identity = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    keyed = documents.withColumn(key, identity)
+    identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    # With the nullable fields that a stored key has, the join below can reuse the shuffle of the window.
+    keyed = documents.withColumn(key, identity.cast("struct<nameless boolean, doc_id bigint, text_hash bigint>"))
     rows = materialize(keyed.select(key, simhash("text", shingle_words).alias("fingerprint")))
     leaders = _with_leaders(rows, key, max_distance).select(F.col("leader").alias(key)).distinct()
     distinct = first_per_key(keyed, [key], [row_hash(documents.drop("text"))])
-    return distinct.join(leaders, key, "left_semi").drop(key)
+    return distinct.join(leaders, key).drop(key)
