@@ -2,7 +2,7 @@
 
 A signature is a common word, its anchor, with a chain of the content words that follow. Texts are compared by
 the Jaccard similarity of their signatures, repeats included. Sets of very different sizes cannot be similar,
-so they are partitioned by length and only neighbouring partitions meet.
+so they are partitioned by length and only neighbouring partitions meet, and only through their rarest signatures.
 """
 
 import math
@@ -111,15 +111,31 @@ def reaches(left: Column | str, right: Column | str, threshold: float = 0.8) ->
 def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     """An inverted index by length partition, in which any two similar sets share a ``bucket``.
 
-    Similar sets overlap so much that they share one of their few smallest signatures. Each set is listed under
-    those, in its own partition and the next.
+    Two sets meet under the rarest signature that they share, and can share only the ``rest`` from there on. A
+    set is listed, in its own partition and the next, wherever that rest is enough for a match; ``reach`` is the
+    largest partner for which it is. So a text with enough words of its own is never listed under boilerplate.
     """
-    size = F.size("signatures")
-    smallest = F.slice(F.sort_array("signatures"), 1, (size - F.ceil(size * threshold - 1e-9) + 1).cast("int"))
-    listed = sets.select("digest", size.alias("size"), F.explode(smallest).alias("signature"))
-    partition = length_partition(F.col("size"), threshold)
-    buckets = F.array(*(F.xxhash64("signature", partition + step) for step in (0, 1)))
-    return listed.select(F.explode(buckets).alias("bucket"), "digest", "size", F.col("digest").alias("root"))
+    held = sets.select("digest", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
+    shared = materialize(held.groupBy("signature").count().where("count > 1"))
+    counted = salted_join(held, shared, ["signature"], ["digest"]).groupBy("digest", "size")
+    ordered = counted.agg(F.sort_array(F.collect_list(F.struct("count", "signature")), asc=False).alias("shared"))
+    listed = ordered.select("digest", "size", F.posexplode("shared.signature").alias("n_commoner", "signature"))
+
+    size, rest = F.col("size"), F.col("n_commoner") + 1
+    reach = F.floor(rest * (1 + 1 / threshold) - size + 1e-6)
+    buckets = F.array(*(F.xxhash64("signature", length_partition(size, threshold) + step) for step in (0, 1)))
+    return listed.where(rest >= threshold * size - 1e-6).select(
+        F.explode(buckets).alias("bucket"), "digest", "size", reach.alias("reach"), F.col("digest").alias("root")
+    )
+
+
+def _undecided(postings: DataFrame) -> DataFrame:
+    """The stored postings that may still give a link: their bucket has another class, and a size within reach."""
+    buckets = postings.groupBy("bucket").agg(
+        F.expr("min(root) <> max(root) AS mixed"), F.min("size").alias("smallest"), F.max("reach").alias("farthest")
+    )
+    members = salted_join(postings, buckets.where("mixed"), ["bucket"], ["digest"])
+    return members.where("reach >= smallest AND size <= farthest").select(*postings.columns)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -139,17 +155,17 @@ def _roots(sets: DataFrame, threshold: float) -> DataFrame:
     roots = sets.selectExpr("digest", "digest AS root").limit(0)
     postings, n_pivots = materialize(_postings(sets, threshold)), 1
     while True:
-        mixed = postings.groupBy("bucket").agg(F.expr("min(root) <> max(root)").alias("mixed")).where("mixed")
-        members = materialize(salted_join(postings, mixed, ["bucket"], ["digest"], "left_semi"))
+        members = materialize(_undecided(postings))
         if members.isEmpty():
             return roots
         # Members of small classes go first: once they have left, a large class needs no comparisons.
         class_sizes = members.groupBy("bucket", "root").count()
         ranked = salted_join(members, class_sizes, ["bucket", "root"], ["digest"])
-        chosen = top_n(ranked, ["bucket"], ["count", "digest"], n_pivots)
-        pivots = materialize(chosen.selectExpr("bucket", "digest AS pivot", "size AS pivot_size", "root AS pivot_root"))
+        chosen = top_n(ranked, ["bucket"], ["count", "size", "digest"], n_pivots)
+        described = (f"{name} AS pivot_{name}" for name in ("size", "reach", "root"))
+        pivots = materialize(chosen.selectExpr("bucket", "digest AS pivot", *described))
         met = salted_join(members, pivots, ["bucket"], ["digest"]).where("root <> pivot_root")
-        pairs = met.where(_sizes_allow(F.col("size"), F.col("pivot_size"), threshold)).select("digest", "pivot")
+        pairs = met.where("size <= pivot_reach AND pivot_size <= reach").select("digest", "pivot")
         links = _verified(materialize(pairs.distinct()), sets, threshold)
         roots = connected_components(roots.union(links)).withColumnRenamed("node", "digest")
 

@@ -46,14 +46,45 @@ def test_sizes_that_can_match_lie_in_neighbouring_partitions(spark):
     assert spark.range(1, 200_000).agg(F.max(apart)).first()[0] == 1
 
 
+def assert_classes_equal_brute_force(spark, rows, threshold=0.8):
+    signatures = [plain_signatures(text) for _, text in rows]
+    roots = smallest_connected(signatures, lambda one, other: plain_jaccard(one, other) >= threshold)
+    found = spots.near_duplicate_classes(documents(spark, rows), threshold).collect()
+    assert Counter(map(tuple, found)) == Counter((doc_id, rows[root][0]) for (doc_id, _), root in zip(rows, roots))
+
+
 def test_classes_equal_brute_force_with_a_crowd_of_near_copies_and_odd_rows(spark):
     crowd = [(n, with_word(prose(1, 200), n, "edit")) for n in range(80)]
     chain = [(100 + n, prose(2, size)) for n, size in enumerate((100, 115, 130, 150, 260))]
-    rows = crowd + chain + ODD_ROWS
-    signatures = [plain_signatures(text) for _, text in rows]
-    roots = smallest_connected(signatures, lambda one, other: plain_jaccard(one, other) >= 0.8)
-    found = spots.near_duplicate_classes(documents(spark, rows)).collect()
-    assert Counter(map(tuple, found)) == Counter((doc_id, rows[root][0]) for (doc_id, _), root in zip(rows, roots))
+    assert_classes_equal_brute_force(spark, crowd + chain + ODD_ROWS)
+
+
+def of_signatures(numbers) -> str:
+    """A text with exactly one signature for each number."""
+    return " ".join(f"the x{number} y z" for number in numbers)
+
+
+def test_sets_exactly_on_the_threshold_are_linked(spark):
+    overlaps = [(4, 0, 1), (8, 1, 1), (8, 0, 2), (12, 1, 2), (28, 3, 4), (3, 0, 1), (8, 1, 2), (27, 3, 4)]
+    texts = [
+        of_signatures(f"{case}n{number}" for number in numbers)
+        for case, (both, left, right) in enumerate(overlaps)
+        for numbers in (range(-left, both), range(both + right))
+    ]
+    assert_classes_equal_brute_force(spark, list(enumerate(texts)))
+
+
+def test_documents_that_share_only_boilerplate_are_not_compared(spark, monkeypatch):
+    compared, verified = [], spots._verified
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(spots, "_verified", counting)
+    texts = [of_signatures([*range(34), *(f"{n}n{own}" for own in range(6 + n % 30))]) for n in range(200)]
+    assert_classes_equal_brute_force(spark, [*enumerate(texts), (200, f"{texts[0]} the end")])
+    assert sum(compared) == 1
 
 
 def test_empty_table(spark):
