@@ -18,6 +18,7 @@ from reelwright.sources import documents
 def factor_recommendations(spark: SparkSession, tables: str, **settings) -> DataFrame:
     """Publish each viewer's lists 'home', 'vip' and 'movie' by the model of the setting ``factors``."""
     run = Run(spark, tables, **settings)
+    run.publish(datasets.factor_lists, by=["list_name"])
     lists = (datasets.factor_home_lists, datasets.factor_paid_lists, datasets.factor_movie_lists)
     return unfold(union_all(run.publish_all(*lists)), "title_id", score="scores")
 
@@ -26,7 +27,7 @@ def factor_recommendations_approx(
     spark: SparkSession, tables: str, recall: float = DEFAULT_RECALL, **settings
 ) -> DataFrame:
     """Nearly the same 'home' lists, through an index, without scoring every title for every viewer."""
-    lists = datasets.factor_home_lists(Run(spark, tables, recall=recall, **settings))
+    lists = datasets.factor_lists(Run(spark, tables, recall=recall, **settings), ["home"])
     return unfold(lists.drop("list_name"), "title_id", score="scores")
 
 

@@ -258,9 +258,16 @@ def theme_lists(run: Run) -> DataFrame:
 # Personal lists
 
 
-def _factor_lists(run: Run, list_name: str) -> DataFrame:
+def factor_lists(run: Run, list_names: Sequence[str] = tuple(by_factors.FACTOR_LISTS)) -> DataFrame:
     inputs = run.gather(factor_model, valid_titles, editor_picks, seen_titles)
-    return by_factors.factor_recommendations(*inputs, run.day, [list_name], run.setting("recall"), run.seed)
+    return by_factors.factor_recommendations(*inputs, run.day, list_names, run.setting("recall"), run.seed)
+
+
+def _factor_lists(run: Run, list_name: str) -> DataFrame:
+    """One kind of list: from the joint search if that is up to date, else from a search for it alone."""
+    if run.current(factor_lists.__name__):
+        return run.latest(factor_lists).where(f"list_name = '{list_name}'")
+    return factor_lists(run, [list_name])
 
 
 def factor_home_lists(run: Run) -> DataFrame:

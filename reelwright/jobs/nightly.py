@@ -36,6 +36,7 @@ def _stages(run: Run) -> dict[str, list[Job]]:
             similarity.similar_mix,
             similarity.similar_mix_vip,
             similarity.people_also_like,
+            candidates.factor_recommendations,
             candidates.channel_recommendations,
             models.viewer_groups,
             charts.cold_start_lists,

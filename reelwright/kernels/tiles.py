@@ -1,4 +1,4 @@
-"""What one task does with one tile of queries and items: a matrix product and a cut."""
+"""What one task does with one tile of queries and items: a matrix product, and a cut for each list."""
 
 from collections.abc import Callable, Iterator
 
@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _CELLS_PER_STEP = 1 << 20
+_LIST_HEAD = ["scope", "query", "cut", "k"]
 _SCALE = 1e9
 # Products of short decimals often end exactly on a half; this keeps float noise from deciding their rounding.
 _HALF = 0.5 + 2e-7
@@ -41,7 +42,7 @@ def best_per_row(scores: np.ndarray, limits: np.ndarray, floor: np.ndarray) -> t
 def _as_lists(queries: pa.Table, row: np.ndarray, items: pa.Array, scores: np.ndarray) -> pa.Table:
     """The queries with their entries, which are in ascending order of ``row``, as ``items`` and ``scores``."""
     offsets = pa.array(np.searchsorted(row, np.arange(len(queries) + 1)), pa.int32())
-    listed = queries.select(["scope", "query", "k"]).append_column("items", pa.ListArray.from_arrays(offsets, items))
+    listed = queries.select(_LIST_HEAD).append_column("items", pa.ListArray.from_arrays(offsets, items))
     return listed.append_column("scores", pa.ListArray.from_arrays(offsets, pa.array(scores)))
 
 
@@ -49,31 +50,51 @@ def _positions(ids: pa.ChunkedArray, among: pa.ChunkedArray) -> np.ndarray:
     return pc.index_in(ids, among.combine_chunks()).fill_null(-1).to_numpy()
 
 
+class _Cut:
+    """One kind of list within a tile: the items that may enter it, and the pairs that may not."""
+
+    def __init__(self, number: int, queries: pa.Table, items: pa.Table, excluded: pa.Table):
+        self.number = number
+        self.columns = np.flatnonzero(items["cuts"].to_numpy() >> number & 1)
+        self.items = items["item"].take(self.columns)
+        barred = excluded.take(np.flatnonzero(excluded["cuts"].to_numpy() >> number & 1))
+        row, column = _positions(barred["query"], queries["query"]), _positions(barred["item"], self.items)
+        self.barred_row, self.barred_column = row[column >= 0], column[column >= 0]
+
+    def lists(self, queries: pa.Table, first: int, all_scores: np.ndarray) -> pa.Table:
+        """The lists of the tile's queries from number ``first`` on, given their scores for all its items."""
+        scores = all_scores.take(self.columns, axis=1) if len(self.columns) < all_scores.shape[1] else all_scores.copy()
+        here = (self.barred_row >= first) & (self.barred_row < first + len(queries))
+        scores[self.barred_row[here] - first, self.barred_column[here]] = -np.inf
+        limits = pc.list_element(queries["sizes"], self.number)
+        row, column, best = best_per_row(scores, limits.to_numpy(), queries["floor"].to_numpy())
+        cut = np.full(len(queries), self.number, np.int32)
+        heads = pa.table([queries["scope"], queries["query"], cut, limits], _LIST_HEAD)
+        return _as_lists(heads, row, self.items.take(column).combine_chunks(), best)
+
+
 def search_tile(tile: pa.Table, scorer: Callable) -> Iterator[pa.RecordBatch]:
-    """Each query's best items in a tile whose rows are queries, items, or excluded pairs (both ids set)."""
+    """Each query's lists in a tile whose rows are queries, items, or excluded pairs (both ids set)."""
     has_query, has_item = pc.is_valid(tile["query"]), pc.is_valid(tile["item"])
     queries = tile.filter(pc.invert(has_item)).combine_chunks()
     items = tile.filter(pc.invert(has_query)).sort_by("item")
     if not len(queries) or not len(items):
         return
-    excluded = tile.select(["query", "item"]).filter(pc.and_(has_query, has_item))
-    barred_row = _positions(excluded["query"], queries["query"])
-    barred_column = _positions(excluded["item"], items["item"])
-    score, item_ids = scorer(items), items["item"].combine_chunks()
-    step = max(1, _CELLS_PER_STEP // len(items))
+    excluded = tile.select(["query", "item", "cuts"]).filter(pc.and_(has_query, has_item))
+    cuts = [_Cut(number, queries, items, excluded) for number in range(len(queries["sizes"][0]))]
+    score, step = scorer(items), max(1, _CELLS_PER_STEP // len(items))
     for first in range(0, len(queries), step):
         some = queries.slice(first, step)
         scores = score(some)
-        barred = (barred_row >= first) & (barred_row < first + step) & (barred_column >= 0)
-        scores[barred_row[barred] - first, barred_column[barred]] = -np.inf
-        row, column, best = best_per_row(scores, some["k"].to_numpy(), some["floor"].to_numpy())
-        yield from _as_lists(some, row, item_ids.take(column), best).to_batches()
+        for cut in cuts:
+            if len(cut.items):
+                yield from cut.lists(some, first, scores).to_batches()
 
 
 def merge_lists(lists: pa.Table) -> pa.Table:
-    """One list per query from the lists that several tiles of one scope have given it; an item counts once."""
+    """One list per query from those that several tiles of one scope and cut have given it; an item counts once."""
     _, firsts, query = np.unique(pc.rank(lists["query"], tiebreaker="dense"), return_index=True, return_inverse=True)
-    queries = lists.select(["scope", "query", "k"]).take(firsts)
+    queries = lists.select(_LIST_HEAD).take(firsts)
     row = np.repeat(query, pc.list_value_length(lists["items"]).to_numpy())
     scores = pc.list_flatten(lists["scores"]).to_numpy()
     items = pc.list_flatten(lists["items"]).combine_chunks()

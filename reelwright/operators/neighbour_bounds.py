@@ -5,14 +5,21 @@ searches its most promising cells. The last score of that list is a floor for it
 visits only those other cells whose bound reaches the floor. Results equal those of ``nearest``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.vectors import distance, mean_vector, norm
-from reelwright.operators.frames import union_all
 from reelwright.operators.joins import salted_join
 from reelwright.operators.lists import draw
-from reelwright.operators.neighbours import NO_FLOOR, SMALLEST_POSITIVE_SCORE, merge_tiles, nearest
+from reelwright.operators.neighbours import (
+    NO_FLOOR,
+    SMALLEST_POSITIVE_SCORE,
+    Sizes,
+    as_asked,
+    merge_tiles,
+    nearest,
+    sizes_of,
+)
 from reelwright.sources.scratch import materialize
 
 CELL_SIZE = 4096
@@ -39,7 +46,7 @@ class BallCells:
         self.metric = metric
         points = self._as_points(items.withColumn("given", F.col("vector")))
         placed = materialize(cells_around_pivots(points, f"ceil(count(*) / {cell_size})", "distance", "balls"))
-        self.members = placed.selectExpr("scope", "cell", "item", "given AS vector")
+        self.members = placed.drop("vector").withColumnRenamed("given", "vector")
         centres = materialize(placed.groupBy("scope", "cell").agg(mean_vector("vector").alias("centre")))
         around = salted_join(placed, centres, ["scope", "cell"], ["item"]).groupBy("scope", "cell")
         radii = around.agg(F.max(distance("vector", "centre")).alias("radius"))
@@ -104,7 +111,7 @@ class PostingCells:
 def nearest_by_bounds(
     queries: DataFrame,
     items: DataFrame,
-    k: int | Column,
+    k: Sizes,
     metric: str = "cosine",
     *,
     excluded: DataFrame | None = None,
@@ -113,24 +120,26 @@ def nearest_by_bounds(
     """The lists of ``nearest`` by 'cosine', 'dot' or 'sparse_cosine'; sparse vectors must share a dimension.
 
     While no scope has more than a few cells' worth of items there is nothing to skip, and all pairs are scored.
+    Lists that are cut together share the lowest of their floors, so search apart one that admits very few items.
     """
     sparse = metric == "sparse_cosine"
     lowest = SMALLEST_POSITIVE_SCORE if sparse else NO_FLOOR
     if items.groupBy("scope").count().where(f"count > {4 * cell_size}").isEmpty():
         return nearest(queries, items, k, metric, excluded=excluded, floor=lowest)
-    query = ["scope", "query"]
+    query, sizes = ["scope", "query"], sizes_of(k)
     cells = PostingCells(items) if sparse else BallCells(items, metric, cell_size)
     barred = excluded and materialize(excluded.join(cells.members.select("scope", "item", "cell"), ["scope", "item"]))
 
     def search(asking: DataFrame, visits: DataFrame) -> DataFrame:
         options = {"excluded": barred, "floor": F.col("floor"), "within": ["scope", "cell"]}
-        return nearest(asking.join(visits, query), cells.members, F.col("k"), metric, **options)
+        return nearest(asking.join(visits, query), cells.members, sizes, metric, **options)
 
-    queries = queries.withColumns({"k": F.lit(k).cast("int"), "floor": F.lit(lowest)})
+    queries = queries.withColumns({"k": F.array_max(F.array(*sizes)), "floor": F.lit(lowest)})
     visited = materialize(cells.first_visits(queries))
-    trial = materialize(queries.join(search(queries, visited), query, "left"))
-    floored = trial.withColumn("floor", F.expr("nvl(try_element_at(scores, k), floor)")).drop("items", "scores")
+    trial = materialize(search(queries, visited))
+    full = trial.where("size(scores) = k").groupBy(*query)
+    lasts = full.agg(F.when(F.count("*") == len(sizes), F.min(F.array_min("scores"))).alias("last"))
+    floored = queries.join(materialize(lasts), query, "left").withColumn("floor", F.nvl("last", "floor")).drop("last")
     remaining = materialize(cells.needed_visits(floored).join(visited, [*query, "cell"], "left_anti"))
-    further = search(floored, remaining).join(trial.select(*query, "k"), query)
-    lists = union_all(found.select(*query, "k", "items", "scores") for found in (trial, further))
-    return merge_tiles(lists.where("items IS NOT NULL"), 2 * (trial.agg(F.sum("k")).first()[0] or 0))
+    entries = 2 * len(sizes) * (queries.agg(F.sum("k")).first()[0] or 0)
+    return as_asked(merge_tiles(trial.unionByName(search(floored, remaining)), entries), k)

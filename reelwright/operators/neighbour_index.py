@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from reelwright.functions.arrays import ordered_list
 from reelwright.functions.draws import Seed
 from reelwright.functions.vectors import mean_vector, norm
-from reelwright.operators.frames import spread
+from reelwright.operators.frames import spread, union_all
 from reelwright.operators.lists import draw, unfold
 from reelwright.operators.neighbour_bounds import cells_around_pivots, nearest_by_bounds
-from reelwright.operators.neighbours import SMALLEST_POSITIVE_SCORE, both_sides, nearest
+from reelwright.operators.neighbours import SMALLEST_POSITIVE_SCORE, Sizes, both_sides, nearest
 from reelwright.operators.ranking import top_n
 from reelwright.sources.scratch import materialize
 
@@ -60,17 +60,28 @@ def nearest_by_cells(
 def search(
     queries: DataFrame,
     items: DataFrame,
-    k: int | Column,
+    k: Sizes,
     metric: str = "cosine",
     *,
     excluded: DataFrame | None = None,
     recall: float = 1.0,
     seed: Seed = 0,
 ) -> DataFrame:
-    """The exact search for a ``recall`` of 1, and the inverted file below that."""
+    """The exact search for a ``recall`` of 1, and below that an inverted file for each list."""
     if recall >= 1:
         return nearest_by_bounds(queries, items, k, metric, excluded=excluded)
-    return nearest_by_cells(queries, items, k, metric, excluded=excluded, recall=recall, seed=seed)
+
+    def indexed(cut: int, size: int | Column) -> DataFrame:
+        options = {"excluded": excluded and _of_cut(excluded, cut), "recall": recall, "seed": seed}
+        return nearest_by_cells(queries, _of_cut(items, cut), size, metric, **options)
+
+    if not isinstance(k, list):
+        return indexed(0, k)
+    return union_all(indexed(cut, size).withColumn("cut", F.lit(cut)) for cut, size in enumerate(k))
+
+
+def _of_cut(rows: DataFrame, cut: int) -> DataFrame:
+    return rows.where(f"bit_get(cuts, {cut}) = 1").drop("cuts") if "cuts" in rows.columns else rows
 
 
 def _only_for(excluded: DataFrame | None, queries: DataFrame) -> DataFrame | None:

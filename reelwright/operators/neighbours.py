@@ -21,6 +21,9 @@ from reelwright.kernels.tiles import merge_lists, search_tile
 from reelwright.operators.frames import task_count, union_all
 from reelwright.sources.scratch import materialize
 
+# The length of one list, or of each of several that are cut from the same scores.
+Sizes = int | Column | list[int | Column]
+
 SCORERS: dict[str, Callable] = {
     "cosine": scorers.cosine_scorer,
     "dot": scorers.dot_scorer,
@@ -29,7 +32,8 @@ SCORERS: dict[str, Callable] = {
 }
 SMALLEST_POSITIVE_SCORE = 1e-9
 NO_FLOOR = -sys.float_info.max
-_LIST_SCHEMA = "scope {scope}, query {query}, k int, items array<{item}>, scores array<double>"
+_LIST_SCHEMA = "scope {scope}, query {query}, cut int, k int, items array<{item}>, scores array<double>"
+_EVERY_CUT = -1
 _FEWEST_QUERIES_PER_TILE = 256
 _ENTRIES_PER_MERGE = 500_000
 _COPIES_WORTH_SPREADING = 16
@@ -52,7 +56,7 @@ DEFAULT_TILE = TileSize()
 def nearest(
     queries: DataFrame,
     items: DataFrame,
-    k: int | Column,
+    k: Sizes,
     metric: str = "cosine",
     *,
     excluded: DataFrame | None = None,
@@ -65,9 +69,14 @@ def nearest(
     Scores are rounded to 9 decimals and ties go by item. Pairs in ``excluded`` and scores below ``floor`` are
     left out before the cut. A query meets the items that share its values of the columns ``within``, and may
     come once for each such combination. Both sides are read twice, so pass stored tables.
+
+    With a list of sizes, each pair is still scored once, and a query gets a row for each size, with its number
+    ``cut`` and the size ``k``. An optional column ``cuts`` has bit n set if an item may enter list n, or if an
+    excluded pair may not.
     """
     within = list(within)
-    queries = queries.withColumns({"k": F.lit(k).cast("int"), "floor": F.lit(floor)})
+    queries = queries.withColumns({"sizes": F.array(*sizes_of(k)), "floor": F.lit(floor)})
+    items, excluded = _with_cuts(items), excluded and _with_cuts(excluded)
     grid = _block_counts(queries, items, within, tile)
     measures = ("sum(query_blocks * item_blocks)", "max(query_blocks)", "max(item_blocks)", "sum(entries)")
     tiles, query_blocks, item_blocks, entries = (value or 1 for value in grid.selectExpr(*measures).first())
@@ -88,18 +97,28 @@ def nearest(
     lists = rows.repartition(tasks, *tile_key).groupBy(*tile_key).applyInArrow(search, schema)
     if item_blocks > 1 or within != ["scope"]:
         lists = merge_tiles(lists, entries)
-    return lists.where("size(items) > 0").drop("k")
+    return as_asked(lists.where("size(items) > 0"), k)
+
+
+def sizes_of(k: Sizes) -> list[Column]:
+    """The length of each list that is asked for."""
+    return [F.lit(size).cast("int") for size in (k if isinstance(k, list) else [k])]
+
+
+def as_asked(lists: DataFrame, k: Sizes) -> DataFrame:
+    """The lists, told apart by ``cut`` and ``k`` only if a list of sizes was asked for."""
+    return lists if isinstance(k, list) else lists.drop("cut", "k")
 
 
 def merge_tiles(lists: DataFrame, entries: int) -> DataFrame:
-    """Merge each query's lists into one of its ``k`` best; ``entries``, their total length, sizes the blocks."""
+    """Merge each query's lists of a cut into its ``k`` best; ``entries``, their total length, sizes the blocks."""
     blocks = entries // _ENTRIES_PER_MERGE + 1
 
     def merge(block: pa.Table) -> pa.Table:
         return merge_lists(block)
 
     dealt = lists.selectExpr("*", f"pmod(xxhash64(query), {blocks}) AS block")
-    grouped = dealt.repartition(min(blocks, _MOST_TASKS), "scope", "block").groupBy("scope", "block")
+    grouped = dealt.repartition(min(blocks, _MOST_TASKS), "scope", "cut", "block").groupBy("scope", "cut", "block")
     return grouped.applyInArrow(merge, lists.schema)
 
 
@@ -109,11 +128,16 @@ def both_sides(vectors: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return vectors.withColumnRenamed("id", "query"), vectors.withColumnRenamed("id", "item"), themselves
 
 
+def _with_cuts(rows: DataFrame) -> DataFrame:
+    return rows if "cuts" in rows.columns else rows.withColumn("cuts", F.lit(_EVERY_CUT))
+
+
 def _block_counts(queries: DataFrame, items: DataFrame, within: list[str], tile: TileSize) -> DataFrame:
     """How many blocks each side is cut into. Few queries get small blocks, to keep all cores busy."""
     cores = queries.sparkSession.sparkContext.defaultParallelism
+    wanted = F.expr("aggregate(sizes, 0, (total, size) -> total + size) AS k")
     counts = (
-        union_all([queries.select(*within, "k"), items.select(*within)])
+        union_all([queries.select(*within, wanted), items.select(*within)])
         .groupBy(*within)
         .agg(F.expr("count(k) AS n_queries"), F.expr("count(*) - count(k) AS n_items"), F.expr("max(k) AS longest"))
     )

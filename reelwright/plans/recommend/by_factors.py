@@ -1,6 +1,6 @@
 """Lists of ``items`` and ``scores`` by the dot product of viewer and title factors."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -59,6 +59,11 @@ def _scopes(conditions: Mapping[str, str]) -> str:
     return f"explode(concat({parts})) AS scope"
 
 
+def _cuts(conditions: Iterable[str]) -> str:
+    """SQL for ``cuts``, in which bit n is set if a row meets the n-th condition."""
+    return " + ".join(f"if({condition}, {1 << bit}, 0)" for bit, condition in enumerate(conditions)) + " AS cuts"
+
+
 def factor_recommendations(
     model: DataFrame,
     titles: DataFrame,
@@ -69,20 +74,22 @@ def factor_recommendations(
     recall: float = 1.0,
     seed: Seed = 0,
 ) -> DataFrame:
-    """Each viewer's best unseen titles per list, with a small boost for editor picks."""
-    lists = {name: FACTOR_LISTS[name] for name in list_names}
+    """Each viewer's best unseen titles per list, with a small boost for editor picks; all from one scoring pass."""
+    lists = [FACTOR_LISTS[name] for name in list_names]
     offered = title_side(model).join(titles, "title_id").join(picks.selectExpr("*", "true AS pick"), "title_id", "left")
     items = offered.selectExpr(
-        _scopes({name: spec.titles for name, spec in lists.items()}),
+        "'all' AS scope",
         "title_id AS item",
         f"if(pick, transform(factors, x -> x * {EDITOR_PICK_WEIGHT}D), factors) AS vector",
-    )
-    queries = viewer_side(model).selectExpr(_scopes(dict.fromkeys(lists, "true")), "uid AS query", "factors AS vector")
-    barred = _scopes({name: seen_lately(run_day, spec.watched_days) for name, spec in lists.items()})
-    excluded = seen.selectExpr(barred, "uid AS query", "title_id AS item")
-    sizes = lookup({name: spec.size for name, spec in lists.items()}, "scope")
+        _cuts(spec.titles for spec in lists),
+    ).where("cuts > 0")
+    queries = viewer_side(model).selectExpr("'all' AS scope", "uid AS query", "factors AS vector")
+    barred = _cuts(seen_lately(run_day, spec.watched_days) for spec in lists)
+    excluded = seen.selectExpr("'all' AS scope", "uid AS query", "title_id AS item", barred).where("cuts > 0")
+    sizes = [spec.size for spec in lists]
     found = search(queries, materialize(items), sizes, "dot", excluded=excluded, recall=recall, seed=seed)
-    return found.selectExpr("scope AS list_name", "query AS uid", "items", "scores")
+    name = F.lit(list(list_names))[F.col("cut")]
+    return found.select(name.alias("list_name"), F.col("query").alias("uid"), "items", "scores")
 
 
 def _of_type(channel: Channel) -> str:

@@ -1,10 +1,12 @@
+from functools import partial
+
 import numpy as np
 import pytest
 
 from reelwright.operators import neighbour_bounds
 from reelwright.operators.lists import unfold
 from reelwright.operators.neighbour_bounds import nearest_by_bounds
-from reelwright.operators.neighbour_index import champion_lists, nearest_by_cells, nearest_by_champions
+from reelwright.operators.neighbour_index import champion_lists, nearest_by_cells, nearest_by_champions, search
 from reelwright.operators.neighbours import SMALLEST_POSITIVE_SCORE, TileSize, both_sides, nearest
 from reelwright.plans.recommend.by_factors import factor_recommendations
 from tests.support import RUN_DAY, cosines, frame, lists_by, tuples
@@ -160,6 +162,31 @@ def test_bounds_change_no_list_despite_copies_zeros_and_exclusions(spark, awkwar
     assert lists_by(unfold(found), "query", "item") == exact
 
 
+@pytest.mark.parametrize(
+    "find",
+    [nearest, partial(nearest, tile=TileSize(16, 11)), partial(nearest_by_bounds, cell_size=8)],
+    ids=["one tile", "many tiles", "bounds"],
+)
+def test_lists_cut_from_the_same_scores_have_their_own_items_exclusions_and_sizes(spark, awkward, find):
+    barred = {(q, i): (q + 3 * i) % 8 for q in range(50) for i in range(50) if (q + i) % 2}
+    excluded = frame(spark, "scope string, query int, item int, cuts int", [("all", *p, n) for p, n in barred.items()])
+    queries, items, _ = both_sides(dense_frame(spark, awkward))
+    sizes = [3, 1, 2]
+    found = unfold(find(queries, items.selectExpr("*", "item % 8 AS cuts"), sizes, "dot", excluded=excluded)).cache()
+    for cut, size in enumerate(sizes):
+        exact = brute_force(awkward @ awkward.T, size, lambda q, i, bit=1 << cut: i & ~barred.get((q, i), 0) & bit)
+        assert lists_by(found.where(found.cut == cut), "query", "item") == exact
+
+
+@pytest.mark.parametrize("recall", [1.0, 0.9])
+def test_a_list_that_admits_no_item_leaves_the_others_whole(spark, awkward, recall):
+    queries, items, themselves = both_sides(dense_frame(spark, awkward))
+    items = items.selectExpr("*", "if(item < 4, 2, 0) AS cuts")
+    found = search(queries, items, [5, 5], "dot", excluded=themselves, recall=recall)
+    whole = {(1, query, item) for query in range(50) for item in range(4) if item != query}
+    assert set(tuples(unfold(found), "cut", "query", "item")) == whole
+
+
 def test_the_share_of_pairs_scored_falls_as_a_clustered_catalogue_grows(spark, pairs_scored):
     chance, shares = np.random.default_rng(6), []
     for size in (200, 1200):

@@ -219,3 +219,11 @@ EVALUATIONS = {
 @pytest.mark.parametrize("name", EVALUATIONS)
 def test_evaluation_matches_the_shifted_statement(job, backtest, name):
     assert_same_rows(job(name), backtest.query(EVALUATIONS[name]))
+
+
+def test_the_three_factor_lists_are_published_from_one_search(job, run):
+    job("factor_recommendations")
+    search = run.store.latest("factor_lists").label
+    for dataset, name in (("factor_home_lists", "home"), ("factor_paid_lists", "vip"), ("factor_movie_lists", "movie")):
+        assert run.store.latest(dataset).manifest["inputs"]["dataset:factor_lists"] == search
+        assert tuples(run.store.read(dataset).select("list_name").distinct()) == [(name,)]
