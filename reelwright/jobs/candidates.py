@@ -18,7 +18,7 @@ from reelwright.sources import documents
 def factor_recommendations(spark: SparkSession, tables: str, **settings) -> DataFrame:
     """Publish each viewer's lists 'home', 'vip' and 'movie' by the model of the setting ``factors``."""
     run = Run(spark, tables, **settings)
-    run.publish(datasets.factor_lists, by=["list_name"])
+    run.publish(datasets.factor_lists)
     lists = (datasets.factor_home_lists, datasets.factor_paid_lists, datasets.factor_movie_lists)
     return unfold(union_all(run.publish_all(*lists)), "title_id", score="scores")
 
