@@ -8,6 +8,9 @@ punctuation count as words, since much junk shows only in them.
 The n-gram counts never sit in one place. Documents are dealt into blocks; each block sends its own counts,
 once per distinct n-gram, to the shard that owns the n-gram, and gets the corpus totals back. Even the
 commonest word pair therefore travels once per block, not once per occurrence.
+
+Nor does the vocabulary, which holds every word that occurs at least twice. Only the common words are broadcast;
+a block asks the shards that own its other words for their ids.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,16 +24,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.llm.arrays import as_structs, bounds_of, mix, owners_of, pack_lists, unpack_lists
+from reelwright.llm.arrays import as_lists, as_structs, bounds_of, mix, owners_of, pack_lists, unpack_lists
 from reelwright.llm.text import chunks_of, limit_batch_bytes, map_texts, slices_by_size, utf8, words_of
 from reelwright.operators.frames import union_all
 from reelwright.operators.joins import salted_join
 from reelwright.sources.scratch import materialize
 
-# Token ids; the vocabulary's words follow, commonest first. Zero stands for "no token".
+# Token ids; the common words follow, commonest first, and then the rare ones. Zero stands for "no token".
 _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-_ID_BITS = 20
+_MIN_COUNT = 2
+# An n-gram's key is its ids side by side. If they do not fit, it is a hash with a bit that no packed key has.
+_PACKED_BITS = 62
+_HASHED = 1 << _PACKED_BITS
 _BYTES_PER_TALLY = 16 << 20
+_REQUESTS = "block bigint, shard bigint, words array<bigint>"
+_RARE_IDS = "block bigint, shard bigint, rare_ids binary"
 _COUNTS = "block bigint, shard bigint, gaps binary, target binary, background binary"
 _TOTALS = "block bigint, shard bigint, target binary, background binary"
 _LOSSES = "doc_id bigint, in_target boolean, n_tokens bigint, target_loss double, background_loss double"
@@ -40,20 +48,19 @@ _LOSSES = "doc_id bigint, in_target boolean, n_tokens bigint, target_loss double
 class NGramSettings:
     """The shape of both models.
 
-    The vocabulary holds the words that occur at least twice and make up at least ``min_share`` of the corpus,
-    so it has at most ``1 / min_share`` entries; all others are counted as one unknown word. ``prior`` is the
-    weight, in occurrences, that a context gives to the estimate of the next shorter one. ``block_tokens``
-    sizes the work of a task and does not change the result.
+    ``prior`` is the weight, in occurrences, that a context gives to the estimate of the next shorter one.
+    Words that make up at least ``broadcast_share`` of the corpus are broadcast, at most ``1 / broadcast_share``
+    of them, and ``block_tokens`` sizes the work of a task. Neither of these two changes the result.
     """
 
     order: int = 2
-    min_share: float = 1e-6
+    broadcast_share: float = 1e-6
     prior: float = 1000.0
     block_tokens: int = 600_000
 
     def __post_init__(self):
-        if not 1 <= self.order <= 3 or self.min_share < 1e-6 or self.prior <= 0:
-            raise ValueError("order must be from 1 to 3, min_share at least 1e-6, and prior positive")
+        if not 1 <= self.order <= 3 or self.broadcast_share < 1e-6 or self.prior <= 0:
+            raise ValueError("order must be from 1 to 3, broadcast_share at least 1e-6, and prior positive")
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,48 +71,109 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": words, "n": counts})
 
 
-def _vocabulary(documents: DataFrame, min_share: float) -> tuple[pd.Index, int]:
-    """The hashes of the vocabulary's words, commonest first, and the number of words in the corpus."""
+@dataclass(frozen=True)
+class _Vocabulary:
+    """The hashes of the common words, commonest first, and of the rare ones; ``size`` counts both."""
+
+    common: pd.Index
+    rare: DataFrame
+    size: int
+
+
+def _vocabulary(documents: DataFrame, broadcast_share: float) -> tuple[_Vocabulary, int]:
+    """The words that occur at least twice, and the number of words in the corpus."""
     limit_batch_bytes(documents.sparkSession)
     tallies = documents.select(utf8("text").alias("text")).mapInArrow(_word_counts, "word bigint, n bigint")
     counts = materialize(tallies.groupBy("word").agg(F.sum("n").alias("n")))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    common = counts.where(F.col("n") >= max(2, min_share * total)).toArrow()
-    return pd.Index(common.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()), total
+    repeated = F.col("n") >= _MIN_COUNT
+    total, size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(repeated)).first()
+    frequent = F.col("n") >= broadcast_share * total
+    common = counts.where(repeated & frequent).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    rare = counts.where(repeated & ~frequent).select("word")
+    return _Vocabulary(pd.Index(common["word"].to_numpy()), rare, size), total
+
 
+def _encode(texts: Sequence[str], common: pd.Index) -> pa.StructArray:
+    """Each text's token ids and an end mark, packed; the commonest words take one byte.
 
-def _encode(texts: Sequence[str], vocabulary: pd.Index) -> pa.StructArray:
-    """Each text's token ids and an end mark, packed; the commonest words take one byte."""
+    Words that are not common are unknown for now, and ``pending`` lists their hashes in the text's order.
+    """
     words = words_of(texts, punctuation=True)
-    places = vocabulary.get_indexer(words.hashes.view(np.int64))
+    hashes = words.hashes.view(np.int64)
+    places = common.get_indexer(hashes)
     ids = np.insert(np.where(places < 0, _UNKNOWN, places + _FIRST_WORD), words.bounds[1:], _END)
+    others = np.flatnonzero(places < 0)
+    pending = as_lists(np.searchsorted(others, words.bounds), hashes[others])
     n_tokens = np.diff(words.bounds) + 1
-    return as_structs(tokens=pack_lists(bounds_of(n_tokens), ids), n_tokens=n_tokens)
+    return as_structs(tokens=pack_lists(bounds_of(n_tokens), ids), pending=pending, n_tokens=n_tokens)
+
+
+def _pending_words(documents: pa.Table, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct pending words, sorted by shard and hash, and the place of each occurrence among them."""
+    words, codes = np.unique(pc.list_flatten(documents["pending"]).to_numpy(), return_inverse=True)
+    by_shard = np.argsort(words % n_shards, kind="stable")
+    return words[by_shard], np.argsort(by_shard)[codes]
+
+
+def _rare_ids(encoded: DataFrame, vocabulary: _Vocabulary, n_shards: int) -> DataFrame:
+    """One row per block and shard: the ids of the block's pending words there. A word seen once stays unknown."""
+    first_id = _FIRST_WORD + len(vocabulary.common)
+
+    def ask(rows: pa.Table) -> pa.Table:
+        words, _ = _pending_words(rows, n_shards)
+        shards, firsts = np.unique(words % n_shards, return_index=True)
+        lists = as_lists(np.append(firsts, len(words)), words)
+        return pa.table({"block": np.full(len(shards), rows["block"][0].as_py()), "shard": shards, "words": lists})
+
+    def answer(requests: pa.Table, owned: pa.Table) -> pa.Table:
+        bounds = bounds_of(pc.list_value_length(requests["words"]).to_numpy())
+        places = pd.Index(np.sort(owned["word"].to_numpy())).get_indexer(pc.list_flatten(requests["words"]).to_numpy())
+        # The shards take the ids in turn, so none needs to know how many words the others own.
+        ids = first_id + places * n_shards + requests["shard"].to_numpy()[owners_of(bounds)]
+        packed = pack_lists(bounds, np.where(places < 0, _UNKNOWN, ids))
+        return pa.table({"block": requests["block"], "shard": requests["shard"], "rare_ids": packed})
+
+    requests = encoded.select("block", "pending").groupBy("block").applyInArrow(ask, _REQUESTS)
+    owned = vocabulary.rare.withColumn("shard", F.pmod("word", F.lit(n_shards)))
+    return materialize(requests.groupBy("shard").cogroup(owned.groupBy("shard")).applyInArrow(answer, _RARE_IDS))
+
+
+def _gram_keys(contexts: np.ndarray, ids: np.ndarray, id_bits: int) -> np.ndarray:
+    """The key of each context followed by a token. The empty context has the key zero."""
+    keys = contexts << id_bits | ids
+    wide = np.flatnonzero((contexts >= _HASHED) | (ids >= 1 << id_bits))
+    hashes = mix(mix(contexts[wide].view(np.uint64)) + ids[wide].view(np.uint64))
+    keys[wide] = hashes.view(np.int64) & (_HASHED - 1) | _HASHED
+    return keys
 
 
 class _Block:
     """The tokens of some documents, and their distinct n-grams of all orders, sorted by shard.
 
-    Rows without tokens name the block's target documents, which spares the tokens a join of their own.
+    Rows without tokens name the block's target documents or bring the ids of its pending words, which spares
+    the tokens joins of their own.
     """
 
-    def __init__(self, rows: pa.Table, order: int, n_shards: int):
-        documents, marks = rows.filter(rows["tokens"].is_valid()), rows.filter(rows["tokens"].is_null())
+    def __init__(self, rows: pa.Table, order: int, n_shards: int, id_bits: int):
+        documents, others = rows.filter(rows["tokens"].is_valid()), rows.filter(rows["tokens"].is_null())
+        marks, answers = others.filter(others["shard"].is_null()), others.filter(others["shard"].is_valid())
         marked = pc.is_in(documents["doc_id"], marks["doc_id"].combine_chunks())
         self.documents = {"doc_id": documents["doc_id"], "in_target": marked, "n_tokens": documents["n_tokens"]}
         self.bounds, ids = unpack_lists(documents["tokens"])
+        _, rare_ids = unpack_lists(answers.sort_by("shard")["rare_ids"])
+        ids[ids == _UNKNOWN] = rare_ids[_pending_words(documents, n_shards)[1]]
         self.owners = owners_of(self.bounds)
         self.in_target = marked.to_numpy()[self.owners]
 
-        keys, codes, grams = ids, [], []
-        for length in range(1, order + 1):
+        contexts, start, codes, grams = np.zeros_like(ids), 0, [], []
+        for _ in range(order):
+            keys = _gram_keys(contexts, ids, id_bits)
             own_codes, own_grams = pd.factorize(keys)
             codes.append(own_codes + sum(map(len, grams)))
             grams.append(own_grams)
             # End marks stand before a document's first word.
-            contexts = np.roll(keys, 1)
-            contexts[self.bounds[:-1]] = sum(_END << _ID_BITS * place for place in range(length))
-            keys = contexts << _ID_BITS | ids
+            contexts, start = np.roll(keys, 1), start << id_bits | _END
+            contexts[self.bounds[:-1]] = start
         grams = np.concatenate(grams)
         shards = (mix(grams.view(np.uint64)) % np.uint64(n_shards)).astype(np.int64)
         by_shard = np.lexsort((grams, shards))
@@ -157,8 +225,8 @@ def _corpus_totals(counts: pa.Table) -> pa.Table:
     return pa.table({"block": counts["block"], "shard": counts["shard"], **totals})
 
 
-def _stored_blocks(documents: DataFrame, vocabulary: pd.Index, n_blocks: int) -> DataFrame:
-    tokens = map_texts("text", "tokens binary, n_tokens bigint", partial(_encode, vocabulary=vocabulary))
+def _stored_blocks(documents: DataFrame, common: pd.Index, n_blocks: int) -> DataFrame:
+    tokens = map_texts("text", "tokens binary, pending array<bigint>, n_tokens bigint", partial(_encode, common=common))
     # Dealing rows by position evens out the blocks whatever their ids and texts; no score depends on its block.
     block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_blocks))
     encoded = documents.select(F.col("doc_id").cast("bigint"), tokens.alias("encoded"))
@@ -172,25 +240,28 @@ def cross_entropy_difference(
 
     Returns doc_id, in_target, n_tokens (words and the end mark), target_loss and background_loss in bits per
     token, and ``score``, the first minus the second: the lower, the more like the target. A document's own
-    counts are left out of both models when it is scored, so it cannot vouch for itself.
+    counts are left out of both models when it is scored, so it cannot vouch for itself. Words that occur only
+    once in the corpus are counted as one unknown word.
 
     A null or blank text is the end mark alone. Repeated rows are counted and scored each time; rows without
     an id are never in the target. With an empty target all scores are 0, and no rows give no rows.
     """
-    vocabulary, n_words = _vocabulary(documents, settings.min_share)
+    vocabulary, n_words = _vocabulary(documents, settings.broadcast_share)
     n_blocks = max(1, -(-(n_words + documents.count()) // settings.block_tokens))
-    encoded = _stored_blocks(documents, vocabulary, n_blocks)
+    encoded = _stored_blocks(documents, vocabulary.common, n_blocks)
     marks = salted_join(encoded.drop("tokens"), target_ids.select("doc_id").distinct(), ["doc_id"], ["block"])
     parts = {"target": materialize(marks), "background": encoded}
     sizes = {model: rows.agg(F.sum("n_tokens")).first()[0] or 0 for model, rows in parts.items()}
-    stored = union_all(parts.values())
-    n_ids = len(vocabulary) + _FIRST_WORD - 1
+    stored = union_all([*parts.values(), _rare_ids(encoded, vocabulary, n_blocks)])
+    n_ids = vocabulary.size + _FIRST_WORD - 1
+    # One bit to spare, since shards of unequal size leave gaps between the ids.
+    id_bits = min(n_ids.bit_length() + 1, _PACKED_BITS // settings.order)
 
     def count(rows: pa.Table) -> pa.Table:
-        return _Block(rows, settings.order, n_blocks).counts(rows["block"][0].as_py())
+        return _Block(rows, settings.order, n_blocks, id_bits).counts(rows["block"][0].as_py())
 
     def score(rows: pa.Table, totals: pa.Table) -> pa.Table:
-        block, totals = _Block(rows, settings.order, n_blocks), totals.sort_by("shard")
+        block, totals = _Block(rows, settings.order, n_blocks, id_bits), totals.sort_by("shard")
         lengths, repeats = np.diff(block.bounds), list(block.repeats())
         result = dict(block.documents)
         for model, counted in (("target", block.in_target), ("background", True)):

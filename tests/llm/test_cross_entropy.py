@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from reelwright.llm import cross_entropy
 from reelwright.llm.cross_entropy import NGramSettings, cross_entropy_difference
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import frame
@@ -13,7 +14,7 @@ def plain_losses(rows: list[tuple], target: set[int], settings: NGramSettings) -
     """doc_id, n_tokens, target loss and background loss of each row, with all counts in dictionaries."""
     split = [re.findall(r"\w+|[^\s\0]", (text or "").lower()) for _, text in rows]
     frequency = Counter(word for words in split for word in words)
-    vocabulary = {word for word, n in frequency.items() if n >= max(2, settings.min_share * frequency.total())}
+    vocabulary = {word for word, n in frequency.items() if n >= 2}
     padded = [["$", "$", *(word if word in vocabulary else "?" for word in words), "$"] for words in split]
     orders = range(1, settings.order + 1)
     own = [Counter(tuple(ids[end - n : end]) for end in range(3, len(ids) + 1) for n in orders) for ids in padded]
@@ -58,6 +59,24 @@ def test_losses_equal_brute_force_also_on_odd_rows(spark, order, block_tokens):
         assert row[3:] == pytest.approx((*losses, losses[0] - losses[1]))
 
 
+def test_a_word_seen_twice_counts_however_small_its_share(spark):
+    rows = [(1, "the heron"), (2, "the heron"), (3, "the gasket"), (4, "the gasket"), (5, "once"), (6, "the " * 999)]
+    settings = NGramSettings(2, 0.01, 20.0, 100)
+    found = cross_entropy_difference(documents(spark, rows), ids(spark, [1]), settings).orderBy("doc_id").collect()
+    assert found[1].score < found[2].score
+    for row, (_, _, *losses) in zip(found, plain_losses(rows, {1}, settings), strict=True):
+        assert row[3:5] == pytest.approx(losses)
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_losses_stay_the_same_without_a_broadcast_and_with_ids_too_wide_to_pack(spark, monkeypatch, order):
+    monkeypatch.setattr(cross_entropy, "_PACKED_BITS", 7 * order)
+    rows, settings = [(n, prose(n % 20, 40)) for n in range(30)], NGramSettings(order, 1.0, 20.0, 400)
+    found = cross_entropy_difference(documents(spark, rows), ids(spark, [1, 2]), settings).orderBy("doc_id").collect()
+    for row, (_, _, *losses) in zip(found, plain_losses(rows, {1, 2}, settings), strict=True):
+        assert row[3:5] == pytest.approx(losses)
+
+
 def test_unlabelled_documents_like_the_target_score_lowest(spark):
     corpus = documents(spark, [(n, prose(n, 100, "es" if n % 4 == 0 else "en")) for n in range(200)])
     scored = cross_entropy_difference(corpus, ids(spark, range(0, 100, 4))).where("doc_id >= 100")
