@@ -7,11 +7,16 @@ the window holds, with repeats counted.
 
 Windows with too little benchmark material to reach the threshold for any item are skipped before they are
 fingerprinted. That bound is exact, so it saves nearly all the work and changes no result.
+
+A window can reach the threshold and still lie outside the radius, as when one long foreign token dominates its
+fingerprint. An index of each item's rarest shingles therefore supplies every window that could beat what the
+fingerprints found, so the result is that of comparing all windows with all items.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -38,8 +43,8 @@ _SLACK = 1e-6
 class Matching:
     """What counts as a match.
 
-    At a similarity of 0.8, fingerprints differ in 13 bits on average, with a deviation of 3. The radius lies
-    three deviations above that, and a passage gets several chances, as overlapping windows hold it.
+    Every item with a window at or above ``threshold`` is found. Windows whose fingerprint is within ``radius``
+    bits of an item's are verified first; the radius does not change the result.
     """
 
     shingle_words: int = 5
@@ -98,6 +103,15 @@ class BenchmarkIndex:
         self.maybe_known = np.zeros(1 << _FILTER_BITS, bool)
         self.maybe_known[items.hashes >> np.uint64(64 - _FILTER_BITS)] = True
 
+        # An item's anchors are its rarest shingles, so many that no window reaches the threshold without one.
+        _, codes, counts = np.unique(items.hashes, return_inverse=True, return_counts=True)
+        order = np.lexsort((counts[codes], owners))
+        totals = bounds_of(items.letters[order])
+        before = totals[:-1] - totals[items.bounds[owners]]
+        anchors = order[before <= (1 - matching.threshold + _SLACK) * self.weights[owners]]
+        anchors = anchors[np.argsort(items.hashes[anchors])]
+        self.sizes, self.anchors, self.anchor_items = sizes, items.hashes[anchors], owners[anchors]
+
     def _promising_windows(self, shingles: Shingles) -> Iterator[tuple[int, int, int, np.ndarray]]:
         """Text, item size, window width, and the first shingles of the windows that may reach the threshold."""
         suspects = np.flatnonzero(self.maybe_known[shingles.hashes >> np.uint64(64 - _FILTER_BITS)])
@@ -114,7 +128,8 @@ class BenchmarkIndex:
                 width = min(size, end - first)
                 starts = np.arange(max(first, at[0] - width + 1), min(at[-1], end - width) + 1)
                 reach = totals[np.searchsorted(at, starts + width)] - totals[np.searchsorted(at, starts)]
-                yield text, size, width, starts[reach >= needed]
+                if reach.max() >= needed:
+                    yield text, size, width, starts[reach >= needed]
 
     def _candidates(self, shingles: Shingles, size: int, width: int, starts: np.ndarray) -> Iterator[tuple[int, int]]:
         """Pairs of a window's first shingle and an item of this size within the radius."""
@@ -124,6 +139,24 @@ class BenchmarkIndex:
             for start, fingerprint in zip(some.tolist(), weighted_simhash(hashes[some], letters[some])):
                 yield from ((start, item) for item in self.index.near(fingerprint, size).tolist())
 
+    def _anchored(
+        self, shingles: Shingles, size: int, width: int, starts: np.ndarray
+    ) -> Iterator[tuple[int, int, float]]:
+        """First shingle, item and an upper bound on the similarity, for every pair that may reach the threshold."""
+        hashes, offsets = shingles.hashes[starts[0] : starts[-1] + width], starts - starts[0]
+        order = np.argsort(hashes)
+        ordered = hashes[order]
+        items = np.unique(self.anchor_items[equal_positions(self.anchors, np.unique(ordered))[1]])
+        for item in items[self.sizes[items] == size].tolist():
+            span = slice(*self.items.bounds[item : item + 2])
+            own, firsts = np.unique(self.items.hashes[span], return_index=True)
+            entries, found = equal_positions(ordered, own)
+            by_place = np.argsort(order[found])
+            at, totals = order[found[by_place]], bounds_of(self.items.letters[span][firsts[entries[by_place]]])
+            held = totals[np.searchsorted(at, offsets + width)] - totals[np.searchsorted(at, offsets)]
+            reach = np.minimum(held / self.weights[item], 1)
+            yield from ((int(starts[n]), item, reach[n]) for n in np.flatnonzero(reach >= self.matching.threshold))
+
     def _similarity(self, window: np.ndarray, item: int) -> float:
         span = slice(*self.items.bounds[item : item + 2])
         own = self.items.hashes[span].tolist()
@@ -136,9 +169,15 @@ class BenchmarkIndex:
         shingles = shingles_of(texts, self.matching.shingle_words)
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
         for text, size, width, starts in self._promising_windows(shingles):
-            for start, item in self._candidates(shingles, size, width, starts):
+            near = ((start, item, 1.0) for start, item in self._candidates(shingles, size, width, starts))
+            ranks: dict[int, tuple[float, int]] = {}
+            for start, item, reach in chain(near, self._anchored(shingles, size, width, starts)):
+                to_beat = ranks.get(item, (self.matching.threshold, -np.inf))
+                if (reach, -start) <= to_beat:
+                    continue
                 similarity = self._similarity(shingles.hashes[start : start + width], item)
-                if similarity >= self.matching.threshold and similarity > best.get((text, item), [0])[0]:
+                if (similarity, -start) > to_beat:
+                    ranks[item] = similarity, -start
                     best[text, item] = similarity, shingles.starts[start], shingles.ends[start + width - 1]
         similarities, starts, ends = np.array(list(best.values())).reshape(-1, 3).T
         ids = pa.array([self.item_ids[item] for _, item in best], pa.int64())

@@ -54,6 +54,26 @@ def test_matches_equal_brute_force_over_all_windows():
     assert {(n, one["item_id"]): one["similarity"] for n, own in enumerate(matches) for one in own} == expected
 
 
+@pytest.mark.parametrize("length", [64, 200])
+def test_a_long_foreign_token_hides_no_item(length):
+    # The hexadecimal tokens are made up for the test.
+    chance = random.Random(length)
+    texts = [with_word(ITEMS[4], 30, chance.randbytes(length // 2).hex()) for _ in range(200)]
+    matches = BenchmarkIndex(range(5), ITEMS, Matching()).matches(texts).to_pylist()
+    found = [[(one["item_id"], one["similarity"]) for one in own] for own in matches]
+    assert found.count([]) == 0
+    assert found == [[(4, best_similarity(text, ITEMS[4]))] for text in texts]
+
+
+def test_a_window_near_one_item_also_matches_those_beyond_the_radius():
+    items = [ITEMS[4], *(with_word(ITEMS[4], place, "changed") for place in (0, 30, 59))]
+    texts = [f"{prose(1, 20)} {item} {prose(2, 20)} {item}" for item in items]
+    narrow, wide = (BenchmarkIndex(range(4), items, Matching(radius=radius)).matches(texts) for radius in (0, 64))
+    for found, expected in zip(narrow.to_pylist(), wide.to_pylist(), strict=True):
+        assert len(found) == 4
+        assert {one["item_id"]: one for one in found} == {one["item_id"]: one for one in expected}
+
+
 @pytest.mark.parametrize("block_chars", [1 << 20, 500])
 def test_odd_rows_and_blocks(spark, block_chars):
     shouted = ITEMS[3].upper().replace(" ", " |\n")
