@@ -1,15 +1,17 @@
 """Token ids of whole documents, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from reelwright.llm.arrays import as_lists, bounds_of, owners_of, ranges
 from reelwright.llm.text import limit_batch_bytes, slices_by_size
@@ -19,6 +21,11 @@ _WORDS_AT_ONCE = 256
 _REMEMBERED_BYTES = 16 << 20
 # Any white space that a tokenizer keeps, and any merge across it, shows in the ids of this text.
 _SPACING_PROBE = " of the  In\tthe\nit's\r\n1 2 . ,\x0b\x0cé \n\n"
+# The first UTF-8 bytes of all white space beyond ASCII.
+_WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+
+# Documents' ids, their token ids end to end, and the bounds of each document's token ids.
+Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,11 +33,37 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
+def _cut_before_spaces(texts: pa.Array, opens_word: np.ndarray) -> pa.ListArray:
+    """Each text, cut before every space whose next byte is true in ``opens_word``. No byte is copied or lost."""
+    texts = texts.cast(pa.string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data, starts = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+    spaces, cuts = np.flatnonzero(data[:-1] == ord(" ")), np.zeros(len(data) + 1, bool)
+    cuts[spaces] = opens_word[data[spaces + 1]]
+    # What follows a text's last byte belongs to the next text.
+    cuts[starts[1:] - 1] = False
+    cuts[starts] = True
+    edges = np.flatnonzero(cuts)
+    buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(data)]
+    return as_lists(np.searchsorted(edges, starts), pa.Array.from_buffers(pa.string(), len(edges) - 1, buffers))
+
+
+def _word_cutter(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
+    """How to cut texts where this tokenizer would cut them anyway."""
+    if not isinstance(tokenizer.pre_tokenizer, ByteLevel):
+        return pc.ascii_split_whitespace
+    added = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
+    opens_word = np.arange(256) > ord(" ")
+    opens_word[[*_WHITE_SPACE_LEADS, *added]] = False
+    return partial(_cut_before_spaces, opens_word=opens_word)
+
+
 class _Encoder:
     """Encodes texts within one Python worker.
 
-    If the tokenizer drops white space, a text's ids are those of its words in order. Each distinct word is
-    then encoded only once, which is several times faster. Other tokenizers get whole texts.
+    If the tokenizer drops white space, or starts anew at the space before a word, a text's ids are those of its
+    words in order. Each distinct word is then encoded only once, which is several times faster. Other
+    tokenizers get whole texts.
     """
 
     def __init__(self, definition: str, special_strings_as_text: bool):
@@ -39,6 +72,7 @@ class _Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = special_strings_as_text
         self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self.cut = _word_cutter(self.tokenizer)
         probe = pa.array([_SPACING_PROBE])
         self.encode = self._by_word if np.array_equal(self._by_word(probe)[0], self._whole(probe)[0]) else self._whole
 
@@ -65,18 +99,50 @@ class _Encoder:
         return found.take(np.argsort(np.concatenate([known, unknown])))
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
+        split = self.cut(texts)
         coded = pc.list_flatten(split).cast(pa.string()).dictionary_encode()
         ids = self._look_up(coded.dictionary).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()].astype(np.int64)
 
 
-def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, max_length: int, end_id: int) -> pa.RecordBatch:
-    ended, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
+def encodable(text: Column | str) -> Column:
+    """A text as tokenizers take it: null is empty, and invalid bytes are the replacement character."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
+def document_encoder(
+    spark: SparkSession, tokenizer_path: str, end_id: int, special_strings_as_text: bool = False
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Encoded]]:
+    """A function for tasks that encodes batches of doc_id and ``encodable`` text, ending each with ``end_id``.
+
+    Only the submitting machine needs the tokenizer's file.
+    """
+    limit_batch_bytes(spark)
+    # A worker keeps its copy of a broadcast from task to task, and with it the encoder and its remembered words.
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Encoded]:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"], special_strings_as_text)
+        encoder = shared.value["encoder"]
+        for batch in batches:
+            first = 0
+            for texts in slices_by_size(batch["text"], _BYTES_AT_ONCE):
+                ids, bounds = encoder.encode(texts)
+                ended = np.insert(ids, bounds[1:], end_id)
+                yield batch["doc_id"][first : first + len(texts)], ended, bounds + np.arange(len(bounds))
+                first += len(texts)
+            pa.default_memory_pool().release_unused()
+
+    return encode
+
+
+def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, max_length: int) -> pa.RecordBatch:
+    sizes = np.diff(bounds)
     counts = -(-sizes // max_length)
     owner, piece = owners_of(bounds_of(counts)), ranges(np.zeros_like(counts), counts)
     length = np.minimum(sizes[owner] - piece * max_length, max_length)
-    buffers = [None, pa.py_buffer((4 * bounds_of(length)).astype(np.int32)), pa.py_buffer(ended)]
+    buffers = [None, pa.py_buffer((4 * bounds_of(length)).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owner),
@@ -94,27 +160,16 @@ def token_pieces(
     """Encode each whole text, append ``end_id``, and cut only documents that are longer than ``max_length``.
 
     A piece has doc_id, its number ``piece`` from 0, ``start`` (the document's ids before it), ``length``, and
-    ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is ``end_id`` alone, and repeated
-    rows give repeated pieces. The string of a special token inside a text becomes that token unless
-    ``special_strings_as_text`` is set. Only the submitting machine needs the tokenizer's file.
+    ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is ``end_id`` alone, repeated rows
+    give repeated pieces, other columns are ignored, and no rows give no pieces. The string of a special token
+    inside a text becomes that token unless ``special_strings_as_text`` is set.
     """
     if max_length < 1:
         raise ValueError("max_length must be positive")
-    limit_batch_bytes(documents.sparkSession)
-    # A worker keeps its copy of a broadcast from task to task, and with it the encoder and its remembered words.
-    shared = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
+    encode = document_encoder(documents.sparkSession, tokenizer_path, end_id, special_strings_as_text)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = _Encoder(shared.value["definition"], special_strings_as_text)
-        encoder = shared.value["encoder"]
-        for batch in batches:
-            first = 0
-            for texts in slices_by_size(batch["text"], _BYTES_AT_ONCE):
-                yield _cut(batch["doc_id"][first : first + len(texts)], *encoder.encode(texts), max_length, end_id)
-                first += len(texts)
-            pa.default_memory_pool().release_unused()
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_cut(*encoded, max_length) for encoded in encode(batches))
 
-    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-    texts = documents.select(F.col("doc_id").cast("bigint"), text.alias("text"))
-    return texts.mapInArrow(encode, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    texts = documents.select(F.col("doc_id").cast("bigint"), encodable("text").alias("text"))
+    return texts.mapInArrow(pieces, "doc_id bigint, piece int, start bigint, length bigint, ids binary")

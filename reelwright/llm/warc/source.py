@@ -9,7 +9,6 @@ import gzip
 import io
 import json
 import operator
-import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelwright.llm.task_files import locate
 from reelwright.llm.warc import records
 
 SCHEMA = """record_type string, record_id string, date string, target_uri string, payload_digest string,
@@ -46,13 +46,6 @@ _BATCH_BYTES = 4 << 20
 _ROW_BYTES = 1024
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system and the path within it, for an address as Spark writes it."""
-    if path.startswith("file:") or ":/" not in path:
-        return fs.LocalFileSystem(), posixpath.abspath(path.removeprefix("file:"))
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-
-
 def _is_pushable(condition: api.Filter) -> bool:
     if isinstance(condition, api.Not):
         return _is_pushable(condition.child)
@@ -114,7 +107,7 @@ class WarcReader(api.DataSourceReader):
 
     def _stretches(self) -> Iterator[tuple[str, int, int]]:
         """Every visible archive, cut at the record boundaries that its writer noted; others stay whole."""
-        system, root = _locate(self.path)
+        system, root = locate(self.path)
         top = system.get_file_info(root)
         found = [top] if top.is_file else system.get_file_info(fs.FileSelector(root, recursive=True))
         cuts = {}
@@ -151,7 +144,7 @@ class WarcReader(api.DataSourceReader):
                 raise records.WarcError(f"{path}: {error}") from error
 
     def read(self, partition: Stretches) -> Iterator[pa.RecordBatch]:
-        system, _ = _locate(self.path)
+        system, _ = locate(self.path)
         rows, size = [], 0
         for row in chain.from_iterable(self._rows(system, *stretch) for stretch in partition.stretches):
             rows.append(row)
@@ -201,7 +194,7 @@ class WarcWriter(api.DataSourceArrowWriter):
         return starts[1:]
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
-        system, folder = _locate(self.path)
+        system, folder = locate(self.path)
         encoded, written = self._encoded(iterator), Written({})
         for first in encoded:
             name = f"part-{uuid.uuid4().hex}.warc{'.gz' * self.compressed}"
@@ -211,7 +204,7 @@ class WarcWriter(api.DataSourceArrowWriter):
         return written
 
     def commit(self, messages: list[Written | None]) -> None:
-        system, folder = _locate(self.path)
+        system, folder = locate(self.path)
         splits = {name: offsets for message in messages for name, offsets in message.splits.items()}
         system.create_dir(folder)
         with system.open_output_stream(f"{folder}/{_SPLITS_PREFIX}{uuid.uuid4().hex}.json") as note:
