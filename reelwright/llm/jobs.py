@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from reelwright.llm import cross_entropy, decontamination, language_id, packing, sharding, simhash, tokens, toxicity
 from reelwright.llm.chat import format_conversations
+from reelwright.llm.hard_negatives import mine_hard_negatives
+from reelwright.llm.merkle import Manifest, build_manifest, proof_digest
 from reelwright.llm.spot_signatures import near_duplicate_classes
 from reelwright.llm.tables import in_fold, read_corpus_table
 from reelwright.llm.text import utf8
+from reelwright.llm.token_files.dataset import read_index, read_records, write_token_files
 from reelwright.llm.warc.pages import archived_pages, page_records
 from reelwright.llm.warc.source import write_warc
 from reelwright.sources.files import make_folder
@@ -23,6 +26,9 @@ N_SHARDS = 8
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 1
+RECORD_TOKENIZER = "byte_bpe_50k.json"
+END_OF_RECORD = 2
+ANCHOR_EVERY = 100
 # Every record needs a date, and the pages have none.
 UNKNOWN_CAPTURE_DATE = "1970-01-01T00:00:00Z"
 
@@ -149,3 +155,46 @@ def page_archive(spark: SparkSession, tables: str, archive: str | None = None) -
     folder = make_folder(spark, archive or scratch_folder(spark))
     write_warc(page_records(read_corpus_table(spark, tables, "pages"), UNKNOWN_CAPTURE_DATE), folder)
     return archived_pages(spark, folder, partitionBytes=16 << 20)
+
+
+def token_records(
+    spark: SparkSession, tables: str, dataset: str | None = None, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Write all documents' token ids as binary records, and list them with a checksum as read back through the index.
+
+    ``dataset`` is a new folder, by default under spark.checkpoint.dir.
+    """
+    folder, tokenizer = dataset or scratch_folder(spark), tokens.tokenizer_file(RECORD_TOKENIZER, tokenizer_folder)
+    write_token_files(read_corpus_table(spark, tables, "documents"), folder, tokenizer, END_OF_RECORD)
+    records = read_records(read_index(spark, folder), folder)
+    return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "record")
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """The hard negatives of every row whose id is a multiple of a hundred."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+def hard_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """For every hundredth embedding, its five best positives, each with five negatives that score nearly as high."""
+    return training_triples(read_corpus_table(spark, tables, "embeddings"))
+
+
+def audit(manifest: Manifest, documents: DataFrame) -> DataFrame:
+    """Whether each row of a manifest is intact in ``documents``, with a digest in place of its proof."""
+    return manifest.verify(documents).select(
+        "doc_id", "leaf", "subroot", "root", proof_digest("proof").alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
+def document_proofs(spark: SparkSession, tables: str, manifest: str | None = None) -> DataFrame:
+    """Commit to all documents with a Merkle manifest, and list each one's proof of membership.
+
+    ``manifest`` is a new folder, by default under spark.checkpoint.dir.
+    """
+    return build_manifest(read_corpus_table(spark, tables, "documents"), manifest).proofs()
+
+
+def document_audit(spark: SparkSession, tables: str, manifest: str) -> DataFrame:
+    """Check all documents against the manifest in a folder, and say of each whether it is still what it was."""
+    return audit(Manifest.read(spark, manifest), read_corpus_table(spark, tables, "documents"))
