@@ -9,14 +9,14 @@ Windows with too little benchmark material to reach the threshold for any item a
 fingerprinted. That bound is exact, so it saves nearly all the work and changes no result.
 
 A window can reach the threshold and still lie outside the radius, as when one long foreign token dominates its
-fingerprint. An index of each item's rarest shingles therefore supplies every window that could beat what the
-fingerprints found, so the result is that of comparing all windows with all items.
+fingerprint. For what the fingerprints leave open, an index of each item's rarest shingles therefore supplies every
+window that could do better, so the result is that of comparing all windows with all items.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -25,13 +25,23 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.llm.arrays import as_lists, as_structs, bounds_of, equal_positions, owners_of
-from reelwright.llm.text import Shingles, map_texts, shingles_of
-from reelwright.operators.frames import unused_name
+from reelwright.llm.arrays import as_lists, bounds_of, equal_positions, owners_of
+from reelwright.llm.text import Shingles, Words, map_texts, shingles_of, words_of
+from reelwright.operators.frames import row_hash, union_all, unused_name
+from reelwright.operators.joins import salted_join
 from reelwright.operators.ranking import running_totals
 from reelwright.sources.scratch import materialize
 
-MATCHES = "array<struct<item_id bigint, similarity double, start bigint, end bigint>>"
+MATCHES = "array<struct<item_id bigint, similarity double, start bigint, end bigint, within_radius boolean>>"
+_MATCH = pa.struct(
+    {
+        "item_id": pa.int64(),
+        "similarity": pa.float64(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "within_radius": pa.bool_(),
+    }
+)
 _BLOCKS = 8
 _FILTER_BITS = 23
 _SHINGLES_AT_ONCE = 1 << 14
@@ -44,7 +54,7 @@ class Matching:
     """What counts as a match.
 
     Every item with a window at or above ``threshold`` is found. Windows whose fingerprint is within ``radius``
-    bits of an item's are verified first; the radius does not change the result.
+    bits of an item's are verified first; the radius changes only a match's ``within_radius``.
     """
 
     shingle_words: int = 5
@@ -84,12 +94,12 @@ class HammingIndex:
         return np.unique(met[np.bitwise_count(self.fingerprints[met] ^ fingerprint) <= self.radius])
 
 
-class BenchmarkIndex:
-    """One block of benchmark items, prepared for matching inside tasks. An item's size is its shingle count."""
+class _ShingledItems:
+    """Items that are cut into shingles of the same number of words. An item's size is its shingle count."""
 
-    def __init__(self, item_ids: Sequence[int | None], texts: Sequence[str], matching: Matching):
-        self.item_ids, self.matching = item_ids, matching
-        self.items = items = shingles_of(texts, matching.shingle_words)
+    def __init__(self, item_ids: Sequence[int | None], texts: Sequence[str], shingle_words: int, matching: Matching):
+        self.item_ids, self.shingle_words, self.matching = item_ids, shingle_words, matching
+        self.items = items = shingles_of(words_of(texts), shingle_words)
         sizes, owners = np.diff(items.bounds), owners_of(items.bounds)
         self.weights = np.bincount(owners, items.letters, len(texts))
         spans = map(slice, items.bounds[:-1], items.bounds[1:])
@@ -134,19 +144,19 @@ class BenchmarkIndex:
     def _candidates(self, shingles: Shingles, size: int, width: int, starts: np.ndarray) -> Iterator[tuple[int, int]]:
         """Pairs of a window's first shingle and an item of this size within the radius."""
         hashes, letters = (sliding_window_view(values, width) for values in (shingles.hashes, shingles.letters))
-        step = max(1, _SHINGLES_AT_ONCE // width)
+        step, near = max(1, _SHINGLES_AT_ONCE // width), cache(lambda own: self.index.near(own, size).tolist())
         for some in np.split(starts, range(step, len(starts), step)):
             for start, fingerprint in zip(some.tolist(), weighted_simhash(hashes[some], letters[some])):
-                yield from ((start, item) for item in self.index.near(fingerprint, size).tolist())
+                yield from ((start, item) for item in near(fingerprint))
 
     def _anchored(
-        self, shingles: Shingles, size: int, width: int, starts: np.ndarray
+        self, shingles: Shingles, size: int, width: int, starts: np.ndarray, settled: list[int]
     ) -> Iterator[tuple[int, int, float]]:
-        """First shingle, item and an upper bound on the similarity, for every pair that may reach the threshold."""
+        """First shingle, item and an upper bound, wherever an item that is not ``settled`` may reach the threshold."""
         hashes, offsets = shingles.hashes[starts[0] : starts[-1] + width], starts - starts[0]
         order = np.argsort(hashes)
         ordered = hashes[order]
-        items = np.unique(self.anchor_items[equal_positions(self.anchors, np.unique(ordered))[1]])
+        items = np.setdiff1d(self.anchor_items[equal_positions(self.anchors, np.unique(ordered))[1]], settled)
         for item in items[self.sizes[items] == size].tolist():
             span = slice(*self.items.bounds[item : item + 2])
             own, firsts = np.unique(self.items.hashes[span], return_index=True)
@@ -164,25 +174,54 @@ class BenchmarkIndex:
         shared = Counter(own) & Counter(window.tolist())
         return sum(weight[shingle] * times for shingle, times in shared.items()) / self.weights[item]
 
-    def matches(self, texts: Sequence[str]) -> pa.ListArray:
-        """For each text, the earliest of the best windows for each item that it matches."""
-        shingles = shingles_of(texts, self.matching.shingle_words)
-        best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for text, size, width, starts in self._promising_windows(shingles):
-            near = ((start, item, 1.0) for start, item in self._candidates(shingles, size, width, starts))
-            ranks: dict[int, tuple[float, int]] = {}
-            for start, item, reach in chain(near, self._anchored(shingles, size, width, starts)):
-                to_beat = ranks.get(item, (self.matching.threshold, -np.inf))
-                if (reach, -start) <= to_beat:
-                    continue
+    def _best_windows(self, shingles: Shingles, size: int, width: int, starts: np.ndarray) -> dict[int, tuple]:
+        """For each item that these windows match: the best similarity, minus its first start, and how it was found."""
+        best: dict[int, tuple[float, int, bool]] = {}
+
+        def verify(start: int, item: int, reach: float, within_radius: bool) -> None:
+            to_beat = best.get(item, (self.matching.threshold, -np.inf))[:2]
+            if (reach, -start) > to_beat:
                 similarity = self._similarity(shingles.hashes[start : start + width], item)
                 if (similarity, -start) > to_beat:
-                    ranks[item] = similarity, -start
-                    best[text, item] = similarity, shingles.starts[start], shingles.ends[start + width - 1]
-        similarities, starts, ends = np.array(list(best.values())).reshape(-1, 3).T
-        ids = pa.array([self.item_ids[item] for _, item in best], pa.int64())
-        counts = np.bincount(np.array([text for text, _ in best], int), minlength=len(texts))
-        return as_lists(bounds_of(counts), as_structs(item_id=ids, similarity=similarities, start=starts, end=ends))
+                    best[item] = similarity, -start, within_radius
+
+        for start, item in self._candidates(shingles, size, width, starts):
+            verify(start, item, 1.0, True)
+        # A window with all of an item's shingles has its very fingerprint, so the index has seen every such one.
+        whole = [item for item, (similarity, _, _) in best.items() if similarity == 1]
+        for start, item, reach in self._anchored(shingles, size, width, starts, whole):
+            verify(start, item, reach, False)
+        return best
+
+    def matches(self, words: Words) -> Iterator[tuple]:
+        """The number of a text and the fields of a match, for each item that it matches."""
+        shingles = shingles_of(words, self.shingle_words)
+        for text, size, width, starts in self._promising_windows(shingles):
+            for item, (similarity, negated, within_radius) in self._best_windows(shingles, size, width, starts).items():
+                start, end = shingles.starts[-negated], shingles.ends[-negated + width - 1]
+                yield text, self.item_ids[item], similarity, start, end, within_radius
+
+
+class BenchmarkIndex:
+    """One block of benchmark items, prepared for matching inside tasks.
+
+    An item with fewer words than a shingle is one shingle, and is sought among shingles of its own length.
+    """
+
+    def __init__(self, item_ids: Sequence[int | None], texts: Sequence[str], matching: Matching):
+        lengths = np.minimum(np.diff(words_of(texts).bounds), matching.shingle_words)
+        groups = {length: np.flatnonzero(lengths == length) for length in np.unique(lengths).tolist() if length}
+        self.groups = [
+            _ShingledItems([item_ids[n] for n in own], [texts[n] for n in own], length, matching)
+            for length, own in groups.items()
+        ]
+
+    def matches(self, texts: Sequence[str]) -> pa.ListArray:
+        """For each text, the earliest of the best windows for each item that it matches."""
+        words = words_of(texts)
+        found = sorted((match for group in self.groups for match in group.matches(words)), key=lambda match: match[0])
+        counts = np.bincount(np.array([match[0] for match in found], int), minlength=len(texts))
+        return as_lists(bounds_of(counts), pa.array([match[1:] for match in found], _MATCH))
 
 
 def _indexes(benchmark: DataFrame, matching: Matching, block_chars: int) -> Iterator[BenchmarkIndex]:
@@ -204,22 +243,27 @@ def with_benchmark_matches(
 ) -> DataFrame:
     """The documents with a column that lists the benchmark items (item_id, text) found in their whole text.
 
-    A match has item_id, similarity, and the code points from ``start`` to ``end`` of the best window, counted
-    from 0. The corpus is never shuffled: it is scanned once for each block of ``block_chars`` of the benchmark,
-    which bounds what is broadcast and does not change the result.
+    A match has item_id, similarity, the code points from ``start`` to ``end`` of the best window, counted from 0,
+    and whether that was found ``within_radius``. The corpus is scanned once for each block of ``block_chars`` of the
+    benchmark, which bounds what is broadcast and does not change the result. With one block it is never shuffled;
+    of further blocks only the matches are stored, and joined to it by a digest of the text.
 
-    Null and wordless texts, on either side, match nothing. An item shorter than a shingle matches only a
-    document of just its words, and a document shorter than an item is one window. Repeated documents stay
-    repeated, and repeated items count once. An existing column named ``output`` is replaced.
+    Null and wordless texts, on either side, match nothing, and an empty table has no matches. A document shorter
+    than an item is one window. Repeated documents stay repeated, and repeated items count once. All columns are
+    kept, except that an existing one named ``output`` is replaced.
     """
     if not 0 < matching.threshold <= 1:
         raise ValueError("the threshold must lie above 0 and at most at 1")
-    result = documents.withColumn(output, F.array().cast(MATCHES))
-    for number, index in enumerate(_indexes(benchmark, matching, block_chars)):
-        # Storing each pass keeps only one block in an executor's memory at a time.
-        result = materialize(result) if number else result
-        result = result.withColumn(output, F.sort_array(F.concat(output, map_texts("text", MATCHES, index.matches))))
-    return result
+    found = (map_texts("text", MATCHES, index.matches) for index in _indexes(benchmark, matching, block_chars))
+    matches = next(found, F.array().cast(MATCHES))
+    digest, more = (unused_name(name, documents) for name in ("_digest", "_more"))
+    digested = documents.withColumn(digest, F.sha2("text", 256))
+    further = [materialize(digested.select(digest, F.explode(block).alias(more))) for block in found]
+    if further:
+        by_text = union_all(further).groupBy(digest).agg(F.collect_set(more).alias(more))
+        documents = salted_join(digested, by_text, [digest], [row_hash(documents)], "left")
+        matches = F.concat(matches, F.coalesce(more, F.array()))
+    return documents.withColumn(output, F.sort_array(matches)).drop(digest, more)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:

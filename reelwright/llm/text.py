@@ -149,9 +149,8 @@ class Shingles:
     bounds: np.ndarray
 
 
-def shingles_of(texts: Sequence[str], size: int) -> Shingles:
+def shingles_of(words: Words, size: int) -> Shingles:
     """Every run of ``size`` words. A text with fewer words is one shingle, and one without words has none."""
-    words = words_of(texts)
     n_words = np.diff(words.bounds)
     counts = np.maximum(n_words - size + 1, n_words > 0)
     first = ranges(words.bounds[:-1], counts)

@@ -52,6 +52,22 @@ def test_matches_equal_brute_force_over_all_windows():
     matches = BenchmarkIndex(range(5), ITEMS, Matching()).matches(texts).to_pylist()
     assert 100 < len(expected) < 250
     assert {(n, one["item_id"]): one["similarity"] for n, own in enumerate(matches) for one in own} == expected
+    assert np.mean([one["within_radius"] for own in matches for one in own]) >= 0.9
+
+
+def test_items_shorter_than_a_shingle_are_found_inside_long_texts():
+    items = ["Who wrote Moby Dick?", "Call me Ishmael", "Queequeg", ITEMS[0]]
+    texts = [f"{LONG_TEXT} who wrote MOBY-DICK {ITEMS[0]}", "They call me Queequeg. Who wrote Moby?", "Moby"]
+    matches = BenchmarkIndex(range(4), items, Matching()).matches(texts).to_pylist()
+    found = [{one["item_id"]: text[one["start"] : one["end"]] for one in own} for text, own in zip(texts, matches)]
+    assert found == [{0: "who wrote MOBY-DICK", 3: ITEMS[0][:-1]}, {2: "Queequeg"}, {}]
+
+
+def test_a_text_that_repeats_an_item_asks_the_index_once_per_fingerprint(monkeypatch):
+    index, near, asked = BenchmarkIndex([7], ITEMS[:1], Matching()), HammingIndex.near, []
+    monkeypatch.setattr(HammingIndex, "near", lambda *given: asked.append(1) or near(*given))
+    ((match,),) = index.matches([" ".join([ITEMS[0]] * 3000)]).to_pylist()
+    assert (match["item_id"], match["start"]) == (7, 0) and len(asked) <= 14
 
 
 @pytest.mark.parametrize("length", [64, 200])
@@ -61,7 +77,7 @@ def test_a_long_foreign_token_hides_no_item(length):
     texts = [with_word(ITEMS[4], 30, chance.randbytes(length // 2).hex()) for _ in range(200)]
     matches = BenchmarkIndex(range(5), ITEMS, Matching()).matches(texts).to_pylist()
     found = [[(one["item_id"], one["similarity"]) for one in own] for own in matches]
-    assert found.count([]) == 0
+    assert found.count([]) == 0 and not all(own[0]["within_radius"] for own in matches)
     assert found == [[(4, best_similarity(text, ITEMS[4]))] for text in texts]
 
 
@@ -70,21 +86,22 @@ def test_a_window_near_one_item_also_matches_those_beyond_the_radius():
     texts = [f"{prose(1, 20)} {item} {prose(2, 20)} {item}" for item in items]
     narrow, wide = (BenchmarkIndex(range(4), items, Matching(radius=radius)).matches(texts) for radius in (0, 64))
     for found, expected in zip(narrow.to_pylist(), wide.to_pylist(), strict=True):
-        assert len(found) == 4
+        assert len(found) == 4 and all([one.pop("within_radius") for one in expected])
+        assert not all([one.pop("within_radius") for one in found])
         assert {one["item_id"]: one for one in found} == {one["item_id"]: one for one in expected}
 
 
 @pytest.mark.parametrize("block_chars", [1 << 20, 500])
 def test_odd_rows_and_blocks(spark, block_chars):
     shouted = ITEMS[3].upper().replace(" ", " |\n")
-    rows = [(1, f"{LONG_TEXT} {ITEMS[0]} {ITEMS[0]}"), (2, f"{shouted} {ITEMS[4]}"), (3, "Yes, sir"), (4, "Yes sir no")]
+    rows = [(1, f"{LONG_TEXT} {ITEMS[0]} {ITEMS[0]}"), (2, f"{shouted} {ITEMS[4]}"), (3, "Yes, sir"), (4, "Yes no sir")]
     items = [*enumerate(ITEMS), (0, ITEMS[0]), (5, None), (6, ""), (7, "?"), (None, "yes sir")]
     found = with_benchmark_matches(documents(spark, rows + ODD_ROWS), benchmark(spark, items), block_chars=block_chars)
     listed = found.select("doc_id", "matches").collect()
     matched = {doc_id: matches for doc_id, matches in listed if matches}
     assert len(listed) == len(rows + ODD_ROWS)
     assert {n: [match.item_id for match in own] for n, own in matched.items()} == {1: [0], 2: [3, 4], 3: [None]}
-    assert tuple(matched[1][0]) == (0, 1.0, len(LONG_TEXT) + 1, len(LONG_TEXT) + len(ITEMS[0]))
+    assert tuple(matched[1][0]) == (0, 1.0, len(LONG_TEXT) + 1, len(LONG_TEXT) + len(ITEMS[0]), True)
 
 
 def test_filter_keeps_columns_and_repeats(spark):
