@@ -22,20 +22,21 @@ _SHORTEST_SNIPPET = 12
 _BATCH_SIZE = 32
 _MIN_STEPS = 400
 _CALIBRATION_SHARE = 0.2
-_MIN_CALIBRATION_TEXTS = 20
 
 
 @dataclass(frozen=True)
 class LanguageTraining:
     """How a model is fitted.
 
-    The sample has at most ``sample_rows`` passages of at most ``passage_chars`` characters, shared evenly
-    among the languages. The model has ``2**bucket_bits`` embeddings. A text is rejected unless its
+    Whole texts are cut into passages of ``passage_chars`` characters, and the sample has at most ``sample_rows`` of
+    those, shared evenly among the languages. A fifth of them is set aside for calibration, unless that would be
+    under ``min_calibration_rows``. The model has ``2**bucket_bits`` embeddings. A text is rejected unless its
     calibrated score exceeds ``min_score``; at 0.5, that is when the best guess is likelier wrong than right.
     """
 
     sample_rows: int = 20_000
     passage_chars: int = 400
+    min_calibration_rows: int = 20
     bucket_bits: int = 18
     dimensions: int = 16
     epochs: int = 3
@@ -113,23 +114,29 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame, training: LanguageTraining) -> list[tuple[str, str]]:
-    """Pairs of a language and a passage from anywhere in one of its texts, chosen by hash."""
-    usable = labelled.where(F.col("lang").isNotNull())
-    sizes = usable.groupBy("lang").count().limit(training.sample_rows + 1).collect()
+    """Pairs of a language and a passage, chosen by hash among all passages of all its texts."""
+    size = training.passage_chars
+    n_passages = F.ceil(F.length("text") / size).cast("int")
+    usable = labelled.where("lang IS NOT NULL AND text != ''")
+    sizes = usable.groupBy("lang").agg(F.sum(n_passages)).limit(training.sample_rows + 1).collect()
     if len(sizes) > training.sample_rows:
         raise ValueError(f"there are more languages than the {training.sample_rows} rows of the sample")
     if not sizes:
         return []
     quota = training.sample_rows / len(sizes)
-    rates = F.create_map(*(F.lit(value) for lang, size in sizes for value in (lang, quota / size)))
-    draw = F.xxhash64("doc_id", "text", F.lit(training.seed))
-    start = F.pmod(F.xxhash64(draw), F.greatest(F.length("text") - training.passage_chars + 1, F.lit(1))) + 1
-    passages = usable.where(F.col("text").rlike(r"\p{L}")).select(
-        (F.pmod(draw, F.lit(1 << 52)) / (1 << 52) / rates[F.col("lang")]).alias("priority"),
-        "lang",
-        F.substring("text", start.cast("int"), training.passage_chars).alias("passage"),
-    )
-    chosen = passages.where("priority < 1").distinct().orderBy(*passages.columns).limit(training.sample_rows)
+    rates = F.create_map(*(F.lit(value) for lang, count in sizes for value in (lang, quota / count)))
+
+    def drawn(number: Column) -> Column:
+        draw = F.pmod(F.xxhash64("identity", number), F.lit(1 << 52)) / (1 << 52)
+        return F.struct((draw / rates[F.col("lang")]).alias("priority"), number.alias("number"))
+
+    def cut_out(one: Column) -> Column:
+        return one.withField("passage", F.substring("text", one["number"] * size + 1, size))
+
+    lucky = F.filter(F.transform(F.sequence(F.lit(0), n_passages - 1), drawn), lambda one: one["priority"] < 1)
+    texts = usable.select("lang", "text", F.xxhash64("doc_id", "text", F.lit(training.seed)).alias("identity"))
+    passages = texts.select("lang", F.inline(F.transform(lucky, cut_out))).where(F.col("passage").rlike(r"\p{L}"))
+    chosen = passages.drop("number").distinct().orderBy("priority", "lang", "passage").limit(training.sample_rows)
     return sorted({(row.lang, row.passage) for row in chosen.collect()})
 
 
@@ -197,7 +204,7 @@ def train_language_model(labelled: DataFrame, training: LanguageTraining = Langu
     """Fit a model on rows of doc_id, text and lang; doc_id only seeds the choice of the sample.
 
     Rows without a lang or a letter are ignored, and repeated rows count once. With nothing to learn from, the
-    model calls every text undetermined; with under a hundred passages it stays uncalibrated.
+    model calls every text undetermined; with too few passages it stays uncalibrated.
     """
     sample = _sample(labelled, training)
     if not sample:
@@ -206,7 +213,7 @@ def train_language_model(labelled: DataFrame, training: LanguageTraining = Langu
     passages = np.array([passage for _, passage in sample], object)
     order = np.random.default_rng(training.seed).permutation(len(sample))
     n_aside = int(len(sample) * _CALIBRATION_SHARE)
-    aside, fitted = np.split(order, [n_aside if n_aside >= _MIN_CALIBRATION_TEXTS else 0])
+    aside, fitted = np.split(order, [n_aside if n_aside >= training.min_calibration_rows else 0])
     model = _descend(passages[fitted], labels[fitted], tuple(languages.tolist()), training)
     return _calibrate(model, passages[aside], labels[aside], training) if len(aside) else model
 
