@@ -71,19 +71,21 @@ def _place_streams(batches: Iterator[pa.RecordBatch], capacity: int, open_bins:
         yield batch.select(["piece"]).append_column("sequence_id", sequences).append_column("offset", offsets)
 
 
-def pack(pieces: DataFrame, capacity: int, open_bins: int = 2048, lots_per_stream: int = 4) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int, open_bins: int = 256, lot_size: int = 2048, lots_per_stream: int = 4
+) -> DataFrame:
     """Give each row its ``sequence_id`` and its ``offset`` there; ``length`` must be from 1 to ``capacity``.
 
-    A hash of the whole row deals the pieces into lots of about ``open_bins``, and a few lots make a stream
+    A hash of the whole row deals the pieces into lots of about ``lot_size``, and a few lots make a stream
     with bins of its own. Within a lot the longest pieces arrive first, so that short ones are left to fill the
     gaps. The result depends on the rows alone, not on the cluster or their partitioning, and a task holds
     only its open bins. All columns are kept, except any old sequence_id and offset; repeated rows each get a
     place, and no rows give no rows.
     """
-    if min(capacity, open_bins, lots_per_stream) < 1:
-        raise ValueError("capacity, open_bins and lots_per_stream must be positive")
+    if min(capacity, open_bins, lot_size, lots_per_stream) < 1:
+        raise ValueError("capacity, open_bins, lot_size and lots_per_stream must be positive")
     stored = materialize(pieces.drop("sequence_id", "offset"))
-    lot = F.pmod(row_hash(stored), F.lit(max(1, -(-stored.count() // open_bins))))
+    lot = F.pmod(row_hash(stored), F.lit(max(1, -(-stored.count() // lot_size))))
     dealt = stored.select(
         F.floor(lot / lots_per_stream).alias("stream"),
         F.struct(lot, -F.col("length"), row_hash(stored)).alias("order"),

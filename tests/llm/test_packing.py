@@ -1,7 +1,9 @@
+import math
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +12,7 @@ from tokenizers import Tokenizer
 from reelwright.llm.packing import OpenBins, assemble_sequences, pack
 from reelwright.llm.tokens import token_pieces, tokenizer_file
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashes
-from tests.support import frame
+from tests.support import frame, sample_tables
 
 
 def plain_best_fit(lengths: list[int], capacity: int, limit: int) -> list[int]:
@@ -69,6 +71,15 @@ def test_packing_is_gapless_tight_and_independent_of_partitioning(spark):
     assert len(filled) <= 1.01 * sum(filled.values()) / 512
 
 
+def test_with_the_default_settings_bins_are_closed_and_little_room_is_lost(spark):
+    sizes = pq.read_table(f"{sample_tables('sf0.1')}/documents.parquet", columns=["n_chars"])["n_chars"].to_pylist()
+    pieces = frame(spark, "doc_id bigint, length bigint", [(n, size // 3 % 4096 + 1) for n, size in enumerate(sizes)])
+    filled = dict(pack(pieces, 4096).groupBy("sequence_id").sum("length").collect())
+    # A bin with room left is open until it is closed, and only 256 of a stream can be open at its end.
+    with_room = Counter(sequence >> 32 for sequence, length in filled.items() if length < 4096)
+    assert min(with_room.values()) > 256 and len(filled) <= 1.001 * math.ceil(sum(filled.values()) / 4096)
+
+
 def test_sequences_hold_each_piece_at_its_offset(spark):
     corpus = documents(spark, [(n, prose(n, 5 + n)) for n in range(40)])
     packed = pack(token_pieces(corpus, tokenizer_file("word_bpe_49k.json"), 64, 1), 64)
