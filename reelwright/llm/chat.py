@@ -17,6 +17,23 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.operators.ranking import number_rows
+from reelwright.sources.scratch import materialize
+
+TURNS_PER_PART = 1024
+# What conversation_digests returns for the table ``turns``, in DuckDB's SQL.
+CONVERSATION_DIGESTS_SQL = r"""
+SELECT conv_id, n_turns, sha256(transcript) AS turns_sha256, length(trained) AS loss_chars,
+    sha256(trained) AS loss_sha256, formatted_chars, true AS round_trip
+FROM (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS transcript,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS LAST, role, text) AS trained,
+        sum(14 + length(role || text) + len(regexp_extract_all(text, '###\\* |</turn\\*>')))::BIGINT AS formatted_chars
+    FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM turns)
+    GROUP BY conv_id)
+"""
+
 _LEVELS = (0, 1, 2)
 _SPANS = "array<struct<start bigint, length bigint>>"
 
@@ -120,26 +137,29 @@ def part_of(turn: Column, turns_per_part: int) -> Column:
     return F.coalesce(F.call_function("div", turn.cast("bigint"), F.lit(turns_per_part)), F.lit((1 << 63) - 1))
 
 
-def format_conversations(
-    turns: DataFrame,
-    template: Template = Template(),
-    trained_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int = 1024,
-) -> DataFrame:
-    """Render rows of conv_id, turn, role and text, with one shuffle.
+def _in_sections(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each row's turn and ``source`` under its ``part``, and its ``section`` where tied turn numbers overfill that."""
+    source = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+    rows = turns.select("conv_id", part_of(F.col("turn"), turns_per_part).alias("part"), "turn", source.alias("source"))
+    sizes = rows.groupBy(F.expr("conv_id AS full_id"), F.expr("part AS full_part")).count()
+    overfull = materialize(sizes.where(f"count > {turns_per_part}"))
+    if overfull.isEmpty():
+        return rows.selectExpr("*", "0L AS section")
+    same_part = F.expr("conv_id <=> full_id AND part = full_part")
+    usual, crowded = (rows.join(overfull, same_part, how) for how in ("left_anti", "left_semi"))
+    # Rows that tie are equal, so their position may part them: the result is the same in any order.
+    ranked = number_rows(
+        materialize(crowded.withColumn("copy", F.monotonically_increasing_id())),
+        ["conv_id", "part"],
+        ["turn", "source", "copy"],
+    )
+    sectioned = ranked.selectExpr(*rows.columns, f"(rank - 1) div {turns_per_part} AS section")
+    return sectioned.union(usual.selectExpr("*", "0L"))
 
-    A result row is one ``part`` of a conversation, covering ``turns_per_part`` turn numbers. Most conversations
-    have only part 0; an endless one is spread over many tasks, and its parts join up to its whole text. The
-    other columns are conv_id, ``formatted``, ``loss_spans`` (start from 0 and length, in code points, of the
-    texts of ``trained_roles``), ``n_escaped`` turns, and ``round_trip``, whether all of ``formatted`` parses
-    back to the source. That always holds with the default template; check it with your own.
 
-    A null role or text is empty. Rows are ordered by turn, nulls last, then by role and text; repeated rows
-    are all kept. Rows without a conv_id make one conversation. Other columns are ignored.
-    """
-    source = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
-    parts = turns.groupBy("conv_id", part_of(F.col("turn"), turns_per_part).alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", source.alias("source"))))["source"].alias("source")
+def _formatted(sections: DataFrame, template: Template, trained_roles: Sequence[str]) -> DataFrame:
+    parts = sections.groupBy("conv_id", "part", "section").agg(
+        F.sort_array(F.collect_list(F.struct("turn", "source")))["source"].alias("source")
     )
     escaped = parts.withColumn("escaped", F.transform("source", lambda turn: template.escape(turn)))
     trained = F.filter(
@@ -156,6 +176,27 @@ def format_conversations(
     return rendered.withColumn("round_trip", round_trip).drop("source", "escaped")
 
 
+def format_conversations(
+    turns: DataFrame,
+    template: Template = Template(),
+    trained_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int = TURNS_PER_PART,
+) -> DataFrame:
+    """Render rows of conv_id, turn, role and text, with one shuffle of the texts.
+
+    A result row is one ``part`` of a conversation, covering ``turns_per_part`` turn numbers, or one ``section`` of
+    that many rows if ties give the part more. Most conversations have only part 0 and section 0; an endless one
+    is spread over many tasks, and its rows join up to its whole text. The other columns are conv_id, ``formatted``,
+    ``loss_spans`` (start from 0 and length, in code points, of the texts of ``trained_roles``), ``n_escaped`` turns,
+    and ``round_trip``, whether all of ``formatted`` parses back to the source. That always holds with the default
+    template; check it with your own.
+
+    A null role or text is empty. Rows are ordered by turn, nulls last, then by role and text; repeated rows
+    are all kept. Rows without a conv_id make one conversation. Other columns are ignored, and no rows give none.
+    """
+    return _formatted(_in_sections(turns, turns_per_part), template, trained_roles)
+
+
 def text_under_loss(template: Template = Template()) -> Column:
     """The texts that the loss_spans of a formatted row cover, unescaped, in order and with nothing between."""
 
@@ -163,3 +204,46 @@ def text_under_loss(template: Template = Template()) -> Column:
         return template.unescape(F.substring("formatted", (span["start"] + 1).cast("int"), span["length"].cast("int")))
 
     return F.array_join(F.transform("loss_spans", covered), "")
+
+
+def _read_back(sections: DataFrame) -> DataFrame:
+    """Format turns, and recover what the digests cover from the formatted text and its loss mask alone."""
+    parsed = _formatted(sections, Template(), ["assistant"]).withColumn("turns", Template().parse("formatted"))
+    return parsed.select(
+        "conv_id",
+        "part",
+        "section",
+        F.size("turns").alias("n_turns"),
+        F.expr(r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '')").alias("transcript"),
+        text_under_loss().alias("trained"),
+        F.length("formatted").alias("formatted_chars"),
+        "round_trip",
+    )
+
+
+def conversation_digests(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Per conversation, digests of what its formatted text parses back to, by which an export can be audited.
+
+    turns_sha256 covers role and text of all n_turns, each followed by a line feed; loss_sha256 and loss_chars
+    cover the text under the loss mask. Odd rows count as in ``format_conversations``. SHA-256 cannot be combined
+    from parts, so conversations of several, and only those, are joined up after they were parsed part by part.
+    """
+    sections = _in_sections(turns, turns_per_part)
+    long_ids = materialize(sections.where("part != 0 OR section != 0").selectExpr("conv_id AS long_id").distinct())
+    short, long = (sections.join(long_ids, F.expr("conv_id <=> long_id"), how) for how in ("left_anti", "left_semi"))
+    texts = (f"listagg({text}) WITHIN GROUP (ORDER BY part, section) AS {text}" for text in ("transcript", "trained"))
+    joined_up = _read_back(long).groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        *map(F.expr, texts),
+        F.sum("formatted_chars").alias("formatted_chars"),
+        F.bool_and("round_trip").alias("round_trip"),
+    )
+    return joined_up.unionByName(_read_back(short).drop("part", "section")).selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(transcript, 256) AS turns_sha256",
+        "bigint(length(trained)) AS loss_chars",
+        "sha2(trained, 256) AS loss_sha256",
+        "formatted_chars",
+        "round_trip",
+    )

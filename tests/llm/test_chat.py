@@ -1,11 +1,19 @@
+import hashlib
 import random
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from reelwright.llm.chat import Template, format_conversations, text_under_loss
+from reelwright.llm.chat import (
+    CONVERSATION_DIGESTS_SQL,
+    Template,
+    conversation_digests,
+    format_conversations,
+    text_under_loss,
+)
 from tests.llm.support import LONG_TEXT, with_clashes
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 # All chat turns here are made up for the test.
 TEMPLATES = [Template(), Template("<|start|>", "<|says|>", "<|end|>")]
@@ -63,6 +71,32 @@ def test_the_parts_of_a_long_conversation_join_up_to_the_whole(spark):
     assert len(parts) == 10 and "".join(parts) == format_conversations(given).first().formatted
 
 
+def test_tied_null_and_repeated_turn_numbers_are_cut_into_sections(spark):
+    rows = [(None, turn, "user", str(n % 30)) for n in range(45) for turn in (3, None)]
+    given = turns(spark, [*rows, (1, 3, "a", "b")])
+    small, whole = (format_conversations(given, turns_per_part=size).orderBy("part", "section") for size in (10, 100))
+    texts = [[row.formatted for row in rows.collect() if row.conv_id is None] for rows in (small, whole)]
+    assert [text.count("</turn>") for text in texts[0]] == [10, 10, 10, 10, 5] * 2
+    assert "".join(texts[0]) == "".join(texts[1])
+
+
+def test_digests_equal_those_of_the_source_turns_and_of_their_statement(spark):
+    def sha(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    rows = [(n % 3, n // 40, "assistant" if n % 2 else "user", f"{n} é ###\\ </turn>") for n in range(500)]
+    rows += [(3, 0, "user", "no answer"), (4, None, None, None), (4, 0, "assistant", "")]
+    digests = conversation_digests(turns(spark, rows), turns_per_part=8).toArrow()
+    for found in digests.to_pylist():
+        given = [row[1:] for row in rows if row[0] == found["conv_id"]]
+        own = sorted((n is None, n, role or "", text or "") for n, role, text in given)
+        trained = "".join(text for *_, role, text in own if role == "assistant")
+        assert found["turns_sha256"] == sha("".join(f"{role}\n{text}\n" for *_, role, text in own))
+        assert (found["n_turns"], found["loss_chars"], found["loss_sha256"]) == (len(own), len(trained), sha(trained))
+    source = duckdb.connect().register("turns", turns(spark, rows).select("conv_id", "turn", "role", "text").toArrow())
+    assert_same_rows(digests, source.sql(CONVERSATION_DIGESTS_SQL).to_arrow_table())
+
+
 def test_the_parser_marks_what_breaks_the_grammar(spark):
     broken = F.lit("junk### user:\nok</turn>\n### user:\nunclosed### no separator</turn>\n### a:\nb</turn>more")
     parsed = spark.range(1).select(Template().parse(broken)).first()[0]
