@@ -240,6 +240,8 @@ def register(spark: SparkSession) -> None:
     """Make the format known to a session, and let Spark push predicates into Python sources."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
+    # Spark looks Python sources up in the calling thread's active session, and a new thread has none.
+    spark._jsparkSession.setActiveSession(spark._jsparkSession)
 
 
 def read_warc(

@@ -2,6 +2,7 @@ import base64
 import gzip
 import hashlib
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -120,3 +121,12 @@ def test_pages_round_trip_with_revisits_and_odd_rows(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     write_warc(page_records(frame(spark, PAGES, []), DATE), str(tmp_path / "new"))
     assert read_warc(spark, str(tmp_path / "new")).count() == 0
+
+
+def test_archives_can_be_written_and_read_from_any_thread_and_empty_payloads_are_revisited(spark, tmp_path):
+    def round_trip() -> list[tuple]:
+        write_warc(page_records(frame(spark, PAGES, [(1, "u", ""), (2, "v", None)]), DATE), str(tmp_path))
+        return sorted(map(tuple, archived_pages(spark, str(tmp_path)).select("page_id", "refers_to").collect()))
+
+    with ThreadPoolExecutor(1) as pool:
+        assert pool.submit(round_trip).result() == [(1, 2), (2, None)]
