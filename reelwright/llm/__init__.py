@@ -1,8 +1,9 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 ``language_id``, ``toxicity``, ``cross_entropy`` and ``decontamination`` judge documents; ``simhash`` and
-``spot_signatures`` find copies; ``packing``, ``sharding``, ``chat`` and ``warc`` lay data out. ``jobs``
-applies them to whole tables. Nothing else in the library depends on this package.
+``spot_signatures`` find copies; ``hard_negatives`` mines training triples; ``packing``, ``sharding``, ``chat``,
+``token_files`` and ``warc`` lay data out; ``merkle`` proves it unchanged. ``jobs`` applies them to whole tables.
+Nothing else in the library depends on this package.
 """
 
 import sys

@@ -17,6 +17,10 @@ JOBS = (
     jobs.document_shards,
     jobs.formatted_conversations,
     jobs.page_archive,
+    jobs.token_records,
+    jobs.hard_negatives,
+    jobs.document_proofs,
+    jobs.document_audit,
 )
 
 
@@ -28,9 +32,12 @@ def main() -> None:
         command = commands.add_parser(job.__name__, help=text.splitlines()[0], description=text)
         command.add_argument("--tables", required=True, help="folder of the input tables")
         command.add_argument("--output", required=True, help="new Parquet folder for the result")
+        for name, own in list(inspect.signature(job).parameters.items())[2:]:
+            command.add_argument(f"--{name.replace('_', '-')}", required=own.default is own.empty, metavar="FOLDER")
         command.set_defaults(job=job)
-    given = parser.parse_args()
-    given.job(build_session(), given.tables).write.parquet(given.output)
+    given = vars(parser.parse_args())
+    job, output = given.pop("job"), given.pop("output")
+    job(build_session(), **given).write.parquet(output)
 
 
 if __name__ == "__main__":

@@ -244,7 +244,8 @@ def cross_entropy_difference(
     once in the corpus are counted as one unknown word.
 
     A null or blank text is the end mark alone. Repeated rows are counted and scored each time; rows without
-    an id are never in the target. With an empty target all scores are 0, and no rows give no rows.
+    an id are never in the target. Other columns are ignored. With an empty target all scores are 0, and no rows
+    give no rows.
     """
     vocabulary, n_words = _vocabulary(documents, settings.broadcast_share)
     n_blocks = max(1, -(-(n_words + documents.count()) // settings.block_tokens))

@@ -109,7 +109,8 @@ class LengthBlocks:
 
     def __init__(self, rows: DataFrame, blocking: Blocking):
         self.blocking, size = blocking, blocking.rows_per_task
-        self.rows = number_rows(rows, [], [F.desc("length"), "id"]).withColumn("block", F.expr(f"(rank - 1) div {size}"))
+        ranked = number_rows(rows, [], [F.desc("length"), "id"])
+        self.rows = ranked.withColumn("block", F.expr(f"(rank - 1) div {size}"))
         self.count = -(-self.rows.count() // size)
         self.stride = self.count // _MOST_LENGTH_STEPS + 1
         # The greatest length from every ``stride``-th block on.
@@ -125,7 +126,8 @@ class LengthBlocks:
         """For stored anchors with the arrays ``lows`` and ``highs``, the first ``k`` rows in each ``band``, ranked."""
         groups = anchors.count() // self.blocking.anchors_per_task + 1
         sent = anchors.withColumn("reach", self._blocks_in_reach()).where("reach > 0")
-        sent = sent.selectExpr("*", f"pmod(xxhash64(id), {groups}) AS group", "explode(sequence(0, reach - 1)) AS block")
+        group = f"pmod(xxhash64(id), {groups}) AS group"
+        sent = sent.selectExpr("*", group, "explode(sequence(0, reach - 1)) AS block")
         rows = self.rows.selectExpr("id", "label", "vector", "block", f"explode(sequence(0L, {groups - 1})) AS group")
         tiles = rows.unionByName(sent.select(*rows.columns, "lows", "highs"), allowMissingColumns=True)
         search_tile = partial(_search_tile, k=k, same_label=same_label, blocking=self.blocking)

@@ -101,6 +101,7 @@ def hilbert_shards(
     Rows of one cell are ordered by a hash of all their columns, so even a cell with most of the rows is spread
     over tasks and shards. Repeated rows get successive slots. Columns with the three new names are replaced.
     All columns are sorted and stored, so it is cheaper to shard ids and metadata and to join long texts after.
+    No rows give no rows.
     """
     if n_shards < 1 or not 1 <= bits <= _MAX_BITS or not 1 <= bits * len(dimensions) <= 63:
         raise ValueError(f"need a shard, and dimensions of 1 to {_MAX_BITS} bits each and at most 63 in all")

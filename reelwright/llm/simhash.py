@@ -135,7 +135,8 @@ def near_duplicate_groups(
 
     Documents are linked when their fingerprints differ in at most ``max_distance`` bits; wordless texts are
     linked like any other. Copies are collapsed before the search and no text is shuffled. Repeated rows stay
-    repeated, and a null id names a component only if it has no other.
+    repeated, and a null id names a component only if it has no other. Other columns are ignored, and no rows
+    give no rows.
     """
     rows = materialize(documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     grouped = salted_join(rows, _with_leaders(rows, "doc_id", max_distance), ["fingerprint"], ["doc_id"])

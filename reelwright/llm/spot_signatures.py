@@ -179,7 +179,8 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, spots:
     """For each row of doc_id and text: doc_id, and class_id, the smallest id that similar documents lead to.
 
     Documents with equal signatures, such as all null and empty ones, are collapsed before the search. Repeated
-    rows stay repeated, and a null id names a class only if it has no other.
+    rows stay repeated, and a null id names a class only if it has no other. Other columns are ignored, and no
+    rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and at most at 1")

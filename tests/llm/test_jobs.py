@@ -1,14 +1,19 @@
 import zlib
+from functools import cache
+from itertools import accumulate
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from reelwright.llm import jobs
 from reelwright.llm.tables import SCHEMAS
+from reelwright.llm.tokens import tokenizer_file
 from tests.llm.support import ODD_ROWS, documents
-from tests.support import arrow_table, assert_same_rows
+from tests.support import arrow_table, assert_same_rows, tuples
 
 
 @pytest.fixture(scope="module")
@@ -16,6 +21,15 @@ def sample(tables):
     return {name: pq.read_table(f"{tables}/{name}.parquet").to_pandas() for name in SCHEMAS}
 
 
+@cache
+def tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file(name))
+
+
+def plain_ids(name: str, text: str, end_id: int) -> np.ndarray:
+    return np.array([*tokenizer(name).encode(text, add_special_tokens=False).ids, end_id], "<u4")
+
+
 def leaked(sample) -> set[int]:
     corpus = sample["documents"]
     return {n for n, text in zip(corpus.doc_id, corpus.text) if any(item in text for item in sample["benchmark"].text)}
@@ -55,6 +69,27 @@ def test_packing_comes_close_to_the_lower_bound(spark, tables, sample):
     found = jobs.packing_plan(spark, tables).toPandas()
     assert set(found.doc_id) == set(sample["documents"].doc_id)
     assert found.sequence_id.nunique() <= found.length.sum() / jobs.SEQUENCE_LENGTH + 2
+    for piece in found.merge(sample["documents"])[::20].itertuples():
+        ids = plain_ids(jobs.TOKENIZER, piece.text, jobs.END_OF_DOCUMENT)
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.start : piece.start + piece.length])
+
+
+def test_token_records_hold_every_document_in_order(spark, tables, sample):
+    corpus = sample["documents"].sort_values("doc_id")
+    ids = [plain_ids(jobs.RECORD_TOKENIZER, text, jobs.END_OF_RECORD) for text in corpus.text]
+    expected = zip(corpus.doc_id, accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
+    assert tuples(jobs.token_records(spark, tables).drop("record")) == list(expected)
+
+
+def test_untouched_documents_pass_the_audit_of_their_manifest(spark, tables, sample, tmp_path):
+    jobs.document_proofs(spark, tables, str(tmp_path))
+    assert jobs.document_audit(spark, tables, str(tmp_path)).where("verified").count() == len(sample["documents"])
+
+
+def test_a_null_text_is_sharded_as_an_empty_one(spark, tmp_path):
+    columns = ", ".join(map(" ".join, SCHEMAS["documents"].items()))
+    pq.write_table(arrow_table(columns, [{"doc_id": 1}]), tmp_path / "documents.parquet")
+    assert tuples(jobs.document_shards(spark, str(tmp_path)), "size", "text_crc32", "slot") == [(1, 0, 0)]
 
 
 def test_good_documents_score_better_than_poor_ones(spark, tables, sample):
@@ -91,9 +126,10 @@ def test_the_pipeline_drops_the_bad_and_keeps_the_clean(spark, tables, sample):
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows(spark, tables, name, stage):
-    given = documents(spark, [row for row in ODD_ROWS if row[0] in (9001, 9002, 9008, None)])
+    given = documents(spark, [row for row in ODD_ROWS if row[0] in (9001, 9002, 9006, 9008, None)])
     result = stage(spark, given, tables)
-    assert result.count() == {"language_id": 3, "simhash_near_dedup": 3}.get(name, 5)
+    rows = result.where("piece = 0") if name == "best_fit_packing" else result
+    assert rows.count() == {"language_id": 4, "simhash_near_dedup": 4}.get(name, 6)
     assert name == "best_fit_packing" or result.columns == given.columns
 
 

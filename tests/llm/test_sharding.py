@@ -38,6 +38,21 @@ def test_shards_are_even_runs_of_the_curve_despite_odd_rows_and_a_hot_cell(spark
     assert max(abs(load - np.mean(loads)) for load in loads) < (100 if weight else 1)
 
 
+def test_shards_equal_a_plain_quantise_sort_and_cut(spark):
+    chance = random.Random(1)
+    rows = [(n, chance.choice(["a", "b", "é", None]), 7 * n % 160, None) for n in range(160)]
+
+    def cells(values: list) -> list[int]:
+        """The middle of each value's ranks, as a share of 1024; nulls rank first and lie in cell 0."""
+        below = [sum(other is None or value is not None and other < value for other in values) for value in values]
+        return [0 if v is None else int((n + values.count(v) / 2) / 160 * 1024) for v, n in zip(values, below)]
+
+    curve = hilbert_index(np.array([cells([row[axis] for row in rows]) for axis in (1, 2)]), 10)
+    expected = {int(n): divmod(place, 20) for place, n in enumerate(np.argsort(curve))}
+    found = hilbert_shards(frame(spark, METADATA, rows), ["source", "size"], 8).collect()
+    assert {row.doc_id: (row.shard, row.slot) for row in found} == expected
+
+
 def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     points = spark.range(1024).selectExpr("pow(2, id % 32) AS x", "format_string('%02d', id div 32) AS y")
     sharded = hilbert_shards(points, ["x", "y"], 16)

@@ -1,10 +1,11 @@
 import math
+import re
 
 import numpy as np
 import pytest
 
 from reelwright.llm.toxicity import ToxicityTraining, drop_toxic, toxicity_of, train_toxicity_model
-from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose
+from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, plain_words, prose
 from tests.support import frame
 
 LABELS = "doc_id bigint, toxic int"
@@ -77,3 +78,14 @@ def test_empty_tables(spark, model):
     assert scores(spark, model, []) == []
     untrained = train_toxicity_model(documents(spark, []), frame(spark, LABELS, []))
     assert scores(spark, untrained, [(1, text_of(5))])[0][1].score == 0
+
+
+def test_scores_equal_a_plain_noisy_or_over_sentences_of_distinct_words(model):
+    def score(text: str) -> float:
+        return model.predict([text], 1)[0]["score"].as_py()
+
+    def harmless(sentence: str) -> float:
+        return math.prod((1 - score(word)) / (1 - score("")) for word in set(plain_words(sentence)))
+
+    for text in (text_of(1000), text_of(1001), "Zorkel, zorkel!\nzorkel grubnik? The end"):
+        assert score(text) == pytest.approx(1 - (1 - score("")) * math.prod(map(harmless, re.split("[.!?\n]", text))))
