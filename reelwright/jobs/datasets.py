@@ -23,7 +23,7 @@ from reelwright.plans.features import clusters as cluster_features
 from reelwright.plans.features import metadata, samples, tags
 from reelwright.plans.models import clusters, factors, groups
 from reelwright.plans.recommend import by_factors, candidates, evaluation, home, panel, recall
-from reelwright.plans.search import entries, index, suggestions
+from reelwright.plans.search import entries, index, keys, suggestions, words
 from reelwright.plans.similarity import detail, mixing, neighbours
 from reelwright.sources.tables import read_vector_files, require_columns
 
@@ -459,14 +459,42 @@ def search_demand(run: Run) -> DataFrame:
     return index.demand(run.table("video_scores"), run.table("client_log"), run.day)
 
 
-def search_postings(run: Run, weights: index.Weights = index.DEFAULT_WEIGHTS) -> DataFrame:
+def keys_of(run: Run, weighted_words: DataFrame, owner: Sequence[str] = tuple(entries.ENTRY)) -> DataFrame:
+    return keys.search_keys(weighted_words, run.table("char_readings"), owner, run.settings.most_spellings)
+
+
+def search_postings(
+    run: Run, weights: index.Weights = index.DEFAULT_WEIGHTS, mined: DataFrame | None = None
+) -> DataFrame:
     found, wanted = run.gather(search_entries, search_demand)
-    return index.scored_keys(found, run.table("char_readings"), wanted, weights)
+    return index.with_score(keys_of(run, entries.search_words(found, mined)), wanted, weights)
 
 
 def search_index(run: Run) -> DataFrame:
     return index.search_index(search_postings(run))
 
 
-def suggested_words(run: Run) -> DataFrame:
-    return suggestions.entry_words(*run.gather(search_entries, current_programs, search_demand))
+def suggested_words(run: Run, stored_words: Sequence[str] = ()) -> DataFrame:
+    columns = "kind string, entry_id string, word string"
+    more = [require_columns(run.stored(name), columns, name) for name in stored_words]
+    return suggestions.entry_words(*run.gather(search_entries, current_programs, search_demand), *more)
+
+
+def title_lexicon(run: Run) -> DataFrame:
+    return words.title_lexicon(run.latest(search_entries))
+
+
+def title_words(run: Run) -> DataFrame:
+    return words.title_words(*run.gather(search_entries, title_lexicon))
+
+
+def clip_terms(run: Run) -> DataFrame:
+    return words.clip_terms(run.latest(title_words))
+
+
+def term_frequencies(run: Run) -> DataFrame:
+    return words.term_frequencies(run.latest(clip_terms))
+
+
+def clip_keywords(run: Run) -> DataFrame:
+    return words.clip_keywords(*run.gather(clip_terms, term_frequencies))

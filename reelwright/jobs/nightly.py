@@ -1,6 +1,6 @@
 """The whole night: from raw logs, through trained factors and clusters, to every served document."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from datetime import datetime, time
 from functools import partial
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.concurrency import side_by_side
 from reelwright.functions.dates import days_before
-from reelwright.jobs import behaviour, candidates, charts, home, models, rankers, search, similarity
+from reelwright.jobs import behaviour, candidates, charts, home, models, rankers, search, search_text, similarity
 from reelwright.jobs.progress import current_attempt, run_stages
 from reelwright.jobs.run import Run
 from reelwright.operators.frames import union_all
@@ -26,7 +26,7 @@ _DAY_JOBS = (
 
 
 def _stages(run: Run) -> dict[str, list[Job]]:
-    """The night's stages in order. The jobs of one stage write to different places and run side by side."""
+    """The stages of the lists, in order. The jobs of one stage write to different places and run side by side."""
     yesterday = days_before(run.day, 1)
     return {
         "days": [partial(job, first_day=yesterday, last_day=yesterday) for job in _DAY_JOBS],
@@ -52,7 +52,27 @@ def _stages(run: Run) -> dict[str, list[Job]]:
             partial(rankers.two_stage_rerank, refit=True),
         ],
         "home": [home.interest_documents, home.home_documents_with_arms],
-        "search": [search.search_bulk_export, search.word_title_index, search.suggestion_index],
+    }
+
+
+def _search_stages(run: Run, mine_words: bool | None, **ranking) -> dict[str, list[Job]]:
+    """The stages of search. Whatever is None stays as it was for the latest index."""
+    former = run.store.find(search.search_index.__name__)
+    options = former.manifest.get("options", {}) if former else {}
+    options |= {name: value for name, value in ranking.items() if value is not None}
+    mined, words = [search_text.SUFFIX_WORDS, search_text.KEYWORD_WORDS], options.pop("words", [])
+    mining = set(mined) <= set(words) if mine_words is None else mine_words
+    words = [name for name in words if name not in mined] + (mined if mining else [])
+    names = [search_text.ENTITY_WORDS] if mining else []
+    text = {"words": [search_text.title_segmentation], "terms": [search_text.clip_keywords, search_text.title_entities]}
+    return {
+        **(text if mining else {}),
+        "indexes": [
+            partial(search.search_index, words=words, **options),
+            partial(search.word_title_index, words=names),
+            partial(search.suggestion_index, words=names),
+        ],
+        "export": [search.search_bulk_export],
     }
 
 
@@ -66,14 +86,25 @@ def served_summary(run: Run) -> DataFrame:
     )
 
 
-def nightly_serving_run(spark: SparkSession, tables: str, **settings) -> DataFrame:
+def nightly_serving_run(
+    spark: SparkSession,
+    tables: str,
+    weights: Sequence[float] | None = None,
+    pins: str | None = None,
+    mine_words: bool | None = None,
+    **settings,
+) -> DataFrame:
     """Run all stages of the night on the models that it trains, and return a summary of what is being served.
 
     After a failure, the same call on the same store skips the stages that are complete. After a success, it
     runs the night again and reuses nothing of the earlier attempt.
+
+    ``weights`` and ``pins`` are those of ``search_index``. With ``mine_words``, the titles' words, keywords and
+    names are found and indexed too. Each of the three that is not given stays as it was for the latest index.
     """
     run = Run(spark, tables, **{"factors": models.TRAINED_FACTORS, "clusters": models.LEARNED_CLUSTERS, **settings})
-    night, stages = f"night_{run.day:%Y%m%d}", _stages(run)
+    night = f"night_{run.day:%Y%m%d}"
+    stages = _stages(run) | _search_stages(run, mine_words, weights=weights, pins=pins)
     revision = f"{run.settings.revision}/{night}/attempt_{current_attempt(run, night, stages)}"
 
     def start(job: Job) -> DataFrame:

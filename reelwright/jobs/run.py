@@ -10,6 +10,7 @@ from weakref import WeakValueDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwright.concurrency import side_by_side
+from reelwright.plans.search.keys import MOST_SPELLINGS
 from reelwright.sources import documents, files
 from reelwright.sources.keyed import KeyedTable
 from reelwright.sources.scratch import scratch_folder
@@ -21,6 +22,7 @@ Dataset = Callable[["Run"], DataFrame]
 _build_locks: WeakValueDictionary = WeakValueDictionary()
 _build_locks_guard = threading.Lock()
 _OCCASION = ("setting:run_day", "setting:seed")
+_REVISION = "setting:revision"
 _SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
@@ -40,7 +42,11 @@ class Settings:
         vector_files: A folder of embedding text files to read in place of the table ``vector_lines``.
         recall: Below 1, neighbour searches are approximate and aim at this share of the true neighbours.
         last_log_day: Log rows that arrived later are ignored.
-        revision: Any text. Change it to have all results built anew, as after a change of code.
+        most_spellings: A word with more stops the batch jobs that list search keys, and is set aside by the
+            streams. None lists the keys of every word.
+        state_partitions: Over how many tasks a stream's state is spread, which is fixed once it has a checkpoint.
+            By default, the session's number of shuffle partitions.
+        revision: Any text. Set a new one to have all results built anew, as after a change of code.
     """
 
     run_day: date = date(2024, 7, 1)
@@ -53,6 +59,8 @@ class Settings:
     vector_files: str | None = None
     recall: float = 1.0
     last_log_day: date | None = None
+    most_spellings: int | None = MOST_SPELLINGS
+    state_partitions: int | None = None
     revision: str = ""
 
 
@@ -64,12 +72,12 @@ class Run:
     """One job's view of the input tables and the store.
 
     A *dataset* is a function from a run to a DataFrame, published under the function's name. A job reads the
-    latest published version of the datasets that it needs, and builds those that are missing or outdated, so
-    it can run as a step of the night or on its own against an empty store.
+    latest version of the datasets that it needs and builds those that are missing, so it can run as a step of
+    the night or on its own against an empty store.
 
-    Each version records the tables, datasets and settings that went into it, and is outdated once one of them
-    has changed. What a job has published holds for other seeds and run days too; what was only built along
-    the way does not, if it used them.
+    What a job has published stands until a job publishes it again, whatever logs arrive meanwhile; only a reader
+    with other settings or models builds its own. What was merely built along the way is outdated as soon as any
+    table, dataset or setting that went into it has changed.
     """
 
     def __init__(self, spark: SparkSession, tables: str, **settings):
@@ -118,10 +126,15 @@ class Run:
         return [self._use(dataset.__name__) for dataset in datasets]
 
     def current(self, name: str) -> Version | None:
-        """The latest version of ``name``, unless something that went into it has changed since."""
+        """The latest version of ``name``, unless it is outdated."""
         version = self.store.find(name)
-        inputs = version and version.manifest.get("inputs")
-        return version if inputs and all(self.state_of(source) == state for source, state in inputs.items()) else None
+        if version is None or "inputs" not in version.manifest:
+            return None
+        return version if all(self.state_of(key) == state for key, state in self._conditions(version).items()) else None
+
+    def version_of(self, dataset: Dataset) -> Version:
+        """The version of a dataset that this run has read."""
+        return self._datasets[dataset.__name__][0]
 
     def stored(self, name_or_path: str) -> DataFrame:
         """The Parquet table at an absolute path, or the latest version of a dataset whenever it was published."""
@@ -134,7 +147,7 @@ class Run:
         """Publish ``frame``, or else the dataset built anew, as the latest version; return it as read back."""
         name = dataset if isinstance(dataset, str) else dataset.__name__
         rows, inputs = self._build(dataset) if frame is None else (frame, dict(self._inputs.get()))
-        self._write(name, rows, {key: state for key, state in inputs.items() if key not in _OCCASION}, by, **manifest)
+        self._write(name, rows, inputs, by, published=True, **manifest)
         return self._use(name)
 
     def publish_all(self, *datasets: Dataset) -> list[DataFrame]:
@@ -149,8 +162,16 @@ class Run:
         """Write documents by key, replacing earlier ones."""
         return self.served(name).upsert(rows)
 
+    def serve_night(self, name: str, rows: DataFrame) -> None:
+        """``serve`` the night's documents, and record that this run day has them."""
+        self.serve(name, rows)
+        files.make_folder(self.spark, self._night_marker(name))
+
+    def has_served_night(self, name: str) -> bool:
+        return files.exists(self.spark, self._night_marker(name))
+
     def in_service(self, name: str, at: datetime) -> DataFrame:
-        """The documents of a served table that have not expired at a time."""
+        """The documents of a served table that have neither been removed nor expired at a time."""
         return documents.unexpired(self.served(name).read(), at)
 
     def as_of(self, day: date) -> "Run":
@@ -190,9 +211,23 @@ class Run:
         """Note that what is being built, or else what the job publishes, uses an input."""
         self._inputs.get()[source] = self.state_of(source)
 
+    def _night_marker(self, name: str) -> str:
+        return self.store.path(f"progress/served/{name}/{self.settings.run_day}")
+
+    def _conditions(self, version: Version) -> dict[str, str]:
+        """The inputs of a version that must be unchanged for this run to read it."""
+        inputs = dict(version.manifest["inputs"])
+        if not self.settings.revision:
+            del inputs[_REVISION]
+        if not version.manifest.get("published"):
+            return inputs
+        binding = {key for key in inputs if key.startswith("setting:") and key not in _OCCASION}
+        binding |= {f"stored:{model}" for model in (self.settings.clusters, self.settings.factors)}
+        return {key: state for key, state in inputs.items() if key in binding}
+
     def _use(self, name: str) -> DataFrame:
         version, frame = self._datasets[name]
-        self._inputs.get().update({**version.manifest["inputs"], f"dataset:{name}": version.label})
+        self._inputs.get().update({**self._conditions(version), f"dataset:{name}": version.label})
         return frame
 
     def _obtain(self, dataset: Dataset) -> None:
@@ -215,7 +250,7 @@ class Run:
             self._inputs.reset(token)
 
     def _write(self, name: str, rows: DataFrame, inputs: dict[str, str], by: Sequence[str] = (), **manifest) -> None:
-        inputs = {**inputs, "setting:revision": self.settings.revision}
+        inputs = {**inputs, _REVISION: self.settings.revision}
         inputs.pop(f"dataset:{name}", None)
         version = self.store.write(name, rows, by, inputs=inputs, run_day=str(self.settings.run_day), **manifest)
         self._datasets[name] = version, self.store.load(version)

@@ -141,5 +141,5 @@ def detail_documents(spark: SparkSession, tables: str, **settings) -> DataFrame:
     modules = detail.detail_modules(*inputs, daily_popularity(run.table("video_scores"), run.day), run.seed)
     pages = run.publish("detail_pages", under_real_sids(modules, run.latest(datasets.current_programs)))
     document = documents.module_document(DETAIL_MODULES, run.day)
-    run.serve("detail", documents.keyed_documents(pages, F.col("sid"), document, run.day, DETAIL_KEEP_DAYS))
+    run.serve_night("detail", documents.keyed_documents(pages, F.col("sid"), document, run.day, DETAIL_KEEP_DAYS))
     return pages

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.domain import SHORT_TYPES
@@ -19,6 +19,7 @@ FRESH_DAYS = 180
 TYPED_LENGTHS = {"long": 20, "partner": 20, "subject": 10}
 TYPED_LENGTH = "CASE kind " + " ".join(f"WHEN '{kind}' THEN {size}" for kind, size in TYPED_LENGTHS.items()) + " END"
 KEYWORD_WEIGHT = 0.5
+SHORTEST_KEYWORD = 2
 
 
 def search_entries(
@@ -47,11 +48,18 @@ def search_entries(
     return union_labelled({kind: rows.toDF(*columns) for kind, rows in kinds.items()}, "kind")
 
 
-def search_words(entries: DataFrame) -> DataFrame:
+def has_words() -> Column:
+    """Whether ``search_words`` finds any word in a row's ``title``, and so whether the row has any key."""
+    shortest = F.when(F.col("kind") == "clip", SHORTEST_KEYWORD).otherwise(1)
+    return F.array_max(F.transform(segments("title"), lambda run: F.length(run))) >= shortest
+
+
+def search_words(entries: DataFrame, mined: DataFrame | None = None) -> DataFrame:
     """Replace each row's ``title`` by its words and their ``weight``, by the rule of its ``kind``.
 
     Titles give their tail from each segment on, weighing less the later it starts; clips, whose titles are
-    sentences, give each segment as a keyword; a person's name is one word.
+    sentences, give each segment as a keyword; a person's name is one word. A row also gets the ``mined``
+    words that were found for the same entry under the same title.
     """
     others = [column for column in entries.columns if column != "title"]
     split = entries.select(*others, segments("title").alias("segments")).selectExpr(
@@ -61,8 +69,9 @@ def search_words(entries: DataFrame) -> DataFrame:
         (starts, segment) -> array_append(starts, element_at(starts, -1) + length(segment)))"""
     words = f"""CASE WHEN size(segments) = 0 THEN NULL
         WHEN kind = 'person' THEN array(struct(array_join(segments, '') AS word, 1D AS weight))
-        WHEN kind = 'clip' THEN transform(array_distinct(filter(segments, segment -> length(segment) >= 2)),
+        WHEN kind = 'clip' THEN transform(array_distinct(filter(segments, run -> length(run) >= {SHORTEST_KEYWORD})),
             segment -> struct(segment AS word, {KEYWORD_WEIGHT}D AS weight))
         ELSE transform(filter({starts}, start -> start < length(text)),
             start -> struct(substring(text, start + 1) AS word, 1 - start / length(text) AS weight)) END"""
-    return split.selectExpr(*others, f"inline({words})")
+    plain = split.selectExpr(*others, f"inline({words})")
+    return plain if mined is None else plain.union(entries.join(mined, [*ENTRY, "title"]).select(*plain.columns))

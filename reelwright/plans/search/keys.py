@@ -16,12 +16,13 @@ WORD_SHARE = 0.7
 COVERAGE_SHARE = 0.3
 
 # A word with more spellings would outweigh a whole catalogue in the index. Twenty ambiguous ideographs can do that.
+# ``answers`` finds such words without listing their spellings.
 MOST_SPELLINGS = 1 << 24
 _SPELLINGS_PER_PIECE = 512
-_TOO_AMBIGUOUS = f"aggregate(readings, 1D, (product, options) -> product * size(options)) > {MOST_SPELLINGS}"
+_SPELLINGS = "aggregate(readings, 1D, (product, options) -> product * size(options))"
 
 
-def _with_readings(words: DataFrame, char_readings: DataFrame, most_units: int | None) -> DataFrame:
+def word_readings(words: DataFrame, char_readings: DataFrame, most_units: int | None = None) -> DataFrame:
     """Each distinct ``word`` with ``readings``, the ways to type each of its units, and an ``example`` entry."""
     # One row per ideograph: the script bounds this table, whatever the size of the catalogue.
     known = (
@@ -39,25 +40,31 @@ def _with_readings(words: DataFrame, char_readings: DataFrame, most_units: int |
     return read.groupBy("word", "example").agg(readings.alias("readings"))
 
 
-def unspellable(words: DataFrame, char_readings: DataFrame) -> DataFrame:
-    """The rows whose ``word`` has more than ``MOST_SPELLINGS`` spellings."""
-    return words.join(_with_readings(words, char_readings, None).where(_TOO_AMBIGUOUS), "word", "left_semi")
+def unspellable(words: DataFrame, char_readings: DataFrame, most_spellings: int) -> DataFrame:
+    """Each distinct ``word`` that has more than ``most_spellings`` spellings."""
+    return word_readings(words, char_readings).where(f"{_SPELLINGS} > {most_spellings}").select("word")
 
 
-def typed_keys(words: DataFrame, char_readings: DataFrame, key_length: int | None = None) -> DataFrame:
+def typed_keys(
+    words: DataFrame,
+    char_readings: DataFrame,
+    key_length: int | None = None,
+    most_spellings: int | None = MOST_SPELLINGS,
+) -> DataFrame:
     """Per distinct ``word``, each ``search_key`` for its first ``typed`` of ``n_units`` units, over all readings.
 
     A prefix is typed in full, in full up to the initial of its last unit, or as initials. Spellings multiply
     with every ambiguous ideograph and none is dropped: they are numbered in mixed radix and dealt out in
     pieces, so a word with millions of them occupies many tasks and never one large row. A prefix is emitted
     by the first spelling that has it. With ``key_length``, keys are cut to that many characters, and units
-    that cannot reach into such a key are not expanded. An ``unspellable`` word is an error that names its
-    entry, raised before any word is expanded.
+    that cannot reach into such a key are not expanded. Unless ``most_spellings`` is None, a word with more is an
+    error that names its entry, raised before any word is expanded.
     """
-    refusal = f"raise_error('the word ' || word || ' of ' || example || ' has over {MOST_SPELLINGS} spellings')"
-    counted = _with_readings(words, char_readings, key_length).selectExpr(
+    refusal = f"raise_error('the word ' || word || ' of ' || example || ' has over {most_spellings} spellings')"
+    accepted = "readings" if most_spellings is None else f"if({_SPELLINGS} > {most_spellings}, {refusal}, readings)"
+    counted = word_readings(words, char_readings, key_length).selectExpr(
         "*",
-        f"""aggregate(if({_TOO_AMBIGUOUS}, {refusal}, readings), array(1L),
+        f"""aggregate({accepted}, array(1L),
             (counts, options) -> array_append(counts, element_at(counts, -1) * size(options))) AS counts""",
     )
     last = "element_at(counts, -1) - 1"
@@ -83,13 +90,23 @@ def match_score(typed: str, n_units: str) -> str:
     return f"round({WORD_SHARE}D * weight + {COVERAGE_SHARE}D * {typed} / {n_units}, 9)"
 
 
-def search_keys(words: DataFrame, char_readings: DataFrame, owner: Sequence[str] = tuple(ENTRY)) -> DataFrame:
+def best_matches(keyed_words: DataFrame, owner: Sequence[str]) -> DataFrame:
     """Per ``owner`` and ``search_key``, the best ``match_score`` over its words and the ``highlight`` to show.
 
-    A word is expanded once, however many titles share it. Further columns of ``words`` are kept.
+    The rows are weighted words joined to their ``typed_keys``. Further columns are kept.
     """
-    others = [column for column in words.columns if column not in ("word", "weight")]
-    matches = words.join(typed_keys(words, char_readings), "word").selectExpr(
-        *others, "search_key", "left(word, typed) AS highlight", f"{match_score('typed', 'n_units')} AS match_score"
+    others = [column for column in keyed_words.columns if column not in ("word", "weight", "typed", "n_units")]
+    matches = keyed_words.selectExpr(
+        *others, "left(word, typed) AS highlight", f"{match_score('typed', 'n_units')} AS match_score"
     )
     return first_per_key(matches, [*owner, "search_key"], [F.desc("match_score"), "highlight"])
+
+
+def search_keys(
+    words: DataFrame,
+    char_readings: DataFrame,
+    owner: Sequence[str] = tuple(ENTRY),
+    most_spellings: int | None = MOST_SPELLINGS,
+) -> DataFrame:
+    """The ``best_matches`` of weighted words under all their keys. A word is expanded once, however many share it."""
+    return best_matches(words.join(typed_keys(words, char_readings, most_spellings=most_spellings), "word"), owner)

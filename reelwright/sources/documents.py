@@ -61,7 +61,12 @@ def keyed_documents(
 
 
 def unexpired(documents: DataFrame, at: datetime) -> DataFrame:
-    """The documents that expire after a time, or never, as scored sets and cache entries do."""
+    """The documents that expire after a time, or never, as scored sets and cache entries do.
+
+    A null document marks a key that has been removed.
+    """
+    if "document" in documents.columns:
+        documents = documents.where("document IS NOT NULL")
     if "expires_at" not in documents.columns:
         return documents
     return documents.where(f"expires_at IS NULL OR expires_at > TIMESTAMP_NTZ'{at}'")

@@ -62,9 +62,9 @@ def play(day: date, user_id: str | None, program_sk: int, **changes) -> dict:
 
 def served_json(run: Run, name: str) -> dict[str, dict]:
     """A served table's parsed documents by key; no key may come twice."""
-    rows = run.served(name).read().select("doc_key", "document").collect()
+    rows = run.in_service(name, datetime(2024, 7, 1)).select("doc_key", "document").collect()
     assert len(rows) == len(dict(rows))
-    return {key: json.loads(document) for key, document in rows if document is not None}
+    return {key: json.loads(document) for key, document in rows}
 
 
 def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from reelwright.jobs import search
 from reelwright.plans.search import index
 from reelwright.plans.search.entries import search_words
 from reelwright.plans.search.keys import search_keys, typed_keys
 from reelwright.sources.tables import SCHEMAS
-from tests.support import frame, lists_by, served_json, tuples
+from tests.support import RUN_DAY, frame, lists_by, movie, served_json, tuples, write_tables
 
 ENTRIES = "kind string, entry_id string, content_type string, title string, risk int"
 SCORED_KEY = "search_key string, highlight string, score double"
@@ -90,6 +91,16 @@ def test_pins_override_and_add_keys_of_known_entries(spark):
     assert tuples(pinned, "entry_id", "search_key", "score") == [("a", "k", 9), ("a", "new", 2), ("b", "k", 0.9)]
 
 
+def test_the_export_keeps_pins_and_weights_after_new_log_rows(spark, tmp_path):
+    programs, pins = [movie(1, "m1", title="a"), movie(2, "m2", title="b")], str(tmp_path / "pins")
+    tables = write_tables(tmp_path / "tables", programs=programs)
+    frame(spark, f"kind string, entry_id string, {SCORED_KEY}", [("long", "m2", "a", "pin", 9)]).write.parquet(pins)
+    search.search_index(spark, tables, (1, 0, 0), pins, store=str(tmp_path), revision="some night")
+    write_tables(tmp_path / "tables", programs=programs, client_log=[{"day_p": RUN_DAY, "log_type": "detail"}])
+    packed = search.search_bulk_export(spark, tables, store=str(tmp_path)).where("search_key = 'a'")
+    assert {json.loads(row.document)["movie"] for row in packed.collect()} == {"m2_pin_9.0|m1_a_1.0"}
+
+
 def test_bulk_files_and_cache_unpack_to_the_index(job, run, expected):
     packed = job("search_bulk_export").collect()
     unpacked = []
