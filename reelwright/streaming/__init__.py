@@ -1,8 +1,10 @@
 """The streaming jobs, which keep lists and indexes fresh between nights.
 
-Messages arrive hours late and must still count, which a watermark cannot promise. So these jobs keep no
-state in Spark's state store: each micro-batch is merged into keyed tables by event order. The result does
-not depend on batching, and a replayed batch changes nothing.
+Messages arrive hours late. Where they must still count, which a watermark cannot promise, each micro-batch is
+merged into keyed tables by event order: the result does not depend on batching, and a replay changes nothing.
+
+Where an answer must become final instead, the state lives in Spark's state store and is freed as event time
+passes: in ``window_closing``, ``document_removal`` and ``source_switch``. See ``event_time``.
 
 Besides the batch jobs' settings, each job takes ``source``, ``interval`` and ``checkpoint``; see ``Feed``.
 """

@@ -1,6 +1,6 @@
 """Program changes paired with the source-group announcements that follow them within an hour."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.payloads import json_object, strict_timestamp
@@ -13,24 +13,29 @@ _UPDATE = "msg_offset bigint, sid string, update_time timestamp_ntz"
 _GROUP = "group_offset bigint, virtual_sid string"
 
 
-def program_updates(messages: DataFrame) -> DataFrame:
-    """``msg_offset``, ``sid`` and ``update_time`` of the valid messages about long programs."""
+def program_updates(messages: DataFrame, *more: str) -> DataFrame:
+    """``msg_offset``, ``sid``, ``update_time`` and ``more`` columns of the valid messages about long programs."""
     changes = sort_catalogue_messages(messages.where("topic = 'program'"))
     about_long_programs = changes.where("outcome = 'kept' AND kind = 'long'")
-    return about_long_programs.selectExpr("msg_offset", "entry_id AS sid", "update_time")
+    return about_long_programs.selectExpr("msg_offset", "entry_id AS sid", "update_time", *more)
 
 
-def group_announcements(messages: DataFrame) -> DataFrame:
-    """``group_offset``, ``virtual_sid`` and ``group_time`` of each announcement, once per ``member`` sid."""
+def group_announcements(messages: DataFrame, *more: Column) -> DataFrame:
+    """``group_offset``, ``virtual_sid`` and ``group_time`` of each announcement, once per ``member`` sid.
+
+    ``more`` columns may be computed from the parsed ``body``.
+    """
     fields = "virtualSid string, updateTime string, contents array<string>"
     members = "array_distinct(transform(body.contents, member -> from_json(member, 'sid string').sid))"
     parsed = messages.where("topic = 'virtual'").select("msg_offset", json_object("payload", fields).alias("body"))
-    return parsed.select(
+    announced = parsed.select(
         F.expr("msg_offset AS group_offset"),
         F.expr("body.virtualSid AS virtual_sid"),
         strict_timestamp("body.updateTime").alias("group_time"),
-        F.expr(f"explode({members}) AS member"),
-    ).dropna()
+        F.expr(f"{members} AS member"),
+        *more,
+    )
+    return announced.withColumn("member", F.explode("member")).dropna()
 
 
 def _hour(column: str) -> str:
