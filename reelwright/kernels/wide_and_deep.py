@@ -1,10 +1,12 @@
-"""What one task does for the wide-and-deep model: mini-batch steps and predictions.
+"""What one task does for the wide models: mini-batch steps and predictions.
 
 ``weights`` has one row per dimension: its linear weight, then its embedding. Two rows follow: the intercept
-with the hidden layer's biases, and the hidden layer's output weights.
+with the hidden layer's biases, and the hidden layer's output weights. A *head* takes a mini-batch's dense values,
+the rows of weights that they use and the output weights. It returns its predictions, and a function from their
+errors to the gradients of both kinds of weights.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,8 @@ from reelwright.kernels.arrow import as_vectors
 
 _MINI_BATCH = 64
 
+Head = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, Callable]]
+
 
 def _mini_batches(batch: pa.RecordBatch, n_dims: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of rows, each with the dimensions that it uses and its dense values there; the last is always 1."""
@@ -27,22 +31,45 @@ def _mini_batches(batch: pa.RecordBatch, n_dims: int) -> Iterator[tuple[pa.Recor
         yield rows, np.append(used, n_dims), values
 
 
-def _forward(values: np.ndarray, inputs: np.ndarray, output: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def rectified_layer(values: np.ndarray, inputs: np.ndarray, output: np.ndarray) -> tuple[np.ndarray, Callable]:
+    """The linear part, plus one rectified layer on the weighted sum of the embeddings."""
     sums = values @ inputs
     hidden = np.maximum(sums[:, 1:], 0)
-    return sums[:, 0] + hidden @ output, hidden
+
+    def gradients(error: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return values.T @ np.column_stack([error, np.outer(error, output) * (hidden > 0)]), error @ hidden
+
+    return sums[:, 0] + hidden @ output, gradients
+
+
+def pairwise_products(values: np.ndarray, inputs: np.ndarray, output: np.ndarray) -> tuple[np.ndarray, Callable]:
+    """The linear part, plus for every two dimensions their values times the dot product of their embeddings.
+
+    No pair is formed: twice that sum is the square of the embeddings' weighted sum, less the sum of their squares.
+    """
+    features, embeddings = values[:, :-1], inputs[:-1, 1:]
+    sums, squares = features @ embeddings, features**2
+    pairs = (np.sum(sums**2, axis=1) - squares @ np.sum(embeddings**2, axis=1)) / 2
+
+    def gradients(error: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        by_embedding = features.T @ (error[:, None] * sums) - (error @ squares)[:, None] * embeddings
+        return np.column_stack([error @ values, np.pad(by_embedding, ((0, 1), (0, 0)))]), np.zeros_like(output)
+
+    return values @ inputs[:, 0] + pairs, gradients
 
 
-def predict(batch: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
+def predict(batch: pa.RecordBatch, weights: np.ndarray, head: Head = rectified_layer) -> np.ndarray:
     """The model's output for every row."""
     outputs = [
-        _forward(values.astype(np.float64), weights[used], weights[-1, 1:])[0]
+        head(values.astype(np.float64), weights[used], weights[-1, 1:])[0]
         for _, used, values in _mini_batches(batch, len(weights) - 2)
     ]
     return np.concatenate([[], *outputs])
 
 
-def descend(batches: Iterable[pa.RecordBatch], start: np.ndarray, rate: float) -> pa.RecordBatch:
+def descend(
+    batches: Iterable[pa.RecordBatch], start: np.ndarray, rate: float, head: Head = rectified_layer
+) -> pa.RecordBatch:
     """One AdaGrad pass on the squared error of ``label``; returns the ``change`` of each ``row`` that moved."""
     weights, squares = start.copy(), np.ones_like(start)
 
@@ -52,9 +79,9 @@ def descend(batches: Iterable[pa.RecordBatch], start: np.ndarray, rate: float) -
 
     for batch in batches:
         for rows, used, values in _mini_batches(batch, len(weights) - 2):
-            prediction, hidden = _forward(values, weights[used], weights[-1, 1:])
-            error = prediction - rows["label"].to_numpy().astype(np.float32)
-            step(used, values.T @ np.column_stack([error, np.outer(error, weights[-1, 1:]) * (hidden > 0)]))
-            step(-1, np.append(0, error @ hidden))
+            prediction, gradients = head(values, weights[used], weights[-1, 1:])
+            by_input, by_output = gradients(prediction - rows["label"].to_numpy().astype(np.float32))
+            step(used, by_input)
+            step(-1, np.append(0, by_output))
     moved = np.flatnonzero((weights != start).any(axis=1))
     return pa.record_batch({"row": moved, "change": as_vectors(weights[moved] - start[moved])})

@@ -1,7 +1,7 @@
-"""A wide-and-deep regression model (Cheng et al., 2016) on sparse vectors.
+"""Regression on very wide sparse vectors: a linear part, plus a part built on an embedding per dimension.
 
-The output is a linear part over all dimensions plus one rectified layer on the weighted sum of the
-dimensions' embeddings. Spark ML has no such model, and its factorisation machine touches every parameter
+In the wide-and-deep model (Cheng et al., 2016) that is one rectified layer, and in the factorisation machine
+(Rendle, 2010) the interactions of all pairs. Spark ML lacks the first, and its second touches every parameter
 for every row, which is hopeless at 150,000 dimensions. Training is by iterative parameter mixing (McDonald,
 Hall and Mann, 2010): in each pass every task descends on its own rows from the same weights, and Spark
 averages the changes per dimension. The model's size depends on the dimensions alone, and is checked.
@@ -9,6 +9,7 @@ averages the changes per dimension. The model's size depends on the dimensions a
 
 import math
 from collections.abc import Iterator, Sequence
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +19,18 @@ from pyspark.sql import functions as F
 from reelwright.functions.draws import draw_order
 from reelwright.functions.vectors import mean_vector, norm
 from reelwright.kernels.arrow import as_matrix, as_vectors
-from reelwright.kernels.wide_and_deep import descend, predict
+from reelwright.kernels.wide_and_deep import descend, pairwise_products, predict, rectified_layer
 from reelwright.operators.sparse import VECTOR_COLUMNS
 from reelwright.sources.scratch import checkpoint_root
 
 _LARGEST_MODEL_BYTES = 256 << 20
-_FEWEST_ROWS_PER_TASK = 4000
-_MOST_ROWS_PER_TASK = 1_000_000
 
 
 class WideAndDeep:
     """A trained model; ``weights`` is laid out as ``kernels.wide_and_deep`` describes."""
 
+    head = staticmethod(rectified_layer)
+
     def __init__(self, weights: np.ndarray):
         self.weights = weights.astype(np.float32)
 
@@ -44,12 +45,13 @@ class WideAndDeep:
         passes: int = 4,
         rate: float = 0.15,
         local_models: int = 8,
-    ) -> "WideAndDeep | None":
+        rows_per_model: tuple[int, int] = (4000, 1_000_000),
+    ) -> Self | None:
         """Learn ``label`` by squared error, with an embedding of ``width`` numbers per dimension; None from no rows.
 
         Rows are dealt to tasks, and visited, in a random order drawn from the columns ``keys`` that name them.
         Steps are ``rate`` over the vectors' typical length: a long vector moves many weights at once. Each
-        pass averages ``local_models`` descents, fewer for few rows and more for very many, on any cluster.
+        pass averages ``local_models`` descents on any cluster, or as many as keep within ``rows_per_model``.
         """
         if (n_dims + 2) * (width + 1) * 4 > _LARGEST_MODEL_BYTES:
             raise ValueError(f"{n_dims} dimensions of width {width} are too many to broadcast")
@@ -62,7 +64,8 @@ class WideAndDeep:
         weights[:, 0] = 0
         weights[n_dims, 0] = mean
         model = cls(weights)
-        tasks = max(math.ceil(count / _MOST_ROWS_PER_TASK), min(math.ceil(count / _FEWEST_ROWS_PER_TASK), local_models))
+        fewest, most = rows_per_model
+        tasks = max(math.ceil(count / most), min(math.ceil(count / fewest), local_models))
         drawn = vectors.select("label", "indices", "vals", draw_order(seed, *keys).alias("draw"))
         checkpoint_root(vectors.sparkSession)
         dealt = drawn.repartition(tasks, "draw").sortWithinPartitions("draw").checkpoint()
@@ -71,10 +74,10 @@ class WideAndDeep:
         return model
 
     def _mix(self, dealt: DataFrame, rate: float) -> None:
-        shared = dealt.sparkSession.sparkContext.broadcast(self.weights)
+        shared, head = dealt.sparkSession.sparkContext.broadcast(self.weights), self.head
 
         def one_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield descend(batches, shared.value, rate)
+            yield descend(batches, shared.value, rate, head)
 
         changes = dealt.mapInArrow(one_pass, "row bigint, change array<double>")
         mixed = changes.groupBy("row").agg(mean_vector("change", self.weights.shape[1]).alias("change")).toArrow()
@@ -83,12 +86,13 @@ class WideAndDeep:
 
     def transform(self, vectors: DataFrame) -> DataFrame:
         """Replace the vector columns by ``prediction``, rounded so that equal vectors agree in every batch."""
-        shared = vectors.sparkSession.sparkContext.broadcast(self.weights)
+        shared, head = vectors.sparkSession.sparkContext.broadcast(self.weights), self.head
         kept = [column for column in vectors.columns if column not in VECTOR_COLUMNS]
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.select(kept).append_column("prediction", pa.array(predict(batch, shared.value).round(9)))
+                predictions = predict(batch, shared.value, head).round(9)
+                yield batch.select(kept).append_column("prediction", pa.array(predictions))
 
         return vectors.mapInArrow(score, vectors.select(*kept, F.expr("double(NULL) AS prediction")).schema)
 
@@ -98,5 +102,11 @@ class WideAndDeep:
         return spark.createDataFrame(table)
 
     @classmethod
-    def from_frame(cls, stored: DataFrame) -> "WideAndDeep":
+    def from_frame(cls, stored: DataFrame) -> Self:
         return cls(as_matrix(stored.toArrow().sort_by("row")["weights"]))
+
+
+class FactorisationMachine(WideAndDeep):
+    """The model of pairwise interactions. It has no hidden layer, and leaves the weights of one unused."""
+
+    head = staticmethod(pairwise_products)

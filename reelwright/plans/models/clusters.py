@@ -9,10 +9,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.domain import IS_LONG, IS_MOVIE
+from reelwright.domain import EMBEDDING_SIZE, IS_LONG, IS_MOVIE
 from reelwright.functions.dates import in_last_days
 from reelwright.functions.vectors import cosine, distance, largest_position, mean_vector, norm
+from reelwright.operators.agglomeration import merge_mutually_nearest
 from reelwright.operators.clustering import Effort, assign, fit_centres, tighten, with_cluster_mean
+from reelwright.operators.joins import salted_join
 from reelwright.operators.ranking import number_rows
 from reelwright.sources.scratch import materialize
 
@@ -82,6 +84,27 @@ def closeness(clusters: DataFrame, vectors: DataFrame, means: DataFrame) -> Data
     return members.select("title_id", *CLUSTER, F.round(cosine("vector", "centroid"), 9).alias("closeness"))
 
 
+def merge_clusters(clusters: DataFrame, vectors: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Each title with its ``start_id``, and its ``cluster_id`` once mutually nearest clusters have been merged.
+
+    ``similarity`` is the title's cosine to the centroid of that cluster's ``n_members``. A title is ``kept`` if it
+    and at least one more member reach ``min_similarity``. Titles without a vector are left out.
+    """
+    summary = F.expr("count(*) AS n_members"), mean_vector("vector", EMBEDDING_SIZE).alias("centroid")
+    members = materialize(_members(clusters, vectors))
+    start = members.groupBy(*CLUSTER).agg(*summary).toDF("scope", "id", "size", "vector")
+    ends = merge_mutually_nearest(start, min_similarity).toDF(*CLUSTER, "merged_id")
+    moved = salted_join(members, ends, CLUSTER, ["title_id"])
+    moved = materialize(moved.withColumnsRenamed({"cluster_id": "start_id", "merged_id": "cluster_id"}))
+    around = salted_join(moved, moved.groupBy(*CLUSTER).agg(*summary), CLUSTER, ["title_id"])
+    similarity = F.round(cosine("vector", "centroid"), 9).alias("similarity")
+    rated = materialize(around.select("title_id", "content_type", "start_id", "cluster_id", "n_members", similarity))
+    fits = f"similarity >= {min_similarity}D"
+    fitting = rated.groupBy(*CLUSTER).agg(F.expr(f"count_if({fits}) AS n_fit"))
+    counted = salted_join(rated, fitting, CLUSTER, ["title_id"])
+    return counted.selectExpr(*rated.columns, f"{fits} AND n_fit >= {MIN_MEMBERS} AS kept")
+
+
 def group_clusters(means: DataFrame, seed: int, iterations: int = 100) -> DataFrame:
     """Merge the movie clusters into broader groups, with each centroid's ``distance`` to its group's mean."""
     points = means.where(IS_MOVIE).selectExpr("content_type AS scope", "cluster_id AS id", "centroid AS vector")
