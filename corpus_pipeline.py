@@ -2,6 +2,7 @@
 
 A stage is a function of a session, the documents that the stage before kept, and the folder of input tables,
 from which the models learn and the benchmark comes. Every stage but the last keeps its input's columns.
+Every stage reads texts of any length whole, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
