@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Callable, Iterator
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from reelwright.llm.arrays import as_lists, bounds_of, owners_of, ranges
+from reelwright.llm.byte_level import ByteLevelWords, is_byte_level
 from reelwright.llm.text import limit_batch_bytes, slices_by_size
 
 _BYTES_AT_ONCE = 5 << 20
@@ -21,8 +20,6 @@ _WORDS_AT_ONCE = 256
 _REMEMBERED_BYTES = 16 << 20
 # Any white space that a tokenizer keeps, and any merge across it, shows in the ids of this text.
 _SPACING_PROBE = " of the  In\tthe\nit's\r\n1 2 . ,\x0b\x0cé \n\n"
-# The first UTF-8 bytes of all white space beyond ASCII.
-_WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 # Documents' ids, their token ids end to end, and the bounds of each document's token ids.
 Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
@@ -33,37 +30,30 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
-def _cut_before_spaces(texts: pa.Array, opens_word: np.ndarray) -> pa.ListArray:
-    """Each text, cut before every space whose next byte is true in ``opens_word``. No byte is copied or lost."""
-    texts = texts.cast(pa.string())
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
-    data, starts = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-    spaces, cuts = np.flatnonzero(data[:-1] == ord(" ")), np.zeros(len(data) + 1, bool)
-    cuts[spaces] = opens_word[data[spaces + 1]]
-    # What follows a text's last byte belongs to the next text.
-    cuts[starts[1:] - 1] = False
-    cuts[starts] = True
-    edges = np.flatnonzero(cuts)
-    buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(data)]
-    return as_lists(np.searchsorted(edges, starts), pa.Array.from_buffers(pa.string(), len(edges) - 1, buffers))
+class _SpacedWords:
+    """Cuts texts into words, and encodes words, for a tokenizer that drops white space."""
 
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
 
-def _word_cutter(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
-    """How to cut texts where this tokenizer would cut them anyway."""
-    if not isinstance(tokenizer.pre_tokenizer, ByteLevel):
-        return pc.ascii_split_whitespace
-    added = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
-    opens_word = np.arange(256) > ord(" ")
-    opens_word[[*_WHITE_SPACE_LEADS, *added]] = False
-    return partial(_cut_before_spaces, opens_word=opens_word)
+    def cut(self, texts: pa.Array) -> pa.ListArray:
+        return pc.ascii_split_whitespace(texts)
+
+    def ids_of(self, words: pa.Array) -> pa.ListArray:
+        lists = [pa.array([], pa.list_(pa.uint32()))]
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            some = words.slice(first, _WORDS_AT_ONCE).to_pylist()
+            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+            lists.append(as_lists(bounds, np.array(encoding.ids, np.uint32)))
+        return pa.concat_arrays(lists)
 
 
 class _Encoder:
     """Encodes texts within one Python worker.
 
-    If the tokenizer drops white space, or starts anew at the space before a word, a text's ids are those of its
-    words in order. Each distinct word is then encoded only once, which is several times faster. Other
-    tokenizers get whole texts.
+    If the tokenizer drops white space or works on bytes, a text's ids are those of its words in order. Each
+    distinct word is then encoded only once, which is several times faster. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str, special_strings_as_text: bool):
@@ -72,7 +62,7 @@ class _Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = special_strings_as_text
         self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-        self.cut = _word_cutter(self.tokenizer)
+        self.splitter = (ByteLevelWords if is_byte_level(self.tokenizer) else _SpacedWords)(self.tokenizer)
         probe = pa.array([_SPACING_PROBE])
         self.encode = self._by_word if np.array_equal(self._by_word(probe)[0], self._whole(probe)[0]) else self._whole
 
@@ -81,25 +71,20 @@ class _Encoder:
         ids = [np.array(self.tokenizer.encode(text.as_py(), add_special_tokens=False).ids, np.uint32) for text in texts]
         return np.concatenate(ids), bounds_of([len(own) for own in ids])
 
-    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
-        encoding = self.tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return as_lists(bounds, np.array(encoding.ids, np.uint32))
-
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of distinct words. Only those not remembered are encoded, and remembered while there is room."""
         places = pc.index_in(self.words, distinct)
         known = places.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(distinct)), known)
         new = distinct.take(unknown)
-        added = [self._ids_of_words(new.slice(first, _WORDS_AT_ONCE)) for first in range(0, len(new), _WORDS_AT_ONCE)]
-        found = pa.concat_arrays([self.ids.filter(places.is_valid()), *added])
+        added = self.splitter.ids_of(new)
+        found = pa.concat_arrays([self.ids.filter(places.is_valid()), added])
         if self.words.nbytes + new.nbytes < _REMEMBERED_BYTES:
-            self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, *added])
+            self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, added])
         return found.take(np.argsort(np.concatenate([known, unknown])))
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = self.cut(texts)
+        split = self.splitter.cut(texts)
         coded = pc.list_flatten(split).cast(pa.string()).dictionary_encode()
         ids = self._look_up(coded.dictionary).take(coded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()].astype(np.int64)

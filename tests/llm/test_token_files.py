@@ -12,13 +12,15 @@ from pyspark.errors import AnalysisException, PythonException
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from reelwright.llm.byte_level import ByteLevelWords
 from reelwright.llm.token_files import frames
 from reelwright.llm.token_files.dataset import read_index, read_records, read_shuffled, write_token_files
-from reelwright.llm.tokens import _word_cutter, tokenizer_file
+from reelwright.llm.tokens import tokenizer_file
 from tests.llm.support import ODD_ROWS, documents, prose
 
 PATH = tokenizer_file("byte_bpe_50k.json")
 TOKENIZER = Tokenizer.from_file(PATH)
+WORDS = ByteLevelWords(TOKENIZER)
 AWKWARD = ["It's  ΟΔΟΣ İ e \u0301\x1c1,5\u2003x \u00a0y", "a  <|endoftext|> b", "ends \n ", " \n\n starts"]
 ROWS = [*((-n, text) for n, text in enumerate(AWKWARD)), *((n, prose(n, n)) for n in range(1, 60)), *ODD_ROWS]
 
@@ -66,14 +68,15 @@ def test_every_flipped_byte_and_every_cut_is_noticed():
             list(frames.payloads(broken))
 
 
-@settings(database=None, deadline=None)
+@settings(database=None, deadline=None, max_examples=1000)
 @given(st.lists(st.text(" \n\t\u00a0\u2003\u3000\u1680'sé語1.", max_size=12), min_size=1, max_size=4))
 def test_texts_are_cut_only_where_the_tokenizer_cuts_them(texts):
     def pre_tokens(text: str) -> list[str]:
         return [piece for piece, _ in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
 
-    for text, words in zip(texts, _word_cutter(TOKENIZER)(pa.array(["skipped", *texts])[1:]).to_pylist(), strict=True):
+    for text, words in zip(texts, WORDS.cut(pa.array(["skipped", *texts])[1:]).to_pylist(), strict=True):
         assert [piece for word in words for piece in pre_tokens(word)] == pre_tokens(text)
+        assert WORDS.ids_of(pa.array(words[::-1], pa.string())).to_pylist() == [ids_of(w)[:-1] for w in words[::-1]]
 
 
 def test_the_files_alone_hold_every_document_in_order(dataset):
