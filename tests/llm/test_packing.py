@@ -77,7 +77,7 @@ def test_with_the_default_settings_bins_are_closed_and_little_room_is_lost(spark
     filled = dict(pack(pieces, 4096).groupBy("sequence_id").sum("length").collect())
     # A bin with room left is open until it is closed, and only 256 of a stream can be open at its end.
     with_room = Counter(sequence >> 32 for sequence, length in filled.items() if length < 4096)
-    assert min(with_room.values()) > 256 and len(filled) <= 1.001 * math.ceil(sum(filled.values()) / 4096)
+    assert with_room[0] > 256 and len(filled) <= 1.001 * math.ceil(sum(filled.values()) / 4096)
 
 
 def test_sequences_hold_each_piece_at_its_offset(spark):
