@@ -13,7 +13,8 @@ def _flat(column: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(column).to_numpy()
 
 
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+def unit_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    matrix = as_matrix(vectors)
     largest = np.abs(matrix).max(axis=1, keepdims=True)
     matrix = matrix / np.where(largest > 0, largest, 1)
     return matrix / np.where(largest > 0, np.linalg.norm(matrix, axis=1, keepdims=True), 1)
@@ -27,8 +28,8 @@ def dot_scorer(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
 
 def cosine_scorer(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
     """Score by the cosine of ``vector``, 0 for an all-zero one."""
-    columns = _unit_rows(as_matrix(items["vector"])).T
-    return lambda queries: _unit_rows(as_matrix(queries["vector"])) @ columns
+    columns = unit_matrix(items["vector"]).T
+    return lambda queries: unit_matrix(queries["vector"]) @ columns
 
 
 def distance_scorer(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:

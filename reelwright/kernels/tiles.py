@@ -1,4 +1,8 @@
-"""What one task does with one tile of queries and items: a matrix product, and a cut for each list."""
+"""What one task does with one tile of queries and items: matrix products, and a cut for each list.
+
+In a large tile of dense vectors, a query first scores its most promising ``cones``. The last score of each list
+is then a floor, and of the other cones it scores only those whose bound reaches one.
+"""
 
 from collections.abc import Callable, Iterator
 
@@ -6,7 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from reelwright.kernels.cones import Cones
+
 _CELLS_PER_STEP = 1 << 20
+_QUERIES_PER_WALK = 1024
+# A query that needs more than this share of a tile's items is served sooner by a plain product with all.
+_LARGEST_PRUNED_SHARE = 0.25
 _LIST_HEAD = ["scope", "query", "cut", "k"]
 _SCALE = 1e9
 # Products of short decimals often end exactly on a half; this keeps float noise from deciding their rounding.
@@ -17,6 +26,11 @@ def _rounded(scores: np.ndarray) -> np.ndarray:
     return np.copysign(np.floor(np.abs(scores) * _SCALE + _HALF), scores) / _SCALE + 0.0
 
 
+def _lowered(floors: np.ndarray) -> np.ndarray:
+    """Floors so far down that any score which rounds to as much is at or above them."""
+    return floors - (2 / _SCALE + np.abs(np.clip(floors, -1e100, 1e100)) * 1e-15)
+
+
 def _place_in_row(row: np.ndarray) -> np.ndarray:
     """For ascending row numbers, how many earlier entries are of the same row."""
     counts = np.bincount(row)
@@ -27,8 +41,7 @@ def best_per_row(scores: np.ndarray, limits: np.ndarray, floor: np.ndarray) -> t
     """Row, column and score of each row's best cells: by score rounded to 9 decimals, then by column."""
     cut = max(scores.shape[1] - int(limits.max()), 0)
     lowest = np.maximum(_rounded(np.partition(scores, cut, axis=1)[:, cut]), floor)
-    slack = 2 / _SCALE + np.abs(np.clip(lowest, -1e100, 1e100)) * 1e-15
-    row, column = np.divmod(np.flatnonzero(scores >= (lowest - slack)[:, None]), scores.shape[1])
+    row, column = np.divmod(np.flatnonzero(scores >= _lowered(lowest)[:, None]), scores.shape[1])
     rounded = _rounded(scores[row, column])
     # Thousands of copies may tie for the last place; only the first of them are worth sorting.
     tied = np.flatnonzero(rounded == lowest[row])
@@ -55,7 +68,8 @@ class _Cut:
 
     def __init__(self, number: int, queries: pa.Table, items: pa.Table, excluded: pa.Table):
         self.number = number
-        self.columns = np.flatnonzero(items["cuts"].to_numpy() >> number & 1)
+        self.admitted = items["cuts"].to_numpy() >> number & 1 == 1
+        self.columns = np.flatnonzero(self.admitted)
         self.items = items["item"].take(self.columns)
         barred = excluded.take(np.flatnonzero(excluded["cuts"].to_numpy() >> number & 1))
         row, column = _positions(barred["query"], queries["query"]), _positions(barred["item"], self.items)
@@ -66,29 +80,108 @@ class _Cut:
         scores = all_scores.take(self.columns, axis=1) if len(self.columns) < all_scores.shape[1] else all_scores.copy()
         here = (self.barred_row >= first) & (self.barred_row < first + len(queries))
         scores[self.barred_row[here] - first, self.barred_column[here]] = -np.inf
-        limits = pc.list_element(queries["sizes"], self.number)
-        row, column, best = best_per_row(scores, limits.to_numpy(), queries["floor"].to_numpy())
+        return self._listed(queries, *best_per_row(scores, self.limits(queries), queries["floor"].to_numpy()))
+
+    def limits(self, queries: pa.Table) -> np.ndarray:
+        return pc.list_element(queries["sizes"], self.number).to_numpy()
+
+    def packed(self, count: int, first: int, pairs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The allowed ones of some scored pairs as two matrices: each query's scores, and their items in order."""
+        row, column, scores = (part[self.admitted[pairs[1]]] for part in pairs)
+        keys = row * len(self.items) + (np.cumsum(self.admitted) - 1)[column]
+        order = np.argsort(keys)
+        keys, scores = keys[order], scores[order]
+        barred = (self.barred_row - first) * len(self.items) + self.barred_column
+        starts, ends = (np.searchsorted(keys, barred, side) for side in ("left", "right"))
+        scores[starts[starts < ends]] = -np.inf
+        row, column = np.divmod(keys, len(self.items))
+        slot = _place_in_row(row)
+        shape = count, slot.max(initial=0) + 1
+        matrix, columns = np.full(shape, -np.inf), np.zeros(shape, np.int32)
+        matrix[row, slot], columns[row, slot] = scores, column
+        return matrix, columns
+
+    def floors(self, queries: pa.Table, scores: np.ndarray) -> np.ndarray:
+        """What a pair must score to enter each query's list, given a matrix of some of its allowed scores."""
+        last = scores.shape[1] - max(self.limits(queries).max(), 1)
+        lowest = np.partition(scores, last, axis=1)[:, last] if last >= 0 else -np.inf
+        return _lowered(np.maximum(lowest, queries["floor"].to_numpy()))
+
+    def packed_lists(self, queries: pa.Table, scores: np.ndarray, columns: np.ndarray) -> pa.Table:
+        row, slot, best = best_per_row(scores, self.limits(queries), queries["floor"].to_numpy())
+        return self._listed(queries, row, columns[row, slot], best)
+
+    def _listed(self, queries: pa.Table, row: np.ndarray, column: np.ndarray, scores: np.ndarray) -> pa.Table:
         cut = np.full(len(queries), self.number, np.int32)
-        heads = pa.table([queries["scope"], queries["query"], cut, limits], _LIST_HEAD)
-        return _as_lists(heads, row, self.items.take(column).combine_chunks(), best)
+        heads = pa.table([queries["scope"], queries["query"], cut, self.limits(queries)], _LIST_HEAD)
+        return _as_lists(heads, row, self.items.take(column).combine_chunks(), scores)
+
+
+def _cuts(queries: pa.Table, items: pa.Table, excluded: pa.Table) -> list[_Cut]:
+    cuts = (_Cut(number, queries, items, excluded) for number in range(len(queries["sizes"][0]) if queries else 0))
+    return [cut for cut in cuts if len(cut.items)]
+
+
+def _most_promising(order: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """For each query, which cones it takes in its ``order`` to come by the ``wanted`` number of items."""
+    held, taken = counts[order], np.zeros(order.shape, bool)
+    np.put_along_axis(taken, order, (held > 0) & (np.cumsum(held, axis=1) - held < wanted[:, None]), axis=1)
+    return taken
 
 
-def search_tile(tile: pa.Table, scorer: Callable) -> Iterator[pa.RecordBatch]:
-    """Each query's lists in a tile whose rows are queries, items, or excluded pairs (both ids set)."""
+def _walk(cones: Cones, cuts: list[_Cut], queries: pa.Table, first: int, vectors: np.ndarray) -> tuple[list, pa.Table]:
+    """The lists of those queries for which the cones rule out most items, and the other queries."""
+    promise, bounds = cones.outlook(vectors)
+    order, counts = np.argsort(-promise, axis=1), [cones.counts(cut.admitted) for cut in cuts]
+    sizes, given = np.diff(cones.starts, append=len(cones.members)), _lowered(queries["floor"].to_numpy())
+    most = _LARGEST_PRUNED_SHARE * len(cones.members)
+
+    trial = np.any([_most_promising(order, own, 2 * cut.limits(queries)) for cut, own in zip(cuts, counts)], axis=0)
+    trial &= ~(bounds < given[:, None])
+    trial &= (trial @ sizes <= most)[:, None]
+    tried = cones.score(vectors, trial, given)
+
+    floors = [cut.floors(queries, cut.packed(len(queries), first, tried)[0]) for cut in cuts]
+    needed = np.any([~(bounds < floor[:, None]) & (own > 0) for floor, own in zip(floors, counts)], axis=0)
+    pruned, lowest = needed @ sizes <= most, np.min(floors, axis=0)
+    if not pruned.any():
+        return [], queries
+    contending = pruned[tried[0]] & (tried[2] >= lowest[tried[0]])
+    further = cones.score(vectors, needed & ~trial & pruned[:, None], lowest)
+    pairs = [np.concatenate([early[contending], late]) for early, late in zip(tried, further)]
+    done, packs = queries.filter(pruned), (cut.packed(len(queries), first, pairs) for cut in cuts)
+    lists = [cut.packed_lists(done, scores[pruned], columns[pruned]) for cut, (scores, columns) in zip(cuts, packs)]
+    return lists, queries.filter(~pruned)
+
+
+def search_tile(tile: pa.Table, scorer: Callable, points: Callable | None, cone_size: int) -> Iterator[pa.RecordBatch]:
+    """Each query's lists in a tile whose rows are queries, items, or excluded pairs (both ids set).
+
+    ``points``, if the metric has it, turns vectors into a matrix whose dot products are the scores.
+    """
     has_query, has_item = pc.is_valid(tile["query"]), pc.is_valid(tile["item"])
     queries = tile.filter(pc.invert(has_item)).combine_chunks()
     items = tile.filter(pc.invert(has_query)).sort_by("item")
-    if not len(queries) or not len(items):
-        return
     excluded = tile.select(["query", "item", "cuts"]).filter(pc.and_(has_query, has_item))
-    cuts = [_Cut(number, queries, items, excluded) for number in range(len(queries["sizes"][0]))]
+    if not (cuts := _cuts(queries, items, excluded)):
+        return
+    # Laying out a cone costs about as much as one query's plain product, and a list must leave something to skip.
+    longest = max(cone_size, *(cut.limits(queries).max() for cut in cuts))
+    if points and 4 * longest < _LARGEST_PRUNED_SHARE * len(items) and len(items) < cone_size * len(queries):
+        cones, left_over = Cones(points(items["vector"]), cone_size), []
+        for first in range(0, len(queries), _QUERIES_PER_WALK):
+            some = queries.slice(first, _QUERIES_PER_WALK)
+            lists, others = _walk(cones, cuts, some, first, points(some["vector"]))
+            yield from (batch for table in lists for batch in table.to_batches())
+            left_over.append(others)
+        queries = pa.concat_tables(left_over).combine_chunks()
+        cuts = _cuts(queries, items, excluded)
     score, step = scorer(items), max(1, _CELLS_PER_STEP // len(items))
     for first in range(0, len(queries), step):
         some = queries.slice(first, step)
         scores = score(some)
         for cut in cuts:
-            if len(cut.items):
-                yield from cut.lists(some, first, scores).to_batches()
+            yield from cut.lists(some, first, scores).to_batches()
 
 
 def merge_lists(lists: pa.Table) -> pa.Table:

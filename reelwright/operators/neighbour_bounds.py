@@ -1,25 +1,16 @@
-"""Exact top-k search that skips the items which provably cannot make a list.
+"""Exact top-k search among sparse vectors that skips the dimensions which provably cannot decide a list.
 
-Items are grouped into cells, each with an upper bound on what its items can score for a query. A query first
-searches its most promising cells. The last score of that list is a floor for its true list, and it then
-visits only those other cells whose bound reaches the floor. Results equal those of ``nearest``.
+Items are grouped into one cell per dimension. A query first searches its most promising cells. The last score of
+that list is a floor for its true list, and it then visits only those other cells whose bound reaches the floor.
+Results equal those of ``nearest``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.vectors import distance, mean_vector, norm
+from reelwright.functions.vectors import norm
 from reelwright.operators.joins import salted_join
-from reelwright.operators.lists import draw
-from reelwright.operators.neighbours import (
-    NO_FLOOR,
-    SMALLEST_POSITIVE_SCORE,
-    Sizes,
-    as_asked,
-    merge_tiles,
-    nearest,
-    sizes_of,
-)
+from reelwright.operators.neighbours import SMALLEST_POSITIVE_SCORE, as_asked, merge_tiles, nearest
 from reelwright.sources.scratch import materialize
 
 CELL_SIZE = 4096
@@ -29,54 +20,6 @@ _SLACK = 1e-7
 _CHOICE = 8
 
 
-def cells_around_pivots(items: DataFrame, cells: str, metric: str, seed: str) -> DataFrame:
-    """The items with the ``cell`` of their closest random pivot; ``cells`` is SQL for their number per scope."""
-    sizes = materialize(items.groupBy("scope").agg(F.expr(f"{cells} AS cells")))
-    most = sizes.selectExpr("coalesce(max(cells), 1)").first()[0]
-    drawn = draw(items, ["scope"], "item", most, seed).join(sizes, "scope").where("rank <= cells")
-    pivots = materialize(drawn.selectExpr("scope", "rank AS item", "vector"))
-    closest = nearest(items.selectExpr("scope", "item AS query", "vector"), pivots, 1, metric)
-    return items.join(closest.selectExpr("scope", "query AS item", "items[0] AS cell"), ["scope", "item"])
-
-
-class BallCells:
-    """Dense vectors in balls of about ``cell_size``: no item scores more than ``query · centre + |query| radius``."""
-
-    def __init__(self, items: DataFrame, metric: str, cell_size: int):
-        self.metric = metric
-        points = self._as_points(items.withColumn("given", F.col("vector")))
-        placed = materialize(cells_around_pivots(points, f"ceil(count(*) / {cell_size})", "distance", "balls"))
-        self.members = placed.drop("vector").withColumnRenamed("given", "vector")
-        centres = materialize(placed.groupBy("scope", "cell").agg(mean_vector("vector").alias("centre")))
-        around = salted_join(placed, centres, ["scope", "cell"], ["item"]).groupBy("scope", "cell")
-        radii = around.agg(F.max(distance("vector", "centre")).alias("radius"))
-        self.balls = materialize(centres.join(radii, ["scope", "cell"]).withColumnRenamed("cell", "item"))
-
-    def _as_points(self, rows: DataFrame) -> DataFrame:
-        """Vectors whose dot product is the score: for cosines, of length 1 unless they are all zeros."""
-        if self.metric == "dot":
-            return rows
-        for length in (F.expr("array_max(transform(vector, x -> abs(x)))"), norm("vector")):
-            divisors = F.array_repeat(length, F.size("vector"))
-            rows = rows.withColumn("vector", F.zip_with("vector", divisors, lambda x, y: F.nvl(F.try_divide(x, y), x)))
-        return rows
-
-    def _best_cells(self, queries: DataFrame, vector: str, count: int, floor: float = NO_FLOOR) -> DataFrame:
-        balls = self.balls.selectExpr("scope", "item", f"{vector} AS vector")
-        found = nearest(queries.select("scope", "query", "vector"), balls, count, "dot", floor=floor)
-        return found.selectExpr("scope", "query", "explode(items) AS cell")
-
-    def first_visits(self, queries: DataFrame) -> DataFrame:
-        """The two cells with the best centres, as one alone may hold too few items."""
-        return self._best_cells(self._as_points(queries), "centre", 2)
-
-    def needed_visits(self, queries: DataFrame) -> DataFrame:
-        """The cells whose bound reaches the query's ``floor``; the margin is a dot product of longer vectors."""
-        needed = F.expr(f"greatest(floor, -1e200) - {_SLACK} * (1 + abs(greatest(floor, -1e200)))")
-        longer = self._as_points(queries).withColumn("vector", F.concat("vector", F.array(norm("vector"), -needed)))
-        return self._best_cells(longer, f"concat(centre, array(radius * {1 + _SLACK}D, 1D))", self.balls.count(), 0.0)
-
-
 class PostingCells:
     """Positive sparse vectors in one cell per dimension.
 
@@ -109,37 +52,25 @@ class PostingCells:
 
 
 def nearest_by_bounds(
-    queries: DataFrame,
-    items: DataFrame,
-    k: Sizes,
-    metric: str = "cosine",
-    *,
-    excluded: DataFrame | None = None,
-    cell_size: int = CELL_SIZE,
+    queries: DataFrame, items: DataFrame, k: int, *, excluded: DataFrame | None = None, cell_size: int = CELL_SIZE
 ) -> DataFrame:
-    """The lists of ``nearest`` by 'cosine', 'dot' or 'sparse_cosine'; sparse vectors must share a dimension.
+    """The lists of ``nearest`` by 'sparse_cosine', among the items that share a dimension with the query.
 
-    While no scope has more than a few cells' worth of items there is nothing to skip, and all pairs are scored.
-    Lists that are cut together share the lowest of their floors, so search apart one that admits very few items.
+    While no scope has more than a few times ``cell_size`` items there is nothing to skip, and all pairs are scored.
     """
-    sparse = metric == "sparse_cosine"
-    lowest = SMALLEST_POSITIVE_SCORE if sparse else NO_FLOOR
     if items.groupBy("scope").count().where(f"count > {4 * cell_size}").isEmpty():
-        return nearest(queries, items, k, metric, excluded=excluded, floor=lowest)
-    query, sizes = ["scope", "query"], sizes_of(k)
-    cells = PostingCells(items) if sparse else BallCells(items, metric, cell_size)
+        return nearest(queries, items, k, "sparse_cosine", excluded=excluded, floor=SMALLEST_POSITIVE_SCORE)
+    query, cells = ["scope", "query"], PostingCells(items)
     barred = excluded and materialize(excluded.join(cells.members.select("scope", "item", "cell"), ["scope", "item"]))
 
     def search(asking: DataFrame, visits: DataFrame) -> DataFrame:
         options = {"excluded": barred, "floor": F.col("floor"), "within": ["scope", "cell"]}
-        return nearest(asking.join(visits, query), cells.members, sizes, metric, **options)
+        return nearest(asking.join(visits, query), cells.members, [k], "sparse_cosine", **options)
 
-    queries = queries.withColumns({"k": F.array_max(F.array(*sizes)), "floor": F.lit(lowest)})
+    queries = queries.withColumns({"k": F.lit(k), "floor": F.lit(SMALLEST_POSITIVE_SCORE)})
     visited = materialize(cells.first_visits(queries))
     trial = materialize(search(queries, visited))
-    full = trial.where("size(scores) = k").groupBy(*query)
-    lasts = full.agg(F.when(F.count("*") == len(sizes), F.min(F.array_min("scores"))).alias("last"))
-    floored = queries.join(materialize(lasts), query, "left").withColumn("floor", F.nvl("last", "floor")).drop("last")
+    lasts = materialize(trial.where("size(scores) = k").select(*query, F.array_min("scores").alias("last")))
+    floored = queries.join(lasts, query, "left").withColumn("floor", F.nvl("last", "floor")).drop("last")
     remaining = materialize(cells.needed_visits(floored).join(visited, [*query, "cell"], "left_anti"))
-    entries = 2 * len(sizes) * (queries.agg(F.sum("k")).first()[0] or 0)
-    return as_asked(merge_tiles(trial.unionByName(search(floored, remaining)), entries), k)
+    return as_asked(merge_tiles(trial.unionByName(search(floored, remaining)), 2 * k * queries.count()), k)

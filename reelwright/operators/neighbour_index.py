@@ -8,7 +8,6 @@ from reelwright.functions.draws import Seed
 from reelwright.functions.vectors import mean_vector, norm
 from reelwright.operators.frames import spread, union_all
 from reelwright.operators.lists import draw, unfold
-from reelwright.operators.neighbour_bounds import cells_around_pivots, nearest_by_bounds
 from reelwright.operators.neighbours import SMALLEST_POSITIVE_SCORE, Sizes, both_sides, nearest
 from reelwright.operators.ranking import top_n
 from reelwright.sources.scratch import materialize
@@ -69,7 +68,7 @@ def search(
 ) -> DataFrame:
     """The exact search for a ``recall`` of 1, and below that an inverted file for each list."""
     if recall >= 1:
-        return nearest_by_bounds(queries, items, k, metric, excluded=excluded)
+        return nearest(queries, items, k, metric, excluded=excluded)
 
     def indexed(cut: int, size: int | Column) -> DataFrame:
         options = {"excluded": excluded and _of_cut(excluded, cut), "recall": recall, "seed": seed}
@@ -90,8 +89,13 @@ def _only_for(excluded: DataFrame | None, queries: DataFrame) -> DataFrame | Non
 
 def _build_cells(items: DataFrame, seed: Seed) -> tuple[DataFrame, DataFrame]:
     """The items with the ``cell`` of their closest random pivot, and the cells' mean vectors as items."""
-    cells = f"ceil(sqrt(count(*)) * {_CELLS_PER_ROOT})"
-    members = materialize(cells_around_pivots(items, cells, "cosine", f"{seed}/pivots"))
+    sizes = materialize(items.groupBy("scope").agg(F.expr(f"ceil(sqrt(count(*)) * {_CELLS_PER_ROOT}) AS cells")))
+    most = sizes.selectExpr("coalesce(max(cells), 1)").first()[0]
+    drawn = draw(items, ["scope"], "item", most, f"{seed}/pivots").join(sizes, "scope").where("rank <= cells")
+    pivots = materialize(drawn.selectExpr("scope", "rank AS item", "vector"))
+    closest = nearest(items.selectExpr("scope", "item AS query", "vector"), pivots, 1)
+    cells = closest.selectExpr("scope", "query AS item", "items[0] AS cell")
+    members = materialize(items.join(cells, ["scope", "item"]))
     centres = members.groupBy("scope", F.col("cell").alias("item")).agg(mean_vector("vector").alias("vector"))
     return members, materialize(centres)
 

@@ -3,9 +3,9 @@
 Queries (``scope``, ``query``, vector columns) look for items (``scope``, ``item``, vector columns) of their
 own scope. Both sides are hashed into blocks, and Spark shuffles each pair of blocks to a task, which
 multiplies them and emits only each query's best few. No pair is ever a row, nothing is broadcast, and a
-scope that holds most of the data just has more tiles. The arithmetic grows with the pairs that meet:
-``neighbour_bounds`` lets only those meet that can make a list, and ``neighbour_index`` trades a little recall
-for fewer still.
+scope that holds most of the data just has more tiles. Within a tile, ``kernels.cones`` skips the dense vectors
+that cannot make a list. ``neighbour_bounds`` does the like for sparse ones, and ``neighbour_index`` trades a
+little recall for fewer pairs still.
 """
 
 import sys
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.kernels import scorers
+from reelwright.kernels.arrow import as_matrix
 from reelwright.kernels.tiles import merge_lists, search_tile
 from reelwright.operators.frames import task_count, union_all
 from reelwright.sources.scratch import materialize
@@ -30,6 +31,7 @@ SCORERS: dict[str, Callable] = {
     "distance": scorers.distance_scorer,
     "sparse_cosine": scorers.sparse_cosine_scorer,
 }
+_POINTS = {"cosine": scorers.unit_matrix, "dot": as_matrix}
 SMALLEST_POSITIVE_SCORE = 1e-9
 NO_FLOOR = -sys.float_info.max
 _LIST_SCHEMA = "scope {scope}, query {query}, cut int, k int, items array<{item}>, scores array<double>"
@@ -44,10 +46,11 @@ _MOST_TASKS = 100_000
 
 @dataclass(frozen=True)
 class TileSize:
-    """Expected rows per tile at most. With 128 dimensions the default is about 40 MB."""
+    """Expected rows per tile at most, and items per cone within it. With 128 dimensions a tile is about 40 MB."""
 
     queries: int = 8192
     items: int = 32768
+    cone: int = 32
 
 
 DEFAULT_TILE = TileSize()
@@ -87,10 +90,10 @@ def nearest(
     if item_blocks > _COPIES_WORTH_SPREADING:
         queries = queries.repartition(tasks, "query")
     rows = _deal_into_tiles(queries, items, excluded, grid, within)
-    scorer = SCORERS[metric]
+    scorer, points, cone_size = SCORERS[metric], _POINTS.get(metric), tile.cone
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from search_tile(pa.Table.from_batches(list(batches)), scorer)
+        yield from search_tile(pa.Table.from_batches(list(batches)), scorer, points, cone_size)
 
     schema = _LIST_SCHEMA.format(**dict(rows.dtypes))
     tile_key = [*within, "query_block", "item_block"]
@@ -141,13 +144,14 @@ def _block_counts(queries: DataFrame, items: DataFrame, within: list[str], tile:
         .groupBy(*within)
         .agg(F.expr("count(k) AS n_queries"), F.expr("count(*) - count(k) AS n_items"), F.expr("max(k) AS longest"))
     )
-    for_cores = f"least(ceil(n_queries / {_FEWEST_QUERIES_PER_TILE}), {cores})"
+    item_blocks = f"ceil(n_items / {tile.items})"
+    for_cores = f"least(ceil(n_queries / {_FEWEST_QUERIES_PER_TILE}), ceil({cores} / {item_blocks}))"
     return materialize(
         counts.where("n_queries > 0 AND n_items > 0").selectExpr(
             *within,
             f"greatest(ceil(n_queries / {tile.queries}), {for_cores}) AS query_blocks",
-            f"ceil(n_items / {tile.items}) AS item_blocks",
-            f"n_queries * least(n_items, longest * ceil(n_items / {tile.items})) AS entries",
+            f"{item_blocks} AS item_blocks",
+            f"n_queries * least(n_items, longest * {item_blocks}) AS entries",
         )
     )
 

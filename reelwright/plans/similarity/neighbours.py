@@ -36,7 +36,7 @@ def similar_by_tags(tag_vectors: DataFrame, size: int = SIMILAR_SIZE, recall: fl
     if recall < 1:
         return _as_similar_lists(nearest_by_champions(vectors, size, recall, seed))
     queries, items, themselves = both_sides(vectors)
-    return _as_similar_lists(nearest_by_bounds(queries, items, size, "sparse_cosine", excluded=themselves))
+    return _as_similar_lists(nearest_by_bounds(queries, items, size, excluded=themselves))
 
 
 def similar_fallback(

@@ -1,13 +1,18 @@
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from reelwright.kernels import scorers
+from reelwright.kernels.arrow import as_matrix, as_vectors
+from reelwright.kernels.cones import Cones
+from reelwright.kernels.tiles import search_tile
 from reelwright.operators import neighbour_bounds
 from reelwright.operators.lists import unfold
 from reelwright.operators.neighbour_bounds import nearest_by_bounds
 from reelwright.operators.neighbour_index import champion_lists, nearest_by_cells, nearest_by_champions, search
-from reelwright.operators.neighbours import SMALLEST_POSITIVE_SCORE, TileSize, both_sides, nearest
+from reelwright.operators.neighbours import NO_FLOOR, SMALLEST_POSITIVE_SCORE, TileSize, both_sides, nearest
 from reelwright.plans.recommend.by_factors import factor_recommendations
 from tests.support import RUN_DAY, cosines, frame, lists_by, tuples
 
@@ -150,25 +155,32 @@ def pairs_scored(monkeypatch):
     return counts
 
 
+@pytest.fixture(scope="module")
+def many_awkward(awkward):
+    """Enough vectors for cones: the awkward ones with noisy copies of other lengths, and once more unchanged."""
+    chance = np.random.default_rng(5)
+    noisy = (np.tile(awkward, (4, 1)) + 0.05 * chance.normal(size=(200, 6))) * chance.lognormal(0, 0.3, (200, 1))
+    return np.vstack([awkward, noisy, awkward])
+
+
 @pytest.mark.parametrize("metric", ["cosine", "dot"])
-def test_bounds_change_no_list_despite_copies_zeros_and_exclusions(spark, awkward, metric):
-    scopes = ["large"] * 45 + ["small"] * 4 + ["alone"]
-    barred = {(q, i) for q in range(50) for i in range(50) if q == 0 or (q + i) % 3 == 0}
+def test_bounds_change_no_list_despite_copies_zeros_and_exclusions(spark, many_awkward, metric):
+    scopes = ["large"] * 295 + ["small"] * 4 + ["alone"]
+    barred = {(q, i) for q in range(300) for i in range(300) if q == 0 or (q + i) % 3 == 0}
     excluded = frame(spark, "scope string, query int, item int", [(scopes[q], q, i) for q, i in barred])
-    queries, items, _ = both_sides(dense_frame(spark, awkward, scopes))
-    found = nearest_by_bounds(queries, items, 3, metric, excluded=excluded, cell_size=4)
-    scores = cosines(awkward, awkward) if metric == "cosine" else awkward @ awkward.T
+    queries, items, _ = both_sides(dense_frame(spark, many_awkward, scopes))
+    found = nearest(queries, items, 3, metric, excluded=excluded, tile=TileSize(cone=4))
+    scores = cosines(many_awkward, many_awkward) if metric == "cosine" else many_awkward @ many_awkward.T
     exact = brute_force(scores, 3, lambda q, i: (q, i) not in barred and scopes[q] == scopes[i])
     assert lists_by(unfold(found), "query", "item") == exact
 
 
 @pytest.mark.parametrize(
-    "find",
-    [nearest, partial(nearest, tile=TileSize(16, 11)), partial(nearest_by_bounds, cell_size=8)],
-    ids=["one tile", "many tiles", "bounds"],
+    ("count", "tile"), [(50, TileSize()), (50, TileSize(16, 11)), (300, TileSize(cone=4))], ids=["one", "many", "cones"]
 )
-def test_lists_cut_from_the_same_scores_have_their_own_items_exclusions_and_sizes(spark, awkward, find):
-    barred = {(q, i): (q + 3 * i) % 8 for q in range(50) for i in range(50) if (q + i) % 2}
+def test_lists_cut_from_the_same_scores_have_their_own_items_exclusions_and_sizes(spark, many_awkward, count, tile):
+    awkward, find = many_awkward[:count], partial(nearest, tile=tile)
+    barred = {(q, i): (q + 3 * i) % 8 for q in range(count) for i in range(count) if (q + i) % 2}
     excluded = frame(spark, "scope string, query int, item int, cuts int", [("all", *p, n) for p, n in barred.items()])
     queries, items, _ = both_sides(dense_frame(spark, awkward))
     sizes = [3, 1, 2]
@@ -187,21 +199,35 @@ def test_a_list_that_admits_no_item_leaves_the_others_whole(spark, awkward, reca
     assert set(tuples(unfold(found), "cut", "query", "item")) == whole
 
 
-def test_the_share_of_pairs_scored_falls_as_a_clustered_catalogue_grows(spark, pairs_scored):
-    chance, shares = np.random.default_rng(6), []
-    for size in (200, 1200):
-        matrix = chance.normal(size=(20, 12))[chance.integers(20, size=size)] + 0.1 * chance.normal(size=(size, 12))
-        queries, items, themselves = both_sides(dense_frame(spark, matrix))
-        found = nearest_by_bounds(queries, items, 5, excluded=themselves, cell_size=20)
-        assert lists_by(unfold(found), "query", "item") == brute_force(cosines(matrix, matrix), 5, lambda q, i: q != i)
-        shares.append(sum(pairs_scored) / size**2)
-        pairs_scored.clear()
+def test_the_share_of_pairs_scored_falls_as_a_clustered_catalogue_grows(monkeypatch):
+    chance, scored, shares, in_cones = np.random.default_rng(6), [], [], Cones.score
+
+    def counted_in_cones(cones, queries, visits, floors):
+        scored.append(np.sum(visits @ np.diff(cones.starts, append=len(cones.members))))
+        return in_cones(cones, queries, visits, floors)
+
+    def counted_in_full(items):
+        return lambda queries: scored.append(len(queries) * len(items)) or scorers.dot_scorer(items)(queries)
+
+    monkeypatch.setattr(Cones, "score", counted_in_cones)
+    centres = chance.normal(size=(200, 128))
+    viewers = centres[chance.integers(200, size=(1100, 3))].mean(axis=1)
+    asking = {"query": range(1100), "vector": as_vectors(viewers), "sizes": [[300]] * 1100, "floor": [NO_FLOOR] * 1100}
+    for size in (6000, 30_000):
+        titles = centres[chance.integers(200, size=size)] + 0.1 * chance.normal(size=(size, 128))
+        offered = {"scope": [0] * size, "item": range(size), "vector": as_vectors(titles), "cuts": [1] * size}
+        tile = pa.concat_tables([pa.table(asking), pa.table(offered)], promote_options="default")
+        found = pa.Table.from_batches(search_tile(tile, counted_in_full, as_matrix, TileSize().cone)).sort_by("query")
+        exact = np.argsort(-(viewers[::10] @ titles.T).round(9), axis=1, kind="stable")[:, :300]
+        assert (as_matrix(found["items"])[::10] == exact).all()
+        shares.append(sum(scored) / size / 1100)
+        scored.clear()
     assert shares[1] < min(0.35, 0.6 * shares[0])
 
 
 def test_sparse_bounds_skip_the_commonest_tag_and_change_no_list(spark, tagged, pairs_scored):
     queries, items, themselves = both_sides(sparse_frame(spark, tagged))
-    found = nearest_by_bounds(queries, items, 3, "sparse_cosine", excluded=themselves, cell_size=10)
+    found = nearest_by_bounds(queries, items, 3, excluded=themselves, cell_size=10)
     scores = cosines(tagged, tagged)
     assert lists_by(unfold(found), "query", "item") == brute_force(scores, 3, lambda q, i: q != i and scores[q, i] > 0)
     assert sum(pairs_scored) < 0.6 * ((tagged > 0).sum(axis=0) ** 2).sum()
