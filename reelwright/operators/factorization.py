@@ -9,10 +9,6 @@ from reelwright.concurrency import side_by_side
 from reelwright.operators.ranking import number_rows
 from reelwright.sources.scratch import materialize
 
-_CELLS_PER_BLOCK = 5_000_000
-_FEWEST_CELLS_PER_BLOCK = 25_000
-_USUAL_BLOCKS = 8
-
 
 def factorize(
     cells: DataFrame,
@@ -25,11 +21,14 @@ def factorize(
     penalty: float,
     confidence: float | None = None,
     seed: int = 0,
+    usual_blocks: int = 8,
+    cells_per_block: tuple[int, int] = (25_000, 5_000_000),
 ) -> tuple[DataFrame, DataFrame]:
     """Alternating least squares: (``row``, ``factors``) and (``column``, ``factors``) under the original ids.
 
     With a ``confidence`` the values are implicit feedback (Hu, Koren and Volinsky, 2008); without one, dot
-    products approximate the values. ALS takes 32-bit ids, so ids are numbered, not hashed: none collide.
+    products approximate the values. ALS takes 32-bit ids, so ids are numbered, not hashed: none collide. Each side has
+    ``usual_blocks`` blocks, or as many as keep within ``cells_per_block``.
     """
     spark = cells.sparkSession
     cells = materialize(cells.select(row, column, value))
@@ -44,7 +43,8 @@ def factorize(
     rows, columns = side_by_side(spark, dictionary, (row, column))
     ratings = cells.join(rows.toDF(row, "user"), row).join(columns.toDF(column, "item"), column)
     # The start values are drawn block by block, so the blocks must follow the data and not the cluster.
-    blocks = max(math.ceil(count / _CELLS_PER_BLOCK), min(math.ceil(count / _FEWEST_CELLS_PER_BLOCK), _USUAL_BLOCKS))
+    fewest, most = cells_per_block
+    blocks = max(math.ceil(count / most), min(math.ceil(count / fewest), usual_blocks))
     model = ALS(
         rank=rank,
         maxIter=iterations,
