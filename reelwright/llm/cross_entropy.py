@@ -7,12 +7,13 @@ punctuation count as words, since much junk shows only in them.
 
 The n-gram counts never sit in one place. Documents are dealt into blocks; each block sends its own counts,
 once per distinct n-gram, to the shard that owns the n-gram, and gets the corpus totals back. Even the
-commonest word pair therefore travels once per block, not once per occurrence.
+commonest word pair therefore travels once per block, not once per occurrence, and ``relay`` sums it on the way.
 
 Nor does the vocabulary, which holds every word that occurs at least twice. Only the common words are broadcast;
 a block asks the shards that own its other words for their ids.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.llm.arrays import as_lists, as_structs, bounds_of, mix, owners_of, pack_lists, unpack_lists
+from reelwright.llm.relay import fans, relayed
 from reelwright.llm.text import chunks_of, limit_batch_bytes, map_texts, slices_by_size, utf8, words_of
 from reelwright.operators.frames import union_all
 from reelwright.operators.joins import salted_join
@@ -50,17 +52,21 @@ class NGramSettings:
 
     ``prior`` is the weight, in occurrences, that a context gives to the estimate of the next shorter one.
     Words that make up at least ``broadcast_share`` of the corpus are broadcast, at most ``1 / broadcast_share``
-    of them, and ``block_tokens`` sizes the work of a task. Neither of these two changes the result.
+    of them; ``block_tokens`` sizes the work of a task, and ``fan_out`` bounds the shards that it sends to. None of
+    these three changes the result.
     """
 
     order: int = 2
     broadcast_share: float = 1e-6
     prior: float = 1000.0
     block_tokens: int = 600_000
+    fan_out: int = 512
 
     def __post_init__(self):
         if not 1 <= self.order <= 3 or self.broadcast_share < 1e-6 or self.prior <= 0:
             raise ValueError("order must be from 1 to 3, broadcast_share at least 1e-6, and prior positive")
+        if self.fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,22 +114,27 @@ def _encode(texts: Sequence[str], common: pd.Index) -> pa.StructArray:
     return as_structs(tokens=pack_lists(bounds_of(n_tokens), ids), pending=pending, n_tokens=n_tokens)
 
 
-def _pending_words(documents: pa.Table, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """A block's distinct pending words, sorted by shard and hash, and the place of each occurrence among them."""
-    words, codes = np.unique(pc.list_flatten(documents["pending"]).to_numpy(), return_inverse=True)
+def _pending_words(lists: pa.ChunkedArray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of some lists, sorted by shard and hash, and the place of each occurrence among them."""
+    words, codes = np.unique(pc.list_flatten(lists).to_numpy(), return_inverse=True)
     by_shard = np.argsort(words % n_shards, kind="stable")
     return words[by_shard], np.argsort(by_shard)[codes]
 
 
-def _rare_ids(encoded: DataFrame, vocabulary: _Vocabulary, n_shards: int) -> DataFrame:
+def _merge_words(rows: pa.Table, block: int, n_shards: int) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    words, places = _pending_words(rows["words"], n_shards)
+    shards, firsts = np.unique(words % n_shards, return_index=True)
+    lists = as_lists(np.append(firsts, len(words)), words)
+    requests = pa.table({"block": np.full(len(shards), block), "shard": shards, "words": lists})
+    return requests, bounds_of(pc.list_value_length(rows["words"]).to_numpy()), places
+
+
+def _rare_ids(encoded: DataFrame, vocabulary: _Vocabulary, hops: Sequence[int]) -> DataFrame:
     """One row per block and shard: the ids of the block's pending words there. A word seen once stays unknown."""
-    first_id = _FIRST_WORD + len(vocabulary.common)
+    first_id, n_shards = _FIRST_WORD + len(vocabulary.common), math.prod(hops)
 
     def ask(rows: pa.Table) -> pa.Table:
-        words, _ = _pending_words(rows, n_shards)
-        shards, firsts = np.unique(words % n_shards, return_index=True)
-        lists = as_lists(np.append(firsts, len(words)), words)
-        return pa.table({"block": np.full(len(shards), rows["block"][0].as_py()), "shard": shards, "words": lists})
+        return _merge_words(rows, rows["block"][0].as_py(), hops[0])[0]
 
     def answer(requests: pa.Table, owned: pa.Table) -> pa.Table:
         bounds = bounds_of(pc.list_value_length(requests["words"]).to_numpy())
@@ -133,9 +144,12 @@ def _rare_ids(encoded: DataFrame, vocabulary: _Vocabulary, n_shards: int) -> Dat
         packed = pack_lists(bounds, np.where(places < 0, _UNKNOWN, ids))
         return pa.table({"block": requests["block"], "shard": requests["shard"], "rare_ids": packed})
 
-    requests = encoded.select("block", "pending").groupBy("block").applyInArrow(ask, _REQUESTS)
-    owned = vocabulary.rare.withColumn("shard", F.pmod("word", F.lit(n_shards)))
-    return materialize(requests.groupBy("shard").cogroup(owned.groupBy("shard")).applyInArrow(answer, _RARE_IDS))
+    def answer_all(requests: DataFrame) -> DataFrame:
+        owned = vocabulary.rare.withColumn("shard", F.pmod("word", F.lit(n_shards)))
+        return requests.groupBy("shard").cogroup(owned.groupBy("shard")).applyInArrow(answer, _RARE_IDS)
+
+    asked = encoded.selectExpr("block", "pending AS words").groupBy("block").applyInArrow(ask, _REQUESTS)
+    return materialize(relayed(asked, hops, _merge_words, answer_all))
 
 
 def _gram_keys(contexts: np.ndarray, ids: np.ndarray, id_bits: int) -> np.ndarray:
@@ -147,6 +161,25 @@ def _gram_keys(contexts: np.ndarray, ids: np.ndarray, id_bits: int) -> np.ndarra
     return keys
 
 
+class _Grams:
+    """Distinct n-grams, sorted by shard; ``place`` tells where each of the given ones went."""
+
+    def __init__(self, grams: np.ndarray, n_shards: int):
+        shards = (mix(grams.view(np.uint64)) % np.uint64(n_shards)).astype(np.int64)
+        by_shard = np.lexsort((grams, shards))
+        self.keys, self.shards, self.place = grams[by_shard], shards[by_shard], np.empty(len(grams), np.int32)
+        self.place[by_shard] = np.arange(len(grams))
+
+    def with_counts(self, block: int, target: np.ndarray, background: np.ndarray) -> pa.Table:
+        """One row per shard: the n-grams there, as gaps between them, and their counts in both corpora."""
+        shards, firsts = np.unique(self.shards, return_index=True)
+        gaps = np.diff(self.keys, prepend=0)
+        gaps[firsts] = self.keys[firsts]
+        lists = {"gaps": gaps, "target": target, "background": background}
+        columns = {name: pack_lists(np.append(firsts, len(gaps)), values) for name, values in lists.items()}
+        return pa.table({"block": np.full(len(shards), block), "shard": shards, **columns})
+
+
 class _Block:
     """The tokens of some documents, and their distinct n-grams of all orders, sorted by shard.
 
@@ -161,7 +194,7 @@ class _Block:
         self.documents = {"doc_id": documents["doc_id"], "in_target": marked, "n_tokens": documents["n_tokens"]}
         self.bounds, ids = unpack_lists(documents["tokens"])
         _, rare_ids = unpack_lists(answers.sort_by("shard")["rare_ids"])
-        ids[ids == _UNKNOWN] = rare_ids[_pending_words(documents, n_shards)[1]]
+        ids[ids == _UNKNOWN] = rare_ids[_pending_words(documents["pending"], n_shards)[1]]
         self.owners = owners_of(self.bounds)
         self.in_target = marked.to_numpy()[self.owners]
 
@@ -174,31 +207,19 @@ class _Block:
             # End marks stand before a document's first word.
             contexts, start = np.roll(keys, 1), start << id_bits | _END
             contexts[self.bounds[:-1]] = start
-        grams = np.concatenate(grams)
-        shards = (mix(grams.view(np.uint64)) % np.uint64(n_shards)).astype(np.int64)
-        by_shard = np.lexsort((grams, shards))
-        place = np.empty(len(grams), np.int32)
-        place[by_shard] = np.arange(len(grams))
-        self.grams, self.shards = grams[by_shard], shards[by_shard]
+        self.grams = _Grams(np.concatenate(grams), n_shards)
         # For each order, the place in ``grams`` of the n-gram that ends at each token.
-        self.places = [place[own_codes] for own_codes in codes]
+        self.places = [self.grams.place[own_codes] for own_codes in codes]
 
     def counts(self, block: int) -> pa.Table:
-        """One row per shard: the block's n-grams there, as gaps between them, and their counts in both corpora."""
-        shards, firsts = np.unique(self.shards, return_index=True)
-        bounds, size = np.append(firsts, len(self.grams)), len(self.grams)
+        size = len(self.grams.keys)
         target = sum(np.bincount(places[self.in_target], minlength=size) for places in self.places)
-        background = sum(np.bincount(places, minlength=size) for places in self.places)
-        gaps = np.diff(self.grams, prepend=0)
-        gaps[firsts] = self.grams[firsts]
-        lists = {"gaps": gaps, "target": target, "background": background}
-        columns = {name: pack_lists(bounds, values) for name, values in lists.items()}
-        return pa.table({"block": np.full(len(shards), block), "shard": shards, **columns})
+        return self.grams.with_counts(block, target, sum(np.bincount(places, minlength=size) for places in self.places))
 
     def repeats(self) -> Iterator[np.ndarray]:
         """For each order, how often the n-gram that ends at each token occurs in the token's own document."""
         for places in self.places:
-            pairs, _ = pd.factorize(self.owners * len(self.grams) + places)
+            pairs, _ = pd.factorize(self.owners * len(self.grams.keys) + places)
             yield np.bincount(pairs)[pairs]
 
     def losses(self, counts: Sequence[np.ndarray], n_tokens: np.ndarray, n_words: int, prior: float) -> np.ndarray:
@@ -213,16 +234,31 @@ class _Block:
         return -np.add.reduceat(np.log2(probability), firsts) / np.diff(self.bounds)
 
 
-def _corpus_totals(counts: pa.Table) -> pa.Table:
-    """Within one shard, replace each block's counts by the sums over all blocks."""
+def _summed(counts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The bounds of each row's n-grams, their codes, the distinct n-grams, and their counts in both corpora."""
     bounds, gaps = unpack_lists(counts["gaps"])
     sums = bounds_of(gaps)
-    codes, _ = pd.factorize(sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds)))
-    totals = {
-        name: pack_lists(bounds, np.bincount(codes, unpack_lists(counts[name])[1]).astype(np.int64)[codes])
-        for name in ("target", "background")
-    }
-    return pa.table({"block": counts["block"], "shard": counts["shard"], **totals})
+    codes, grams = pd.factorize(sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds)))
+    totals = [np.bincount(codes, unpack_lists(counts[name])[1]).astype(np.int64) for name in ("target", "background")]
+    return bounds, codes, grams, totals
+
+
+def _merge_counts(counts: pa.Table, block: int, n_shards: int) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    bounds, codes, distinct, totals = _summed(counts)
+    grams = _Grams(distinct, n_shards)
+    order = np.argsort(grams.place)
+    return grams.with_counts(block, *(total[order] for total in totals)), bounds, grams.place[codes]
+
+
+def _corpus_totals(counts: DataFrame) -> DataFrame:
+    """Replace each block's counts by the sums over all blocks."""
+
+    def within_shard(rows: pa.Table) -> pa.Table:
+        bounds, codes, _, totals = _summed(rows)
+        target, background = (pack_lists(bounds, total[codes]) for total in totals)
+        return pa.table({"block": rows["block"], "shard": rows["shard"], "target": target, "background": background})
+
+    return counts.groupBy("shard").applyInArrow(within_shard, _TOTALS)
 
 
 def _stored_blocks(documents: DataFrame, common: pd.Index, n_blocks: int) -> DataFrame:
@@ -249,20 +285,20 @@ def cross_entropy_difference(
     """
     vocabulary, n_words = _vocabulary(documents, settings.broadcast_share)
     n_blocks = max(1, -(-(n_words + documents.count()) // settings.block_tokens))
-    encoded = _stored_blocks(documents, vocabulary.common, n_blocks)
+    encoded, hops = _stored_blocks(documents, vocabulary.common, n_blocks), fans(n_blocks, settings.fan_out)
     marks = salted_join(encoded.drop("tokens"), target_ids.select("doc_id").distinct(), ["doc_id"], ["block"])
     parts = {"target": materialize(marks), "background": encoded}
     sizes = {model: rows.agg(F.sum("n_tokens")).first()[0] or 0 for model, rows in parts.items()}
-    stored = union_all([*parts.values(), _rare_ids(encoded, vocabulary, n_blocks)])
+    stored = union_all([*parts.values(), _rare_ids(encoded, vocabulary, hops)])
     n_ids = vocabulary.size + _FIRST_WORD - 1
     # One bit to spare, since shards of unequal size leave gaps between the ids.
     id_bits = min(n_ids.bit_length() + 1, _PACKED_BITS // settings.order)
 
     def count(rows: pa.Table) -> pa.Table:
-        return _Block(rows, settings.order, n_blocks, id_bits).counts(rows["block"][0].as_py())
+        return _Block(rows, settings.order, hops[0], id_bits).counts(rows["block"][0].as_py())
 
     def score(rows: pa.Table, totals: pa.Table) -> pa.Table:
-        block, totals = _Block(rows, settings.order, n_blocks, id_bits), totals.sort_by("shard")
+        block, totals = _Block(rows, settings.order, hops[0], id_bits), totals.sort_by("shard")
         lengths, repeats = np.diff(block.bounds), list(block.repeats())
         result = dict(block.documents)
         for model, counted in (("target", block.in_target), ("background", True)):
@@ -274,6 +310,6 @@ def cross_entropy_difference(
         return pa.table(result)
 
     counts = stored.groupBy("block").applyInArrow(count, _COUNTS)
-    totals = counts.groupBy("shard").applyInArrow(_corpus_totals, _TOTALS)
+    totals = relayed(counts, hops, _merge_counts, _corpus_totals)
     losses = stored.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, _LOSSES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))

@@ -6,8 +6,9 @@ import pytest
 
 from reelwright.llm import cross_entropy
 from reelwright.llm.cross_entropy import NGramSettings, cross_entropy_difference
+from reelwright.llm.relay import fans
 from tests.llm.support import ODD_ROWS, documents, prose
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 
 def plain_losses(rows: list[tuple], target: set[int], settings: NGramSettings) -> list[tuple]:
@@ -86,3 +87,15 @@ def test_unlabelled_documents_like_the_target_score_lowest(spark):
 def test_empty_tables(spark):
     assert cross_entropy_difference(documents(spark, []), ids(spark, [1])).collect() == []
     assert cross_entropy_difference(documents(spark, [(1, "a b a b")]), ids(spark, [])).first().target_loss == 2
+
+
+@pytest.mark.parametrize("fan_out", [3, 6])
+def test_relaying_over_several_hops_changes_no_score(spark, fan_out):
+    corpus = documents(spark, [(n, prose(n % 50, n)) for n in range(70)] + [(None, None)] * 30)
+    target = spark.range(0, 70, 3).toDF("doc_id")
+    relayed = NGramSettings(broadcast_share=0.01, block_tokens=120, fan_out=fan_out)
+    assert_same_rows(*(cross_entropy_difference(corpus, target, settings) for settings in (relayed, NGramSettings())))
+
+
+def test_rows_per_block_stay_bounded_as_blocks_multiply():
+    assert [fans(blocks, 512) for blocks in (1, 293, 29_300, 10**8)] == [[1], [293], [172] * 2, [465] * 3]
