@@ -5,7 +5,6 @@ run the space before it. So it always starts anew at the last white space before
 unless it is a space, and where an ASCII letter meets any other ASCII character.
 """
 
-import os
 from string import ascii_letters
 
 import numpy as np
@@ -13,7 +12,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from reelwright.llm.arrays import as_lists, bounds_of
+from reelwright.llm.arrays import as_lists, as_strings, bounds_of, bytes_of
 
 # The first UTF-8 bytes of all white space beyond ASCII.
 _WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -29,24 +28,10 @@ def is_byte_level(tokenizer: Tokenizer) -> bool:
     return plain and tokenizer.normalizer is None and not greedy
 
 
-def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' bytes end to end, and the bounds of each text's."""
-    texts = texts.cast(pa.string())
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
-    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def _as_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.string(), len(bounds) - 1, buffers)
-
-
 class ByteLevelWords:
     """Cuts texts into words, and encodes words, for a tokenizer of which ``is_byte_level`` holds."""
 
     def __init__(self, tokenizer: Tokenizer):
-        # Spark gives each task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = tokenizer
         vocabulary = tokenizer.get_vocab()
         # The vocabulary writes each byte as one character.
@@ -74,19 +59,19 @@ class ByteLevelWords:
 
     def cut(self, texts: pa.Array) -> pa.ListArray:
         """Each text's words, which join up to it."""
-        data, bounds = _bytes_of(texts)
+        data, bounds = bytes_of(texts)
         rules = self._rules_at(data, bounds)
         cuts = (rules & _BEFORE | np.roll(rules, 1) & _BETWEEN) != 0
         cuts[bounds] = True
         edges = np.flatnonzero(cuts)
-        return as_lists(np.searchsorted(edges, bounds), _as_strings(data, edges))
+        return as_lists(np.searchsorted(edges, bounds), as_strings(data, edges))
 
     def ids_of(self, words: pa.Array) -> pa.ListArray:
         """Each word's ids. Words are joined again wherever they would be cut, and told apart by their bytes."""
-        data, bounds = _bytes_of(words)
+        data, bounds = bytes_of(words)
         apart = self._rules_at(data, bounds)[bounds] & _BEFORE == 0
         apart[::_WORDS_AT_ONCE] = True
-        joined, firsts = _as_strings(data, bounds[apart]).to_pylist(), np.cumsum(apart)[:-1:_WORDS_AT_ONCE] - 1
+        joined, firsts = as_strings(data, bounds[apart]).to_pylist(), np.cumsum(apart)[:-1:_WORDS_AT_ONCE] - 1
         ids = []
         for first, end in zip(firsts, [*firsts[1:], len(joined)]):
             options = {"is_pretokenized": True, "add_special_tokens": False}

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -11,15 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelwright.llm.arrays import as_lists, bounds_of, owners_of, ranges
+from reelwright.llm.arrays import as_lists, as_strings, bounds_of, bytes_of, owners_of, ranges
 from reelwright.llm.byte_level import ByteLevelWords, is_byte_level
 from reelwright.llm.text import limit_batch_bytes, slices_by_size
 
 _BYTES_AT_ONCE = 5 << 20
 _WORDS_AT_ONCE = 256
 _REMEMBERED_BYTES = 16 << 20
-# Any white space that a tokenizer keeps, and any merge across it, shows in the ids of this text.
-_SPACING_PROBE = " of the  In\tthe\nit's\r\n1 2 . ,\x0b\x0cé \n\n"
+_PARTING_WORD = "~"
+_IS_LETTER, _IS_CLOSING_MARK = (np.isin(np.arange(256), list(kind.encode())) for kind in (ascii_letters, ".,;:!?"))
+# Any white space that a tokenizer keeps, and any merge across it or up to a mark, shows in the ids of this text.
+_SPACING_PROBE = " of the  In\tthe\nit's\r\n1 2 e.g. so, no; to: oh! why? . ,\x0b\x0cé \n\n"
 
 # Documents' ids, their token ids end to end, and the bounds of each document's token ids.
 Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
@@ -31,22 +34,33 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class _SpacedWords:
-    """Cuts texts into words, and encodes words, for a tokenizer that drops white space."""
+    """Cuts texts into words, and encodes words, for a tokenizer that drops white space and parts letters from marks."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self.parting = tokenizer.encode(_PARTING_WORD, add_special_tokens=False).ids
 
     def cut(self, texts: pa.Array) -> pa.ListArray:
-        return pc.ascii_split_whitespace(texts)
+        data, bounds = bytes_of(texts)
+        marks = np.flatnonzero(_IS_CLOSING_MARK[data[1:]]) + 1
+        marks = marks[_IS_LETTER[data[marks - 1]]]
+        spaced = as_strings(np.insert(data, marks, ord(" ")), bounds + np.searchsorted(marks, bounds))
+        return pc.ascii_split_whitespace(spaced)
 
     def ids_of(self, words: pa.Array) -> pa.ListArray:
-        lists = [pa.array([], pa.list_(pa.uint32()))]
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            some = words.slice(first, _WORDS_AT_ONCE).to_pylist()
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            lists.append(as_lists(bounds, np.array(encoding.ids, np.uint32)))
-        return pa.concat_arrays(lists)
+        some = (words.slice(first, _WORDS_AT_ONCE).to_pylist() for first in range(0, len(words), _WORDS_AT_ONCE))
+        return pa.concat_arrays([pa.array([], pa.list_(pa.uint32())), *map(self._together, some)])
+
+    def _together(self, words: list[str]) -> pa.ListArray:
+        """Encode words as one text with a parting word after each, unless its token could be one of theirs."""
+        text = f" {_PARTING_WORD} ".join([*words, ""])
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(np.isin(ids, self.parting))
+        if len(self.parting) == 1 and len(ends) == len(words):
+            return as_lists(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return as_lists(bounds, np.array(encoding.ids, np.uint32))
 
 
 class _Encoder:
@@ -57,6 +71,8 @@ class _Encoder:
     """
 
     def __init__(self, definition: str, special_strings_as_text: bool):
+        # Spark gives each task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()

@@ -46,6 +46,7 @@ def test_a_piece_that_cannot_fit_is_an_error(length):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_equal_the_tokenizer_on_whole_texts(spark, name):
     awkward = ["It's  ΟΔΟΣ İ e \u0301\x1c1,5\u2003x", "a<|endoftext|> b", "a " * 98 + "a", "a " * 99 + "a"]
+    awkward += ["so...it's ~ a.b?!~ Σa.Σ end", ".starts"]
     rows = [*enumerate(awkward), *ODD_ROWS]
     tokenizer, expected = Tokenizer.from_file(tokenizer_file(name)), Counter()
     for doc_id, text in rows:
