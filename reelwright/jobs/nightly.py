@@ -14,6 +14,7 @@ from reelwright.jobs.progress import current_attempt, run_stages
 from reelwright.jobs.run import Run
 from reelwright.operators.frames import union_all
 from reelwright.sources import files
+from reelwright.streaming.search_index import prepare_live_index
 
 Job = Callable[..., DataFrame]
 
@@ -72,7 +73,7 @@ def _search_stages(run: Run, mine_words: bool | None, **ranking) -> dict[str, li
             partial(search.word_title_index, words=names),
             partial(search.suggestion_index, words=names),
         ],
-        "export": [search.search_bulk_export],
+        "export": [search.search_bulk_export, prepare_live_index],
     }
 
 

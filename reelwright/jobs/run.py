@@ -46,6 +46,8 @@ class Settings:
             streams. None lists the keys of every word.
         state_partitions: Over how many tasks a stream's state is spread, which is fixed once it has a checkpoint.
             By default, the session's number of shuffle partitions.
+        key_buckets: Into how many folders the tables that streams look keys up in are divided. A batch reads only
+            those of its keys, so choose many more than it has keys. By default, one per shuffle task.
         revision: Any text. Set a new one to have all results built anew, as after a change of code.
     """
 
@@ -61,6 +63,7 @@ class Settings:
     last_log_day: date | None = None
     most_spellings: int | None = MOST_SPELLINGS
     state_partitions: int | None = None
+    key_buckets: int | None = None
     revision: str = ""
 
 
@@ -85,7 +88,7 @@ class Run:
         self.spark = spark
         self.tables = str(tables)
         self.settings = replace(given, store=str(given.store or scratch_folder(spark)))
-        self.store = Store(spark, self.settings.store, given.environment, given.product)
+        self.store = Store(spark, self.settings.store, given.environment, given.product, given.key_buckets)
         self.live_store = self.store
         self._tables: dict[str, DataFrame] = {}
         self._fingerprints: dict[str, str] = {}
@@ -163,8 +166,8 @@ class Run:
         return self.served(name).upsert(rows)
 
     def serve_night(self, name: str, rows: DataFrame) -> None:
-        """``serve`` the night's documents, and record that this run day has them."""
-        self.serve(name, rows)
+        """``serve`` the night's documents in buckets by key, and record that this run day has them."""
+        self.served(name).upsert(rows, lookup_key=["doc_key"])
         files.make_folder(self.spark, self._night_marker(name))
 
     def has_served_night(self, name: str) -> bool:

@@ -1,7 +1,7 @@
 """Upserts by key on plain Parquet, for served documents and for the state of the streaming jobs."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,38 +28,37 @@ class KeyedTable:
     def create(self, columns: str) -> "KeyedTable":
         """Start an empty table with the DDL ``columns`` unless there is one."""
         if not self.exists():
-            self.replace(self.store.spark.createDataFrame([], columns).limit(0))
+            self.store.write(self.name, self.store.spark.createDataFrame([], columns).limit(0))
         return self
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
         return self.store.publish(self.name, rows)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Replace the rows of every key that occurs in ``rows``, and return ``rows`` as stored."""
-        stored = self.store.publish(self.name, rows, changes_only=self.exists())
+    def upsert(self, rows: DataFrame, **layout) -> DataFrame:
+        """Replace the rows of every key that occurs in ``rows``, and return ``rows`` as stored in that ``layout``."""
+        stored = self.store.publish(self.name, rows, changes_only=self.exists(), **layout)
         versions = self._versions()
         if len(versions) > self.compact_after:
-            self.store.publish(self.name, self._resolve(versions), folded_up_to=versions[0].label)
+            self.store.publish(self.name, self._resolve(versions), lookup_key=self.key, folded_up_to=versions[0].label)
         return stored
 
     def newer(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Those ``rows`` that come after the stored rows of their key by the columns ``order``; null is earliest."""
         position = F.struct(*order)
-        stored = self.read().select(*self.key, position.alias("_stored")).join(rows, self.key, "left_semi")
-        newest = stored.groupBy(*self.key).agg(F.max("_stored").alias("_stored"))
+        newest = self.read(rows.select(*self.key)).groupBy(*self.key).agg(F.max(position).alias("_stored"))
         compared = rows.join(newest, self.key, "left")
         return compared.where(F.isnull("_stored") | (position > F.col("_stored"))).select(*rows.columns)
 
-    def read(self) -> DataFrame:
-        """The current rows. The snapshot is only scanned while the changes are small enough to broadcast."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those of some ``keys``, for which no other bucket is read."""
         versions = self._versions()
         if not versions:
             raise NotPublished(f"{self.name} has never been written under {self.store.root}")
-        return self._resolve(versions)
+        return self._resolve(versions, keys)
 
-    def _resolve(self, versions: Sequence[Version]) -> DataFrame:
-        *changes, snapshot = map(self.store.load, versions)
+    def _resolve(self, versions: Sequence[Version], keys: DataFrame | None = None) -> DataFrame:
+        *changes, snapshot = map(self.store.load if keys is None else partial(self.store.lookup, keys=keys), versions)
         if not changes:
             return snapshot
         aged = reduce(DataFrame.unionByName, (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(changes)))

@@ -11,11 +11,15 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from reelwright.operators.frames import task_count
 from reelwright.sources import files
 
+_BUCKET = "key_bucket"
+
 
 class NotPublished(LookupError):
     """A dataset has neither a latest version nor a backup."""
@@ -34,11 +38,27 @@ class Version:
         return int(self.label.split("-")[0])
 
 
+def _bucket(layout: dict) -> Column:
+    """Keys are hashed as text, so that a number finds its bucket whatever its width."""
+    return F.pmod(F.xxhash64(*(F.col(name).cast("string") for name in layout["lookup_key"])), F.lit(layout["buckets"]))
+
+
 class Store:
-    """The datasets of one environment and product line under a shared root folder."""
+    """The datasets of one environment and product line under a shared root folder.
+
+    ``buckets`` is the number of folders of a dataset that is written for lookups; by default, one per shuffle task.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, environment: str = "prod", product: str = "default"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        environment: str = "prod",
+        product: str = "default",
+        buckets: int | None = None,
+    ):
         self.spark = spark
+        self.buckets = buckets
         self.root = f"{str(root).rstrip('/')}/{environment}/{product}"
 
     def path(self, name: str) -> str:
@@ -61,16 +81,21 @@ class Store:
         by: Sequence[str] = (),
         file_format: str = "parquet",
         rows_per_file: int = 0,
+        lookup_key: Sequence[str] = (),
         **manifest,
     ) -> Version:
         """Make ``frame`` the latest version; the version before becomes the backup.
 
-        Each combination of the columns ``by``, which must not be null, gets a folder of its own.
+        Each combination of the columns ``by``, which must not be null, gets a folder of its own. With a
+        ``lookup_key``, rows are also dealt into folders by a hash of those columns, which lets ``lookup`` skip most.
         """
         folder = uuid.uuid4().hex
+        layout = {"schema": frame.schema.jsonValue(), "by": list(by), "format": file_format}
+        if lookup_key:
+            layout |= {"lookup_key": list(lookup_key), "buckets": self.buckets or task_count(self.spark)}
+            frame, by = frame.withColumn(_BUCKET, _bucket(layout)).hint("rebalance", _BUCKET), [*by, _BUCKET]
         writer = frame.write.format(file_format).option("maxRecordsPerFile", rows_per_file).partitionBy(*by)
         writer.save(f"{self.path(name)}/{folder}")
-        layout = {"schema": frame.schema.jsonValue(), "by": list(by), "format": file_format}
         return self._announce(name, folder, {**layout, **manifest})
 
     def publish(self, name: str, frame: DataFrame, by: Sequence[str] = (), **options) -> DataFrame:
@@ -106,6 +131,15 @@ class Store:
     def load(self, version: Version) -> DataFrame:
         return self._read_folder(version.data, version.manifest)
 
+    def lookup(self, version: Version, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``keys`` in all its columns. Only the buckets of those keys are read."""
+        buckets = None
+        if "lookup_key" in version.manifest:
+            # At most one row per bucket.
+            buckets = [row[0] for row in keys.select(_bucket(version.manifest)).distinct().collect()]
+        rows = self._read_folder(version.data, version.manifest, buckets)
+        return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+
     def withdraw(self, name: str) -> None:
         """Take a bad latest version out of service, so that readers get the backup."""
         files.write_text(self.spark, f"{self._manifests(name)}/{self.latest(name).label}.withdrawn", "")
@@ -126,9 +160,12 @@ class Store:
     def _manifests(self, name: str) -> str:
         return f"{self.path(name)}/_versions"
 
-    def _read_folder(self, folder: str, layout: dict) -> DataFrame:
+    def _read_folder(self, folder: str, layout: dict, buckets: Sequence[int] | None = None) -> DataFrame:
         schema = StructType.fromJson(layout["schema"])
         frame = self.spark.read.format(layout["format"]).schema(schema).load(folder)
+        # A version without rows has no bucket folders either.
+        if "lookup_key" in layout and _BUCKET in frame.columns:
+            frame = (frame if buckets is None else frame.where(F.col(_BUCKET).isin(buckets))).drop(_BUCKET)
         if not layout["by"]:
             return frame
         # Spark reads the folder of an empty string back as null.

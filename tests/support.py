@@ -144,3 +144,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             pairs = enumerate(zip(left.to_pylist(), right.to_pylist(), strict=True))
             different = [(place, pair) for place, pair in pairs if pair[0] != pair[1]]
             assert not different, f"{len(different)} values of {name} differ, such as {different[:3]}"
+
+
+def spoil_other_buckets(folder: str, key: str, wanted: set) -> int:
+    """Deliberately damage the Parquet files that hold none of the wanted keys, so that reading one fails."""
+    stored = Path(folder).rglob("*.parquet")
+    others = [file for file in stored if wanted.isdisjoint(pq.read_table(file)[key].to_pylist())]
+    for file in others:
+        file.write_bytes(b"unreadable")
+    return len(others)
