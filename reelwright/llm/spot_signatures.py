@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.llm.arrays import MULTIPLIER, as_lists, bounds_of, mix, owners_of, places_in_runs
@@ -31,6 +31,8 @@ COMMON_WORDS = """
     el los las una es son y en del por con para
 """
 _MOST_PIVOTS = 512
+# Crowded signatures are those that one set in so many shows this often; at most so many are broadcast.
+_PROBE_ONE_IN, _CROWDED_FROM, _MOST_CROWDED = 64, 16, 200_000
 
 
 @dataclass(frozen=True)
@@ -108,24 +110,49 @@ def reaches(left: Column | str, right: Column | str, threshold: float = 0.8) ->
     return F.when(comparable, jaccard(left, right) >= threshold).otherwise(False)
 
 
-def _postings(sets: DataFrame, threshold: float) -> DataFrame:
+def _held(sets: DataFrame) -> DataFrame:
+    return sets.select("set_id", F.explode("signatures").alias("signature"))
+
+
+def _crowded(sets: DataFrame) -> DataFrame:
+    """A bounded list of the signatures that are too common for one task, each with an estimate of its ``count``.
+
+    Counts only put the signatures in an order, and every order gives the same matches.
+    """
+    probed = _held(sets.where(F.xxhash64("set_id") % _PROBE_ONE_IN == 0)).groupBy("signature").count()
+    commonest = probed.where(F.col("count") >= _CROWDED_FROM).orderBy(F.desc("count"), "signature").limit(_MOST_CROWDED)
+    return materialize(commonest.withColumn("count", F.col("count") * _PROBE_ONE_IN))
+
+
+def _contenders(sets: DataFrame, threshold: float) -> DataFrame:
+    """The sets that share enough signatures with others to have a match, with those as ``shared``, commonest first.
+
+    Every signature is shuffled at most once to find out whether a second set has it. The crowded ones are known
+    to be shared and stay where they are, so no task receives a hot key.
+    """
+    held = _held(sets).join(F.broadcast(_crowded(sets)), "signature", "left")
+    counted = held.where("count IS NULL").withColumn("count", F.count("*").over(Window.partitionBy("signature")))
+    shared = counted.where("count > 1").unionByName(held.where("count IS NOT NULL"))
+    # A set's rows come from all tasks, so gathering them before the shuffle would gain nothing.
+    listed = F.sort_array(F.collect_list(F.struct("count", "signature")), asc=False)["signature"]
+    gathered = shared.repartition("set_id").groupBy("set_id").agg(listed.alias("shared"))
+    sized = gathered.join(sets.select("set_id", "size"), "set_id")
+    return sized.where(F.size("shared") >= threshold * F.col("size") - 1e-6)
+
+
+def _postings(contenders: DataFrame, threshold: float) -> DataFrame:
     """An inverted index by length partition, in which any two similar sets share a ``bucket``.
 
     Two sets meet under the rarest signature that they share, and can share only the ``rest`` from there on. A
     set is listed, in its own partition and the next, wherever that rest is enough for a match; ``reach`` is the
     largest partner for which it is. So a text with enough words of its own is never listed under boilerplate.
     """
-    held = sets.select("digest", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
-    shared = materialize(held.groupBy("signature").count().where("count > 1"))
-    counted = salted_join(held, shared, ["signature"], ["digest"]).groupBy("digest", "size")
-    ordered = counted.agg(F.sort_array(F.collect_list(F.struct("count", "signature")), asc=False).alias("shared"))
-    listed = ordered.select("digest", "size", F.posexplode("shared.signature").alias("n_commoner", "signature"))
-
+    listed = contenders.select("set_id", "size", F.posexplode("shared").alias("n_commoner", "signature"))
     size, rest = F.col("size"), F.col("n_commoner") + 1
     reach = F.floor(rest * (1 + 1 / threshold) - size + 1e-6)
     buckets = F.array(*(F.xxhash64("signature", length_partition(size, threshold) + step) for step in (0, 1)))
     return listed.where(rest >= threshold * size - 1e-6).select(
-        F.explode(buckets).alias("bucket"), "digest", "size", reach.alias("reach"), F.col("digest").alias("root")
+        F.explode(buckets).alias("bucket"), "set_id", "size", reach.alias("reach"), F.col("set_id").alias("root")
     )
 
 
@@ -134,44 +161,47 @@ def _undecided(postings: DataFrame) -> DataFrame:
     buckets = postings.groupBy("bucket").agg(
         F.expr("min(root) <> max(root) AS mixed"), F.min("size").alias("smallest"), F.max("reach").alias("farthest")
     )
-    members = salted_join(postings, buckets.where("mixed"), ["bucket"], ["digest"])
+    members = salted_join(postings, buckets.where("mixed"), ["bucket"], ["set_id"])
     return members.where("reach >= smallest AND size <= farthest").select(*postings.columns)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The stored pairs of ``digest`` and ``pivot`` whose sets reach the threshold."""
-    own = salted_join(pairs, sets.select("digest", "signatures"), ["digest"], ["pivot"])
-    both = salted_join(own, sets.selectExpr("digest AS pivot", "signatures AS others"), ["pivot"], ["digest"])
-    return both.where(reaches("signatures", "others", threshold)).select("digest", "pivot")
+def _verified(pairs: DataFrame, contenders: DataFrame, threshold: float) -> DataFrame:
+    """The stored pairs of ``set_id`` and ``pivot`` whose sets reach the threshold."""
+    own = salted_join(pairs, contenders, ["set_id"], ["pivot"])
+    pivots = contenders.selectExpr("set_id AS pivot", "size AS pivot_size", "shared AS pivot_shared")
+    overlap, sizes = F.size(F.array_intersect("shared", "pivot_shared")), F.col("size") + F.col("pivot_size")
+    both = salted_join(own, pivots, ["pivot"], ["set_id"])
+    return both.where(overlap * (1 + threshold) >= threshold * sizes - 1e-6).select("set_id", "pivot")
 
 
-def _roots(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each ``digest`` that similar sets connect with a smaller one, and the smallest such as its ``root``.
+def _roots(contenders: DataFrame, threshold: float) -> DataFrame:
+    """Each ``set_id`` that similar sets connect with a smaller one, and the smallest such as its ``root``.
 
     In each pass a few pivots per bucket are compared with the members outside their class, and then leave. A
     bucket is finished once its members are of one class, so a large group of near copies costs a few
     comparisons per member instead of all pairs, and still no link between classes is missed.
     """
-    roots = sets.selectExpr("digest", "digest AS root").limit(0)
-    postings, n_pivots = materialize(_postings(sets, threshold)), 1
+    roots = contenders.selectExpr("set_id", "set_id AS root").limit(0)
+    postings, n_pivots = materialize(_postings(contenders, threshold)), 1
     while True:
         members = materialize(_undecided(postings))
         if members.isEmpty():
             return roots
         # Members of small classes go first: once they have left, a large class needs no comparisons.
         class_sizes = members.groupBy("bucket", "root").count()
-        ranked = salted_join(members, class_sizes, ["bucket", "root"], ["digest"])
-        chosen = top_n(ranked, ["bucket"], ["count", "size", "digest"], n_pivots)
+        ranked = salted_join(members, class_sizes, ["bucket", "root"], ["set_id"])
+        chosen = top_n(ranked, ["bucket"], ["count", "size", "set_id"], n_pivots)
         described = (f"{name} AS pivot_{name}" for name in ("size", "reach", "root"))
-        pivots = materialize(chosen.selectExpr("bucket", "digest AS pivot", *described))
-        met = salted_join(members, pivots, ["bucket"], ["digest"]).where("root <> pivot_root")
-        pairs = met.where("size <= pivot_reach AND pivot_size <= reach").select("digest", "pivot")
-        links = _verified(materialize(pairs.distinct()), sets, threshold)
-        roots = connected_components(roots.union(links)).withColumnRenamed("node", "digest")
-
-        done = pivots.selectExpr("bucket", "pivot AS digest")
-        waiting = members.join(done, ["bucket", "digest"], "left_anti").drop("root").join(roots, "digest", "left")
-        postings = materialize(waiting.withColumn("root", F.coalesce("root", "digest")))
+        pivots = materialize(chosen.selectExpr("bucket", "set_id AS pivot", *described))
+        met = salted_join(members, pivots, ["bucket"], ["set_id"]).where("root <> pivot_root")
+        pairs = met.where("size <= pivot_reach AND pivot_size <= reach").select("set_id", "pivot")
+        links = materialize(_verified(materialize(pairs.distinct()), contenders, threshold))
+        if not links.isEmpty():
+            roots = connected_components(roots.union(links)).withColumnRenamed("node", "set_id")
+
+        done = pivots.selectExpr("bucket", "pivot AS set_id")
+        waiting = members.join(done, ["bucket", "set_id"], "left_anti").drop("root").join(roots, "set_id", "left")
+        postings = materialize(waiting.withColumn("root", F.coalesce("root", "set_id")))
         n_pivots = min(8 * n_pivots, _MOST_PIVOTS)
 
 
@@ -185,11 +215,12 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, spots:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and at most at 1")
     signed = documents.select("doc_id", spot_signatures("text", spots).alias("signatures"))
-    rows = materialize(signed.withColumn("digest", signature_digest("signatures")))
-    sets = materialize(
-        rows.groupBy("digest").agg(F.first("signatures").alias("signatures"), F.min("doc_id").alias("first"))
-    )
-    rooted = sets.select("digest", "first").join(_roots(sets, threshold), "digest", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "digest")))
+    described = {"digest": signature_digest("signatures"), "size": F.size("signatures")}
+    # The numbers are stored before anything uses them, so a repeated task cannot change them.
+    rows = materialize(signed.withColumns({**described, "set_id": F.monotonically_increasing_id()}))
+    firsts = materialize(rows.groupBy("digest").agg(F.min("set_id").alias("set_id"), F.min("doc_id").alias("first")))
+    contenders = materialize(_contenders(rows.join(firsts, "set_id", "left_semi"), threshold))
+    rooted = firsts.join(_roots(contenders, threshold), "set_id", "left")
+    rooted = materialize(rooted.selectExpr("digest", "first", "coalesce(root, set_id) AS root"))
     classes = salted_join(rooted, rooted.groupBy("root").agg(F.min("first").alias("class_id")), ["root"], ["digest"])
-    return salted_join(rows, classes, ["digest"], ["doc_id"]).select("doc_id", "class_id")
+    return salted_join(rows, classes, ["digest"], ["set_id"]).select("doc_id", "class_id")

@@ -59,6 +59,13 @@ def test_classes_equal_brute_force_with_a_crowd_of_near_copies_and_odd_rows(spar
     assert_classes_equal_brute_force(spark, crowd + chain + ODD_ROWS)
 
 
+def test_the_classes_do_not_depend_on_which_signatures_count_as_crowded(spark, monkeypatch):
+    for name, value in {"_PROBE_ONE_IN": 2, "_CROWDED_FROM": 1, "_MOST_CROWDED": 30}.items():
+        monkeypatch.setattr(spots, name, value)
+    spans = [(0, 20), (1, 21), (3, 23), (8, 28), (9, 28), (14, 34), (0, 40), (2, 44), (30, 50), (31, 52), (60, 70)]
+    assert_classes_equal_brute_force(spark, [(n, of_signatures(range(*span))) for n, span in enumerate(spans)])
+
+
 def of_signatures(numbers) -> str:
     """A text with exactly one signature for each number."""
     return " ".join(f"the x{number} y z" for number in numbers)
