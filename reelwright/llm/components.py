@@ -1,12 +1,15 @@
 """Connected components of a graph whose links never gather in one place."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators.joins import salted_join
 from reelwright.sources.scratch import materialize
 
+LINKS_PER_BLOCK = 1 << 20
+
 
 def join_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Inside a task: each node's smallest connected node, after linking ``left`` with ``right`` pairwise."""
@@ -19,6 +22,23 @@ def join_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
     return roots
 
 
+def _stars(block: pa.Table) -> pa.Table:
+    nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in block.columns[:2]]), return_inverse=True)
+    roots = nodes[join_trees(np.arange(len(nodes)), *ends.reshape(2, -1))]
+    return pa.table({"node": nodes, "root": roots}).filter(nodes != roots)
+
+
+def contracted(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
+    """Stored links between whole numbers, replaced block by block with stars that connect the same nodes.
+
+    Paths within a block shrink to one step, which saves ``connected_components`` passes. Blocks are dealt by
+    both ends of a link, so a node that has most of the links is spread like any other.
+    """
+    ends = links.toDF("node", "root").dropna()
+    block = F.pmod(F.xxhash64("node", "root"), F.lit(ends.count() // links_per_block + 1))
+    return ends.withColumn("block", block).groupBy("block").applyInArrow(_stars, "node bigint, root bigint")
+
+
 def _pointing_down(links: DataFrame, one: str, other: str) -> DataFrame:
     ends = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("target"))
     return materialize(ends.where("node <> target").distinct())

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.llm.arrays import MULTIPLIER, as_lists, bounds_of, mix, owners_of, places_in_runs
-from reelwright.llm.components import connected_components
+from reelwright.llm.components import connected_components, contracted
 from reelwright.llm.text import map_texts, words_of
 from reelwright.operators.joins import salted_join
 from reelwright.operators.ranking import top_n
@@ -197,7 +197,7 @@ def _roots(contenders: DataFrame, threshold: float) -> DataFrame:
         pairs = met.where("size <= pivot_reach AND pivot_size <= reach").select("set_id", "pivot")
         links = materialize(_verified(materialize(pairs.distinct()), contenders, threshold))
         if not links.isEmpty():
-            roots = connected_components(roots.union(links)).withColumnRenamed("node", "set_id")
+            roots = connected_components(contracted(roots.union(links))).withColumnRenamed("node", "set_id")
 
         done = pivots.selectExpr("bucket", "pivot AS set_id")
         waiting = members.join(done, ["bucket", "set_id"], "left_anti").drop("root").join(roots, "set_id", "left")
