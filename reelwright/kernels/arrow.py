@@ -1,4 +1,4 @@
-"""Between Arrow columns of equally long vectors and NumPy matrices."""
+"""Between Arrow columns of equally long vectors and NumPy matrices, and between Arrow tables and bytes."""
 
 import numpy as np
 import pyarrow as pa
@@ -11,3 +11,14 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def as_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(pa.float64()))
+
+
+def as_bytes(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def as_table(packed: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(packed.as_buffer()).read_all()

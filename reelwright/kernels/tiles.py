@@ -1,10 +1,11 @@
 """What one task does with one tile of queries and items: matrix products, and a cut for each list.
 
 In a large tile of dense vectors, a query first scores its most promising ``cones``. The last score of each list
-is then a floor, and of the other cones it scores only those whose bound reaches one.
+is then a floor, and of the other cones it scores only those whose bound reaches one. A task that takes its
+queries through several tiles carries their lists, and so their floors, from one to the next.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from reelwright.kernels.cones import Cones
 
 _CELLS_PER_STEP = 1 << 20
 _QUERIES_PER_WALK = 1024
+ENTRIES_PER_MERGE = 500_000
 # A query that needs more than this share of a tile's items is served sooner by a plain product with all.
 _LARGEST_PRUNED_SHARE = 0.25
 _LIST_HEAD = ["scope", "query", "cut", "k"]
@@ -39,9 +41,13 @@ def _place_in_row(row: np.ndarray) -> np.ndarray:
 
 def best_per_row(scores: np.ndarray, limits: np.ndarray, floor: np.ndarray) -> tuple[np.ndarray, ...]:
     """Row, column and score of each row's best cells: by score rounded to 9 decimals, then by column."""
-    cut = max(scores.shape[1] - int(limits.max()), 0)
-    lowest = np.maximum(_rounded(np.partition(scores, cut, axis=1)[:, cut]), floor)
-    row, column = np.divmod(np.flatnonzero(scores >= _lowered(lowest)[:, None]), scores.shape[1])
+    lowest, reaching = floor, scores >= _lowered(floor)[:, None]
+    # Where the floors alone leave few cells, sorting those costs less than finding each row's last place.
+    if np.count_nonzero(reaching) > limits.sum():
+        cut = max(scores.shape[1] - int(limits.max()), 0)
+        lowest = np.maximum(_rounded(np.partition(scores, cut, axis=1)[:, cut]), floor)
+        reaching = scores >= _lowered(lowest)[:, None]
+    row, column = np.divmod(np.flatnonzero(reaching), scores.shape[1])
     rounded = _rounded(scores[row, column])
     # Thousands of copies may tie for the last place; only the first of them are worth sorting.
     tied = np.flatnonzero(rounded == lowest[row])
@@ -80,7 +86,12 @@ class _Cut:
         scores = all_scores.take(self.columns, axis=1) if len(self.columns) < all_scores.shape[1] else all_scores.copy()
         here = (self.barred_row >= first) & (self.barred_row < first + len(queries))
         scores[self.barred_row[here] - first, self.barred_column[here]] = -np.inf
-        return self._listed(queries, *best_per_row(scores, self.limits(queries), queries["floor"].to_numpy()))
+        return self._listed(queries, *best_per_row(scores, self.limits(queries), self.given(queries)))
+
+    def given(self, queries: pa.Table) -> np.ndarray:
+        """Each query's floor for this list: the one from earlier tiles, or else the one that it came with."""
+        reached = f"floor_{self.number}"
+        return queries[reached if reached in queries.column_names else "floor"].to_numpy()
 
     def limits(self, queries: pa.Table) -> np.ndarray:
         return pc.list_element(queries["sizes"], self.number).to_numpy()
@@ -105,10 +116,10 @@ class _Cut:
         """What a pair must score to enter each query's list, given a matrix of some of its allowed scores."""
         last = scores.shape[1] - max(self.limits(queries).max(), 1)
         lowest = np.partition(scores, last, axis=1)[:, last] if last >= 0 else -np.inf
-        return _lowered(np.maximum(lowest, queries["floor"].to_numpy()))
+        return _lowered(np.maximum(lowest, self.given(queries)))
 
     def packed_lists(self, queries: pa.Table, scores: np.ndarray, columns: np.ndarray) -> pa.Table:
-        row, slot, best = best_per_row(scores, self.limits(queries), queries["floor"].to_numpy())
+        row, slot, best = best_per_row(scores, self.limits(queries), self.given(queries))
         return self._listed(queries, row, columns[row, slot], best)
 
     def _listed(self, queries: pa.Table, row: np.ndarray, column: np.ndarray, scores: np.ndarray) -> pa.Table:
@@ -133,7 +144,8 @@ def _walk(cones: Cones, cuts: list[_Cut], queries: pa.Table, first: int, vectors
     """The lists of those queries for which the cones rule out most items, and the other queries."""
     promise, bounds = cones.outlook(vectors)
     order, counts = np.argsort(-promise, axis=1), [cones.counts(cut.admitted) for cut in cuts]
-    sizes, given = np.diff(cones.starts, append=len(cones.members)), _lowered(queries["floor"].to_numpy())
+    sizes = np.diff(cones.starts, append=len(cones.members))
+    given = _lowered(np.min([cut.given(queries) for cut in cuts], axis=0))
     most = _LARGEST_PRUNED_SHARE * len(cones.members)
 
     trial = np.any([_most_promising(order, own, 2 * cut.limits(queries)) for cut, own in zip(cuts, counts)], axis=0)
@@ -197,3 +209,41 @@ def merge_lists(lists: pa.Table) -> pa.Table:
     order = order[(np.diff(item[order], prepend=0) != 0) | (np.diff(row[order], prepend=-1) != 0)]
     best = order[_place_in_row(row[order]) < queries["k"].to_numpy()[row[order]]]
     return _as_lists(queries, row[best], items.take(best), scores[best])
+
+
+def _merged_in_parts(lists: pa.Table) -> pa.Table:
+    """``merge_lists`` for a few queries at a time, since it needs several times the memory of its entries."""
+    parts = pc.sum(pc.list_value_length(lists["items"])).as_py() // ENTRIES_PER_MERGE + 1
+    part = pc.rank(lists["query"], tiebreaker="dense").to_numpy() % parts
+    return pa.concat_tables(merge_lists(lists.filter(part == number)) for number in np.unique(part))
+
+
+def _floors_reached(queries: pa.Table, lists: pa.Table) -> np.ndarray:
+    """Each query's floor, raised to the last score of its list if that is full."""
+    lengths = pc.list_value_length(lists["scores"]).to_numpy()
+    full = np.flatnonzero((lengths == lists["k"].to_numpy()) & (lengths > 0))
+    lasts = np.append(pc.list_flatten(lists["scores"]).to_numpy()[np.cumsum(lengths)[full] - 1], -np.inf)
+    return np.maximum(queries["floor"].to_numpy(), lasts[_positions(queries["query"], lists["query"].take(full))])
+
+
+def search_blocks(asking: pa.Table, blocks: Iterable[pa.Table], search: Callable) -> Iterator[pa.RecordBatch]:
+    """The lists of ``asking``, which holds queries and excluded pairs, among the items of all ``blocks``.
+
+    ``search`` gives the lists of one tile. Only one block and the best lists so far are held at a time.
+    """
+    is_pair = pc.is_valid(asking["item"])
+    queries, excluded, best = asking.filter(pc.invert(is_pair)), asking.filter(is_pair), {}
+    for items in blocks:
+        floored, found = queries, {}
+        for cut, lists in best.items():
+            floored = floored.append_column(f"floor_{cut}", pa.array(_floors_reached(queries, lists)))
+        barred = excluded.filter(pc.is_in(excluded["item"], items["item"].combine_chunks()))
+        for batch in search(pa.concat_tables([floored, items, barred], promote_options="default")):
+            if len(batch):
+                found.setdefault(batch["cut"][0].as_py(), []).append(batch)
+        while found:
+            cut, batches = found.popitem()
+            lists = pa.Table.from_batches(batches)
+            best[cut] = _merged_in_parts(pa.concat_tables([best.pop(cut), lists])) if cut in best else lists
+    for lists in best.values():
+        yield from lists.to_batches()

@@ -1,24 +1,29 @@
 """Exact top-k search between two tables of vectors, in tiles of bounded size.
 
 Queries (``scope``, ``query``, vector columns) look for items (``scope``, ``item``, vector columns) of their
-own scope. Both sides are hashed into blocks, and Spark shuffles each pair of blocks to a task, which
-multiplies them and emits only each query's best few. No pair is ever a row, nothing is broadcast, and a
-scope that holds most of the data just has more tiles. Within a tile, ``kernels.cones`` skips the dense vectors
-that cannot make a list. ``neighbour_bounds`` does the like for sparse ones, and ``neighbour_index`` trades a
-little recall for fewer pairs still.
+own scope. Both sides are hashed into blocks, and Spark brings each pair of blocks to a task, which multiplies
+them and keeps only each query's best few. No pair is ever a row, and no vector is broadcast. The tiles of small
+scopes are shuffled. In a large scope a task takes its queries through one stored block of items after another,
+so that neither copies of blocks nor the lists of single tiles are written.
+
+Within a tile, ``kernels.cones`` skips the dense vectors that cannot make a list. ``neighbour_bounds`` does the like
+for sparse ones, and ``neighbour_index`` trades a little recall for fewer pairs still.
 """
 
+import math
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelwright.kernels import scorers
-from reelwright.kernels.arrow import as_matrix
-from reelwright.kernels.tiles import merge_lists, search_tile
+from reelwright.kernels.arrow import as_bytes, as_matrix, as_table
+from reelwright.kernels.tiles import ENTRIES_PER_MERGE, merge_lists, search_blocks, search_tile
 from reelwright.operators.frames import task_count, union_all
 from reelwright.sources.scratch import materialize
 
@@ -37,20 +42,31 @@ NO_FLOOR = -sys.float_info.max
 _LIST_SCHEMA = "scope {scope}, query {query}, cut int, k int, items array<{item}>, scores array<double>"
 _EVERY_CUT = -1
 _FEWEST_QUERIES_PER_TILE = 256
-_ENTRIES_PER_MERGE = 500_000
+_ENTRIES_PER_SWEEP = 4_000_000
 _COPIES_WORTH_SPREADING = 16
 _TASKS_PER_CORE = 3
 _TILES_PER_TASK = 16
 _MOST_TASKS = 100_000
+_PRODUCT = "shuffle_replicate_nl"
+_EXTENT = (
+    "sum(query_blocks * item_blocks) AS tiles",
+    *(f"sum({column}) AS {column}" for column in ("query_blocks", "item_blocks", "entries", "listed")),
+    *(f"max({column}) AS most_{column}" for column in ("query_blocks", "item_blocks")),
+)
+_ONE_TILE = Row(tiles=1, entries=1, most_query_blocks=1, most_item_blocks=1)
 
 
 @dataclass(frozen=True)
 class TileSize:
-    """Expected rows per tile at most, and items per cone within it. With 128 dimensions a tile is about 40 MB."""
+    """Expected rows per tile at most, items per cone within it, and item blocks per ``band`` that one task reads.
+
+    With 128 dimensions a tile is about 40 MB.
+    """
 
     queries: int = 8192
     items: int = 32768
     cone: int = 32
+    band: int = 32
 
 
 DEFAULT_TILE = TileSize()
@@ -81,26 +97,14 @@ def nearest(
     queries = queries.withColumns({"sizes": F.array(*sizes_of(k)), "floor": F.lit(floor)})
     items, excluded = _with_cuts(items), excluded and _with_cuts(excluded)
     grid = _block_counts(queries, items, within, tile)
-    measures = ("sum(query_blocks * item_blocks)", "max(query_blocks)", "max(item_blocks)", "sum(entries)")
-    tiles, query_blocks, item_blocks, entries = (value or 1 for value in grid.selectExpr(*measures).first())
-    tasks = min(tiles, max(_TASKS_PER_CORE * task_count(grid.sparkSession), tiles // _TILES_PER_TASK), _MOST_TASKS)
-    # A small side is copied once for every block of a large one, which its own few tasks would take long to do.
-    if query_blocks > _COPIES_WORTH_SPREADING:
-        items = items.repartition(tasks, "item")
-    if item_blocks > _COPIES_WORTH_SPREADING:
-        queries = queries.repartition(tasks, "query")
-    rows = _deal_into_tiles(queries, items, excluded, grid, within)
-    scorer, points, cone_size = SCORERS[metric], _POINTS.get(metric), tile.cone
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from search_tile(pa.Table.from_batches(list(batches)), scorer, points, cone_size)
-
-    schema = _LIST_SCHEMA.format(**dict(rows.dtypes))
-    tile_key = [*within, "query_block", "item_block"]
-    lists = rows.repartition(tasks, *tile_key).groupBy(*tile_key).applyInArrow(search, schema)
-    if item_blocks > 1 or within != ["scope"]:
-        lists = merge_tiles(lists, entries)
-    return as_asked(lists.where("size(items) > 0"), k)
+    extents = {row.swept: row for row in grid.groupBy("swept").agg(*map(F.expr, _EXTENT)).collect()}
+    search = partial(search_tile, scorer=SCORERS[metric], points=_POINTS.get(metric), cone_size=tile.cone)
+    sides, parts = (queries, items, excluded and excluded.dropna()), []
+    if swept := extents.pop(True, None):
+        parts.append(_sweep(*sides, grid.where("swept"), swept, search, tile))
+    if extents or not swept:
+        parts.append(_shuffle_tiles(*sides, grid.where("NOT swept"), extents.get(False, _ONE_TILE), search, within))
+    return as_asked(union_all(parts).where("size(items) > 0"), k)
 
 
 def sizes_of(k: Sizes) -> list[Column]:
@@ -115,7 +119,7 @@ def as_asked(lists: DataFrame, k: Sizes) -> DataFrame:
 
 def merge_tiles(lists: DataFrame, entries: int) -> DataFrame:
     """Merge each query's lists of a cut into its ``k`` best; ``entries``, their total length, sizes the blocks."""
-    blocks = entries // _ENTRIES_PER_MERGE + 1
+    blocks = entries // ENTRIES_PER_MERGE + 1
 
     def merge(block: pa.Table) -> pa.Table:
         return merge_lists(block)
@@ -136,7 +140,10 @@ def _with_cuts(rows: DataFrame) -> DataFrame:
 
 
 def _block_counts(queries: DataFrame, items: DataFrame, within: list[str], tile: TileSize) -> DataFrame:
-    """How many blocks each side is cut into. Few queries get small blocks, to keep all cores busy."""
+    """How many blocks each side is cut into. Few queries get small blocks, to keep all cores busy.
+
+    A scope is ``swept`` if copies of its items would outweigh its queries, or if it has several blocks of them.
+    """
     cores = queries.sparkSession.sparkContext.defaultParallelism
     wanted = F.expr("aggregate(sizes, 0, (total, size) -> total + size) AS k")
     counts = (
@@ -144,18 +151,51 @@ def _block_counts(queries: DataFrame, items: DataFrame, within: list[str], tile:
         .groupBy(*within)
         .agg(F.expr("count(k) AS n_queries"), F.expr("count(*) - count(k) AS n_items"), F.expr("max(k) AS longest"))
     )
-    item_blocks = f"ceil(n_items / {tile.items})"
-    for_cores = f"least(ceil(n_queries / {_FEWEST_QUERIES_PER_TILE}), ceil({cores} / {item_blocks}))"
+    swept = f"n_items > {min(tile.queries, tile.items)}" if within == ["scope"] else "false"
+    item_blocks, listed = f"ceil(n_items / {tile.items})", "n_queries * least(n_items, longest)"
+    busy = f"if({swept}, {cores}, ceil({cores} / {item_blocks}))"
+    for_cores = f"least(ceil(n_queries / {_FEWEST_QUERIES_PER_TILE}), {busy})"
+    for_lists = f"if({swept}, ceil({listed} / {_ENTRIES_PER_SWEEP}), 1)"
     return materialize(
         counts.where("n_queries > 0 AND n_items > 0").selectExpr(
             *within,
-            f"greatest(ceil(n_queries / {tile.queries}), {for_cores}) AS query_blocks",
+            f"{swept} AS swept",
+            f"greatest(ceil(n_queries / {tile.queries}), {for_cores}, {for_lists}) AS query_blocks",
             f"{item_blocks} AS item_blocks",
             f"n_queries * least(n_items, longest * {item_blocks}) AS entries",
+            f"{listed} AS listed",
         )
     )
 
 
+def _shuffle_tiles(
+    queries: DataFrame,
+    items: DataFrame,
+    excluded: DataFrame | None,
+    grid: DataFrame,
+    extent: Row,
+    search: Callable,
+    within: list[str],
+) -> DataFrame:
+    """The lists of many small groups, each tile of which is shuffled to a task."""
+    tiles = extent.tiles
+    tasks = min(tiles, max(_TASKS_PER_CORE * task_count(grid.sparkSession), tiles // _TILES_PER_TASK), _MOST_TASKS)
+    # A small side is copied once for every block of a large one, which its own few tasks would take long to do.
+    if extent.most_query_blocks > _COPIES_WORTH_SPREADING:
+        items = items.repartition(tasks, "item")
+    if extent.most_item_blocks > _COPIES_WORTH_SPREADING:
+        queries = queries.repartition(tasks, "query")
+    rows = _deal_into_tiles(queries, items, excluded, grid, within)
+
+    def search_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from search(pa.Table.from_batches(list(batches)))
+
+    schema = _LIST_SCHEMA.format(**dict(rows.dtypes))
+    tile_key = [*within, "query_block", "item_block"]
+    lists = rows.repartition(tasks, *tile_key).groupBy(*tile_key).applyInArrow(search_group, schema)
+    return lists if within == ["scope"] else merge_tiles(lists, extent.entries)
+
+
 def _deal_into_tiles(
     queries: DataFrame, items: DataFrame, excluded: DataFrame | None, grid: DataFrame, within: list[str]
 ) -> DataFrame:
@@ -165,7 +205,56 @@ def _deal_into_tiles(
         own, every = f"pmod(xxhash64({side}), {side}_blocks)", f"explode(sequence(0L, {side}_blocks - 1))"
         return f"{own if side in rows.columns else every} AS {side}_block"
 
-    sides = [queries, items] if excluded is None else [queries, items, excluded.dropna()]
+    sides = [queries, items] if excluded is None else [queries, items, excluded]
     return union_all(
         rows.join(grid, within).selectExpr(*rows.columns, block("query", rows), block("item", rows)) for rows in sides
     )
+
+
+def _sweep(
+    queries: DataFrame,
+    items: DataFrame,
+    excluded: DataFrame | None,
+    grid: DataFrame,
+    extent: Row,
+    search: Callable,
+    tile: TileSize,
+) -> DataFrame:
+    """The lists of large scopes: each task holds one block of queries, and reads a band of stored item blocks.
+
+    The blocks meet in a Cartesian product, which reads its sides again where a shuffle would write copies.
+    """
+    sides = [queries, items] if excluded is None else [queries, items, excluded]
+    # An empty frame of all columns gives both sides the same types.
+    columns = union_all(sides).limit(0)
+    asking = _packed_blocks(union_all([columns, queries, *sides[2:]]), "query", grid, extent.query_blocks)
+    offered = materialize(_packed_blocks(union_all([columns, items]), "item", grid, extent.item_blocks))
+    for_cores = grid.sparkSession.sparkContext.defaultParallelism // extent.query_blocks
+    bands = min(max(math.ceil(extent.item_blocks / tile.band), for_cores), extent.item_blocks)
+    tiles = offered.coalesce(bands).hint(_PRODUCT).join(asking.hint(_PRODUCT), "scope")
+
+    def search_band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            blocks = (as_table(block) for batch in chain([first], batches) for block in batch["item_block"])
+            yield from search_blocks(as_table(first["query_block"][0]), blocks, search)
+
+    schema = _LIST_SCHEMA.format(**dict(columns.dtypes))
+    lists = tiles.select("query_block", "item_block").mapInArrow(search_band, schema)
+    if bands == 1 or extent.most_item_blocks == 1:
+        return lists
+    return merge_tiles(lists, min(extent.entries, bands * extent.listed))
+
+
+def _packed_blocks(rows: DataFrame, side: str, grid: DataFrame, count: int) -> DataFrame:
+    """Each of the ``count`` blocks of one ``side`` in a partition of its own, as a row of ``scope`` and its bytes."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            block = pa.array([as_bytes(pa.Table.from_batches(held))])
+            yield pa.record_batch({"scope": held[0]["scope"].take([0]), f"{side}_block": block})
+
+    # The grid has one row for every few thousand items at most.
+    numbered = grid.selectExpr("scope", f"{side}_blocks AS blocks", f"sum({side}_blocks) OVER (ORDER BY scope) AS ends")
+    block = F.expr(f"int(ends - 1 - pmod(xxhash64({side}), blocks)) AS block")
+    dealt = rows.join(F.broadcast(numbered), "scope").select(*rows.columns, block).repartitionById(count, "block")
+    return dealt.mapInArrow(pack, f"scope {dict(rows.dtypes)['scope']}, {side}_block binary")
