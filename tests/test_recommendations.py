@@ -142,7 +142,10 @@ def test_home_documents_hold_each_module_and_expire(run, expected):
     assert run.in_service("home", datetime(2024, 7, 21)).isEmpty()
 
 
-def test_interest_documents_hold_the_whole_interest_list(run, expected):
+def test_interest_documents_hold_the_whole_interest_list(run, expected, tmp_path):
+    # In the shared store the stream may already have refreshed some lists, and those would stay.
+    blended, run = run.latest(datasets.home_recommendations), Run(run.spark, run.tables, store=str(tmp_path))
+    run.publish(datasets.home_recommendations, blended)
     rows = home.interest_documents(run.spark, run.tables, store=run.settings.store).collect()
     lists = "SELECT uid, list_sort(list(title_id)) FROM home_recommendations WHERE list_name = 'interest' GROUP BY ALL"
     lists, served = dict(expected.need("home_recommendations").rows(lists)), served_json(run, "interest")
