@@ -194,3 +194,16 @@ def test_only_the_test_arm_is_reranked(job, run, expected):
     assert tuples(ranked, "uid", "title_id") == sorted(pairs)
     final = lists_by(ranked.where("final_rank IS NOT NULL"), "uid", "title_id", "final_rank")
     assert dict(tuples(run.store.read("reranked_lists"))) == final
+
+
+def test_many_examples_from_one_small_file_are_fitted_in_several_tasks(spark):
+    class TaskSizes:
+        def getLabelCol(self):
+            return "label"
+
+        def fit(self, rows):
+            return rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().toPandas()["count"].tolist()
+
+    examples = spark.range(120_000, numPartitions=1).selectExpr("'fit' AS part", "id AS label", "id AS features")
+    assert rankers.fit(TaskSizes(), examples) == [40_000] * 3
+    assert rankers.fit(TaskSizes(), examples.where("label < 30000")) == [30_000]
