@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from reelwright.kernels.cones import Cones
 
 _CELLS_PER_STEP = 1 << 20
+_PAIRS_PER_STEP = 1 << 21
 _QUERIES_PER_WALK = 1024
 ENTRIES_PER_MERGE = 500_000
 # A query that needs more than this share of a tile's items is served sooner by a plain product with all.
@@ -166,15 +167,19 @@ def _walk(cones: Cones, cuts: list[_Cut], queries: pa.Table, first: int, vectors
     return lists, queries.filter(~pruned)
 
 
+def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table, pa.Table]:
+    has_query, has_item = pc.is_valid(tile["query"]), pc.is_valid(tile["item"])
+    queries = tile.filter(pc.invert(has_item)).combine_chunks()
+    items = tile.filter(pc.invert(has_query)).sort_by("item")
+    return queries, items, tile.select(["query", "item", "cuts"]).filter(pc.and_(has_query, has_item))
+
+
 def search_tile(tile: pa.Table, scorer: Callable, points: Callable | None, cone_size: int) -> Iterator[pa.RecordBatch]:
     """Each query's lists in a tile whose rows are queries, items, or excluded pairs (both ids set).
 
     ``points``, if the metric has it, turns vectors into a matrix whose dot products are the scores.
     """
-    has_query, has_item = pc.is_valid(tile["query"]), pc.is_valid(tile["item"])
-    queries = tile.filter(pc.invert(has_item)).combine_chunks()
-    items = tile.filter(pc.invert(has_query)).sort_by("item")
-    excluded = tile.select(["query", "item", "cuts"]).filter(pc.and_(has_query, has_item))
+    queries, items, excluded = _sides(tile)
     if not (cuts := _cuts(queries, items, excluded)):
         return
     # Laying out a cone costs about as much as one query's plain product, and a list must leave something to skip.
@@ -196,6 +201,32 @@ def search_tile(tile: pa.Table, scorer: Callable, points: Callable | None, cone_
             yield from cut.lists(some, first, scores).to_batches()
 
 
+def search_visited(tile: pa.Table, scorer: Callable) -> Iterator[pa.RecordBatch]:
+    """Like ``search_tile``, but a query scores only the items whose ``cell`` is among its ``visits``."""
+    queries, items, excluded = _sides(tile)
+    if not (cuts := _cuts(queries, items, excluded)):
+        return
+    cells, cell_of, sizes = np.unique(items["cell"].to_numpy(), return_inverse=True, return_counts=True)
+    members = np.split(np.argsort(cell_of, kind="stable"), np.cumsum(sizes)[:-1])
+    scorers = [scorer(items.take(own)) for own in members]
+    visitor = np.repeat(np.arange(len(queries)), pc.list_value_length(queries["visits"]).to_numpy())
+    visited = _positions(pc.list_flatten(queries["visits"]), pa.chunked_array([cells]))
+    visits = np.zeros((len(queries), len(cells)), bool)
+    visits[visitor[visited >= 0], visited[visited >= 0]] = True
+    step = max(1, _PAIRS_PER_STEP // int((visits @ sizes).max(initial=1)))
+    for first in range(0, len(queries), step):
+        some, found = queries.slice(first, step), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        vectors, given = some.select(["vector"]), _lowered(np.min([cut.given(some) for cut in cuts], axis=0))
+        for visitors, score, own in zip(visits[first : first + step].T, scorers, members):
+            if len(rows := np.flatnonzero(visitors)):
+                scores = score(vectors.take(rows))
+                row, column = np.nonzero(scores >= given[rows, None])
+                found.append((rows[row], own[column], scores[row, column]))
+        pairs = [np.concatenate(part) for part in zip(*found)]
+        for cut in cuts:
+            yield from cut.packed_lists(some, *cut.packed(len(some), first, pairs)).to_batches()
+
+
 def merge_lists(lists: pa.Table) -> pa.Table:
     """One list per query from those that several tiles of one scope and cut have given it; an item counts once."""
     _, firsts, query = np.unique(pc.rank(lists["query"], tiebreaker="dense"), return_index=True, return_inverse=True)

@@ -7,6 +7,7 @@ from reelwright.functions.arrays import ordered_list
 from reelwright.functions.draws import Seed
 from reelwright.functions.vectors import mean_vector, norm
 from reelwright.operators.frames import spread, union_all
+from reelwright.operators.joins import shuffled_join
 from reelwright.operators.lists import draw, unfold
 from reelwright.operators.neighbours import SMALLEST_POSITIVE_SCORE, Sizes, both_sides, nearest
 from reelwright.operators.ranking import top_n
@@ -43,10 +44,11 @@ def nearest_by_cells(
     truth = unfold(nearest(sample, items, own_k, metric, excluded=_only_for(excluded, sample)))
     depths = _depths(sample, truth.join(cell_of, ["scope", "item"]), centres, metric, recall)
 
-    visits = unfold(nearest(queries.join(depths, "scope"), centres, F.col("depth"), metric), "cell")
-    visitors = queries.join(materialize(visits.drop("rank")), ["scope", "query"])
-    barred = None if excluded is None else excluded.join(cell_of, ["scope", "item"])
-    found = materialize(nearest(visitors, members, own_k, metric, excluded=barred, within=["scope", "cell"]))
+    # A query carries the cells that it visits, so neither its vector nor a list is shuffled for each of them.
+    closest = nearest(queries.join(depths, "scope"), centres, F.col("depth"), metric)
+    visits = materialize(closest.selectExpr("scope", "query", "items AS visits"))
+    visitors = shuffled_join(queries, visits, ["scope", "query"]).dropDuplicates(["scope", "query"])
+    found = materialize(nearest(visitors, members, own_k, metric, excluded=excluded))
 
     lengths = found.selectExpr("scope", "query", "size(items) AS k")
     short = materialize(queries.join(lengths, ["scope", "query", "k"], "left_anti"))
