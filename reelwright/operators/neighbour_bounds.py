@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.functions.vectors import norm
-from reelwright.operators.joins import salted_join
+from reelwright.operators.joins import salted_join, shuffled_join
 from reelwright.operators.neighbours import SMALLEST_POSITIVE_SCORE, as_asked, merge_tiles, nearest
 from reelwright.sources.scratch import materialize
 
@@ -35,9 +35,11 @@ class PostingCells:
         entries = queries.withColumn("length", norm("vals")).selectExpr(
             "scope", "query", "length", *kept, "inline(arrays_zip(indices, vals)) AS (cell, val)"
         )
-        sized = salted_join(entries, self.sizes, ["scope", "cell"], ["query"]).groupBy("scope", "query", *kept)
+        # Spark sizes the entries like the queries that they come from, and would broadcast them.
+        sized = salted_join(entries.hint("merge"), self.sizes, ["scope", "cell"], ["query"])
         entry = "struct(count, cell, pow(val / length, 2) AS square)"
-        return sized.agg(F.expr(f"sort_array(collect_list({entry}), false) AS entries"))
+        ordered = F.expr(f"sort_array(collect_list({entry}), false) AS entries")
+        return sized.groupBy("scope", "query", *kept).agg(ordered)
 
     def first_visits(self, queries: DataFrame) -> DataFrame:
         """The rarest dimensions, up to the first that has enough items to pick a good list from."""
@@ -61,16 +63,17 @@ def nearest_by_bounds(
     if items.groupBy("scope").count().where(f"count > {4 * cell_size}").isEmpty():
         return nearest(queries, items, k, "sparse_cosine", excluded=excluded, floor=SMALLEST_POSITIVE_SCORE)
     query, cells = ["scope", "query"], PostingCells(items)
-    barred = excluded and materialize(excluded.join(cells.members.select("scope", "item", "cell"), ["scope", "item"]))
+    cells_of = cells.members.select("scope", "item", "cell")
+    barred = excluded and materialize(shuffled_join(excluded, cells_of, ["scope", "item"]))
 
     def search(asking: DataFrame, visits: DataFrame) -> DataFrame:
         options = {"excluded": barred, "floor": F.col("floor"), "within": ["scope", "cell"]}
-        return nearest(asking.join(visits, query), cells.members, [k], "sparse_cosine", **options)
+        return nearest(shuffled_join(asking, visits, query), cells.members, [k], "sparse_cosine", **options)
 
     queries = queries.withColumns({"k": F.lit(k), "floor": F.lit(SMALLEST_POSITIVE_SCORE)})
     visited = materialize(cells.first_visits(queries))
     trial = materialize(search(queries, visited))
     lasts = materialize(trial.where("size(scores) = k").select(*query, F.array_min("scores").alias("last")))
-    floored = queries.join(lasts, query, "left").withColumn("floor", F.nvl("last", "floor")).drop("last")
-    remaining = materialize(cells.needed_visits(floored).join(visited, [*query, "cell"], "left_anti"))
+    floored = shuffled_join(queries, lasts, query, "left").withColumn("floor", F.nvl("last", "floor")).drop("last")
+    remaining = materialize(shuffled_join(cells.needed_visits(floored), visited, [*query, "cell"], "left_anti"))
     return as_asked(merge_tiles(trial.unionByName(search(floored, remaining)), 2 * k * queries.count()), k)

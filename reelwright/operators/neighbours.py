@@ -45,15 +45,15 @@ _FEWEST_QUERIES_PER_TILE = 256
 _ENTRIES_PER_SWEEP = 4_000_000
 _COPIES_WORTH_SPREADING = 16
 _TASKS_PER_CORE = 3
-_TILES_PER_TASK = 16
+_ROWS_PER_TASK = 250_000
 _MOST_TASKS = 100_000
 _PRODUCT = "shuffle_replicate_nl"
 _EXTENT = (
     "sum(query_blocks * item_blocks) AS tiles",
-    *(f"sum({column}) AS {column}" for column in ("query_blocks", "item_blocks", "entries", "listed")),
+    *(f"sum({column}) AS {column}" for column in ("query_blocks", "item_blocks", "dealt", "entries", "listed")),
     *(f"max({column}) AS most_{column}" for column in ("query_blocks", "item_blocks")),
 )
-_ONE_TILE = Row(tiles=1, entries=1, most_query_blocks=1, most_item_blocks=1)
+_ONE_TILE = Row(tiles=1, dealt=1, entries=1, most_query_blocks=1, most_item_blocks=1)
 
 
 @dataclass(frozen=True)
@@ -158,12 +158,14 @@ def _block_counts(queries: DataFrame, items: DataFrame, within: list[str], tile:
     busy = f"if({swept}, {cores}, ceil({cores} / {item_blocks}))"
     for_cores = f"least(ceil(n_queries / {_FEWEST_QUERIES_PER_TILE}), {busy})"
     for_lists = f"if({swept}, ceil({listed} / {_ENTRIES_PER_SWEEP}), 1)"
+    query_blocks = f"greatest(ceil(n_queries / {tile.queries}), {for_cores}, {for_lists})"
     return materialize(
         counts.where("n_queries > 0 AND n_items > 0").selectExpr(
             *within,
             f"{swept} AS swept",
-            f"greatest(ceil(n_queries / {tile.queries}), {for_cores}, {for_lists}) AS query_blocks",
+            f"{query_blocks} AS query_blocks",
             f"{item_blocks} AS item_blocks",
+            f"n_queries * {item_blocks} + n_items * {query_blocks} AS dealt",
             f"n_queries * least(n_items, longest * {item_blocks}) AS entries",
             f"{listed} AS listed",
         )
@@ -180,8 +182,9 @@ def _shuffle_tiles(
     within: list[str],
 ) -> DataFrame:
     """The lists of many small groups, each tile of which is shuffled to a task."""
-    tiles = extent.tiles
-    tasks = min(tiles, max(_TASKS_PER_CORE * task_count(grid.sparkSession), tiles // _TILES_PER_TASK), _MOST_TASKS)
+    # Tasks follow the rows: most tiles of rare tags are tiny, and every task reports to the driver.
+    wanted = max(_TASKS_PER_CORE * task_count(grid.sparkSession), extent.dealt // _ROWS_PER_TASK)
+    tasks = min(extent.tiles, wanted, _MOST_TASKS)
     # A small side is copied once for every block of a large one, which its own few tasks would take long to do.
     if extent.most_query_blocks > _COPIES_WORTH_SPREADING:
         items = items.repartition(tasks, "item")
