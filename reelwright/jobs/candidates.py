@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reelwright.functions.arrays import lookup
 from reelwright.jobs import datasets
 from reelwright.jobs.run import Run
-from reelwright.operators.frames import union_all
 from reelwright.operators.lists import unfold
 from reelwright.operators.neighbour_index import DEFAULT_RECALL
 from reelwright.plans.recommend import by_factors, candidates, shaping
@@ -18,9 +17,9 @@ from reelwright.sources import documents
 def factor_recommendations(spark: SparkSession, tables: str, **settings) -> DataFrame:
     """Publish each viewer's lists 'home', 'vip' and 'movie' by the model of the setting ``factors``."""
     run = Run(spark, tables, **settings)
-    run.publish(datasets.factor_lists)
     lists = (datasets.factor_home_lists, datasets.factor_paid_lists, datasets.factor_movie_lists)
-    return unfold(union_all(run.publish_all(*lists)), "title_id", score="scores")
+    parts = dict(zip(("home", "vip", "movie"), lists, strict=True))
+    return unfold(run.publish_parts(datasets.factor_lists, "list_name", parts), "title_id", score="scores")
 
 
 def factor_recommendations_approx(
