@@ -39,7 +39,7 @@ def distance_scorer(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
     return lambda queries: 2 * as_matrix(queries["vector"]) @ columns - squares
 
 
-def _unit_entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def unit_entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     owner = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["indices"]).to_numpy())
     values = _flat(rows["vals"])
     return owner, _flat(rows["indices"]), values / np.sqrt(np.bincount(owner, values**2))[owner]
@@ -47,12 +47,12 @@ def _unit_entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def sparse_cosine_scorer(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
     """Score positive sparse vectors by cosine through the tile's postings; 0 if they share no dimension."""
-    item, dimension, weight = _unit_entries(items)
+    item, dimension, weight = unit_entries(items)
     order = np.argsort(dimension, kind="stable")
     item, dimension, weight = item[order], dimension[order], weight[order]
 
     def score(queries: pa.Table) -> np.ndarray:
-        query, wanted, query_weight = _unit_entries(queries)
+        query, wanted, query_weight = unit_entries(queries)
         start = np.searchsorted(dimension, wanted, "left")
         length = np.searchsorted(dimension, wanted, "right") - start
         posting = np.arange(length.sum()) + np.repeat(start - (np.cumsum(length) - length), length)

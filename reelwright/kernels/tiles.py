@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from reelwright.kernels.champions import Champions
 from reelwright.kernels.cones import Cones
 
 _CELLS_PER_STEP = 1 << 20
@@ -227,6 +228,24 @@ def search_visited(tile: pa.Table, scorer: Callable) -> Iterator[pa.RecordBatch]
             yield from cut.packed_lists(some, *cut.packed(len(some), first, pairs)).to_batches()
 
 
+def search_champions(tile: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Like ``search_tile``, but a query scores only its ``depth`` best by partial sum of those that lead in it."""
+    queries, items, excluded = _sides(tile)
+    if not (cuts := _cuts(queries, items, excluded)):
+        return
+    champions = Champions(items)
+    step = max(1, _CELLS_PER_STEP // int(champions.work(queries).max(initial=1)))
+    for first in range(0, len(queries), step):
+        some = queries.slice(first, step)
+        proposed, depths = champions.proposals(some), some["depth"].to_numpy()
+        for cut in cuts:
+            sums, columns = cut.packed(len(some), first, proposed)
+            row, slot, _ = best_per_row(sums, depths, np.zeros(len(some)))
+            item = cut.columns[columns[row, slot]]
+            scored = [row, item, champions.cosines(some, row, item)]
+            yield from cut.packed_lists(some, *cut.packed(len(some), first, scored)).to_batches()
+
+
 def merge_lists(lists: pa.Table) -> pa.Table:
     """One list per query from those that several tiles of one scope and cut have given it; an item counts once."""
     _, firsts, query = np.unique(pc.rank(lists["query"], tiebreaker="dense"), return_index=True, return_inverse=True)

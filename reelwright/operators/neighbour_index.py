@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwright.functions.arrays import ordered_list
 from reelwright.functions.draws import Seed
 from reelwright.functions.vectors import mean_vector, norm
-from reelwright.operators.frames import spread, union_all
+from reelwright.operators.frames import union_all
 from reelwright.operators.joins import shuffled_join
 from reelwright.operators.lists import draw, unfold
 from reelwright.operators.neighbours import SMALLEST_POSITIVE_SCORE, Sizes, both_sides, nearest
@@ -131,32 +130,20 @@ def nearest_by_champions(vectors: DataFrame, k: int, recall: float = DEFAULT_REC
 
 
 def champion_lists(queries: DataFrame, vectors: DataFrame, k: int, depth: int) -> DataFrame:
-    """Lists from ``depth`` champions per dimension, of which the ``depth`` best by partial sum are scored in full."""
-    columns = ("scope", "id", "indices", "vals", norm("vals").alias("norm"))
-    asking, normed = queries.select(*columns), vectors.select(*columns)
-
-    def entries(rows: DataFrame) -> DataFrame:
-        split = rows.selectExpr("scope", "id", "norm", "inline(arrays_zip(indices, vals)) AS (idx, val)")
-        return split.selectExpr("scope", "id", "idx", "val / norm AS share")
-
-    leaders = top_n(entries(normed), ["scope", "idx"], [F.desc("share"), "id"], depth)
-    # Summed as integers, partial scores don't depend on the order of rows, and neither does the shortlist.
-    proposals = (
-        spread(entries(asking).withColumnRenamed("id", "query"), "scope", "query")
-        .join(materialize(leaders.selectExpr("scope", "idx", "id AS item", "share AS item_share")), ["scope", "idx"])
-        .where("query != item")
-        .groupBy("scope", "query", "item")
-        .agg(F.expr("sum(bigint(share * item_share * 1e12)) AS partial"))
+    """Lists from ``depth`` champions per dimension, of which the ``depth`` best by partial sum are scored in full.
+
+    Champions are proposed, summed and scored inside the tiles of ``nearest``, each with its own ``depth`` best.
+    """
+    columns = ("scope", "id", "indices", "vals")
+    split = vectors.select(*columns, norm("vals").alias("norm")).selectExpr(
+        "scope", "id", "norm", "inline(arrays_zip(indices, vals)) AS (idx, val)"
     )
-    shortlist = top_n(proposals, ["scope", "query"], [F.desc("partial"), "item"], depth)
-    item_side = normed.toDF("scope", "item", "item_indices", "item_vals", "item_norm")
-    product = """aggregate(array_intersect(indices, item_indices), 0D, (total, i) ->
-        total + vals[int(array_position(indices, i)) - 1] * item_vals[int(array_position(item_indices, i)) - 1])"""
-    scored = (
-        shortlist.join(item_side, ["scope", "item"])
-        .join(asking.withColumnRenamed("id", "query"), ["scope", "query"])
-        .selectExpr("scope", "query", "item", f"round({product} / (norm * item_norm), 9) AS score")
+    entries = split.selectExpr("scope", "id", "idx", "val / norm AS share")
+    leaders = top_n(entries, ["scope", "idx"], [F.desc("share"), "id"], depth)
+    leads = leaders.groupBy("scope", "id").agg(F.collect_set("idx").alias("led"))
+    champions = shuffled_join(vectors.select(*columns), leads, ["scope", "id"]).selectExpr(
+        "scope", "id AS item", "indices", "vals", "transform(indices, idx -> array_contains(led, idx)) AS leads"
     )
-    best = F.slice(ordered_list("struct(item, score)", "-score"), 1, k).alias("best")
-    lists = scored.groupBy("scope", "query").agg(best)
-    return lists.selectExpr("scope", "query", "best.item AS items", "best.score AS scores")
+    asking, _, themselves = both_sides(queries.select(*columns))
+    asking = asking.withColumn("depth", F.lit(depth))
+    return nearest(asking, materialize(champions), k, "sparse_cosine", excluded=themselves)

@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 
 from reelwright.kernels import scorers
 from reelwright.kernels.arrow import as_bytes, as_matrix, as_table
-from reelwright.kernels.tiles import ENTRIES_PER_MERGE, merge_lists, search_blocks, search_tile, search_visited
+from reelwright.kernels.tiles import (
+    ENTRIES_PER_MERGE,
+    merge_lists,
+    search_blocks,
+    search_champions,
+    search_tile,
+    search_visited,
+)
 from reelwright.operators.frames import task_count, union_all
 from reelwright.sources.scratch import materialize
 
@@ -92,6 +99,7 @@ def nearest(
     With a list of sizes, each pair is still scored once, and a query gets a row for each size, with its number
     ``cut`` and the size ``k``. An optional column ``cuts`` has bit n set if an item may enter list n, or if an
     excluded pair may not. Dense queries with an array ``visits`` score only the items whose ``cell`` is in it.
+    Sparse items with an array ``leads`` are found only through the dimensions that it marks; see ``search_champions``.
     """
     within = list(within)
     queries = queries.withColumns({"sizes": F.array(*sizes_of(k)), "floor": F.lit(floor)})
@@ -101,6 +109,8 @@ def nearest(
     search = partial(search_tile, scorer=SCORERS[metric], points=_POINTS.get(metric), cone_size=tile.cone)
     if "visits" in queries.columns:
         search = partial(search_visited, scorer=SCORERS[metric])
+    if "leads" in items.columns:
+        search = search_champions
     sides, parts = (queries, items, excluded and excluded.dropna()), []
     if swept := extents.pop(True, None):
         parts.append(_sweep(*sides, grid.where("swept"), swept, search, tile))
