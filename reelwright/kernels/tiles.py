@@ -1,8 +1,9 @@
 """What one task does with one tile of queries and items: matrix products, and a cut for each list.
 
 In a large tile of dense vectors, a query first scores its most promising ``cones``. The last score of each list
-is then a floor, and of the other cones it scores only those whose bound reaches one. A task that takes its
-queries through several tiles carries their lists, and so their floors, from one to the next.
+is then a floor, and of the other cones it scores only those whose bound reaches one. Among sparse vectors a
+query reads only the ``postings`` of its own dimensions. A task that takes its queries through several tiles carries
+their lists, and so their floors, from one to the next.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -13,6 +14,8 @@ import pyarrow.compute as pc
 
 from reelwright.kernels.champions import Champions
 from reelwright.kernels.cones import Cones
+from reelwright.kernels.postings import Postings
+from reelwright.kernels.scorers import sparse_cosine_scorer
 
 _CELLS_PER_STEP = 1 << 20
 _PAIRS_PER_STEP = 1 << 21
@@ -69,8 +72,8 @@ def _as_lists(queries: pa.Table, row: np.ndarray, items: pa.Array, scores: np.nd
     return listed.append_column("scores", pa.ListArray.from_arrays(offsets, pa.array(scores)))
 
 
-def _positions(ids: pa.ChunkedArray, among: pa.ChunkedArray) -> np.ndarray:
-    return pc.index_in(ids, among.combine_chunks()).fill_null(-1).to_numpy()
+def _positions(ids: pa.ChunkedArray, among: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.index_in(ids, among).fill_null(-1).to_numpy()
 
 
 class _Cut:
@@ -80,7 +83,7 @@ class _Cut:
         self.number = number
         self.admitted = items["cuts"].to_numpy() >> number & 1 == 1
         self.columns = np.flatnonzero(self.admitted)
-        self.items = items["item"].take(self.columns)
+        self.items = items["item"].take(self.columns).combine_chunks()
         barred = excluded.take(np.flatnonzero(excluded["cuts"].to_numpy() >> number & 1))
         row, column = _positions(barred["query"], queries["query"]), _positions(barred["item"], self.items)
         self.barred_row, self.barred_column = row[column >= 0], column[column >= 0]
@@ -129,7 +132,7 @@ class _Cut:
     def _listed(self, queries: pa.Table, row: np.ndarray, column: np.ndarray, scores: np.ndarray) -> pa.Table:
         cut = np.full(len(queries), self.number, np.int32)
         heads = pa.table([queries["scope"], queries["query"], cut, self.limits(queries)], _LIST_HEAD)
-        return _as_lists(heads, row, self.items.take(column).combine_chunks(), scores)
+        return _as_lists(heads, row, self.items.take(column), scores)
 
 
 def _cuts(queries: pa.Table, items: pa.Table, excluded: pa.Table) -> list[_Cut]:
@@ -170,6 +173,25 @@ def _walk(cones: Cones, cuts: list[_Cut], queries: pa.Table, first: int, vectors
     return lists, queries.filter(~pruned)
 
 
+def _through_postings(cuts: list[_Cut], queries: pa.Table, items: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The lists of sparse queries whose floors are positive, so that they can only hold items of their postings."""
+
+    def places(cut: _Cut) -> np.ndarray:
+        """How far down its order of all items each query's list may reach."""
+        barred = np.bincount(cut.barred_row[cut.barred_row >= 0], minlength=len(queries))
+        return cut.limits(queries) + barred + len(items) - len(cut.items)
+
+    postings, deepest = Postings(items), np.max([places(cut) for cut in cuts], axis=0)
+    floors = _lowered(np.min([cut.given(queries) for cut in cuts], axis=0))
+    # All items may tie for a query's last place.
+    step = max(1, _PAIRS_PER_STEP // len(items))
+    for first in range(0, len(queries), step):
+        some = queries.slice(first, step)
+        pairs = postings.best(some, floors[first : first + step], deepest[first : first + step])
+        for cut in cuts:
+            yield from cut.packed_lists(some, *cut.packed(len(some), first, pairs)).to_batches()
+
+
 def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table, pa.Table]:
     has_query, has_item = pc.is_valid(tile["query"]), pc.is_valid(tile["item"])
     queries = tile.filter(pc.invert(has_item)).combine_chunks()
@@ -185,6 +207,9 @@ def search_tile(tile: pa.Table, scorer: Callable, points: Callable | None, cone_
     queries, items, excluded = _sides(tile)
     if not (cuts := _cuts(queries, items, excluded)):
         return
+    if scorer is sparse_cosine_scorer and pc.min(queries["floor"]).as_py() > 0:
+        yield from _through_postings(cuts, queries, items)
+        return
     # Laying out a cone costs about as much as one query's plain product, and a list must leave something to skip.
     longest = max(cone_size, *(cut.limits(queries).max() for cut in cuts))
     if points and 4 * longest < _LARGEST_PRUNED_SHARE * len(items) and len(items) < cone_size * len(queries):

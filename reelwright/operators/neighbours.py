@@ -6,8 +6,9 @@ them and keeps only each query's best few. No pair is ever a row, and no vector
 scopes are shuffled. In a large scope a task takes its queries through one stored block of items after another,
 so that neither copies of blocks nor the lists of single tiles are written.
 
-Within a tile, ``kernels.cones`` skips the dense vectors that cannot make a list. ``neighbour_bounds`` does the like
-for sparse ones, and ``neighbour_index`` trades a little recall for fewer pairs still.
+Within a tile, ``kernels.cones`` skips the dense vectors that cannot make a list, and ``kernels.postings`` the sparse
+ones that share no dimension. ``neighbour_bounds`` skips whole dimensions of very large scopes, and ``neighbour_index``
+trades a little recall for fewer pairs still.
 """
 
 import math
