@@ -3,7 +3,7 @@
 In a large tile of dense vectors, a query first scores its most promising ``cones``. The last score of each list
 is then a floor, and of the other cones it scores only those whose bound reaches one. Among sparse vectors a
 query reads only the ``postings`` of its own dimensions. A task that takes its queries through several tiles carries
-their lists, and so their floors, from one to the next.
+their lists, and so their floors, from one to the next; dense vectors then pass a ``screen`` in single precision.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -16,12 +16,14 @@ from reelwright.kernels.champions import Champions
 from reelwright.kernels.cones import Cones
 from reelwright.kernels.postings import Postings
 from reelwright.kernels.scorers import sparse_cosine_scorer
+from reelwright.kernels.screen import Screen
 
 _CELLS_PER_STEP = 1 << 20
 _PAIRS_PER_STEP = 1 << 21
 _QUERIES_PER_WALK = 1024
 # A dense product reads all of a tile's items, and with fewer queries than this mostly waits for memory.
 _QUERIES_PER_PRODUCT = 128
+_QUERIES_PER_SCREENING = 192
 ENTRIES_PER_MERGE = 500_000
 # A query that needs more than this share of a tile's items is served sooner by a plain product with all.
 _LARGEST_PRUNED_SHARE = 0.25
@@ -91,9 +93,13 @@ class _Cut:
     def lists(self, queries: pa.Table, first: int, all_scores: np.ndarray) -> pa.Table:
         """The lists of the tile's queries from number ``first`` on, given their scores for all its items."""
         scores = all_scores.take(self.columns, axis=1) if len(self.columns) < all_scores.shape[1] else all_scores.copy()
-        here = (self.barred_row >= first) & (self.barred_row < first + len(queries))
+        return self._listed(queries, *best_per_row(self.bar(scores, first), self.limits(queries), self.given(queries)))
+
+    def bar(self, scores: np.ndarray, first: int) -> np.ndarray:
+        """Strike the barred pairs out of the admitted items' ``scores`` for the queries from number ``first`` on."""
+        here = (self.barred_row >= first) & (self.barred_row < first + len(scores))
         scores[self.barred_row[here] - first, self.barred_column[here]] = -np.inf
-        return self._listed(queries, *best_per_row(scores, self.limits(queries), self.given(queries)))
+        return scores
 
     def given(self, queries: pa.Table) -> np.ndarray:
         """Each query's floor for this list: the one from earlier tiles, or else the one that it came with."""
@@ -336,3 +342,109 @@ def search_blocks(asking: pa.Table, blocks: Iterable[pa.Table], search: Callable
             best[cut] = _merged_in_parts(pa.concat_tables([best.pop(cut), lists])) if cut in best else lists
     for lists in best.values():
         yield from lists.to_batches()
+
+
+class _Leaders:
+    """The best items so far of some queries, for one cut.
+
+    An entry is a complex number of the negated score and the item's place among all ids, so that one sort orders
+    by both. Free places are infinite.
+    """
+
+    def __init__(self, queries: pa.Table, cut: int):
+        self.queries, self.cut = queries, cut
+        self.limits = pc.list_element(queries["sizes"], cut).to_numpy()
+        self.entries = np.full((len(queries), 1), np.inf, complex)
+
+    def floors(self) -> np.ndarray:
+        """Each query's floor, raised to the last score of its list if that is full."""
+        width = self.entries.shape[1]
+        lasts = -self.entries.real[np.arange(len(self.entries)), np.clip(self.limits, 1, width) - 1]
+        return np.maximum(self.queries["floor"].to_numpy(), np.where(self.limits <= width, lasts, -np.inf))
+
+    def add(self, row: np.ndarray, place: np.ndarray, scores: np.ndarray) -> None:
+        slot = _place_in_row(row) + self.entries.shape[1]
+        entries = np.full((len(self.entries), slot.max(initial=self.entries.shape[1] - 1) + 1), np.inf, complex)
+        entries[:, : self.entries.shape[1]] = self.entries
+        entries.real[row, slot], entries.imag[row, slot] = -scores, place
+        entries.sort(axis=1, kind="stable")
+        self.entries = entries[:, : max(self.limits.max(), 1)].copy()
+
+    def places(self) -> np.ndarray:
+        return self.entries.imag.astype(np.int32)
+
+    def lists(self, ids: pa.Array) -> pa.Table:
+        filled = (self.entries.real < np.inf) & (np.arange(self.entries.shape[1]) < self.limits[:, None])
+        cut = np.full(len(self.queries), self.cut, np.int32)
+        heads = pa.table([self.queries["scope"], self.queries["query"], cut, self.limits], _LIST_HEAD)
+        return _as_lists(heads, np.nonzero(filled)[0], ids.take(self.places()[filled]), -self.entries.real[filled])
+
+
+def _renumbered(leaders: list[_Leaders], ids: pa.Array, added: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The ``ids`` that some list still holds and the ``added`` ones in one order, and the places of the latter."""
+    held = np.zeros(len(ids) + 1, bool)
+    for some in leaders:
+        held[some.places()] = True
+    kept = np.flatnonzero(held[:-1])
+    joint = pa.concat_arrays([ids.take(kept), added])
+    order = pc.sort_indices(joint).to_numpy()
+    places, moved = np.empty(len(joint), int), np.zeros(len(held))
+    places[order] = np.arange(len(joint))
+    moved[kept] = places[: len(kept)]
+    for some in leaders:
+        some.entries.imag = moved[some.places()]
+    return joint.take(order), places[len(kept) :]
+
+
+def _contenders(screen: Screen, cut: _Cut, some: _Leaders, first: int, rough: np.ndarray) -> list[np.ndarray]:
+    """Row, column and rounded score of the pairs that may enter the lists, given the screen's ``rough`` scores."""
+    floors = some.floors()
+    row, column, left_out = screen.passing(cut.bar(rough, first), some.limits, _lowered(floors))
+    scores = _rounded(screen.exact(row, cut.columns[column]))
+    found = [tuple(part[scores >= floors[row]] for part in (row, column, scores))]
+    step = max(1, _CELLS_PER_STEP // len(screen.items))
+    for rows in (left_out[start : start + step] for start in range(0, len(left_out), step)):
+        scores = (screen.queries[rows] @ screen.items.T).take(cut.columns, axis=1)
+        for own, number in zip(scores, rows):
+            cut.bar(own[None], first + number)
+        row, column, best = best_per_row(scores, some.limits[rows], floors[rows])
+        found.append((rows[row], column, best))
+    row, column, scores = map(np.concatenate, zip(*found))
+    order = np.argsort(row, kind="stable")
+    return [row[order], column[order], scores[order]]
+
+
+def screen_blocks(asking: pa.Table, blocks: Iterable[pa.Table], points: Callable) -> Iterator[pa.RecordBatch]:
+    """``search_blocks`` for dense vectors, which ``points`` turns into a matrix whose dot products are the scores.
+
+    All pairs are screened, and only those that may enter a list are scored in full precision. The lists are kept
+    as numbers until the last block is done.
+    """
+    is_pair = pc.is_valid(asking["item"])
+    queries, excluded = asking.filter(pc.invert(is_pair)), asking.select(["query", "item", "cuts"]).filter(is_pair)
+    if not queries:
+        return
+    vectors, firsts = points(queries["vector"]), range(0, len(queries), _QUERIES_PER_SCREENING)
+    queries, ids = queries.drop_columns("vector").combine_chunks(), pa.array([], asking["item"].type)
+    leaders = {
+        (first, cut): _Leaders(queries.slice(first, _QUERIES_PER_SCREENING), cut)
+        for first in firsts
+        for cut in range(len(queries["sizes"][0]))
+    }
+    for items in blocks:
+        items = items.select(["item", "cuts", "vector"]).sort_by("item")
+        cuts = _cuts(queries, items, excluded.filter(pc.is_in(excluded["item"], items["item"].combine_chunks())))
+        ids, places = _renumbered(list(leaders.values()), ids, items["item"].combine_chunks())
+        screen = Screen(points(items["vector"]))
+        del items
+        for first in firsts:
+            rough = screen.scores(vectors[first : first + _QUERIES_PER_SCREENING])
+            for cut in cuts:
+                some, alone = leaders[first, cut.number], len(cuts) == 1 and cut.admitted.all()
+                admitted = rough if alone else rough.take(cut.columns, axis=1)
+                row, column, scores = _contenders(screen, cut, some, first, admitted)
+                some.add(row, places[cut.columns[column]], scores)
+        # The next block is unpacked before these names would be bound again.
+        screen = rough = admitted = None
+    while leaders:
+        yield from leaders.popitem()[1].lists(ids).to_batches()

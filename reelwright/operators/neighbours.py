@@ -6,9 +6,9 @@ them and keeps only each query's best few. No pair is ever a row, and no vector
 scopes are shuffled. In a large scope a task takes its queries through one stored block of items after another,
 so that neither copies of blocks nor the lists of single tiles are written.
 
-Within a tile, ``kernels.cones`` skips the dense vectors that cannot make a list, and ``kernels.postings`` the sparse
-ones that share no dimension. ``neighbour_bounds`` skips whole dimensions of very large scopes, and ``neighbour_index``
-trades a little recall for fewer pairs still.
+Dense vectors that cannot make a list are skipped by ``kernels.cones`` in small scopes and by ``kernels.screen`` in
+large ones, and sparse ones that share no dimension by ``kernels.postings``. ``neighbour_bounds`` skips whole dimensions
+of very large scopes, and ``neighbour_index`` trades a little recall for fewer pairs still.
 """
 
 import math
@@ -27,6 +27,7 @@ from reelwright.kernels.arrow import as_bytes, as_matrix, as_table
 from reelwright.kernels.tiles import (
     ENTRIES_PER_MERGE,
     merge_lists,
+    screen_blocks,
     search_blocks,
     search_champions,
     search_tile,
@@ -114,7 +115,10 @@ def nearest(
         search = search_champions
     sides, parts = (queries, items, excluded and excluded.dropna()), []
     if swept := extents.pop(True, None):
-        parts.append(_sweep(*sides, grid.where("swept"), swept, search, tile))
+        through_blocks = partial(search_blocks, search=search)
+        if metric in _POINTS and "visits" not in queries.columns:
+            through_blocks = partial(screen_blocks, points=_POINTS[metric])
+        parts.append(_sweep(*sides, grid.where("swept"), swept, through_blocks, tile))
     if extents or not swept:
         parts.append(_shuffle_tiles(*sides, grid.where("NOT swept"), extents.get(False, _ONE_TILE), search, within))
     return as_asked(union_all(parts).where("size(items) > 0"), k)
@@ -233,7 +237,7 @@ def _sweep(
     excluded: DataFrame | None,
     grid: DataFrame,
     extent: Row,
-    search: Callable,
+    through_blocks: Callable,
     tile: TileSize,
 ) -> DataFrame:
     """The lists of large scopes: each task holds one block of queries, and reads a band of stored item blocks.
@@ -252,7 +256,7 @@ def _sweep(
     def search_band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
             blocks = (as_table(block) for batch in chain([first], batches) for block in batch["item_block"])
-            yield from search_blocks(as_table(first["query_block"][0]), blocks, search)
+            yield from through_blocks(as_table(first["query_block"][0]), blocks)
 
     schema = _LIST_SCHEMA.format(**dict(columns.dtypes))
     lists = tiles.select("query_block", "item_block").mapInArrow(search_band, schema)
