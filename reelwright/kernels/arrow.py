@@ -1,5 +1,7 @@
 """Between Arrow columns of equally long vectors and NumPy matrices, and between Arrow tables and bytes."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,10 +17,25 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
 
 def as_bytes(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    # A task has one core, and every further thread would keep a heap of its own.
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
         writer.write_table(table)
     return sink.getvalue().to_pybytes()
 
 
 def as_table(packed: pa.BinaryScalar) -> pa.Table:
-    return pa.ipc.open_stream(packed.as_buffer()).read_all()
+    return pa.ipc.open_stream(packed.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+
+
+def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The tables in all cells of ``as_bytes`` that are not null, column by column of each batch, one at a time."""
+    for batch in batches:
+        for packed in (cell for column in batch.columns for cell in column if cell.is_valid):
+            release_memory()
+            yield as_table(packed)
+
+
+def release_memory() -> None:
+    """Hand freed buffers back to the system. Spark reuses its Python workers, which would each stay at their peak."""
+    pa.default_memory_pool().release_unused()

@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 
 from reelwright.kernels.arrow import as_matrix
 
+_ROWS_AT_ONCE = 512
+
 
 def _flat(column: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(column).to_numpy()
@@ -15,9 +17,13 @@ def _flat(column: pa.ChunkedArray) -> np.ndarray:
 
 def unit_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     matrix = as_matrix(vectors)
-    largest = np.abs(matrix).max(axis=1, keepdims=True)
-    matrix = matrix / np.where(largest > 0, largest, 1)
-    return matrix / np.where(largest > 0, np.linalg.norm(matrix, axis=1, keepdims=True), 1)
+    units = np.empty(matrix.shape, np.result_type(matrix, 1.0))
+    for first in range(0, len(matrix), _ROWS_AT_ONCE):
+        rows = matrix[first : first + _ROWS_AT_ONCE]
+        largest = np.abs(rows).max(axis=1, keepdims=True)
+        rows = rows / np.where(largest > 0, largest, 1)
+        units[first : first + len(rows)] = rows / np.where(largest > 0, np.linalg.norm(rows, axis=1, keepdims=True), 1)
+    return units
 
 
 def dot_scorer(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:

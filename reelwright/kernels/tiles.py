@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from reelwright.kernels.arrow import release_memory
 from reelwright.kernels.champions import Champions
 from reelwright.kernels.cones import Cones
 from reelwright.kernels.postings import Postings
@@ -24,6 +25,7 @@ _QUERIES_PER_WALK = 1024
 # A dense product reads all of a tile's items, and with fewer queries than this mostly waits for memory.
 _QUERIES_PER_PRODUCT = 128
 _QUERIES_PER_SCREENING = 192
+_VECTORS_PER_PIECE = 1024
 ENTRIES_PER_MERGE = 500_000
 # A query that needs more than this share of a tile's items is served sooner by a plain product with all.
 _LARGEST_PRUNED_SHARE = 0.25
@@ -414,6 +416,14 @@ def _contenders(screen: Screen, cut: _Cut, some: _Leaders, first: int, rough: np
     return [row[order], column[order], scores[order]]
 
 
+def _in_order(vectors: pa.ChunkedArray, order: np.ndarray, points: Callable) -> np.ndarray:
+    """The ``points`` of the vectors in another ``order``, made piece by piece so that they are held only once."""
+    matrix, place = np.empty((len(vectors), len(vectors[0]))), np.argsort(order)
+    for first in range(0, len(vectors), _VECTORS_PER_PIECE):
+        matrix[place[first : first + _VECTORS_PER_PIECE]] = points(vectors.slice(first, _VECTORS_PER_PIECE))
+    return matrix
+
+
 def screen_blocks(asking: pa.Table, blocks: Iterable[pa.Table], points: Callable) -> Iterator[pa.RecordBatch]:
     """``search_blocks`` for dense vectors, which ``points`` turns into a matrix whose dot products are the scores.
 
@@ -426,17 +436,18 @@ def screen_blocks(asking: pa.Table, blocks: Iterable[pa.Table], points: Callable
         return
     vectors, firsts = points(queries["vector"]), range(0, len(queries), _QUERIES_PER_SCREENING)
     queries, ids = queries.drop_columns("vector").combine_chunks(), pa.array([], asking["item"].type)
+    del asking
     leaders = {
         (first, cut): _Leaders(queries.slice(first, _QUERIES_PER_SCREENING), cut)
         for first in firsts
         for cut in range(len(queries["sizes"][0]))
     }
     for items in blocks:
-        items = items.select(["item", "cuts", "vector"]).sort_by("item")
+        order = pc.sort_indices(items["item"]).to_numpy()
+        screen, items = Screen(_in_order(items["vector"], order, points)), items.select(["item", "cuts"]).take(order)
+        release_memory()
         cuts = _cuts(queries, items, excluded.filter(pc.is_in(excluded["item"], items["item"].combine_chunks())))
         ids, places = _renumbered(list(leaders.values()), ids, items["item"].combine_chunks())
-        screen = Screen(points(items["vector"]))
-        del items
         for first in firsts:
             rough = screen.scores(vectors[first : first + _QUERIES_PER_SCREENING])
             for cut in cuts:

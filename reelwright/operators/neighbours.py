@@ -16,14 +16,14 @@ import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelwright.kernels import scorers
-from reelwright.kernels.arrow import as_bytes, as_matrix, as_table
+from reelwright.kernels.arrow import as_bytes, as_matrix, release_memory, unpacked
 from reelwright.kernels.tiles import (
     ENTRIES_PER_MERGE,
     merge_lists,
@@ -56,6 +56,7 @@ _COPIES_WORTH_SPREADING = 16
 _TASKS_PER_CORE = 3
 _ROWS_PER_TASK = 250_000
 _MOST_TASKS = 100_000
+_IDS_PER_PARTITION = 1 << 33
 _PRODUCT = "shuffle_replicate_nl"
 _EXTENT = (
     "sum(query_blocks * item_blocks) AS tiles",
@@ -254,12 +255,16 @@ def _sweep(
     tiles = offered.coalesce(bands).hint(_PRODUCT).join(asking.hint(_PRODUCT), "scope")
 
     def search_band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is not None:
-            blocks = (as_table(block) for batch in chain([first], batches) for block in batch["item_block"])
-            yield from through_blocks(as_table(first["query_block"][0]), blocks)
+        blocks = unpacked(batches)
+        if first := list(islice(blocks, 1)):
+            yield from through_blocks(first.pop(), blocks)
+        release_memory()
 
     schema = _LIST_SCHEMA.format(**dict(columns.dtypes))
-    lists = tiles.select("query_block", "item_block").mapInArrow(search_band, schema)
+    # Every row of a task has the same queries, so only its first brings them along.
+    first = f"monotonically_increasing_id() % {_IDS_PER_PARTITION} = 0"
+    lists = tiles.selectExpr(f"if({first}, query_block, NULL) AS query_block", "item_block")
+    lists = lists.mapInArrow(search_band, schema)
     if bands == 1 or extent.most_item_blocks == 1:
         return lists
     return merge_tiles(lists, min(extent.entries, bands * extent.listed))
@@ -270,8 +275,12 @@ def _packed_blocks(rows: DataFrame, side: str, grid: DataFrame, count: int) -> D
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held := list(batches):
-            block = pa.array([as_bytes(pa.Table.from_batches(held))])
-            yield pa.record_batch({"scope": held[0]["scope"].take([0]), f"{side}_block": block})
+            scope, block = held[0]["scope"].take([0]), as_bytes(pa.Table.from_batches(held))
+            held.clear()
+            yield pa.record_batch({"scope": scope, f"{side}_block": pa.array([block])})
+            # This worker stays beside the one that searches, or idle, for as long as the search takes.
+            del block
+            release_memory()
 
     # The grid has one row for every few thousand items at most.
     numbered = grid.selectExpr("scope", f"{side}_blocks AS blocks", f"sum({side}_blocks) OVER (ORDER BY scope) AS ends")
